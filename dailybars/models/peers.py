@@ -29,7 +29,8 @@ CALIBRATION_SYMBOLS = 1000
 def correlated_peers(vectors: Vectors, count: int = 5, recall: float = 0.96, exhaustive_limit: int = 30_000) -> DataFrame:
     """Every symbol's `count` peers with their `place` and true `similarity`."""
     if vectors.count <= exhaustive_limit:
-        found = _search(vectors, tiles.everywhere(vectors.rows), tiles.everywhere(vectors.rows), count)
+        everyone = tiles.in_one_cell(vectors.rows, vectors.count)
+        found = _search(everyone, everyone, vectors.calendar, count)
     else:
         found = _search_nearby_cells(vectors, count, recall)
     return found.selectExpr("name AS symbol", "place", "partner AS peer", "strength AS similarity")
@@ -43,11 +44,13 @@ def _search_nearby_cells(vectors: Vectors, count: int, recall: float) -> DataFra
     candidates = materialize(_in_cells(_without_surplus_copies(vectors.rows, count + 1), vectors.calendar, centres, 1))
     depth = _depth_for_recall(vectors, candidates, centres, count, recall)
     log.info("Searching %d of %d cells per symbol", depth, len(centres))
-    found = materialize(_search(vectors, _in_cells(vectors.rows, vectors.calendar, centres, depth), candidates, count))
+    seekers = _in_cells(vectors.rows, vectors.calendar, centres, depth)
+    sides = (tiles.in_cells(rows, len(centres)) for rows in (seekers, candidates))
+    found = materialize(_search(*sides, vectors.calendar, count))
 
     # A symbol whose cells held too few others searches everywhere.
     served = found.where(F.col("place") == count).select("name")
-    rest = _search(vectors, tiles.everywhere(vectors.rows.join(served, "name", "left_anti")), tiles.everywhere(candidates), count)
+    rest = _search_all(materialize(vectors.rows.join(served, "name", "left_anti")), candidates, vectors.calendar, count)
     return found.join(served, "name", "left_semi").unionByName(rest)
 
 
@@ -59,7 +62,7 @@ def _without_surplus_copies(rows: DataFrame, needed: int) -> DataFrame:
 
 def _depth_for_recall(vectors: Vectors, candidates: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     testers = materialize(vectors.rows.orderBy(F.xxhash64("name"), "name").limit(CALIBRATION_SYMBOLS))
-    exact = _search(vectors, tiles.everywhere(testers), tiles.everywhere(candidates), count)
+    exact = _search_all(testers, candidates, vectors.calendar, count)
     located = exact.join(candidates.select(F.col("name").alias("partner"), "cell"), "partner")
     depths = _in_cells(testers, vectors.calendar, centres, len(centres)).select("name", "cell", "depth")
     return located.join(depths, ["name", "cell"]).agg(F.percentile_approx("depth", recall)).first()[0] or 1
@@ -78,16 +81,19 @@ def _in_cells(rows: DataFrame, calendar: np.ndarray, centres: np.ndarray, depth:
     return placed.select(*rows.columns, F.posexplode("cells").alias("depth", "cell")).withColumn("depth", F.col("depth") + 1)
 
 
-def _search(vectors: Vectors, seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    calendar = vectors.calendar
+def _search_all(seekers: DataFrame, candidates: DataFrame, calendar: np.ndarray, count: int) -> DataFrame:
+    return _search(*(tiles.in_one_cell(rows, rows.count()) for rows in (seekers, candidates)), calendar, count)
 
+
+def _search(seekers: tiles.Side, candidates: tiles.Side, calendar: np.ndarray, count: int) -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("name")
         similarities = dense(left, calendar) @ dense(right, calendar).T
         itself = pc.index_in(left["name"], right["name"].combine_chunks()).fill_null(-1).to_numpy()
         similarities[itself >= 0, itself[itself >= 0]] = -np.inf
         best = tiles.strongest(similarities, count)
-        return pa.table({"name": left["name"].take(best[0]), "partner": right["name"].take(best[1]), "strength": similarities[best]})
+        pairs = {"name": left["name"].take(best[0]), "partner": right["name"].take(best[1])}
+        return pa.table({**pairs, "strength": similarities[best]})
 
-    shard_size = tiles.tile_rows(vectors.rows, vectors.count**2, len(calendar))
-    return tiles.best_partners(seekers, candidates, score, "name string, partner string, strength double", count, shard_size)
+    schema = "name string, partner string, strength double"
+    return tiles.best_partners(seekers, candidates, score, schema, count, len(calendar))

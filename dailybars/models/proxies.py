@@ -22,12 +22,17 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
 
     Each correlation is Pearson's over just the dates that the two series share.
     """
+
+    def side(moves: DataFrame, series: str, move: str) -> tiles.Side:
+        packed = materialize(pack(moves, series, move, min_pairs))
+        return tiles.in_one_cell(packed, packed.count())
+
     symbols, metrics = concurrently(
         prices.sparkSession,
-        lambda: materialize(pack(returns(prices), "symbol", "daily_return", min_pairs)),
-        lambda: materialize(pack(changes(macro), "metric", "change", min_pairs)),
+        lambda: side(returns(prices), "symbol", "daily_return"),
+        lambda: side(changes(macro), "metric", "change"),
     )
-    calendar = calendar_of(metrics)
+    calendar = calendar_of(metrics.rows)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("name")
@@ -44,8 +49,7 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
             }
         )
 
-    shard_size = tiles.tile_rows(symbols, symbols.count() * metrics.count(), len(calendar))
-    found = tiles.best_partners(tiles.everywhere(symbols), tiles.everywhere(metrics), score, _SCHEMA, count, shard_size)
+    found = tiles.best_partners(symbols, metrics, score, _SCHEMA, count, len(calendar))
     return found.selectExpr("name AS symbol", "place", "partner AS metric", "n_pairs", "correlation")
 
 

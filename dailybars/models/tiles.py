@@ -6,51 +6,60 @@ best partners leave a tile, so no row is ever made per pair, and a large cell ju
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dailybars.models.histories import MATRIX_CELLS
 
-MAX_TILE_ROWS = 2048
-MIN_TILE_ROWS = 32
+MAX_SHARD_ROWS = 2048
+MIN_SHARD_ROWS = 32
+MAX_TASKS_PER_CORE = 16
 
 Scorer = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def tile_rows(sample: DataFrame, n_pairs: int, n_days: int) -> int:
-    """A shard size that gives every core a tile and keeps a tile's matrices within the cell budget."""
-    busy = math.isqrt(n_pairs // sample.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(max(busy, MIN_TILE_ROWS), MAX_TILE_ROWS, MATRIX_CELLS // max(n_days, 1)))
+class Side(NamedTuple):
+    """Packed histories with a `cell` number, and how many of them each cell holds."""
 
+    rows: DataFrame
+    cell_sizes: np.ndarray
 
-def everywhere(packed: DataFrame) -> DataFrame:
-    """Put all series in one cell, which makes a search exhaustive."""
-    return packed.withColumn("cell", F.lit(0))
 
+def in_one_cell(packed: DataFrame, count: int) -> Side:
+    """All `count` series in the same cell, which makes a search exhaustive."""
+    return Side(packed.withColumn("cell", F.lit(0)), np.array([count]))
 
-def best_partners(
-    seekers: DataFrame, candidates: DataFrame, scorer: Scorer, schema: str, count: int, shard_size: int
-) -> DataFrame:
-    """Each seeker's `count` best candidates among those in its cells, with their `place`.
 
-    Both sides are packed histories with a `cell`, of which there are at most a few thousand. `scorer`
-    takes a shard of each and returns at least `name`, `partner` and `strength`, as `schema` declares.
-    Equal strengths are ranked by the partner's name.
-    """
+def in_cells(placed: DataFrame, n_cells: int) -> Side:
+    """Series that already have a `cell` below `n_cells`."""
+    sizes = dict(placed.groupBy("cell").count().collect())
+    return Side(placed, np.array([sizes.get(cell, 0) for cell in range(n_cells)]))
 
-    def shard_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias(name))
 
-    grid = F.broadcast(shard_counts(seekers, "n_row").join(shard_counts(candidates, "n_column"), "cell"))
+def best_partners(seekers: Side, candidates: Side, scorer: Scorer, schema: str, count: int, n_days: int) -> DataFrame:
+    """Each seeker's `count` best candidates among those in its cells, with their `place`.
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        placed = rows.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("name"), F.col(f"n_{own}")))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"n_{other}") - 1)))
+    `scorer` takes a shard of each side and returns at least `name`, `partner` and `strength`, as
+    `schema` declares. Equal strengths are ranked by the partner's name.
+    """
+    cores = seekers.rows.sparkSession.sparkContext.defaultParallelism
+    size = _shard_rows(seekers.cell_sizes.astype(float) @ candidates.cell_sizes / cores, n_days)
+    shards = {"row": -(-seekers.cell_sizes // size), "column": -(-candidates.cell_sizes // size)}
+    # A tile is small but costly, so tasks are counted out by tiles rather than sized by bytes.
+    tasks = int(np.clip(shards["row"] @ shards["column"], 1, MAX_TASKS_PER_CORE * cores))
+
+    def tiled(side: Side, own: str, other: str) -> GroupedData:
+        n_own, n_other = (F.lit(shards[axis])[F.col("cell")] for axis in (own, other))
+        placed = side.rows.where(n_other > 0).withColumn(own, F.pmod(F.xxhash64("name"), n_own))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+        # Fresh aliases keep the two sides apart when both come from one table.
+        history = (F.col(name).alias(name) for name in ("name", "days", "values"))
         tile = F.concat_ws("/", "cell", "row", "column").alias("tile")
-        return copies.select(tile, *(F.col(name).alias(name) for name in ("name", "days", "values"))).groupBy("tile")
+        return copies.select(tile, *history).repartition(tasks, "tile").groupBy("tile")
 
     scored = tiled(seekers, "row", "column").cogroup(tiled(candidates, "column", "row")).applyInArrow(scorer, schema)
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("strength"), "partner"))
@@ -66,3 +75,9 @@ def strongest(strengths: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
         chosen[rows, columns] |= left[rows, columns] > -np.inf
         left[rows, columns] = -np.inf
     return np.nonzero(chosen)
+
+
+def _shard_rows(pairs_per_core: float, n_days: int) -> int:
+    """A shard size that gives every core a tile and keeps a tile's matrices within the cell budget."""
+    wanted = max(math.ceil(math.sqrt(pairs_per_core)), MIN_SHARD_ROWS)
+    return max(1, min(wanted, MAX_SHARD_ROWS, MATRIX_CELLS // max(n_days, 1)))

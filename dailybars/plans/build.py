@@ -5,13 +5,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dailybars.errors import InputError
 from dailybars.plans.feeds import CRYPTO_FEED, ETF_FEED, MACRO_FEED, Feed
 from dailybars.quality.coverage import stored_series
 from dailybars.quality.keys import verify_keys
-from dailybars.quality.report import quality_report
+from dailybars.quality.report import quality_report, raise_on_errors
 from dailybars.runtime import folders
 from dailybars.runtime.parallel import concurrently
 from dailybars.sources.datasets import publish
@@ -59,8 +57,7 @@ class Build:
 
     def _check(self) -> None:
         report = publish(quality_report(self.spark, self.warehouse.root), self.warehouse.report_path("quality"))
-        if failure := report.where(F.isnotnull("error")).first():
-            raise InputError(f"The check {failure.check_name} could not run: {failure.error}")
+        raise_on_errors(report)
 
     def _once(self, stage: str, action: Callable[[], object]) -> None:
         marker = folders.join(self.work_dir, "finished", stage)

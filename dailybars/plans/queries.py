@@ -22,7 +22,7 @@ from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import new_folder
 from dailybars.sources.keyed_table import TableSpec
 from dailybars.sources.tables import read_assets, table_path
-from dailybars.sources.warehouse import ASSETS, MACRO, PRICES, Warehouse
+from dailybars.sources.warehouse import ASSETS, MACRO, PRICES, Warehouse, trial_copy
 
 PRICE_FEEDS = {"raw_prices": ETF, "raw_candles": CRYPTO}
 
@@ -44,22 +44,22 @@ def extract_macro_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_etf_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact after loading the raw quote batches as funds."""
-    return load.load_prices(spark, table_path(data_dir, "raw_prices"), copy_of(spark, data_dir, ASSETS, PRICES).root, ETF)
+    return load.load_prices(spark, table_path(data_dir, "raw_prices"), trial_copy(spark, data_dir, ASSETS, PRICES).root, ETF)
 
 
 def load_crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact after loading the raw candle batches as coins."""
-    return load.load_prices(spark, table_path(data_dir, "raw_candles"), copy_of(spark, data_dir, ASSETS, PRICES).root, CRYPTO)
+    return load.load_prices(spark, table_path(data_dir, "raw_candles"), trial_copy(spark, data_dir, ASSETS, PRICES).root, CRYPTO)
 
 
 def load_macro_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro fact after loading the raw macro batches."""
-    return load.load_macro(spark, table_path(data_dir, "raw_macro"), copy_of(spark, data_dir, MACRO).root)
+    return load.load_macro(spark, table_path(data_dir, "raw_macro"), trial_copy(spark, data_dir, MACRO).root)
 
 
 def upsert_dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after taking in the symbols of both raw price feeds, with what became of each symbol."""
-    warehouse = copy_of(spark, data_dir, ASSETS)
+    warehouse = trial_copy(spark, data_dir, ASSETS)
     for name, asset_type in PRICE_FEEDS.items():
         load.load_assets(spark, table_path(data_dir, name), warehouse.root, asset_type)
     details = F.struct("asset_type", "source")
@@ -96,7 +96,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run ends in its second wave, with the dimension written and the fact not. The second
     starts afresh from the ledger, and a third finds nothing left to do.
     """
-    warehouse = copy_of(spark, data_dir, ASSETS, PRICES)
+    warehouse = trial_copy(spark, data_dir, ASSETS, PRICES)
     feeds = [RawFeed(name, table_path(data_dir, name), asset_type) for name, asset_type in PRICE_FEEDS.items()]
     with closing(Backlog(spark, warehouse.root, feeds).steps(waves=3)) as steps:
         for step in steps:
@@ -120,18 +120,13 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
         concurrently(
             spark,
             lambda: initialise("new", Warehouse(spark, new_folder(spark, "warehouse"))),
-            lambda: initialise("existing", copy_of(spark, data_dir)),
+            lambda: initialise("existing", trial_copy(spark, data_dir)),
         )
     )
 
 
-def copy_of(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
-    """A new warehouse with copies of some or all of a data folder's stored tables."""
-    return Warehouse(spark, new_folder(spark, "warehouse")).import_from(data_dir, *specs)
-
-
 def _run_feed(spark: SparkSession, data_dir: str, feed: Feed, landed: str, *specs: TableSpec) -> Warehouse:
-    warehouse = copy_of(spark, data_dir, *specs)
+    warehouse = trial_copy(spark, data_dir, *specs)
     feed.run(spark, table_path(data_dir, landed), new_folder(spark, f"raw-{feed.name}"), warehouse.root)
     return warehouse
 

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailybars.errors import InputError
 from dailybars.market import BITCOIN, SPOT_CHECK_ETFS
 from dailybars.operators.merge import stack
 from dailybars.quality.coverage import coverage, missing_counts
@@ -75,6 +76,12 @@ def quality_report(spark: SparkSession, warehouse_root: str) -> DataFrame:
     return stack(concurrently(spark, *(partial(_run, spark, check, read) for check in CHECKS)))
 
 
+def raise_on_errors(report: DataFrame) -> None:
+    """Stop a job if any of a report's checks could not run."""
+    if failure := report.where(F.isnotnull("error")).first():
+        raise InputError(f"The check {failure.check_name} could not run: {failure.error}")
+
+
 def _run(spark: SparkSession, check: Check, read: Callable[[str], DataFrame]) -> DataFrame:
     try:
         return materialize(_as_report(check, check.measure(*map(read, check.tables))))

@@ -10,6 +10,7 @@ from dailybars.errors import InputError
 from dailybars.functions.dates import month_number
 from dailybars.runtime import folders
 from dailybars.runtime.parallel import concurrently
+from dailybars.runtime.scratch import new_folder
 from dailybars.sources.keyed_table import KeyedTable, TableSpec
 
 NAME_BUCKETS = 8
@@ -63,3 +64,8 @@ class Warehouse:
     def report_path(self, name: str) -> str:
         """Where a job on this warehouse leaves a report."""
         return folders.join(self.root, "reports", name)
+
+
+def trial_copy(spark: SparkSession, root: str, *specs: TableSpec) -> Warehouse:
+    """A new warehouse in the cluster's shared folder with copies of some or all of another's tables."""
+    return Warehouse(spark, new_folder(spark, "warehouse")).import_from(root, *specs)

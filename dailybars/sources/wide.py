@@ -97,22 +97,5 @@ def scan(wide: DataFrame, tickers: Sequence[str], start: Bound, end: Bound = Non
     return drop_copies(flat)
 
 
-def to_frames(wide: DataFrame, download_id: int) -> DataFrame:
-    """One download saved as a wide table, in the landed form that the extracts read."""
-    cells = F.array(
-        *(
-            F.struct(F.lit(field).alias("field"), F.lit(ticker).alias("ticker"), quoted(*path).cast("double").alias("value"))
-            for field, ticker, path in value_cells(wide)
-        )
-    )
-    return wide.select(
-        F.lit(download_id).cast("bigint").alias("download_id"),
-        wide.metadataColumn("_metadata").row_index.cast("int").alias("row_no"),
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("fetched_at"),
-        quoted(time_column(wide)).cast("timestamp_ntz").alias("quote_time"),
-        cells.alias("cells"),
-    )
-
-
 def _ticker(name: str) -> str | None:
     return name if name.strip() and name != "nan" else None

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.plans.queries import copy_of
 from dailybars.runtime.scratch import new_folder
 from dailybars.sources.tables import table_path
-from dailybars.sources.warehouse import ASSETS, PRICES
+from dailybars.sources.warehouse import ASSETS, PRICES, trial_copy
 from dailybars.streaming.candles import CandleIngest, HourlyBars
 from dailybars.streaming.health import FeedHealth, OutageSessions
 from dailybars.streaming.job import StreamJob
@@ -16,7 +15,7 @@ from dailybars.streaming.replay import replay
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the price fact after the raw quote rows have streamed into it."""
-    warehouse = copy_of(spark, data_dir, ASSETS, PRICES)
+    warehouse = trial_copy(spark, data_dir, ASSETS, PRICES)
     return _replay(PriceUpsert(spark, new_folder(spark, "price-upsert"), warehouse.root), data_dir)
 
 
