@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dailybars.functions.numbers import is_price
 from dailybars.market import CANDLE_VALUES
 from dailybars.operators.components import connected_components
+from dailybars.operators.skew import lookup
 from dailybars.runtime.scratch import materialize
 
 
@@ -34,7 +35,7 @@ def alias_groups(prices: DataFrame, min_shared: int = 5) -> DataFrame:
             break
 
     sizes = groups.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = _with_group(prices.select("symbol").distinct(), groups).join(sizes, "group_symbol", "left")
+    grouped = lookup(_with_group(prices.select("symbol").distinct(), groups), sizes, ["group_symbol"], "left")
     return grouped.select("symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
@@ -44,8 +45,8 @@ def _holdings(prices: DataFrame, min_shared: int) -> DataFrame:
     bars = prices.where(F.least(*(F.coalesce(is_price(name), F.lit(False)) for name in CANDLE_VALUES)))
     shared = bars.groupBy(*bar).agg(F.count("*").alias("n_holders")).where(F.col("n_holders") > 1)
     entry = F.struct("n_holders", _digest(*(F.col(name).cast("string") for name in bar)).alias("id"))
-    held = bars.join(materialize(shared), bar).groupBy("symbol").agg(F.sort_array(F.collect_list(entry)).id.alias("bars"))
-    return held.where(F.size("bars") >= min_shared)
+    held = lookup(bars, materialize(shared), bar).groupBy("symbol")
+    return held.agg(F.sort_array(F.collect_list(entry)).id.alias("bars")).where(F.size("bars") >= min_shared)
 
 
 def _split(members: DataFrame, holdings: DataFrame, still_needed: int) -> DataFrame:
@@ -56,25 +57,28 @@ def _split(members: DataFrame, holdings: DataFrame, still_needed: int) -> DataFr
         "symbol", "circle", used, F.size(bars).alias("n_bars"), F.posexplode(later).alias("skipped", "bar")
     )
     return extended.select(
-        "symbol", _digest(F.col("circle"), F.col("bar")).alias("circle"), (used + F.col("skipped") + 1).alias("used"), "n_bars"
+        "symbol", _digest(F.col("circle"), F.col("bar")).alias("circle"), (
+            used + F.col("skipped") + 1
+        ).alias("used"), "n_bars"
     )
 
 
 def _with_hub(members: DataFrame) -> DataFrame:
     """The members other than the hub, with the hub. Holding the most shared bars, it is the likeliest to link."""
     hubs = members.groupBy("circle").agg(F.max(F.struct("n_bars", "symbol")).symbol.alias("hub"))
-    return members.join(hubs, "circle").where(F.col("symbol") != F.col("hub")).drop("n_bars")
+    return lookup(members, hubs, ["circle"]).where(F.col("symbol") != F.col("hub")).drop("n_bars")
 
 
 def _hub_links(members: DataFrame, holdings: DataFrame, min_shared: int) -> DataFrame:
-    pairs = members.select("symbol", "hub").distinct().join(holdings, "symbol").join(holdings.toDF("hub", "hub_bars"), "hub")
+    spokes = members.select("symbol", "hub").distinct().join(holdings, "symbol")
+    pairs = lookup(spokes, holdings.toDF("hub", "hub_bars"), ["hub"])
     return pairs.where(F.size(F.array_intersect("bars", "hub_bars")) >= min_shared).select("symbol", "hub")
 
 
 def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
     circles = _with_group(members, groups).groupBy("circle")
     mixed = circles.agg((F.min("group_symbol") < F.max("group_symbol")).alias("is_mixed")).where("is_mixed")
-    return members.join(mixed, "circle", "left_semi").drop("hub")
+    return lookup(members, mixed, ["circle"], "left_semi").drop("hub")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def with_macro_as_of(prices: DataFrame, macro: DataFrame, metrics: Sequence[str]
     past = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dates = F.array(*(F.max(F.when(F.isnotnull(name), F.col("date"))).over(past) for name in names))
     carried = panel.select(
-        "date", *(F.last(name, ignorenulls=True).over(past).alias(name) for name in names), F.array_min(dates).alias("oldest")
+        "date", *(
+            F.last(name, ignorenulls=True).over(past).alias(name) for name in names
+        ), F.array_min(dates).alias("oldest")
     )
     joined = join_as_of(prices.select("date", "symbol", "close"), carried, F.col("date"))
     return joined.withColumn("macro_age_days", F.datediff("date", "oldest")).drop("oldest")

@@ -74,7 +74,8 @@ def macro_lead_lag(
         (F.col("value") - previous("value", "metric")).alias("change"),
     )
     shifted = F.array(*(F.lag("change", lag).over(history("metric")) for lag in range(-max_lag, max_lag + 1)))
-    pairs = steps.withColumn("shifted", shifted).select("metric", "btc", F.posexplode("shifted").alias("place", "change"))
+    lined_up = steps.withColumn("shifted", shifted)
+    pairs = lined_up.select("metric", "btc", F.posexplode("shifted").alias("place", "change"))
     complete = pairs.where(F.isnotnull("btc") & F.isnotnull("change"))
     lags = complete.groupBy("metric", (F.col("place") - max_lag).alias("lag_steps")).agg(
         F.count("*").alias("n_pairs"), correlation("btc", "change").alias("correlation")
@@ -89,4 +90,6 @@ def _closes(prices: DataFrame, benchmark: str) -> DataFrame:
 def _paired_returns(subjects: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
     """The shared dates with the returns `own` and `btc`, which are both null on a symbol's first."""
     shared = join_on_date(priced(subjects).where(F.col("symbol") != benchmark), _closes(prices, benchmark))
-    return shared.withColumns({"own": growth("close", previous("close")), "btc": growth("btc_close", previous("btc_close"))})
+    return shared.withColumns(
+        {"own": growth("close", previous("close")), "btc": growth("btc_close", previous("btc_close"))}
+    )

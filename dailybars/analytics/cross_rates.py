@@ -6,29 +6,30 @@ from pyspark.sql import functions as F
 from dailybars.market import USD
 from dailybars.operators.merge import stack
 from dailybars.operators.series import priced
+from dailybars.operators.skew import lookup
 from dailybars.runtime.scratch import materialize
 
 _PAIR = r"\A[A-Z]{3,}-[A-Z]{3,}\z"
+_COIN = ["date", "coin"]
 
 
-def cross_rates(prices: DataFrame, currency: str = USD) -> DataFrame:
-    """Each coin's worth in `currency` per date, along the shortest chain of that date's BASE-QUOTE pairs.
+def cross_rates(prices: DataFrame) -> DataFrame:
+    """Each coin's worth in dollars per date, along the shortest chain of that date's BASE-QUOTE pairs.
 
-    This is a breadth-first search over all dates at once. Each pass prices the coins one hop further
-    out and carries on with only the quotes of coins that are still unpriced. Among equally short
+    This is a breadth-first search over all dates at once, with one pass per hop. Among equally short
     chains the alphabetically first pair wins. A coin that no chain reaches has null `hops`.
     """
-    quotes = materialize(_quotes(prices).where(F.col("coin") != currency))
-    offers = quotes.where(F.col("unit") == currency).withColumn("unit_rate", F.lit(1.0))
-    levels = []
-    while not (level := materialize(_best_offers(offers))).isEmpty():
-        levels.append(level.withColumn("hops", F.lit(len(levels) + 1)))
-        quotes = materialize(quotes.join(level, ["date", "coin"], "left_anti"))
-        units = level.select("date", F.col("coin").alias("unit"), F.col("usd_rate").alias("unit_rate"))
-        offers = quotes.join(units, ["date", "unit"])
+    quotes = materialize(_quotes(prices).where(F.col("coin") != USD))
+    direct, indirect = quotes.where(F.col("unit") == USD), quotes.where(F.col("unit") != USD)
+    levels = [materialize(_best_offers(direct.withColumn("unit_rate", F.lit(1.0)), hops=1))]
+    while not levels[-1].isEmpty():
+        units = levels[-1].select("date", F.col("coin").alias("unit"), F.col("usd_rate").alias("unit_rate"))
+        reached = _best_offers(lookup(indirect, units, ["date", "unit"]), hops=len(levels) + 1)
+        # Pairs link both ways, so a coin that was reached before lies in one of the last two levels.
+        levels.append(materialize(reached.join(stack(levels[-2:]), _COIN, "left_anti")))
 
-    unreached = quotes.select("date", "coin", F.lit(None).cast("int").alias("hops")).distinct()
-    return stack([*levels, level, unreached]).select("date", "coin", "hops", "via_symbol", "usd_rate")
+    rates = stack(levels)
+    return stack([rates, indirect.select(*_COIN).distinct().join(rates, _COIN, "left_anti")])
 
 
 def _quotes(prices: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def _quotes(prices: DataFrame) -> DataFrame:
     return priced(prices).where(F.col("symbol").rlike(_PAIR)).select("date", "symbol", directions)
 
 
-def _best_offers(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("date", "coin").agg(
-        F.min("symbol").alias("via_symbol"), F.min_by(F.col("worth") * F.col("unit_rate"), "symbol").alias("usd_rate")
+def _best_offers(offers: DataFrame, hops: int) -> DataFrame:
+    return offers.groupBy(*_COIN).agg(
+        F.lit(hops).alias("hops"),
+        F.min("symbol").alias("via_symbol"),
+        F.min_by(F.col("worth") * F.col("unit_rate"), "symbol").alias("usd_rate"),
     )

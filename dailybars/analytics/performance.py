@@ -21,6 +21,20 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     ).where(F.isnotnull("previous_date"))
 
 
+def adjusted_bars(prices: DataFrame) -> DataFrame:
+    """Whole bars scaled by adjusted close over close, so that payouts and splits leave no jump in any price.
+
+    A bar without a usable pair of closes takes the `factor` of the symbol's nearest earlier bar that has
+    one, else of the first that has one, else 1. Volumes stay as they are.
+    """
+    own = F.try_divide(price_or_null("adj_close"), price_or_null("close"))
+    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = (F.last(own, ignorenulls=True).over(so_far()), F.first(own, ignorenulls=True).over(whole))
+    scaled = ((F.col(name) * F.col("factor")).alias(name) for name in ("open", "high", "low", "close"))
+    factors = prices.withColumn("factor", F.coalesce(*nearest, F.lit(1.0)))
+    return factors.select("symbol", "date", *scaled, "volume", "factor")
+
+
 def rolling_stats(prices: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
     """Moving means, range and return volatility over a symbol's last rows; null until a span is full."""
     rows = priced(prices).select(

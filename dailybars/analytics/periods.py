@@ -14,7 +14,9 @@ from dailybars.sources import candles
 
 def period_bars(prices: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
     """Daily bars rolled up to calendar periods: 'week' (from Monday), 'month', 'quarter' or 'year'."""
-    starts = (F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start")) for period in periods)
+    starts = (
+        F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start")) for period in periods
+    )
     values = (finite_or_null(name).alias(name) for name in CANDLE_VALUES)
     days = prices.select("symbol", "date", *values, F.inline(F.array(*starts)))
     return days.groupBy("symbol", "period", "period_start").agg(*bar_aggregates("date", "n_days"))

@@ -16,7 +16,8 @@ def market_daily_panel(spark: SparkSession, data_dir: str, output: str | None =
 
 def calendar_aligned_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every symbol on a seven-day calendar, with closes carried forward."""
-    return publish(alignment.calendar_aligned(read_prices(spark, data_dir)), output or new_folder(spark, "aligned-prices"))
+    aligned = alignment.calendar_aligned(read_prices(spark, data_dir))
+    return publish(aligned, output or new_folder(spark, "aligned-prices"))
 
 
 def prices_with_macro_asof(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,6 +41,11 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.daily_returns(read_prices(spark, data_dir))
 
 
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored bar with its open, high, low and close adjusted for payouts and splits."""
+    return performance.adjusted_bars(read_prices(spark, data_dir))
+
+
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, trading range and volatility for every symbol and day."""
     return performance.rolling_stats(read_prices(spark, data_dir))

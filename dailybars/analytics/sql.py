@@ -51,7 +51,8 @@ GROUP BY ALL
 
 NEWEST_CANDLES = f"""
 SELECT *, make_timestamp(epoch_seconds * 1000000) AS moment FROM ({CANDLES})
-QUALIFY row_number() OVER (PARTITION BY product_id, granularity, epoch_seconds ORDER BY response_id DESC, candle_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY product_id, granularity, epoch_seconds ORDER BY response_id DESC, candle_no DESC) = 1
 """
 
 INTRADAY_AS_DAILY = f"""
@@ -67,13 +68,28 @@ FROM (SELECT *, if(isfinite(adj_close) AND adj_close > 0, adj_close, NULL) AS ad
 WINDOW past AS (PARTITION BY symbol ORDER BY date) QUALIFY previous_date IS NOT NULL
 """
 
+ADJUSTED_BARS = f"""
+WITH factors AS (
+    SELECT symbol, date, adj_close / close AS own FROM ({PRICED}) WHERE isfinite(adj_close) AND adj_close > 0
+), bars AS (
+    SELECT p.*, coalesce(earlier.own, initial, 1) AS factor
+    FROM fact_prices_daily p
+    LEFT JOIN (SELECT symbol, arg_min(own, date) AS initial FROM factors GROUP BY ALL) USING (symbol)
+    ASOF LEFT JOIN factors earlier ON earlier.symbol = p.symbol AND earlier.date <= p.date
+)
+SELECT symbol, date, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close,
+       volume, factor
+FROM bars
+"""
+
 ROLLING_STATS = f"""
 SELECT symbol, date,
        if(len(closes) >= 20, list_avg(closes[-20:]), NULL) AS mean_20,
        if(len(closes) >= 50, list_avg(closes), NULL) AS mean_50,
        if(len(closes) >= 20, list_max(closes[-20:]), NULL) AS high_20,
        if(len(closes) >= 20, list_min(closes[-20:]), NULL) AS low_20,
-       if(len(closes) >= 21, list_stddev_samp([closes[-i] / closes[-i - 1] - 1 FOR i IN range(1, 21)]), NULL) AS volatility_20
+       if(len(closes) >= 21, list_stddev_samp([closes[-i] / closes[-i - 1] - 1 FOR i IN range(1, 21)]), NULL)
+           AS volatility_20
 FROM (SELECT *, list(close) OVER (PARTITION BY symbol ORDER BY date ROWS 49 PRECEDING) AS closes FROM ({PRICED}))
 """
 
@@ -91,7 +107,8 @@ GROUP BY symbol, asset_type
 
 MAX_DRAWDOWNS = f"""
 WITH priced AS ({PRICED}), falls AS (
-    SELECT symbol, date, max(close) OVER (PARTITION BY symbol ORDER BY date) AS peak, 1 - close / peak AS fall FROM priced
+    SELECT symbol, date, max(close) OVER (PARTITION BY symbol ORDER BY date) AS peak, 1 - close / peak AS fall
+    FROM priced
 ), worst AS (
     SELECT symbol, peak, fall, if(fall > 0, date, NULL) AS trough
     FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall DESC, date) = 1
@@ -114,13 +131,15 @@ GROUP BY 1, 2, 3
 
 TOP_MOVERS = f"""
 SELECT date, asset_type, if(daily_return > 0, 'up', 'down') AS direction,
-       row_number() OVER (PARTITION BY date, asset_type, daily_return > 0 ORDER BY abs(daily_return) DESC, symbol)::INT AS place,
+       row_number() OVER (PARTITION BY date, asset_type, daily_return > 0
+                          ORDER BY abs(daily_return) DESC, symbol)::INT AS place,
        symbol, daily_return
 FROM ({RETURNS}) WHERE daily_return <> 0 QUALIFY place <= 5
 """
 
 BREADTH_INDEX = f"""
-SELECT *, (sum(n_up - n_down) OVER past)::BIGINT AS advance_decline, 100 * product(1 + mean_return) OVER past AS index_level
+SELECT *, (sum(n_up - n_down) OVER past)::BIGINT AS advance_decline,
+       100 * product(1 + mean_return) OVER past AS index_level
 FROM (
     SELECT asset_type, date, count(*) FILTER (daily_return > 0) AS n_up, count(*) FILTER (daily_return < 0) AS n_down,
            count(*) FILTER (daily_return = 0) AS n_flat, avg(daily_return) AS mean_return
@@ -141,7 +160,8 @@ FUND_TRACKING = f"""
 SELECT symbol, count(own) AS n_pairs, if(min(btc) < max(btc), regr_slope(own, btc), NULL) AS beta,
        if(min(btc) < max(btc) AND min(own) < max(own), corr(own, btc), NULL) AS correlation,
        stddev_samp(own - btc) AS tracking_error,
-       arg_max(close, date) / arg_min(close, date) - arg_max(btc_close, date) / arg_min(btc_close, date) AS tracking_difference
+       arg_max(close, date) / arg_min(close, date) - arg_max(btc_close, date) / arg_min(btc_close, date)
+           AS tracking_difference
 FROM ({_PAIRED_RETURNS}) JOIN dim_asset USING (symbol) WHERE asset_type = 'ETF' GROUP BY symbol HAVING n_pairs >= 20
 """
 
@@ -155,7 +175,8 @@ SELECT f.symbol, f.date, previous_date, f.open / previous_close - 1 AS opening_g
 FROM funds f
 LEFT JOIN fact_prices_daily b ON b.symbol = 'BTC-USD' AND b.date = f.date AND isfinite(b.open) AND b.open > 0
 LEFT JOIN ({_BITCOIN}) earlier ON earlier.date = previous_date
-WHERE f.date - previous_date >= 2 AND isfinite(f.open) AND f.open > 0 AND isfinite(previous_close) AND previous_close > 0
+WHERE f.date - previous_date >= 2 AND isfinite(f.open) AND f.open > 0
+  AND isfinite(previous_close) AND previous_close > 0
 """
 
 ROLLING_CORRELATION = f"""
@@ -186,7 +207,8 @@ _REGIMES = f"""
 SELECT date,
        (sign(btc_usd - lag(btc_usd, 20) OVER past) + sign(oil_wti - lag(oil_wti, 20) OVER past)
         + sign(us_10y_treasury_yield - lag(us_10y_treasury_yield, 20) OVER past)
-        - sign(us_dollar_index - lag(us_dollar_index, 20) OVER past) - sign(gold - lag(gold, 20) OVER past))::INT AS score,
+        - sign(us_dollar_index - lag(us_dollar_index, 20) OVER past)
+        - sign(gold - lag(gold, 20) OVER past))::INT AS score,
        ['risk_off', 'neutral', 'risk_on'][sign(score) + 2] AS regime
 FROM ({DAILY_PANEL}) WHERE isfinite(btc_usd + us_10y_treasury_yield + us_dollar_index + gold + oil_wti)
 WINDOW past AS (ORDER BY date) QUALIFY score IS NOT NULL
@@ -208,7 +230,8 @@ FROM ({RETURNS}) moves ASOF JOIN ({_REGIMES}) regimes ON regimes.date < moves.da
 
 ALIAS_GROUPS = """
 WITH RECURSIVE bars AS (
-    FROM fact_prices_daily WHERE isfinite(open + high + low + close + volume) AND least(open, high, low, close, volume) > 0
+    FROM fact_prices_daily
+    WHERE isfinite(open + high + low + close + volume) AND least(open, high, low, close, volume) > 0
 ), links AS (
     SELECT a.symbol AS near, b.symbol AS far
     FROM bars a JOIN bars b USING (date, open, high, low, close, volume) GROUP BY ALL HAVING count(*) >= 5
@@ -224,7 +247,8 @@ WITH RECURSIVE pairs AS (
     SELECT *, split_part(symbol, '-', 1) AS base, split_part(symbol, '-', 2) AS quote
     FROM ({PRICED}) WHERE regexp_full_match(symbol, '[A-Z]{{3,}}-[A-Z]{{3,}}')
 ), quotes AS (
-    SELECT date, symbol, unnest([base, quote]) AS coin, unnest([quote, base]) AS unit, unnest([close, 1 / close]) AS worth
+    SELECT date, symbol, unnest([base, quote]) AS coin, unnest([quote, base]) AS unit,
+           unnest([close, 1 / close]) AS worth
     FROM pairs
 ), rates(date, coin, hops, via_symbol, usd_rate) USING KEY (date, coin) AS (
     SELECT DISTINCT date, 'USD', 0, NULL::VARCHAR, 1::DOUBLE FROM pairs

@@ -108,7 +108,8 @@ def _backlog(spark: SparkSession, options: Options) -> None:
 def _build(spark: SparkSession, options: Options) -> None:
     """Extract and load all three feeds and check the result; continues a stopped build."""
     series = Build(spark, options.warehouse, options.work).run(options.etf, options.crypto, options.macro)
-    series.groupBy("table_name").agg(F.count("*").alias("n_series"), F.sum("n_rows").alias("n_rows")).show(truncate=False)
+    totals = series.groupBy("table_name").agg(F.count("*").alias("n_series"), F.sum("n_rows").alias("n_rows"))
+    totals.show(truncate=False)
 
 
 def _check(spark: SparkSession, options: Options) -> None:
@@ -194,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = named_queries()
     listing = "\n".join(["queries:", *(f"  {name:<29}{purpose(query)}" for name, query in queries.items())])
-    query = command(_query, "data", parents=[result], epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = command(
+        _query, "data", parents=[result], epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     query.add_argument("name", choices=queries, metavar="NAME")
 
     stream = command(_stream, "folder")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dailybars.functions.numbers import finite_or_null, is_finite, price_or_null
 from dailybars.operators.series import history, with_asset_type
+from dailybars.operators.skew import lookup
 from dailybars.runtime.scratch import materialize
 
 TRAITS = ("move", "opening_gap", "body", "upper_wick", "lower_wick", "range", "volume")
@@ -30,7 +31,7 @@ def anomaly_scores(prices: DataFrame, assets: DataFrame, alert_odds: float = 500
     is the length of the vector of surprises, and `is_anomaly` says that one exceeds `alert_odds`.
     """
     bars = materialize(with_asset_type(_binned(prices), assets))
-    scored = bars.join(materialize(_surprise_tables(bars)), "asset_type", "left").withColumns(
+    scored = lookup(bars, materialize(_surprise_tables(bars)), ["asset_type"], "left").withColumns(
         {trait: F.zeroifnull(F.get("surprises", trait)) for trait in TRAITS}
     )
     greatest = F.greatest(*TRAITS)

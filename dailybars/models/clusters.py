@@ -15,7 +15,7 @@ from dailybars.models.vectors import Vectors
 OVERSAMPLING = 16
 RESTARTS = 30
 # Squared distances below this are rounding error: the two vectors are the same.
-SAME_POINT = 1e-20
+SAME_POINT = 1e-13
 
 
 class Pass(NamedTuple):
@@ -36,9 +36,9 @@ def behaviour_clusters(vectors: Vectors, count: int = 8, unsettled_share: float
     centres = means = np.zeros((1, len(vectors.calendar)))
     if vectors.count:
         summary = rough_clusters(vectors, OVERSAMPLING * count)
-        centres, means = _settle(vectors, _best_grouping(summary, count), unsettled_share)
+        centres, means = _settle(vectors, _refill(vectors, _best_grouping(summary, count), count), unsettled_share)
     labelled = _labelled(vectors, centres, means)
-    return labelled.select(F.col("name").alias("symbol"), F.size("days").cast("bigint").alias("n_returns"), "cluster_no", "distance")
+    return labelled.selectExpr("name AS symbol", "bigint(size(days)) AS n_returns", "cluster_no", "distance")
 
 
 def rough_clusters(vectors: Vectors, count: int, passes: int = 1) -> Pass:
@@ -46,6 +46,8 @@ def rough_clusters(vectors: Vectors, count: int, passes: int = 1) -> Pass:
     distinct = vectors.rows.groupBy(F.xxhash64("days", "values").alias("digest")).agg(F.min("name").alias("name"))
     seeds = vectors.rows.join(distinct.orderBy("digest").limit(count), "name", "left_semi")
     centres = dense(seeds.toArrow().sort_by("name"), vectors.calendar)
+    # Proportional price histories give vectors that differ only by rounding. One of them is enough.
+    centres = centres[~np.tril(2 - 2 * centres @ centres.T < SAME_POINT, -1).any(axis=1)]
     for _ in range(passes):
         means, sizes, n_moved = _one_pass(vectors, centres)
         centres = means[sizes > 0]
@@ -69,7 +71,7 @@ def _refill(vectors: Vectors, centres: np.ndarray, count: int) -> np.ndarray:
     """Replace emptied clusters by the vectors that are furthest from any centre, while some are apart at all."""
     while len(centres) < count:
         furthest = _labelled(vectors, centres, centres).orderBy(F.desc("distance"), "name").limit(1).toArrow()
-        if furthest["distance"][0].as_py() < np.sqrt(SAME_POINT):
+        if furthest["distance"][0].as_py() < SAME_POINT:
             break
         centres = np.vstack([centres, dense(furthest, vectors.calendar)])
     return centres
@@ -102,7 +104,8 @@ def _labelled(vectors: Vectors, centres: np.ndarray, means: np.ndarray) -> DataF
             block = dense(batch, calendar)
             labels = _nearest(block, centres)
             distances = ((block - means[labels]) ** 2).sum(axis=1)
-            yield batch.append_column("cluster_no", pa.array(labels, pa.int32())).append_column("distance", pa.array(distances))
+            numbered = batch.append_column("cluster_no", pa.array(labels, pa.int32()))
+            yield numbered.append_column("distance", pa.array(distances))
 
     return vectors.rows.mapInArrow(label, f"{vectors.rows.schema.toDDL()}, cluster_no int, distance double")
 

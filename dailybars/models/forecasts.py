@@ -1,11 +1,14 @@
 """Models pooled over all assets, trained on the dates before a split and applied from it on."""
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.functions.numbers import is_price
 from dailybars.models.regression import fit_pooled
-from dailybars.operators.series import history, trailing
+from dailybars.operators.series import history
 
 SPLIT_DATE = "2024-11-01"
 
@@ -20,8 +23,8 @@ def range_forecast(prices: DataFrame, split: str = SPLIT_DATE, min_history: int
     scale errors are about symmetric, so the forecast is near the median and slipped decimals weigh little.
     """
     ranges = _with_range(prices).withColumn("root", F.sqrt("range"))
-    inputs = {f"mean_{rows}": F.avg("root").over(history().rowsBetween(-rows, -1)) for rows in RANGE_HORIZONS}
-    examples = ranges.withColumns({**inputs, "row_no": F.row_number().over(history())}).where(F.col("row_no") > min_history)
+    inputs = {f"mean_{rows}": rows for rows in RANGE_HORIZONS}
+    examples = _with_earlier_means(ranges, "root", inputs).where(F.col("n_earlier") >= min_history)
 
     is_training = F.col("date") < F.lit(split).cast("date")
     root = fit_pooled(examples.where(is_training), "root", dict.fromkeys(inputs, 1 / len(inputs)))
@@ -39,13 +42,15 @@ def close_estimates(prices: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
     """
     low, high, close = F.col("low"), F.col("high"), F.col("close")
 
-    def off_centre(price: str):
+    def off_centre(price: str) -> Column:
         return F.zeroifnull(F.try_divide(F.col(price) - low, high - low) - 0.5)
 
     tilt = off_centre("open")
-    width = F.zeroifnull(F.try_divide("range", F.col("range") + F.avg("range").over(trailing(20))) - 0.5)
+    width = F.zeroifnull(F.try_divide("range", F.col("range") + F.col("usual_range")) - 0.5)
     inputs = {"tilt": tilt, "tilt_cubed": tilt**3, "tilt_by_width": tilt * width}
-    bars = _with_range(prices).where(F.col("open").between(low, high)).withColumns({**inputs, "place": off_centre("close")})
+    usable = _with_range(prices).where(F.col("open").between(low, high))
+    bars = _with_earlier_means(usable, "range", {"usual_range": 20})
+    bars = bars.withColumns({**inputs, "place": off_centre("close")})
 
     is_known, is_early = close.between(low, high), F.col("date") < F.lit(split).cast("date")
     place = fit_pooled(bars.where(is_known & is_early), "place", {"tilt": -0.5, "tilt_cubed": 0, "tilt_by_width": 0})
@@ -56,4 +61,19 @@ def close_estimates(prices: DataFrame, split: str = SPLIT_DATE) -> DataFrame:
 
 def _with_range(prices: DataFrame) -> DataFrame:
     sound = prices.where(is_price("low") & is_price("high") & (F.col("high") >= F.col("low")))
-    return sound.withColumn("range", F.log("high") - F.log("low"))
+    return sound.withColumn("range", F.log(F.least(F.col("high") / F.col("low"), F.lit(sys.float_info.max))))
+
+
+def _with_earlier_means(rows: DataFrame, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Add `n_earlier` and, under each name, the mean of a value over up to so many of the symbol's earlier rows.
+
+    Each mean is a difference of running totals. A sliding frame would be added up anew for every row.
+    """
+    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.withColumns({"total": F.sum(value).over(earlier), "n_earlier": F.count(value).over(earlier)})
+
+    def mean(span: int) -> Column:
+        expired = F.zeroifnull(F.lag("total", span).over(history()))
+        return F.try_divide(F.col("total") - expired, F.least("n_earlier", F.lit(span)))
+
+    return totals.withColumns({name: mean(span) for name, span in spans.items()})

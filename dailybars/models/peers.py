@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 CALIBRATION_SYMBOLS = 1000
 
 
-def correlated_peers(vectors: Vectors, count: int = 5, recall: float = 0.96, exhaustive_limit: int = 30_000) -> DataFrame:
+def correlated_peers(
+    vectors: Vectors, count: int = 5, recall: float = 0.96, exhaustive_limit: int = 30_000
+) -> DataFrame:
     """Every symbol's `count` peers with their `place` and true `similarity`."""
     if vectors.count <= exhaustive_limit:
         everyone = tiles.in_one_cell(vectors.rows, vectors.count)
@@ -78,7 +80,8 @@ def _in_cells(rows: DataFrame, calendar: np.ndarray, centres: np.ndarray, depth:
             yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, order.ravel()))
 
     placed = materialize(rows.mapInArrow(nearest, f"{rows.schema.toDDL()}, cells array<int>"))
-    return placed.select(*rows.columns, F.posexplode("cells").alias("depth", "cell")).withColumn("depth", F.col("depth") + 1)
+    repeated = placed.select(*rows.columns, F.posexplode("cells").alias("depth", "cell"))
+    return repeated.withColumn("depth", F.col("depth") + 1)
 
 
 def _search_all(seekers: DataFrame, candidates: DataFrame, calendar: np.ndarray, count: int) -> DataFrame:

@@ -36,7 +36,8 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("name")
-        n_pairs, correlations = pairwise_correlations(dense(left, calendar, np.nan), dense(right, calendar, np.nan), min_pairs)
+        matrices = (dense(shard, calendar, absent=np.nan) for shard in (left, right))
+        n_pairs, correlations = pairwise_correlations(*matrices, min_pairs)
         strengths = np.nan_to_num(np.abs(correlations).round(RANKING_DECIMALS), nan=-np.inf)
         best = tiles.strongest(strengths, count)
         return pa.table(

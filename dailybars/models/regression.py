@@ -47,7 +47,11 @@ def fit_per_group(rows: DataFrame, key: str, target: str, inputs: Sequence[str],
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_unique, intercepts, slopes, explained = _solve(batch, len(names))
-            fits = {"intercept": intercepts, **dict(zip(inputs, slopes.T)), "r_squared": pa.array(explained, from_pandas=True)}
+            fits = {
+                "intercept": intercepts,
+                **dict(zip(inputs, slopes.T)),
+                "r_squared": pa.array(explained, from_pandas=True),
+            }
             yield pa.record_batch({key: batch[key], "n_obs": batch["n_obs"], **fits}).filter(is_unique)
 
     outputs = ", ".join(f"{name} double" for name in ("intercept", *inputs, "r_squared"))
@@ -64,7 +68,8 @@ def _solve(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, n
     with np.errstate(all="ignore"):
         spreads = np.sqrt(np.diagonal(covariances, axis1=1, axis2=2))[:, :-1]
         correlations = covariances[:, :-1, :-1] / spreads[:, :, None] / spreads[:, None, :]
-        is_unique = (spreads > SINGULAR * np.abs(means[:, :-1])).all(axis=1) & np.isfinite(correlations).all(axis=(1, 2))
+        is_unique = (spreads > SINGULAR * np.abs(means[:, :-1])).all(axis=1)
+        is_unique &= np.isfinite(correlations).all(axis=(1, 2))
         correlations[~is_unique] = 0
         is_unique &= np.linalg.eigvalsh(correlations)[:, 0] > SINGULAR
         correlations[~is_unique] = np.eye(width - 1)

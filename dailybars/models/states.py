@@ -7,7 +7,6 @@ fitted to that table, whose length is the calendar's whatever the size of the fa
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def market_states(prices: DataFrame, macro: DataFrame) -> DataFrame:
 
 
 def fit_two_states(observations: np.ndarray, max_passes: int = 200) -> StateFit:
-    """Baum-Welch with independent Gaussian columns, skipping NaN. The state with the higher means is the stressed one."""
+    """Baum-Welch with independent Gaussian columns, skipping NaN. Stress is the state with the higher means."""
     if len(observations) < 2:
         return StateFit(np.full(len(observations), 0.5), np.full(len(observations), 0.5))
     seen, values = ~np.isnan(observations), np.nan_to_num(observations)
@@ -69,7 +68,9 @@ def fit_two_states(observations: np.ndarray, max_passes: int = 200) -> StateFit:
     return StateFit(weights[:, stressed].copy(), filtered[:, stressed].copy())
 
 
-def _forward_backward(log_densities: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+def _forward_backward(
+    log_densities: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Filtered and smoothed state probabilities, the expected switch counts and the log likelihood."""
     peaks = log_densities.max(axis=1, keepdims=True)
     densities = np.exp(log_densities - peaks)

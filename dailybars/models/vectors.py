@@ -25,7 +25,8 @@ class Vectors:
 
     def total(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         """The sum of `measure` over all blocks of vectors. Tasks and a shuffle add up; only `shape` is collected."""
-        partials = self.rows.mapInArrow(partial(_partial_sums, measure, shape, self.calendar), "cell long, value double")
+        per_task = partial(_partial_sums, measure, shape, self.calendar)
+        partials = self.rows.mapInArrow(per_task, "cell long, value double")
         cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
         result = np.zeros(shape)
         result.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()

@@ -30,9 +30,10 @@ def fit_garch(prices: DataFrame, min_returns: int = 100) -> DataFrame:
     The likelihood has several local optima when a history holds an outlier, so the whole parameter
     triangle is searched on a grid, and then the best point's surroundings on a finer one.
     """
-    packed = pack(returns(prices), "symbol", "daily_return", min_returns).where(F.exists("values", lambda move: move != 0))
+    packed = pack(returns(prices), "symbol", "daily_return", min_returns)
+    moving = packed.where(F.exists("values", lambda move: move != 0))
     # A history is small but costly to fit, so partitions sized by bytes would leave most cores idle.
-    spread = packed.repartition(4 * prices.sparkSession.sparkContext.defaultParallelism, F.xxhash64("name"))
+    spread = moving.repartition(4 * prices.sparkSession.sparkContext.defaultParallelism, F.xxhash64("name"))
     schema = ", ".join(["symbol string, n_returns bigint", *(f"{name} double" for name in _FIT_COLUMNS)])
     return spread.mapInArrow(_garch_batches, schema)
 
@@ -89,10 +90,10 @@ def _search(shocks: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[
         excess[step + 1] = surprise + betas * excess[step]
     alpha_no, beta_no = np.nonzero(np.add.outer(alphas, betas) <= MAX_PERSISTENCE)
     losses = np.zeros(len(alpha_no))
-    # A few days at a time, so that the working set stays in the processor's cache.
+    # A dozen days at a time fit the processor's cache, and their product needs only one logarithm.
     for days in np.array_split(np.arange(len(shocks)), len(shocks) // 12 + 1):
         variances = 1 + alphas[alpha_no] * excess[days].take(beta_no, axis=1)
-        losses += (np.log(variances) + shocks[days, None] / variances).sum(axis=0)
+        losses += np.log(variances.prod(axis=0)) + (shocks[days, None] / variances).sum(axis=0)
     best = losses.argmin()
     alpha, beta = alphas[alpha_no[best]], betas[beta_no[best]]
     return alpha, beta, losses[best] / len(shocks), 1 + alpha * excess[-1, beta_no[best]]

@@ -7,6 +7,7 @@ chains, and no step gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailybars.operators.skew import lookup
 from dailybars.runtime.scratch import materialize
 
 
@@ -26,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Relink every node's greater neighbours to the least node it knows."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return lookup(links, least, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Relink every node and its lesser neighbours to the least of them."""
-    joined = links.join(links.groupBy("node").agg(F.min("root").alias("least")), "node")
+    joined = lookup(links, links.groupBy("node").agg(F.min("root").alias("least")), ["node"])
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(member.alias("node"), F.col("least").alias("root")).distinct()
 

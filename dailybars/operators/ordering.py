@@ -56,7 +56,9 @@ def number_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str) ->
     summaries = (
         local.join(F.broadcast(edges), part, "left_semi")
         .groupBy(*part)
-        .agg(F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail"), F.max("changes").alias("inner"))
+        .agg(
+            F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail"), F.max("changes").alias("inner")
+        )
     )
     across = Window.partitionBy(*keys).orderBy("slice")
     seam = F.coalesce(F.col("head") != F.lag("tail").over(across), F.lit(False)).cast("int")

@@ -1,4 +1,4 @@
-"""The single steps of the extracts and loads on a data folder, to inspect what each of them does. None writes."""
+"""The single steps of the extracts and loads on a data folder, to inspect what each of them does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def wide_quotes_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_quotes_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per time and ticker from all overlapping wide downloads, with each field's first non-missing value."""
-    return reshape.collapse(read_wide_quotes(spark, data_dir), "quote_time", F.struct(*wide.ROW_ID))
+    return reshape.collapse(read_wide_quotes(spark, data_dir), "quote_time", wide.ROW_ID)
 
 
 def prices_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def macro_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validly keyed rows of both raw price feeds in the columns of the price fact."""
-    return merge.stack(staging.stage_prices(read_feed(spark, data_dir, name), ()) for name in ("raw_prices", "raw_candles"))
+    feeds = (read_feed(spark, data_dir, name) for name in ("raw_prices", "raw_candles"))
+    return merge.stack(staging.stage_prices(raw, keep=()) for raw in feeds)
 
 
 def distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +79,4 @@ def _wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    raw = read_feed(spark, data_dir, name)
-    return staging.without_batches(raw, staging.refused_batches(raw))
+    return staging.accepted_rows(read_feed(spark, data_dir, name))

@@ -9,7 +9,15 @@ from dailybars.errors import HeaderError
 from dailybars.functions import quoted
 from dailybars.functions.numbers import is_present
 from dailybars.functions.tickers import metric_name
-from dailybars.market import BAR_VALUES, CANDLE_VALUES, MACRO_FIELD, MACRO_MARKET, METRIC_NAMES, QUOTE_FIELDS, QUOTE_SOURCE
+from dailybars.market import (
+    BAR_VALUES,
+    CANDLE_VALUES,
+    MACRO_FIELD,
+    MACRO_MARKET,
+    METRIC_NAMES,
+    QUOTE_FIELDS,
+    QUOTE_SOURCE,
+)
 from dailybars.sources import wide as wide_table
 from dailybars.sources.frames import BAR_ORDER, CELL_ORDER
 
@@ -49,29 +57,18 @@ def download_bars(cells: DataFrame) -> DataFrame:
     return pivot(cells, (*BAR_ORDER, "symbol"), list(QUOTE_FIELDS), order)
 
 
-def collapse(wide: DataFrame, time: str, order: Column) -> DataFrame:
-    """What `unpivot` and then `pivot` by time and symbol give, at a fraction of the cost.
+def collapse(wide: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
+    """Overlapping wide rows as one bar per time and ticker, with each field's first non-missing value by `order`.
 
-    Overlapping rows are merged while they are still wide, and only the merged rows are turned into one
-    row per ticker, which needs no shuffle.
+    Of the rows that share a time and lack the same cells, only the first can contribute. The others
+    are dropped while they are still wide, so refetches are never melted.
     """
     cells = wide_table.value_cells(wide)
-    names = {(cell.field, cell.ticker): f"cell_{place}" for place, cell in enumerate(cells)}
-    fields = list(dict.fromkeys(cell.field for cell in cells))
-    flat = wide.where(F.isnotnull(time)).select(
-        time, order.alias("place"), *(cell.value.cast("double").alias(f"cell_{n}") for n, cell in enumerate(cells))
-    )
-    place = F.col("place")
-    merged = flat.groupBy(time).agg(
-        *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in names.values())
-    )
-
-    def bar(ticker: str) -> Column:
-        values = (F.col(names[f, ticker]) if (f, ticker) in names else F.lit(None).cast("double") for f in fields)
-        return F.struct(F.lit(ticker).alias("symbol"), *(value.alias(f) for value, f in zip(values, fields)))
-
-    bars = merged.select(time, F.inline(F.array(*map(bar, dict.fromkeys(cell.ticker for cell in cells)))))
-    return bars.where(F.coalesce(*map(quoted, fields)).isNotNull())
+    holes = F.concat(*(F.when(cell.value.isNull(), "-").otherwise("x") for cell in cells))
+    row = F.struct(*order, *(cell.value.alias(cell.flat_name) for cell in cells))
+    firsts = wide.select(time, holes.alias("holes"), row.alias("row")).groupBy(time, "holes")
+    melted = unpivot(firsts.agg(F.min("row").alias("row")).select(time, "row.*"))
+    return pivot(melted, [time, "symbol"], list(dict.fromkeys(cell.field for cell in cells)), F.struct(*order))
 
 
 def conform_prices(bars: DataFrame, time: str, keep: Sequence[str] = ()) -> DataFrame:

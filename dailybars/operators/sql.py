@@ -92,14 +92,18 @@ def last_fetched(columns: str, condition: str, keys: str = "date, series") -> st
 
 STAGED_PRICES = f"SELECT {PRICE_COLUMNS} FROM ({KEYED_ROWS}) WHERE table_name <> 'raw_macro'"
 
-QUOTED_ASSETS = last_fetched("symbol, 'ETF' AS asset_type, source", "is_accepted AND table_name = 'raw_prices'", "symbol")
+QUOTED_ASSETS = last_fetched(
+    "symbol, 'ETF' AS asset_type, source", "is_accepted AND table_name = 'raw_prices'", "symbol"
+)
 
 PRICES_AFTER_QUOTES = upserted(
     "FROM fact_prices_daily", last_fetched(PRICE_COLUMNS, "is_accepted AND table_name = 'raw_prices'"), "date, symbol"
 )
 
 MACRO_AFTER_BATCHES = upserted(
-    "FROM fact_macro_market_daily", last_fetched(MACRO_COLUMNS, "is_accepted AND table_name = 'raw_macro'"), "date, metric"
+    "FROM fact_macro_market_daily", last_fetched(
+        MACRO_COLUMNS, "is_accepted AND table_name = 'raw_macro'"
+    ), "date, metric"
 )
 
 PRICED = "SELECT * FROM fact_prices_daily WHERE isfinite(close) AND close > 0"

@@ -10,10 +10,15 @@ from dailybars.functions.dates import iso_date
 from dailybars.functions.numbers import nan_to_null
 from dailybars.market import BAR_VALUES, CANDLE_VALUES, USD
 from dailybars.operators.merge import newest
+from dailybars.operators.skew import lookup
+from dailybars.runtime.scratch import materialize
 
 BATCH_ORDER = ("batch_id", "row_no")
-PRICE_KEY = ("date", "symbol")
-MACRO_KEY = ("date", "metric")
+# The rank that streams and backlogs store with a price. `feed_no` settles equal batch ids of two feeds.
+PRECEDENCE = ("batch_id", "feed_no", "row_no")
+
+PRICE_KEY = ("symbol", "date")
+MACRO_KEY = ("metric", "date")
 
 RAW_PRICE_COLUMNS = (*PRICE_KEY, *CANDLE_VALUES, "source")
 RAW_MACRO_COLUMNS = (*MACRO_KEY, "value", "source")
@@ -49,13 +54,20 @@ def refused_batches(raw: DataFrame, batch: str = "batch_id") -> DataFrame:
 
 def without_batches(raw: DataFrame, refused: DataFrame, batch: str = "batch_id") -> DataFrame:
     """Drop every row of the refused batches: one bad key casts doubt on the whole fetch."""
-    return raw.join(refused.select(batch), batch, "left_anti")
+    return lookup(raw, refused.select(batch), [batch], "left_anti")
+
+
+def accepted_rows(raw: DataFrame) -> DataFrame:
+    """The rows that a load would accept. The refused batches are measured first: if few, no row is shuffled."""
+    return without_batches(raw, materialize(refused_batches(raw)))
 
 
 def stage_prices(raw: DataFrame, keep: Sequence[str] = BATCH_ORDER, currency: str = USD) -> DataFrame:
     """The validly keyed rows of either price feed, in the fact's columns. NaN and absent values become null."""
     values = (_number(raw, name) for name in BAR_VALUES)
-    staged = raw.select(*keep, key_date(raw).alias("date"), "symbol", *values, F.lit(currency).alias("currency"), _source())
+    staged = raw.select(
+        *keep, key_date(raw).alias("date"), "symbol", *values, F.lit(currency).alias("currency"), _source()
+    )
     return staged.dropna(subset=list(PRICE_KEY))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dailybars.operators import staging
 from dailybars.operators.merge import newest, stack
+from dailybars.operators.skew import lookup
+from dailybars.operators.staging import PRECEDENCE
 from dailybars.runtime.scratch import materialize, persisted
 from dailybars.schemas import BIGINT, STRING, schema
 from dailybars.sources.datasets import read_raw
@@ -21,11 +23,12 @@ LOADED = "loaded"
 REFUSED = "refused"
 
 BATCH = ["feed", "batch_id"]
-PRECEDENCE = ("batch_id", "feed_no", "row_no")
 
 # The ledger is only ever appended to, so one partition serves.
 LEDGER = TableSpec(
-    "load_ledger", schema(feed=STRING, batch_id=BIGINT, status=STRING, n_rows=BIGINT), tuple(BATCH), "part", lambda: F.lit(0)
+    "load_ledger", schema(
+        feed=STRING, batch_id=BIGINT, status=STRING, n_rows=BIGINT
+    ), tuple(BATCH), "part", lambda: F.lit(0)
 )
 
 
@@ -78,7 +81,7 @@ class Backlog:
         sound = waiting.where(F.col("status") == LOADED)
         for wave, (first, last) in enumerate(_wave_ranges(sound, waves), start=1):
             in_wave = F.col("batch_id").between(first, last)
-            rows = self._rows(raws).where(in_wave).join(sound.where(in_wave), BATCH, "left_semi")
+            rows = lookup(self._rows(raws).where(in_wave), sound.where(in_wave), BATCH, "left_semi")
             with persisted(newest(rows, staging.PRICE_KEY, PRECEDENCE)) as bars:
                 self.warehouse.assets.upsert(staging.distinct_assets(bars, F.col("asset_type"), PRECEDENCE), PRECEDENCE)
                 yield Step(wave, self.warehouse.assets.spec.name)
@@ -114,8 +117,8 @@ class Backlog:
 def _wave_ranges(batches: DataFrame, waves: int) -> list[tuple[int, int]]:
     """Consecutive inclusive ranges of batch ids that hold about equally many batches."""
     shares = [wave / waves for wave in range(1, waves + 1)]
-    ids = batches.select("batch_id").distinct()
-    least, greatest, cuts = ids.agg(F.min("batch_id"), F.max("batch_id"), F.percentile_approx("batch_id", shares)).first()
+    ids = batches.select(F.col("batch_id").alias("id")).distinct()
+    least, greatest, cuts = ids.agg(F.min("id"), F.max("id"), F.percentile_approx("id", shares)).first()
     if least is None:
         return []
     ends = sorted({*(cut for cut in cuts[:-1] if least <= cut < greatest), greatest})

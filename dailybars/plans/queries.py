@@ -39,17 +39,20 @@ def extract_crypto_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_macro_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw macro dataset that the landed macro downloads give, less the time of day that only its load needs."""
-    return extract.extract_macro(spark, table_path(data_dir, "macro_frames"), new_folder(spark, "raw-macro")).drop("quote_time")
+    written = extract.extract_macro(spark, table_path(data_dir, "macro_frames"), new_folder(spark, "raw-macro"))
+    return written.drop("quote_time")
 
 
 def load_etf_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact after loading the raw quote batches as funds."""
-    return load.load_prices(spark, table_path(data_dir, "raw_prices"), trial_copy(spark, data_dir, ASSETS, PRICES).root, ETF)
+    warehouse = trial_copy(spark, data_dir, ASSETS, PRICES)
+    return load.load_prices(spark, table_path(data_dir, "raw_prices"), warehouse.root, ETF)
 
 
 def load_crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact after loading the raw candle batches as coins."""
-    return load.load_prices(spark, table_path(data_dir, "raw_candles"), trial_copy(spark, data_dir, ASSETS, PRICES).root, CRYPTO)
+    warehouse = trial_copy(spark, data_dir, ASSETS, PRICES)
+    return load.load_prices(spark, table_path(data_dir, "raw_candles"), warehouse.root, CRYPTO)
 
 
 def load_macro_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the writing jobs leave behind, stated in DuckDB SQL over views named after the tables. The tests compare both."""
+"""What the jobs leave behind, stated in DuckDB SQL over views named after the tables. The tests compare both."""
 
 from dailybars.operators.sql import (
     MACRO_AFTER_BATCHES,
@@ -41,12 +41,15 @@ LOADED_CANDLES = upserted(
 
 LOADED_MACRO = MACRO_AFTER_BATCHES
 
-_TRADED_ASSETS = last_fetched("symbol, 'CRYPTO' AS asset_type, source", "is_accepted AND table_name = 'raw_candles'", "symbol")
+_TRADED_ASSETS = last_fetched(
+    "symbol, 'CRYPTO' AS asset_type, source", "is_accepted AND table_name = 'raw_candles'", "symbol"
+)
 
 MERGED_ASSETS = f"""
 SELECT merged.*, CASE
     WHEN given.symbol IS NULL THEN 'inserted'
-    WHEN given.asset_type IS DISTINCT FROM merged.asset_type OR given.source IS DISTINCT FROM merged.source THEN 'updated'
+    WHEN given.asset_type IS DISTINCT FROM merged.asset_type
+      OR given.source IS DISTINCT FROM merged.source THEN 'updated'
     ELSE 'unchanged' END AS outcome
 FROM ({upserted(upserted("FROM dim_asset", QUOTED_ASSETS, "symbol"), _TRADED_ASSETS, "symbol")}) merged
 LEFT JOIN dim_asset given ON given.symbol = merged.symbol

@@ -14,7 +14,9 @@ from dailybars.sources.warehouse import MACRO, PRICES
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's name and number of rows, 0 if it is empty."""
-    return stack(rows.select(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, rows in tables.items())
+    return stack(
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, rows in tables.items()
+    )
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,7 +28,8 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sequence(F.lit(1), F.lit(len(rows.columns))).alias("column_no"),
             F.lit([kind.upper() for _, kind in rows.dtypes]).alias("data_type"),
         )
-        return rows.select(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), F.inline(columns), "n_rows")
+        counted = rows.select(F.count("*").alias("n_rows"))
+        return counted.select(F.lit(name).alias("table_name"), F.inline(columns), "n_rows")
 
     return stack(describe(name, rows) for name, rows in tables.items())
 
@@ -55,7 +58,9 @@ def stored_series(assets: DataFrame, prices: DataFrame, macro: DataFrame) -> Dat
 
     symbols = with_asset_type(describe(prices, "symbol", "close"), assets, absent=None)
     listed = _both_facts(symbols, describe(macro, "metric", "value"))
-    return listed.select("table_name", "series", "asset_type", "start_date", "end_date", "n_rows", "n_missing", "end_value")
+    return listed.select(
+        "table_name", "series", "asset_type", "start_date", "end_date", "n_rows", "n_missing", "end_value"
+    )
 
 
 def stale_series(assets: DataFrame, prices: DataFrame, macro: DataFrame, tolerated_days: int = 5) -> DataFrame:

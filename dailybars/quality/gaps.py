@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailybars.functions.numbers import price_or_null
 from dailybars.operators.series import history, previous, so_far, with_asset_type
+from dailybars.operators.skew import lookup
 
 
 def gap_ranges(prices: DataFrame, assets: DataFrame) -> DataFrame:
@@ -18,14 +20,37 @@ def gap_ranges(prices: DataFrame, assets: DataFrame) -> DataFrame:
     )
     right_edges = calendar.select("asset_type", "date", F.col("previous_open").alias("gap_end"), "open_before")
     jumps = rows.where(F.datediff("date", "previous_date") > 1)
-    gaps = jumps.join(left_edges, ["asset_type", "previous_date"]).join(right_edges, ["asset_type", "date"])
+    gaps = lookup(lookup(jumps, left_edges, ["asset_type", "previous_date"]), right_edges, ["asset_type", "date"])
     n_missing = F.col("open_before") - F.col("open_through")
     return gaps.where(n_missing > 0).select("symbol", "gap_start", "gap_end", n_missing.alias("n_missing"))
 
 
+def refetch_requests(prices: DataFrame, assets: DataFrame, max_days: int = 300) -> DataFrame:
+    """The vendor calls that would repair all gaps and unusable closes: a symbol, a `start` and an exclusive `end`.
+
+    The exchange answers with at most 300 candles. So each symbol's damage is cut into spans of
+    `max_days`, counted from its first damaged date, and everything within a span shares one call.
+    """
+    unusable = prices.where(price_or_null("close").isNull())
+    single_days = unusable.selectExpr("symbol", "date AS gap_start", "date AS gap_end")
+    damage = gap_ranges(prices, assets).drop("n_missing").unionByName(single_days)
+    damage = damage.withColumn("origin", F.min("gap_start").over(Window.partitionBy("symbol")))
+
+    first, last = (F.floor(F.datediff(edge, "origin") / max_days).cast("int") for edge in ("gap_start", "gap_end"))
+    pieces = damage.withColumn("span", F.explode(F.sequence(first, last)))
+    span_start = F.date_add("origin", F.col("span") * max_days)
+    calls = pieces.groupBy("symbol", "span").agg(
+        F.min(F.greatest("gap_start", span_start)).alias("start"),
+        F.max(F.least(F.date_add("gap_end", 1), F.date_add(span_start, max_days))).alias("end"),
+        F.count("*").alias("n_repairs"),
+    )
+    return calls.drop("span")
+
+
 def trading_calendar(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """For each asset type and date with rows: a trading day is one on which most of its living symbols have a row."""
-    return _calendar(_neighbours(prices, assets)).select("asset_type", "date", "n_present", "n_living", "is_trading_day")
+    calendar = _calendar(_neighbours(prices, assets))
+    return calendar.select("asset_type", "date", "n_present", "n_living", "is_trading_day")
 
 
 def _neighbours(prices: DataFrame, assets: DataFrame) -> DataFrame:

@@ -9,21 +9,32 @@ from dailybars.errors import KeyViolationError
 from dailybars.functions.dates import iso_date
 from dailybars.functions.numbers import nan_to_null
 from dailybars.operators.merge import stack
-from dailybars.operators.staging import BATCH_ORDER, series_column
+from dailybars.operators.skew import lookup
+from dailybars.operators.staging import BATCH_ORDER, has_valid_key, series_column
 from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import materialize
 from dailybars.sources.warehouse import Warehouse
 
 
 def key_violations(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys in each raw batch that are null, not a date, or repeated with different or equal values."""
+    """The keys in each raw batch that are null, not a date, or repeated with different or equal values.
+
+    Nearly all keys are sound, so a first pass over just their hashes picks the suspects, and only
+    those are compared in full. A hash collision adds a suspect but cannot change the result.
+    """
+    key = ("table_name", "batch_id", "date_text", "series")
+    rows = stack(_keyed_values(name, raw) for name, raw in raw_tables.items()).withColumn("digest", F.xxhash64(*key))
+    digests = rows.groupBy("digest").agg(((F.count("*") == 1) & F.bool_and("is_valid")).alias("is_sound"))
+    suspects = lookup(rows, materialize(digests.where(~F.col("is_sound"))), ["digest"], "left_semi")
+
+    versions = suspects.groupBy(*key, "source", "numbers").count()
+    counted = versions.groupBy(*key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
     problem = (
         F.when(F.isnull("date_text") | F.isnull("series"), "null_key")
         .when(iso_date("date_text").isNull(), "bad_date")
         .when(F.col("n_versions") > 1, "conflict")
         .when(F.col("n_rows") > 1, "duplicate")
     )
-    counted = stack(_count_versions(raw).select(F.lit(name).alias("table_name"), "*") for name, raw in raw_tables.items())
     return counted.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
@@ -34,11 +45,13 @@ def orphan_prices(raw_tables: Mapping[str, DataFrame], stored: Mapping[str, Data
     Spark broadcasts them and no price row is shuffled.
     """
     date_text = F.col("date").cast("string").alias("date_text")
-    waiting = (raw.select(F.lit(name).alias("table_name"), *BATCH_ORDER, date_text, "symbol") for name, raw in raw_tables.items())
+    waiting = (
+        raw.select(F.lit(name).alias("table_name"), *BATCH_ORDER, date_text, "symbol")
+        for name, raw in raw_tables.items()
+    )
     loaded = (fact.select(F.lit(name).alias("table_name"), date_text, "symbol") for name, fact in stored.items())
     rows = stack([*waiting, *loaded])
-    orphans = rows.join(materialize(unknown_symbols(rows, assets)), "symbol", "left_semi")
-    return orphans.select(*rows.columns).distinct()
+    return lookup(rows, materialize(unknown_symbols(rows, assets)), ["symbol"], "left_semi").distinct()
 
 
 def unknown_symbols(prices: DataFrame, assets: DataFrame) -> DataFrame:
@@ -54,17 +67,23 @@ def broken_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def verify_keys(warehouse: Warehouse) -> None:
     """Raise unless every table's keys are unique and filled and every price symbol is in the dimension."""
-    checks = {f"{name} has a broken key": broken_keys(table.read(), table.spec.keys) for name, table in warehouse.tables.items()}
+    checks = {
+        f"{name} has a broken key": broken_keys(table.read(), table.spec.keys)
+        for name, table in warehouse.tables.items()
+    }
     checks["a price has no asset"] = unknown_symbols(warehouse.prices.read(), warehouse.assets.read())
     examples = concurrently(warehouse.spark, *(violations.first for violations in checks.values()))
     if problems := [f"{problem}: {row.asDict()}" for problem, row in zip(checks, examples) if row]:
         raise KeyViolationError("; ".join(problems))
 
 
-def _count_versions(raw: DataFrame) -> DataFrame:
-    key = ("batch_id", F.col("date").cast("string").alias("date_text"), F.col(series_column(raw)).alias("series"))
-    numbers = (nan_to_null(name).alias(name) for name, kind in raw.dtypes if kind == "double")
-    versions = raw.groupBy(*key, "source", *numbers).count()
-    return versions.groupBy("batch_id", "date_text", "series").agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")
+def _keyed_values(table_name: str, raw: DataFrame) -> DataFrame:
+    return raw.select(
+        F.lit(table_name).alias("table_name"),
+        "batch_id",
+        F.col("date").cast("string").alias("date_text"),
+        F.col(series_column(raw)).alias("series"),
+        has_valid_key(raw).alias("is_valid"),
+        "source",
+        F.array(*(nan_to_null(name) for name, kind in raw.dtypes if kind == "double")).alias("numbers"),
     )

@@ -56,11 +56,12 @@ def download_audit(frames: DataFrame, required: Sequence[str]) -> DataFrame:
         *(F.bool_or(field).alias(field) for field in required),
     )
     once = F.zeroifnull("place") == 0
+    counts = ("n_frames", "n_cells", "n_missing")
     downloads = (
         headers.select("*", F.posexplode_outer("tickers").alias("place", "ticker"))
         .groupBy("download_id")
         .agg(
-            *(F.zeroifnull(F.sum(F.when(once, F.col(name)))).alias(name) for name in ("n_frames", "n_cells", "n_missing")),
+            *(F.zeroifnull(F.sum(F.when(once, F.col(name)))).alias(name) for name in counts),
             F.count_distinct("ticker").alias("n_tickers"),
             F.concat_ws(",", *(F.when(F.count_if(field) == 0, field) for field in required)).alias("lacking"),
         )

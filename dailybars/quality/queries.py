@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dailybars.market import MACRO_FIELD, REQUIRED_PRICE_FIELDS, SPOT_CHECK_ETFS
 from dailybars.operators.merge import stack
-from dailybars.quality import coverage, gaps, joins, keys, landing, report, revisions, traffic, values
+from dailybars.quality import coverage, gaps, joins, keys, landing, report, revisions, traffic, values, versions
 from dailybars.sources.tables import read_assets, read_feed, read_feeds, read_macro, read_prices
 from dailybars.sources.warehouse import PRICES, Warehouse
 
@@ -42,7 +42,8 @@ def btc_macro_join(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
 
 def etf_btc_join(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The closes of IBIT and FBTC beside Bitcoin's close of the same date, latest rows first."""
-    return joins.latest_rows(joins.symbols_beside_benchmark(read_prices(spark, data_dir), SPOT_CHECK_ETFS), count, "symbol")
+    pairs = joins.symbols_beside_benchmark(read_prices(spark, data_dir), SPOT_CHECK_ETFS)
+    return joins.latest_rows(pairs, count, "symbol")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,9 @@ def missing_values_macro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets and metrics that stopped updating or never received a value."""
-    return coverage.stale_series(read_assets(spark, data_dir), read_prices(spark, data_dir), read_macro(spark, data_dir))
+    return coverage.stale_series(
+        read_assets(spark, data_dir), read_prices(spark, data_dir), read_macro(spark, data_dir)
+    )
 
 
 def macro_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def price_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each raw daily bar with the time it was current."""
-    return revisions.revision_history(read_feed(spark, data_dir, "raw_prices"))
+    return versions.revision_history(read_feed(spark, data_dir, "raw_prices"))
 
 
 def prices_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +134,9 @@ def prices_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the quote vendor and the exchange disagree on the symbols that both deliver."""
-    return revisions.reconcile_sources(read_feed(spark, data_dir, "raw_prices"), read_feed(spark, data_dir, "raw_candles"))
+    return revisions.reconcile_sources(
+        read_feed(spark, data_dir, "raw_prices"), read_feed(spark, data_dir, "raw_candles")
+    )
 
 
 def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +169,11 @@ def price_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gap_ranges(read_prices(spark, data_dir), read_assets(spark, data_dir))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor calls that would repair every gap and unusable close."""
+    return gaps.refetch_requests(read_prices(spark, data_dir), read_assets(spark, data_dir))
+
+
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset type's trading days as the stored prices show them."""
     return gaps.trading_calendar(read_prices(spark, data_dir), read_assets(spark, data_dir))

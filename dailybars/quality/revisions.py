@@ -11,14 +11,13 @@ from dailybars.functions.numbers import growth, nan_to_null
 from dailybars.market import BAR_VALUES
 from dailybars.operators import staging
 from dailybars.operators.merge import newest
-from dailybars.operators.ordering import number_runs
 from dailybars.operators.series import join_on_date, priced
 from dailybars.operators.staging import PRICE_KEY
 
 
 def load_preview(raw: DataFrame, prices: DataFrame) -> DataFrame:
     """What loading `raw` would do to each key: insert, update or nothing, and how many values it would erase."""
-    winners = staging.latest_prices(staging.without_batches(raw, staging.refused_batches(raw)))
+    winners = staging.latest_prices(staging.accepted_rows(raw))
     old = F.struct(*(nan_to_null(name).alias(name) for name in BAR_VALUES), "currency", "source")
     paired = winners.join(prices.select(*PRICE_KEY, old.alias("old")), list(PRICE_KEY), "left")
 
@@ -27,7 +26,8 @@ def load_preview(raw: DataFrame, prices: DataFrame) -> DataFrame:
     erased = sum((F.isnull(name) & F.isnotnull(f"old.{name}")).cast("int") for name in compared)
     is_new = F.isnull("old")
     return paired.select(
-        *PRICE_KEY,
+        "date",
+        "symbol",
         "batch_id",
         F.when(is_new, "insert").when(differing != "", "update").otherwise("unchanged").alias("outcome"),
         F.when(is_new, "").otherwise(differing).alias("changed_columns"),
@@ -35,24 +35,6 @@ def load_preview(raw: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(raw: DataFrame) -> DataFrame:
-    """Every version of each bar with the time it was current. A return to earlier values is a new version."""
-    fetches = staging.stage_prices(raw, ("batch_id", "row_no", "fetched_at"))
-    fetches = fetches.select(*PRICE_KEY, "batch_id", "row_no", "fetched_at", F.struct(*BAR_VALUES).alias("bar"))
-    per_batch = newest(fetches, (*PRICE_KEY, "batch_id"), ["row_no"]).drop("row_no")
-
-    # Each row also reports to the version before its own, whose end is the start of the next.
-    rows = number_runs(per_batch, PRICE_KEY, "batch_id", "bar").withColumn("back", F.explode(F.lit([0, 1])))
-    is_own, batch = F.col("back") == 0, F.col("batch_id")
-    own, following = F.when(is_own, batch), F.when(~is_own, batch)
-    return rows.groupBy(*PRICE_KEY, (F.col("run_no") - F.col("back")).cast("int").alias("version_no")).agg(
-        *(F.min_by(f"bar.{name}", own).alias(name) for name in BAR_VALUES),
-        F.min_by("fetched_at", own).alias("valid_from"),
-        F.min_by("fetched_at", following).alias("valid_to"),
-        F.count(own).alias("n_batches"),
-    ).where(F.col("version_no") > 0)
-
-
 def prices_as_known_at(raw: DataFrame) -> DataFrame:
     """Each symbol's newest close as it was known at the end of every fetch day, free of later corrections."""
     rows = staging.stage_prices(raw, ("batch_id", "row_no", "fetched_at"))

@@ -26,7 +26,9 @@ UNION ALL SELECT 'fact_macro_market_daily', metric, date, value FROM fact_macro_
 
 MISSING_VALUES = f"SELECT table_name, series, count(*) - count(value) AS n_missing FROM ({_OBSERVATIONS}) GROUP BY ALL"
 
-MISSING_MACRO_VALUES = "SELECT metric, count(*) - count(value) AS missing_value FROM fact_macro_market_daily GROUP BY ALL"
+MISSING_MACRO_VALUES = """
+SELECT metric, count(*) - count(value) AS missing_value FROM fact_macro_market_daily GROUP BY ALL
+"""
 
 _BITCOIN = "SELECT date, close AS btc_close FROM fact_prices_daily WHERE symbol = 'BTC-USD'"
 
@@ -56,7 +58,8 @@ SELECT 'row_count' AS check_name, table_name AS subject, "rows" AS n,
 FROM ({ROW_COUNTS})
 UNION ALL SELECT 'price_rows', symbol, n_rows, start_date, end_date, NULL FROM ({PRICE_COVERAGE})
 UNION ALL SELECT 'macro_rows', metric, n_rows, start_date, end_date, NULL FROM ({MACRO_COVERAGE})
-UNION ALL SELECT if(table_name = 'fact_prices_daily', 'missing_close', 'missing_value'), series, n_missing, NULL, NULL, NULL
+UNION ALL SELECT if(table_name = 'fact_prices_daily', 'missing_close', 'missing_value'),
+                 series, n_missing, NULL, NULL, NULL
           FROM ({MISSING_VALUES})
 UNION ALL SELECT 'btc_macro_join', 'BTC-USD', count(*), NULL, NULL, NULL FROM ({_MACRO_PAIRS})
 UNION ALL SELECT 'etf_btc_join', 'BTC-USD', count(*), NULL, NULL, NULL FROM ({_FUND_PAIRS})
@@ -72,7 +75,8 @@ GROUP BY table_name, series QUALIFY last_date IS NULL OR days_behind > 5
 MACRO_JOIN_COVERAGE = """
 SELECT symbol, proxy AS metric, count(*) AS n_dates, count(m.date) AS n_matched,
        count(*) FILTER (NOT isnan(close) AND NOT isnan(value)) AS n_usable, max(m.date) AS last_matched
-FROM (SELECT *, unnest(['US_10Y_TREASURY_YIELD', 'US_DOLLAR_INDEX', 'GOLD', 'OIL_WTI']) AS proxy FROM fact_prices_daily) p
+FROM (SELECT *, unnest(['US_10Y_TREASURY_YIELD', 'US_DOLLAR_INDEX', 'GOLD', 'OIL_WTI']) AS proxy
+      FROM fact_prices_daily) p
 LEFT JOIN fact_macro_market_daily m ON m.date = p.date AND m.metric = proxy
 GROUP BY symbol, proxy
 """
@@ -144,11 +148,13 @@ LEFT JOIN fact_prices_daily kept ON kept.date = fresh.date AND kept.symbol = fre
 
 REVISION_HISTORY = f"""
 WITH fetches AS (
-    {last_fetched("*, [open, high, low, close, adj_close, volume] AS bar", "table_name = 'raw_prices'", "date, symbol, batch_id")}
+    SELECT *, [open, high, low, close, adj_close, volume] AS bar
+    FROM ({last_fetched("*", "table_name = 'raw_prices'", "date, symbol, batch_id")})
 ), marked AS (
     SELECT *, bar IS DISTINCT FROM lag(bar) OVER (PARTITION BY date, symbol ORDER BY batch_id) AS begins FROM fetches
 ), numbered AS (
-    SELECT *, (count(*) FILTER (begins) OVER (PARTITION BY date, symbol ORDER BY batch_id))::INT AS version_no FROM marked
+    SELECT *, (count(*) FILTER (begins) OVER (PARTITION BY date, symbol ORDER BY batch_id))::INT AS version_no
+    FROM marked
 ), versions AS (
     SELECT *, count(*) OVER (PARTITION BY date, symbol, version_no) AS n_batches FROM numbered QUALIFY begins
 )
@@ -234,7 +240,8 @@ FROM fact_prices_daily LEFT JOIN dim_asset USING (symbol)
 TRADING_CALENDAR = f"""
 SELECT asset_type, date, n_present, count(*) AS n_living, 2 * n_present > count(*) AS is_trading_day
 FROM (SELECT asset_type, date, count(*) AS n_present FROM ({_TYPED_DATES}) GROUP BY ALL)
-JOIN (SELECT asset_type, symbol, min(date) AS born, max(date) AS ended FROM ({_TYPED_DATES}) GROUP BY ALL) USING (asset_type)
+JOIN (SELECT asset_type, symbol, min(date) AS born, max(date) AS ended FROM ({_TYPED_DATES}) GROUP BY ALL)
+    USING (asset_type)
 WHERE date BETWEEN born AND ended GROUP BY asset_type, date, n_present
 """
 
@@ -243,3 +250,13 @@ SELECT symbol, min(day.date) AS gap_start, max(day.date) AS gap_end, count(*) AS
 FROM ({_TYPED_DATES}) bar JOIN ({TRADING_CALENDAR}) AS day USING (asset_type)
 WHERE is_trading_day AND day.date > previous_date AND day.date < bar.date GROUP BY symbol, bar.date
 """
+
+REFETCH_REQUESTS = f"""
+WITH days AS (
+    SELECT symbol, gap_start AS repair, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY))::DATE AS date
+    FROM ({GAP_RANGES})
+    UNION ALL SELECT symbol, date, date FROM fact_prices_daily ANTI JOIN ({PRICED}) USING (symbol, date)
+)
+SELECT symbol, min(date) AS "start", max(date) + 1 AS "end", count(DISTINCT repair) AS n_repairs
+FROM (SELECT *, (date - min(date) OVER (PARTITION BY symbol)) // 300 AS span FROM days) GROUP BY symbol, span
+"""

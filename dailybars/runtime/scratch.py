@@ -1,6 +1,7 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.runtime import folders
 
+# Unless this is on when rows are cached, they keep one partition per shuffle partition, however few they are.
+_RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_settings_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -44,7 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _settings_lock:
+        before = settings.get(_RESIZE_CACHES)
+        settings.set(_RESIZE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_RESIZE_CACHES, before)
     try:
         yield rows
     finally:

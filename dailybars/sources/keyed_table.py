@@ -10,7 +10,7 @@ A table allows one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +63,7 @@ class KeyedTable:
             empty = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.spec.schema))
             empty.write.parquet(folders.join(self.path, self._folder_of(-1)))
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Read again after a write: the files change."""
         return self._stored(partitions).select(*self.spec.schema.names)
 
@@ -134,7 +134,7 @@ class KeyedTable:
         partition = self.spec.partition_value().cast("bigint").alias(self.spec.partition_column)
         return rows.select(*self.spec.schema.names, rank.cast("array<bigint>").alias(RANK), partition)
 
-    def _stored(self, partitions: Sequence[int] | None) -> DataFrame:
+    def _stored(self, partitions: Collection[int] | None) -> DataFrame:
         partition = self.spec.partition_column
         rows = self._read_files(self.path)
         for pending in map(self._read_files, self._unpublished()):
@@ -143,6 +143,8 @@ class KeyedTable:
             return rows
         if not all(entry.startswith(f"{partition}=") for entry in self._entries()):
             raise InputError(f"{self.path} is not partitioned by {partition}; import it into a warehouse first")
+        if isinstance(partitions, range):
+            return rows.where(F.col(partition).between(partitions.start, partitions.stop - 1))
         return rows.where(F.col(partition).isin(list(partitions)))
 
     def _read_files(self, path: str) -> DataFrame:

@@ -14,7 +14,11 @@ from dailybars.sources.tables import read_feed, read_wide_quotes, table_path
 
 
 def candle_range_scan(
-    spark: SparkSession, data_dir: str, start: Bound = "2025-02-01", end: Bound = "2025-02-21", report: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: Bound = "2025-02-01",
+    end: Bound = "2025-02-21",
+    report: str | None = None,
 ) -> DataFrame:
     """The candles of a UTC time range at every granularity. Responses that are not good are listed at `report`."""
     responses = candles.distinct_responses(read_feed(spark, data_dir, "candle_payloads"))
@@ -25,7 +29,8 @@ def candle_range_scan(
 
 def candle_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle of every good exchange response."""
-    return candles.explode_candles(candles.decode(candles.distinct_responses(read_feed(spark, data_dir, "candle_payloads"))))
+    responses = candles.distinct_responses(read_feed(spark, data_dir, "candle_payloads"))
+    return candles.explode_candles(candles.decode(responses))
 
 
 def candles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,11 @@ def candles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_quote_scan(
-    spark: SparkSession, data_dir: str, tickers: Sequence[str] = BITCOIN_ETFS, start: Bound = HISTORY_START, end: Bound = None
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] = BITCOIN_ETFS,
+    start: Bound = HISTORY_START,
+    end: Bound = None,
 ) -> DataFrame:
     """Some tickers' quotes in a date range, as lower-case `field__ticker` columns."""
     flat = wide.scan(read_wide_quotes(spark, data_dir), tickers, start, end)
@@ -53,10 +62,11 @@ def staging_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw macro rows ordered by metric and date rather than by arrival."""
-    return sort_series(read_feed(spark, data_dir, "raw_macro"), "metric", BATCH_ORDER)
+    """The raw macro rows without their copies, ordered by metric and date rather than by arrival."""
+    return sort_series(read_feed(spark, data_dir, "raw_macro").distinct(), "metric", BATCH_ORDER)
 
 
 def raw_parquet_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The raw quote rows, rewritten as a dataset ordered by symbol and date so that readers can skip files."""
-    return write_raw(read_feed(spark, data_dir, "raw_prices"), output or new_folder(spark, "raw"), "symbol", BATCH_ORDER)
+    """The raw quote rows without their copies, rewritten by symbol and date so that readers can skip files."""
+    rows = read_feed(spark, data_dir, "raw_prices").distinct()
+    return write_raw(rows, output or new_folder(spark, "raw"), "symbol", BATCH_ORDER)

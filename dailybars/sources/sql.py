@@ -77,6 +77,6 @@ WHERE quote_time IS NOT NULL AND cell.ticker <> 'nan' AND regexp_matches(cell.ti
 
 STAGED_CANDLE_FILE = "SELECT * FROM raw_candles"
 
-SORTED_RAW_MACRO = "SELECT * FROM raw_macro ORDER BY metric NULLS FIRST, date NULLS FIRST, batch_id, row_no"
+SORTED_RAW_MACRO = "SELECT DISTINCT * FROM raw_macro ORDER BY metric NULLS FIRST, date NULLS FIRST, batch_id, row_no"
 
-SORTED_RAW_PRICES = "SELECT * FROM raw_prices ORDER BY symbol NULLS FIRST, date NULLS FIRST, batch_id, row_no"
+SORTED_RAW_PRICES = "SELECT DISTINCT * FROM raw_prices ORDER BY symbol NULLS FIRST, date NULLS FIRST, batch_id, row_no"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dailybars.functions.dates import DAY, HOUR, seconds, slot_number, utc_time
 from dailybars.operators.merge import stack
+from dailybars.operators.skew import lookup
 from dailybars.runtime.scratch import persisted
 from dailybars.schemas import BIGINT, INT, STRING, TIME, schema
 from dailybars.sources.candles import has_failed
@@ -85,24 +86,27 @@ class OutageSessions(StreamJob):
         if not days:
             return
         self.output.repair()
-        pause = seconds(self.max_pause)
-        start, end = utc_time(F.lit(days[0] * DAY)), utc_time(F.lit((days[-1] + 1) * DAY))
-        nearby = self.read().where((F.col("last_failure") >= start - pause) & (F.col("first_failure") <= end + pause))
-
-        reach = nearby.groupBy("product_id").agg(F.min("first_failure").alias("since"), F.max("last_failure").alias("until"))
-        first, last = reach.agg(F.min(slot_number("since", DAY)), F.max(slot_number("until", DAY))).first()
-        edges = [day for day in (days[0], days[-1], first, last) if day is not None]
-        failures = self.failures.read(range(min(edges), max(edges) + 1)).join(reach, "product_id", "left")
-        time = F.col("fetched_at")
-        affected = failures.where(((time >= start) & (time < end)) | time.between(F.col("since"), F.col("until")))
-
+        nearby, affected = self._surroundings(days[0], days[-1])
         with persisted(outages(affected, self.max_pause)) as fresh:
             absorbed = nearby.join(fresh, list(OUTAGES.keys), "left_anti").withColumn("n_failures", F.lit(0))
             self.output.upsert(stack([fresh, absorbed]))
 
+    def _surroundings(self, first_day: int, last_day: int) -> tuple[DataFrame, DataFrame]:
+        """The stored outages that failures on some days could extend, and all failures of those days and outages."""
+        start, end = utc_time(F.lit(first_day * DAY)), utc_time(F.lit((last_day + 1) * DAY))
+        first, last, pause = F.col("first_failure"), F.col("last_failure"), seconds(self.max_pause)
+        nearby = self.read().where((last >= start - pause) & (first <= end + pause))
+
+        outermost = (F.least(start, F.min(first)), F.greatest(end, F.max(last)))
+        earliest_day, latest_day = nearby.agg(*(slot_number(time, DAY) for time in outermost)).first()
+        reach = nearby.groupBy("product_id").agg(F.min(first).alias("since"), F.max(last).alias("until"))
+        failures = lookup(self.failures.read(range(earliest_day, latest_day + 1)), reach, ["product_id"], "left")
+        time = F.col("fetched_at")
+        return nearby, failures.where(((time >= start) & (time < end)) | time.between(F.col("since"), F.col("until")))
+
 
 def health_spans(calls: DataFrame) -> DataFrame:
-    """The counts of every span that holds one of these distinct calls. Calls are summed per hour before they fan out."""
+    """The counts of every span that holds a call. The distinct calls are summed per hour before they fan out."""
     hours = calls.groupBy("product_id", slot_number("fetched_at", HOUR).alias("hour")).agg(
         F.count("*").alias("n_responses"),
         F.count_if(has_failed()).alias("n_failed"),

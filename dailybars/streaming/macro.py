@@ -23,7 +23,14 @@ _READING = schema(date=DATE, value=DOUBLE, download_id=BIGINT, quote_time=TIME,
 
 BOARD = TableSpec(
     "macro_board",
-    schema(metric=STRING, date=DATE, value=DOUBLE, previous_date=DATE, previous_value=DOUBLE, readings=T.ArrayType(_READING)),
+    schema(
+        metric=STRING,
+        date=DATE,
+        value=DOUBLE,
+        previous_date=DATE,
+        previous_value=DOUBLE,
+        readings=T.ArrayType(_READING),
+    ),
     ("metric",),
     "bucket",
     partial(by_name, "metric"),
@@ -100,6 +107,9 @@ def _board(readings: DataFrame) -> DataFrame:
     daily = newest(readings, ["metric", "date"], CELL_ORDER)
     age = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc("date")))
     recent = daily.withColumn("age", age).where(F.col("age") <= 2)
-    board = recent.groupBy("metric").agg(F.sort_array(F.collect_list(F.struct(*_READING.names)), asc=False).alias("readings"))
+    newest_first = F.sort_array(F.collect_list(F.struct(*_READING.names)), asc=False)
+    board = recent.groupBy("metric").agg(newest_first.alias("readings"))
     last, before = F.get("readings", 0), F.get("readings", 1)
-    return board.withColumns({"date": last.date, "value": last.value, "previous_date": before.date, "previous_value": before.value})
+    return board.withColumns(
+        {"date": last.date, "value": last.value, "previous_date": before.date, "previous_value": before.value}
+    )

@@ -1,12 +1,13 @@
 """Streams of raw quote rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.functions.numbers import is_finite
 from dailybars.market import ETF
 from dailybars.operators import staging
-from dailybars.operators.staging import BATCH_ORDER, PRICE_KEY
+from dailybars.operators.skew import lookup
+from dailybars.operators.staging import BATCH_ORDER, PRECEDENCE, PRICE_KEY
 from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import persisted
 from dailybars.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
@@ -18,7 +19,9 @@ WATCHED_COLUMNS = ("close", "adj_close")
 
 ALERTS = TableSpec(
     "revision_alerts",
-    schema(batch_id=BIGINT, row_no=INT, column_name=STRING, date=DATE, symbol=STRING, stored_value=DOUBLE, new_value=DOUBLE),
+    schema(
+        batch_id=BIGINT, row_no=INT, column_name=STRING, date=DATE, symbol=STRING, stored_value=DOUBLE, new_value=DOUBLE
+    ),
     (*BATCH_ORDER, "column_name"),
     "month",
     by_month,
@@ -42,9 +45,9 @@ class PriceUpsert(StreamJob):
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         def load() -> None:
-            with persisted(staging.latest_prices(rows)) as bars:
-                self.assets.upsert(staging.distinct_assets(bars, F.lit(self.asset_type)), BATCH_ORDER)
-                self.output.upsert(bars, BATCH_ORDER)
+            with persisted(staging.latest_prices(rows).withColumn("feed_no", F.lit(0))) as bars:
+                self.assets.upsert(staging.distinct_assets(bars, F.lit(self.asset_type), PRECEDENCE), PRECEDENCE)
+                self.output.upsert(bars, PRECEDENCE)
 
         concurrently(self.spark, load, lambda: self.quarantine(rows.where(~staging.has_valid_key(rows)), increment))
 
@@ -67,12 +70,13 @@ class RevisionAlerts(StreamJob):
         first, last = rows.agg(F.min("date"), F.max("date")).first()
         stored = self.prices.read().where(F.col("date").between(first, last))
         stored = stored.select(*PRICE_KEY, F.struct(*WATCHED_COLUMNS).alias("stored"))
-        comparisons = (
-            F.struct(F.lit(name).alias("column_name"), F.col("stored")[name].alias("stored_value"), F.col(name).alias("new_value"))
-            for name in WATCHED_COLUMNS
-        )
-        compared = rows.distinct().join(stored, list(PRICE_KEY)).select(*BATCH_ORDER, *PRICE_KEY, F.inline(F.array(*comparisons)))
+        compared = lookup(rows, stored, PRICE_KEY).select("*", F.inline(F.array(*map(_comparison, WATCHED_COLUMNS))))
         old, new = F.col("stored_value"), F.col("new_value")
         restated = is_finite(old) & is_finite(new) & (F.abs(new - old) > self.tolerance * F.abs(old))
-        with persisted(compared.where(restated)) as alerts:
+        with persisted(compared.where(restated).select(*ALERTS.schema.names).distinct()) as alerts:
             self.output.insert_new(alerts)
+
+
+def _comparison(name: str) -> Column:
+    old, new = F.col("stored")[name].alias("stored_value"), F.col(name).alias("new_value")
+    return F.struct(F.lit(name).alias("column_name"), old, new)

@@ -20,7 +20,8 @@ def replay(job: StreamJob, paths: Sequence[str], increments: int = 3) -> DataFra
     spark = job.spark
     queues = [folders.join(job.folder, "queued", feed) for feed in job.feeds]
     landings = [folders.join(job.folder, "landing", feed) for feed in job.feeds]
-    concurrently(spark, *(partial(_enqueue, spark, *task, increments) for task in zip(job.feeds, paths, queues, strict=True)))
+    tables = zip(job.feeds, paths, queues, strict=True)
+    concurrently(spark, *(partial(_enqueue, spark, feed, path, queue, increments) for feed, path, queue in tables))
     for landing in landings:
         folders.make(spark, landing)
 

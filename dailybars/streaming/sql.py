@@ -3,7 +3,9 @@
 from dailybars.analytics.sql import NEWEST_CANDLES
 from dailybars.operators.sql import BAR_AGGREGATES, KEYED_ROWS, PRICE_COLUMNS, TIDY_MACRO, last_fetched, upserted
 
-STREAMED_PRICES = upserted("FROM fact_prices_daily", last_fetched(PRICE_COLUMNS, "table_name = 'raw_prices'"), "date, symbol")
+STREAMED_PRICES = upserted(
+    "FROM fact_prices_daily", last_fetched(PRICE_COLUMNS, "table_name = 'raw_prices'"), "date, symbol"
+)
 
 REVISION_ALERTS = f"""
 SELECT DISTINCT * FROM (
@@ -31,7 +33,8 @@ FROM (SELECT DISTINCT *, unnest(range(6)) AS back FROM candle_payloads) GROUP BY
 
 OUTAGES = """
 WITH failures AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at) + INTERVAL 600 SECOND AS begins
+    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at)
+                         + INTERVAL 600 SECOND AS begins
     FROM (SELECT DISTINCT * FROM candle_payloads WHERE http_status IS NULL OR http_status >= 400)
 )
 SELECT product_id, min(fetched_at) AS first_failure, max(fetched_at) AS last_failure, count(*) AS n_failures

@@ -66,7 +66,9 @@ def macro_values(spark: SparkSession, histories: Mapping[str, Sequence[float | N
     return closes(spark, histories).selectExpr("date", "symbol AS metric", "close AS value", "source")
 
 
-def raw_row(batch_id: int, row_no: int, when: int | str | None, symbol: str | None, close: float | None, **others) -> dict:
+def raw_row(
+    batch_id: int, row_no: int, when: int | str | None, symbol: str | None, close: float | None, **others
+) -> dict:
     """A row for any raw table. `when` is a day number, or else the text of the date."""
     key = {"date": day(when).isoformat() if isinstance(when, int) else when, "symbol": symbol, "metric": symbol}
     values = {"close": close, "value": close, "source": "test"}
@@ -76,7 +78,12 @@ def raw_row(batch_id: int, row_no: int, when: int | str | None, symbol: str | No
 def response(response_id: int, payload: str | list | None, **others) -> dict:
     """A successful daily Bitcoin response, unless `others` say otherwise."""
     call = {"response_id": response_id, "fetched_at": FETCHED, "product_id": "BTC-USD", "granularity": 86400}
-    return {**call, "http_status": 200, "payload": json.dumps(payload) if isinstance(payload, list) else payload, **others}
+    return {
+        **call,
+        "http_status": 200,
+        "payload": json.dumps(payload) if isinstance(payload, list) else payload,
+        **others,
+    }
 
 
 def quote_frame(download_id: int, row_no: int, time: datetime | None, cells: Iterable[tuple] | None) -> dict:

@@ -20,7 +20,9 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 def assert_matches(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order. Only summation error is tolerated."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     for name, got, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
         if pa.types.is_floating(got.type):

@@ -16,6 +16,8 @@ PAIRS = ("ETH-BTC", "BTC-ETH", "SOL-ETH", "DOT-SOL", "USD-EUR", "BTC-EUR", "AAA-
 WATCH_LIST = (*BITCOIN_ETFS, "ZOVQE__U", *METRIC_NAMES)
 BAD_NUMBERS = (None, NAN, INF, -INF, 0.0, -0.0, -1.0)
 BAD_DATES = (None, "", "2024", "2024-02-30", "2024-9-1", " 2024-09-01", "2024-09-01\n", "2024-09-01T00", "0000-01-01")
+
+# Made-up responses, each corrupted on purpose in another way.
 BAD_PAYLOADS = (
     None,
     "",
@@ -89,7 +91,10 @@ class _Maker(random.Random):
             printed = self.spoil(close, dirt / 5, [close * 10])
             values = (opening, high, low, printed, close * (0.5 if number < 300 else 1), self.randrange(1, 50))
             bar = {name: self.spoil(value, dirt) for name, value in zip(BAR_VALUES, values)}
-            labels = {"currency": self.spoil("USD", dirt, [None]), "source": self.choice(["a", "a", "A", "UNKNOWN", None])}
+            labels = {
+                "currency": self.spoil("USD", dirt, [None]),
+                "source": self.choice(["a", "a", "A", "UNKNOWN", None]),
+            }
             rows.append({"date": day(number), "symbol": symbol, **bar, **labels})
         return rows
 
@@ -124,18 +129,28 @@ class _Maker(random.Random):
 
     def assets(self, prices: list[dict]) -> list[dict]:
         types = {row["symbol"]: "CRYPTO" if "-" in row["symbol"] else "ETF" for row in prices}
-        types.update({"UNPRICED": "ETF", "ibit": None, "SEESAW": "ALL", "SINGLE": "UNKNOWN", "FIRST": "etf", BITCOIN: "ETF"})
+        types.update(
+            {"UNPRICED": "ETF", "ibit": None, "SEESAW": "ALL", "SINGLE": "UNKNOWN", "FIRST": "etf", BITCOIN: "ETF"}
+        )
         del types["GBTC"]
-        return [{"symbol": name, "asset_type": kind, "source": self.choice(["test", None])} for name, kind in types.items()]
+        return [
+            {"symbol": name, "asset_type": kind, "source": self.choice(["test", None])} for name, kind in types.items()
+        ]
 
     def batches(self, names: tuple[str, ...]) -> list[dict]:
         rows = []
         for batch_id in range(-2, 40):
-            fetched_at, dirt = CLOCK_CHANGE + timedelta(hours=self.choice([2.5, 23.9, 24, 50, 170])), self.spoil(0, 0.2, [0.3])
+            fetched_at = CLOCK_CHANGE + timedelta(hours=self.choice([2.5, 23.9, 24, 50, 170]))
+            dirt = self.spoil(0, 0.2, [0.3])
             for row_no in range(self.randrange(1, 12)):
-                when, name = (245, names[0]) if row_no == 0 else (self.choice([243, 244, 245, 246, 400]), self.choice(names))
-                values = {column: self.spoil(self.spoil(40.0, 0.1, [40.1, 41.0]), 0.05) for column in (*BAR_VALUES, "value")}
-                row = raw_row(batch_id, row_no, self.spoil(when, dirt, BAD_DATES), self.spoil(name, dirt / 2, [None]), None)
+                when = self.choice([243, 244, 245, 246, 400]) if row_no else 245
+                name = self.choice(names) if row_no else names[0]
+                values = {
+                    column: self.spoil(self.spoil(40.0, 0.1, [40.1, 41.0]), 0.05) for column in (*BAR_VALUES, "value")
+                }
+                row = raw_row(
+                    batch_id, row_no, self.spoil(when, dirt, BAD_DATES), self.spoil(name, dirt / 2, [None]), None
+                )
                 rows.append({**row, **values, "fetched_at": fetched_at, "source": self.spoil("test", 0.2, [None, "b"])})
         return self.with_copies(rows)
 
@@ -145,21 +160,29 @@ class _Maker(random.Random):
             granularity = self.choice([60, 60, 3600, 43200, 86400, 86400])
             start = self.choice([NEW_YEAR, NEW_YEAR + 69 * 86400 + 7200])
             candles = [
-                [start + self.randrange(-3, 4) * granularity, *(self.spoil(self.random() / 1e5, 0.2, [None, -3, 0]) for _ in range(5))]
+                [
+                    start + self.randrange(-3, 4) * granularity,
+                    *(self.spoil(self.random() / 1e5, 0.2, [None, -3, 0]) for _ in range(5)),
+                ]
                 for _ in range(self.randrange(1, 6))
             ]
             call = {
                 "product_id": self.choice([BITCOIN, BITCOIN, "ETH-BTC", "btc-usd"]),
                 "granularity": granularity,
                 "http_status": self.spoil(200, 0.5, [None, 399, 400, 429, 503]),
-                "fetched_at": CLOCK_CHANGE + timedelta(seconds=300 * self.randrange(-8, 40), microseconds=self.randrange(2)),
+                "fetched_at": self.call_time(),
             }
             rows.insert(0, response(response_id, json.dumps(candles, indent=self.choice([None, 1])), **call))
         return self.with_copies(rows)
 
+    def call_time(self) -> datetime:
+        return CLOCK_CHANGE + timedelta(seconds=300 * self.randrange(-8, 40), microseconds=self.randrange(2))
+
     def quote_time(self) -> datetime | None:
         usual = datetime(2024, 8, 30) + timedelta(days=self.randrange(4), hours=self.choice([0, 0, 23.5]))
-        return self.spoil(usual, 0.3, [None, datetime(2023, 12, 31, 23), datetime(2024, 1, 1), CLOCK_CHANGE.replace(hour=2)])
+        return self.spoil(
+            usual, 0.3, [None, datetime(2023, 12, 31, 23), datetime(2024, 1, 1), CLOCK_CHANGE.replace(hour=2)]
+        )
 
     def frames(self, names: tuple[str, ...]) -> list[dict]:
         rows = []

@@ -80,6 +80,7 @@ STATEMENTS = {
     quality.adjustment_events: quality_sql.ADJUSTMENT_EVENTS,
     quality.price_column_profile: quality_sql.COLUMN_PROFILE,
     quality.price_gap_ranges: quality_sql.GAP_RANGES,
+    quality.refetch_requests: quality_sql.REFETCH_REQUESTS,
     quality.trading_calendar: quality_sql.TRADING_CALENDAR,
     analytics.market_daily_panel: analytics_sql.DAILY_PANEL,
     analytics.calendar_aligned_prices: analytics_sql.CALENDAR_ALIGNED,
@@ -87,6 +88,7 @@ STATEMENTS = {
     analytics.period_bars: analytics_sql.PERIOD_BARS,
     analytics.intraday_to_daily_bars: analytics_sql.INTRADAY_AS_DAILY,
     analytics.daily_returns: analytics_sql.DAILY_RETURNS,
+    analytics.adjusted_bars: analytics_sql.ADJUSTED_BARS,
     analytics.rolling_price_stats: analytics_sql.ROLLING_STATS,
     analytics.latest_asset_snapshot: analytics_sql.LATEST_SNAPSHOT,
     analytics.max_drawdowns: analytics_sql.MAX_DRAWDOWNS,

@@ -17,7 +17,9 @@ def landed(tmp_path):
     return (
         save(tmp_path / "quotes", quotes, schemas.QUOTE_FRAMES),
         save(tmp_path / "candles", [response(1, [[NEW_YEAR, 1, 4, 2, 3, 5]])], schemas.CANDLE_PAYLOADS),
-        save(tmp_path / "macro", [quote_frame(1, 0, datetime(2024, 1, 1), full_bar("GC=F", 7.0))], schemas.QUOTE_FRAMES),
+        save(
+            tmp_path / "macro", [quote_frame(1, 0, datetime(2024, 1, 1), full_bar("GC=F", 7.0))], schemas.QUOTE_FRAMES
+        ),
     )
 
 
@@ -32,7 +34,11 @@ def test_a_stopped_build_continues_without_redoing_finished_stages(spark, tmp_pa
     finished = {**files_under(tmp_path / "work"), **files_under(stopped.warehouse.macro.path)}
 
     series = Build(spark, str(tmp_path / "warehouse"), str(tmp_path / "work")).run(*landed)
-    assert tuples(series, "series", "asset_type", "end_value") == [("BTC-USD", "CRYPTO", 3.0), ("GOLD", None, 7.0), ("IBIT", "ETF", 1.0)]
+    assert tuples(series, "series", "asset_type", "end_value") == [
+        ("BTC-USD", "CRYPTO", 3.0),
+        ("GOLD", None, 7.0),
+        ("IBIT", "ETF", 1.0),
+    ]
     assert finished.items() <= files_under(tmp_path).items()
     report = spark.read.parquet(stopped.warehouse.report_path("quality"))
     assert {("btc_macro_join", 1), ("etf_btc_join", 1)} <= set(tuples(report, "check_name", "n"))

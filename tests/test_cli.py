@@ -52,7 +52,8 @@ def test_from_saved_answers_to_a_join(spark, tmp_path, run, capsys):
 def test_import_backlog_and_stream(spark, tmp_path, run):
     assert run("init --warehouse ~/warehouse --import-from ODD") == 0
     assert run("backlog --warehouse ~/warehouse --waves 1 --raw candles ODD/raw_candles.parquet CRYPTO") == 0
-    assert ("NEW", "CRYPTO") in tuples(spark.read.parquet(str(tmp_path / "warehouse/dim_asset.parquet")), "symbol", "asset_type")
+    assets = spark.read.parquet(str(tmp_path / "warehouse/dim_asset.parquet"))
+    assert ("NEW", "CRYPTO") in tuples(assets, "symbol", "asset_type")
     assert run("stream feed-health --folder ~/health --landing ODD/candle_payloads*") == 0
     assert not spark.read.parquet(str(tmp_path / "health/feed_health.parquet")).isEmpty()
 
@@ -72,7 +73,11 @@ def test_unusable_input_gives_status_one(run, line):
 
 @pytest.mark.parametrize(
     "line",
-    ["query unheard_of --data ~", "extract etf --input a --output b --granularity 60", "stream price-upsert --folder a --landing b"],
+    [
+        "query unheard_of --data ~",
+        "extract etf --input a --output b --granularity 60",
+        "stream price-upsert --folder a --landing b",
+    ],
 )
 def test_wrong_arguments_are_rejected_before_anything_runs(run, line):
     with pytest.raises(SystemExit, match="2"):

@@ -36,7 +36,8 @@ def test_a_candle_lists_low_and_high_before_open(spark, tmp_path, output):
 def test_every_refused_response_is_reported_with_its_reason(spark, tmp_path, output):
     landed = [response(0, [CANDLE]), response(1, [CANDLE], http_status=500), response(2, [CANDLE], http_status=None)]
     landed += [response(3, []), *(response(4 + place, payload) for place, payload in enumerate(BAD_PAYLOADS))]
-    assert tuples(extract_candles(spark, save(tmp_path / "landed", landed * 2, CANDLE_PAYLOADS), output), "response_id") == [(0,)]
+    source = save(tmp_path / "landed", landed * 2, CANDLE_PAYLOADS)
+    assert tuples(extract_candles(spark, source, output), "response_id") == [(0,)]
     reasons = [reason for _, reason in refusals(spark, output, "response_id", "reason")]
     assert reasons == ["failed", "failed", "empty"] + ["malformed"] * len(BAD_PAYLOADS)
 
@@ -49,7 +50,11 @@ def test_a_very_long_payload_is_read_whole(spark, tmp_path, output):
 
 def test_candles_are_chosen_by_product_granularity_and_range(spark, tmp_path, output):
     hours = [[NEW_YEAR + 3600 * hour, *CANDLE[1:]] for hour in range(4)]
-    landed = [response(1, hours, granularity=3600), response(2, hours), response(3, hours, granularity=3600, product_id="X")]
+    landed = [
+        response(1, hours, granularity=3600),
+        response(2, hours),
+        response(3, hours, granularity=3600, product_id="X"),
+    ]
     source = save(tmp_path / "landed", landed, CANDLE_PAYLOADS)
     found = extract_candles(spark, source, output, ["BTC-USD"], 3600, "2024-01-01T01:00", "2024-01-01T05:00+02:00")
     assert tuples(found, "response_id", "candle_no") == [(1, 1), (1, 2)]
@@ -76,7 +81,8 @@ def test_a_download_that_lacks_a_required_field_is_refused_whole(spark, tmp_path
 def test_the_leftmost_cell_wins_before_the_topmost(spark, tmp_path, output):
     landed = [quote_frame(1, 0, MONDAY, full_bar("A", 1.0)), quote_frame(1, 1, MONDAY, [("Close", "A", 2.0)])]
     landed.append(quote_frame(1, 2, MONDAY, [("Close", "A", 3.0)]))
-    assert tuples(extract_prices(spark, save(tmp_path / "landed", landed, QUOTE_FRAMES), output), "open", "close") == [(1.0, 2.0)]
+    source = save(tmp_path / "landed", landed, QUOTE_FRAMES)
+    assert tuples(extract_prices(spark, source, output), "open", "close") == [(1.0, 2.0)]
 
 
 @pytest.mark.parametrize("extract", [extract_prices, extract_macro])
@@ -88,7 +94,11 @@ def test_quotes_are_chosen_by_ticker_and_range(spark, tmp_path, output, extract)
 
 def test_macro_closes_are_labelled_and_barren_downloads_reported(spark, tmp_path, output):
     cells = [("Close", "CL=F", -5.0), ("Close", "^VIX", 0.0), ("Close", "GC=F", NAN), ("Adj Close", "GC=F", 1.0)]
-    landed = [quote_frame(1, 0, MONDAY, cells), quote_frame(2, 0, MONDAY, [("close", "GC=F", 1.0)]), quote_frame(3, 0, None, [])]
+    landed = [
+        quote_frame(1, 0, MONDAY, cells),
+        quote_frame(2, 0, MONDAY, [("close", "GC=F", 1.0)]),
+        quote_frame(3, 0, None, []),
+    ]
     found = extract_macro(spark, save(tmp_path / "landed", landed * 2, QUOTE_FRAMES), output)
     assert tuples(found, "metric", "value") == [("OIL_WTI", -5.0), ("^VIX", 0.0)]
     assert refusals(spark, output) == [(2, "no_close"), (3, "empty")]
@@ -96,12 +106,18 @@ def test_macro_closes_are_labelled_and_barren_downloads_reported(spark, tmp_path
 
 @pytest.mark.parametrize(
     ("extract", "landed", "series"),
-    [(extract_prices, "etf_frames", "symbol"), (extract_candles, "candle_payloads", "symbol"), (extract_macro, "macro_frames", "metric")],
+    [
+        (extract_prices, "etf_frames", "symbol"),
+        (extract_candles, "candle_payloads", "symbol"),
+        (extract_macro, "macro_frames", "metric"),
+    ],
 )
 def test_output_is_ordered_replaced_by_a_rerun_and_kept_by_a_failure(spark, odd_dir, output, extract, landed, series):
     source = table_path(odd_dir, landed)
     n_rows = extract(spark, source, output).count()
-    keys = [(row[series], row["date"]) for path in sorted(files_under(output)) for row in pq.read_table(path).to_pylist()]
+    keys = [
+        (row[series], row["date"]) for path in sorted(files_under(output)) for row in pq.read_table(path).to_pylist()
+    ]
     assert len(keys) == n_rows and keys == sorted(keys)
 
     assert 0 < extract(spark, source, output, start="2024-02-01").count() == spark.read.parquet(output).count() < n_rows

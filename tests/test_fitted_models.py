@@ -35,7 +35,9 @@ def garch_loss(moves, alpha, beta):
 def test_garch_fits_are_at_least_as_good_as_the_whole_grid(spark, data_dir):
     histories = {name: moves.dropna().to_numpy() for name, moves in return_matrix(data_dir).items()}
     fits = queries.garch_volatility_fit(spark, data_dir).collect()
-    assert sorted(fit.symbol for fit in fits) == sorted(name for name, moves in histories.items() if len(moves) >= 100 and moves.any())
+    assert sorted(fit.symbol for fit in fits) == sorted(
+        name for name, moves in histories.items() if len(moves) >= 100 and moves.any()
+    )
     grid = np.array([(alpha, beta) for alpha in range(50) for beta in range(50 - alpha)]).T * 0.02
     for fit in fits:
         moves = histories[fit.symbol]
@@ -60,7 +62,8 @@ def test_factor_betas_are_the_least_squares_solution(spark, data_dir):
     macro = read(data_dir, "fact_macro_market_daily").pivot(index="date", columns="metric", values="value")
     expected = {}
     for symbol in prices.columns.drop(BITCOIN):
-        levels = pd.concat([prices[[symbol, BITCOIN]], macro[list(MACRO_PROXIES)]], axis=1).dropna().sort_index().to_numpy()
+        shared = pd.concat([prices[[symbol, BITCOIN]], macro[list(MACRO_PROXIES)]], axis=1).dropna()
+        levels = shared.sort_index().to_numpy()
         if len(levels) > 30:
             own, bitcoin = (levels[1:, :2] / levels[:-1, :2] - 1).T
             design = np.column_stack([np.ones(len(own)), bitcoin, np.diff(levels[:, 2:], axis=0)])
@@ -75,7 +78,9 @@ def test_factor_betas_are_the_least_squares_solution(spark, data_dir):
         np.testing.assert_allclose(np.array(fit, float), np.array(expected[symbol], float), rtol=1e-7, atol=1e-12)
 
 
-@pytest.mark.parametrize("oil", [lambda gold: 3 * gold + 1, lambda gold: np.ones(50), lambda gold: 70 + 0.1 * np.arange(50)])
+@pytest.mark.parametrize(
+    "oil", [lambda gold: 3 * gold + 1, lambda gold: np.ones(50), lambda gold: 70 + 0.1 * np.arange(50)]
+)
 def test_collinear_or_constant_factors_give_no_betas(spark, oil):
     random = np.random.default_rng(6)
     prices = closes(spark, {name: prices_from(random.normal(0, 0.02, 49)) for name in ("A", BITCOIN)})
@@ -96,7 +101,9 @@ def test_the_range_forecast_beats_repeating_the_last_range(spark, sample_dir):
 
 def test_a_range_forecast_does_not_see_its_own_date_or_later_ones(spark, odd_dir):
     prices, changed_from = read_prices(spark, odd_dir), date(2024, 11, 4)
-    altered = prices.withColumn("high", F.col("high") * F.when((F.col("date") >= changed_from) & (prices.high >= prices.low), 3).otherwise(1))
+    altered = prices.withColumn(
+        "high", F.col("high") * F.when((F.col("date") >= changed_from) & (prices.high >= prices.low), 3).otherwise(1)
+    )
     before, after = (forecasts.range_forecast(rows).drop("actual_range") for rows in (prices, altered))
     assert all(0 <= row.predicted_range < np.inf for row in before.collect())
     assert_matches(after.where(F.col("date") <= changed_from), before.where(F.col("date") <= changed_from).toArrow())
@@ -105,7 +112,9 @@ def test_a_range_forecast_does_not_see_its_own_date_or_later_ones(spark, odd_dir
 def test_close_estimates_beat_the_midpoint(spark, sample_dir):
     found = queries.missing_close_estimates(spark, sample_dir).toPandas().dropna()
     known = found.merge(read(sample_dir, "fact_prices_daily"), on=["symbol", "date", "close"])
-    error, midpoint_error = ((guess / known.close - 1).abs().mean() for guess in (known.estimated_close, (known.high + known.low) / 2))
+    error, midpoint_error = (
+        (guess / known.close - 1).abs().mean() for guess in (known.estimated_close, (known.high + known.low) / 2)
+    )
     assert error <= 0.9 * midpoint_error
 
 
@@ -125,8 +134,12 @@ def test_close_estimates_cover_missing_and_held_out_closes_within_their_bars(spa
 def test_close_estimates_do_not_see_held_out_closes(spark, odd_dir):
     prices = read_prices(spark, odd_dir)
     is_held_out = (prices.date >= SPLIT) & prices.close.between(prices.low, prices.high)
-    altered = prices.withColumns({"close": F.when(is_held_out, prices.low).otherwise(prices.close), "adj_close": F.lit(1.0)})
-    assert_matches(forecasts.close_estimates(altered).drop("close"), forecasts.close_estimates(prices).drop("close").toArrow())
+    altered = prices.withColumns(
+        {"close": F.when(is_held_out, prices.low).otherwise(prices.close), "adj_close": F.lit(1.0)}
+    )
+    assert_matches(
+        forecasts.close_estimates(altered).drop("close"), forecasts.close_estimates(prices).drop("close").toArrow()
+    )
 
 
 @pytest.mark.parametrize("model", [forecasts.range_forecast, forecasts.close_estimates])
@@ -151,13 +164,16 @@ def test_planted_spells_of_stress_are_found(spark):
 
 def test_state_probabilities_are_probabilities(spark, data_dir):
     found = queries.learned_market_regimes(spark, data_dir).toPandas()
-    assert found.date.is_unique and found.p_stressed.between(0, 1).all() and found.p_stressed_filtered.between(0, 1).all()
+    assert found.date.is_unique
+    assert found.p_stressed.between(0, 1).all() and found.p_stressed_filtered.between(0, 1).all()
     np.testing.assert_allclose(found.p_calm + found.p_stressed, 1)
     turbulence = found.groupby("state").asset_turbulence.mean()
     assert turbulence["stressed"] > turbulence["calm"]
 
 
-@pytest.mark.parametrize("observations", [np.empty((0, 2)), np.ones((1, 2)), np.ones((30, 2)), np.array([[1, np.nan], [2, np.nan]])])
+@pytest.mark.parametrize(
+    "observations", [np.empty((0, 2)), np.ones((1, 2)), np.ones((30, 2)), np.array([[1, np.nan], [2, np.nan]])]
+)
 def test_degenerate_observations_still_give_probabilities(observations):
     for probabilities in fit_two_states(observations):
         assert len(probabilities) == len(observations) and ((0 <= probabilities) & (probabilities <= 1)).all()
@@ -169,7 +185,12 @@ def test_planted_vendor_errors_get_the_highest_anomaly_scores(spark):
         paths = np.exp(np.cumsum(random.normal(0, random.uniform(0.001, 0.01), 200 * 24))).reshape(200, 24)
         for number, path in enumerate(paths):
             values = {"open": path[0], "high": path.max(), "low": path.min(), "close": path[-1]}
-            bars[symbol, day(number)] = {"symbol": symbol, "date": day(number), "volume": random.lognormal(9, 0.3), **values}
+            bars[symbol, day(number)] = {
+                "symbol": symbol,
+                "date": day(number),
+                "volume": random.lognormal(9, 0.3),
+                **values,
+            }
     # These errors are made up, and none of them breaks a fixed rule.
     planted = {("1", day(50)): ("high", 10), ("2", day(60)): ("low", 0.1), ("3", day(70)): ("volume", 1000)}
     for key, (name, factor) in planted.items():

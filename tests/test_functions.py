@@ -61,6 +61,10 @@ def test_names_with_dots_and_backticks_are_found(spark):
 
 
 def test_a_constant_series_has_no_correlation(spark):
-    rows = spark.range(0, 30, 1, 4).select(F.lit(0.1).alias("flat"), F.col("id").alias("x"), (-2 * F.col("id")).alias("y"))
-    found = rows.agg(*(measure(a, b) for measure in (statistics.correlation, statistics.beta) for a, b in ("yx", ("x", "flat"))))
+    rows = spark.range(0, 30, 1, 4).select(
+        F.lit(0.1).alias("flat"), F.col("id").alias("x"), (-2 * F.col("id")).alias("y")
+    )
+    found = rows.agg(
+        *(measure(a, b) for measure in (statistics.correlation, statistics.beta) for a, b in ("yx", ("x", "flat")))
+    )
     assert tuple(found.first()) == (pytest.approx(-1), None, pytest.approx(-2), None)

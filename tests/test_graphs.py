@@ -33,7 +33,8 @@ def test_two_symbols_are_linked_even_if_every_hub_misses_them(spark):
     rows = holding("X", range(1, 6)) + holding("Y", range(1, 6))
     for missing in range(1, 6):
         private = range(100 * missing, 100 * missing + 9)
-        rows += holding(f"DECOY{missing}", [*(set(range(1, 6)) - {missing}), *private]) + holding(f"TWIN{missing}", private)
+        rows += holding(f"DECOY{missing}", [*(set(range(1, 6)) - {missing}), *private])
+        rows += holding(f"TWIN{missing}", private)
     groups = {symbol: (group, size) for symbol, group, size in tuples(alias_groups(to_frame(spark, rows, FACT_PRICES)))}
     assert groups["X"] == groups["Y"] == ("X", 2)
     assert groups["TWIN3"] == ("DECOY3", 2)
@@ -48,13 +49,23 @@ def test_scattered_placeholder_bars_group_as_comparing_all_pairs_does(spark, tmp
 
 
 def test_very_many_copies_of_one_history_are_one_group(spark):
-    prices = spark.range(6 * 20_000).selectExpr("string(id div 6) AS symbol", "date_from_unix_date(int(id % 6)) AS date")
+    prices = spark.range(6 * 20_000).selectExpr(
+        "string(id div 6) AS symbol", "date_from_unix_date(int(id % 6)) AS date"
+    )
     groups = alias_groups(prices.withColumns(dict.fromkeys(CANDLE_VALUES, F.lit(1.0))))
     assert tuples(groups.groupBy("group_symbol", "group_size").count()) == [("0", 20_000, 20_000)]
 
 
 def test_rates_take_the_shortest_chain_and_then_the_first_pair(spark):
-    pairs = {"BTC-USD": 100.0, "USD-EUR": 0.5, "BTC-EUR": 1.0, "ETH-EUR": 7.0, "ETH-BTC": 0.25, "AAA-BBB": 1.0, "btc-usd": 1.0}
+    pairs = {
+        "BTC-USD": 100.0,
+        "USD-EUR": 0.5,
+        "BTC-EUR": 1.0,
+        "ETH-EUR": 7.0,
+        "ETH-BTC": 0.25,
+        "AAA-BBB": 1.0,
+        "btc-usd": 1.0,
+    }
     rates = cross_rates(closes(spark, {symbol: [close] for symbol, close in pairs.items()}))
     assert tuples(rates.drop("date")) == [
         ("AAA", None, None, None),

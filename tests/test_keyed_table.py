@@ -88,7 +88,9 @@ def test_insert_new_keeps_known_rows_and_their_files(spark, table):
 
 
 def test_a_merge_that_fails_changes_nothing(spark, table):
-    poisoned = batch(spark, {(FEBRUARY, "A"): 9.0}).withColumn("source", F.raise_error("made-up failure").cast("string"))
+    poisoned = batch(spark, {(FEBRUARY, "A"): 9.0}).withColumn(
+        "source", F.raise_error("made-up failure").cast("string")
+    )
     with pytest.raises(Exception, match="made-up failure"):
         table.upsert(poisoned)
     assert contents(table) == STORED
@@ -111,7 +113,8 @@ def test_a_crash_in_the_middle_of_swapping_a_partition_loses_nothing(spark, tabl
 
     reopened.upsert(batch(spark, {(JANUARY, "A"): 5.0}))
     reopened.upsert(batch(spark, {(FEBRUARY, "A"): 6.0}))
-    assert tuples(spark.read.parquet(table.path), "value") == tuples(reopened.read(), "value") == [(3.0,), (5.0,), (6.0,)]
+    for rows in (spark.read.parquet(table.path), reopened.read()):
+        assert tuples(rows, "value") == [(3.0,), (5.0,), (6.0,)]
 
 
 def test_an_export_can_be_read_but_not_written(spark, tmp_path):

@@ -44,8 +44,19 @@ def test_present_tables_are_neither_recreated_nor_imported_over(warehouse, odd_d
 def test_a_load_inserts_replaces_and_keeps_and_can_be_repeated(load):
     load([raw_row(9, 0, 1, "A", 1.0), raw_row(9, 1, 2, "A", 2.0)])
     for _ in range(2):
-        fact = load([raw_row(2, 1, 2, "A", 20.0), raw_row(2, 0, 2, "A", 7.0), raw_row(1, 5, 2, "A", 8.0), raw_row(1, 6, 3, "A", NAN)])
-        assert tuples(fact, "date", "close", "currency") == [(day(1), 1.0, "USD"), (day(2), 20.0, "USD"), (day(3), None, "USD")]
+        fact = load(
+            [
+                raw_row(2, 1, 2, "A", 20.0),
+                raw_row(2, 0, 2, "A", 7.0),
+                raw_row(1, 5, 2, "A", 8.0),
+                raw_row(1, 6, 3, "A", NAN),
+            ]
+        )
+        assert tuples(fact, "date", "close", "currency") == [
+            (day(1), 1.0, "USD"),
+            (day(2), 20.0, "USD"),
+            (day(3), None, "USD"),
+        ]
 
 
 def test_a_feed_without_adjusted_closes_erases_them_and_reclassifies_the_asset(load, warehouse):
@@ -86,7 +97,9 @@ def test_a_dataset_without_fetch_ids_loads_as_one_batch(load):
     assert tuples(load(rows, schema=WITHOUT_IDS), "date", "close") == [(day(1), 1.0), (day(2), 2.0)]
 
 
-@pytest.mark.parametrize("other", [raw_row(0, 0, 1, "A", 2.0), raw_row(0, 0, "x", "A", 1.0), raw_row(0, 0, 1, None, 1.0)])
+@pytest.mark.parametrize(
+    "other", [raw_row(0, 0, 1, "A", 2.0), raw_row(0, 0, "x", "A", 1.0), raw_row(0, 0, 1, None, 1.0)]
+)
 def test_without_fetch_ids_a_conflict_or_bad_key_stops_the_load_before_any_write(load, warehouse, other):
     with pytest.raises(KeyViolationError):
         load([raw_row(0, 0, 1, "A", 1.0), other], schema=WITHOUT_IDS)
@@ -99,7 +112,11 @@ def test_a_dataset_of_the_wrong_kind_is_rejected(load):
 
 
 def test_a_macro_load_leaves_the_dimension_alone(spark, tmp_path, warehouse):
-    rows = [{**raw_row(1, 0, 1, "GOLD", 1.0), "symbol": None}, raw_row(2, 0, 2, "GOLD", 2.0), raw_row(2, 1, 2, "X", 2.0, metric=None)]
+    rows = [
+        {**raw_row(1, 0, 1, "GOLD", 1.0), "symbol": None},
+        raw_row(2, 0, 2, "GOLD", 2.0),
+        raw_row(2, 1, 2, "X", 2.0, metric=None),
+    ]
     fact = load_macro(spark, save(tmp_path / "raw", rows, schemas.RAW_MACRO), warehouse.root)
     assert tuples(fact) == [(day(1), "GOLD", 1.0, "test")]
     assert not warehouse.assets.exists()

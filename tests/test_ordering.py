@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from dailybars.operators.ordering import number_runs, ordered_slices, sliced_median
 from dailybars.quality import queries, sql
+from dailybars.quality.versions import revision_history
+from dailybars.sources.tables import read_feed
 from tests.builders import tuples
 from tests.comparison import assert_matches, run_sql
 
@@ -35,7 +37,9 @@ def test_medians_are_exact(sliced):
     groups[0] = [1.0] * 30 + [5.0] * 30
     counted = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
     counts = ordered_slices(sliced.createDataFrame(counted, "key int, value double, n bigint"), ["key"], "value")
-    assert dict(tuples(sliced_median(counts, ["key"]))) == {key: statistics.median(values) for key, values in groups.items()}
+    assert dict(tuples(sliced_median(counts, ["key"]))) == {
+        key: statistics.median(values) for key, values in groups.items()
+    }
 
 
 def test_runs_are_numbered_across_slices(sliced):
@@ -50,6 +54,11 @@ def test_runs_are_numbered_across_slices(sliced):
     assert tuples(number_runs(rows, ["key"], "step", "value")) == sorted(expected)
 
 
-def test_the_sliced_queries_match_their_sql(sliced, odd_dir):
-    assert_matches(queries.price_revision_history(sliced, odd_dir), run_sql(odd_dir, sql.REVISION_HISTORY))
+def test_the_column_profile_does_not_depend_on_the_slices(sliced, odd_dir):
     assert_matches(queries.price_column_profile(sliced, odd_dir), run_sql(odd_dir, sql.COLUMN_PROFILE))
+
+
+@pytest.mark.parametrize("max_window_rows", [0, 20])
+def test_much_refetched_bars_get_the_same_history_in_slices(sliced, odd_dir, max_window_rows):
+    history = revision_history(read_feed(sliced, odd_dir, "raw_prices"), max_window_rows)
+    assert_matches(history, run_sql(odd_dir, sql.REVISION_HISTORY))

@@ -6,7 +6,7 @@ import pytest
 
 from dailybars import schemas
 from dailybars.errors import InputError, KeyViolationError
-from dailybars.quality import gaps, joins, queries, revisions, values
+from dailybars.quality import gaps, joins, queries, values, versions
 from dailybars.quality.keys import verify_keys
 from dailybars.quality.report import quality_report, raise_on_errors
 from dailybars.sources.warehouse import Warehouse
@@ -74,7 +74,9 @@ def test_coverage_comes_ordered_by_series(spark, odd_dir, query):
 
 
 def test_a_same_date_join_drops_other_dates_and_cuts_ties_by_name(spark):
-    pairs = joins.benchmark_beside_macro(closes(spark, {"BTC-USD": [1.0] * 9}), macro_values(spark, dict.fromkeys("CAB", [2.0] * 7)))
+    pairs = joins.benchmark_beside_macro(
+        closes(spark, {"BTC-USD": [1.0] * 9}), macro_values(spark, dict.fromkeys("CAB", [2.0] * 7))
+    )
     latest = [(row.date, row.metric) for row in joins.latest_rows(pairs, 20, "metric").collect()]
     assert latest[0] == (day(7), "A") and latest[-2:] == [(day(1), "A"), (day(1), "B")]
 
@@ -86,11 +88,13 @@ def test_a_missing_close_ends_a_frozen_run(spark):
 
 def test_a_gap_counts_trading_days_and_not_the_weekend(spark):
     present = {"A": (4, 5, 8, 9), "B": (4, 5, 8, 9), "HOLED": (4, 9)}
-    prices = to_frame(spark, ({"symbol": name, "date": day(n)} for name, days in present.items() for n in days), schemas.FACT_PRICES)
+    prices = to_frame(
+        spark, ({"symbol": name, "date": day(n)} for name, days in present.items() for n in days), schemas.FACT_PRICES
+    )
     assert tuples(gaps.gap_ranges(prices, to_frame(spark, [], schemas.DIM_ASSET))) == [("HOLED", day(5), day(8), 2)]
 
 
 def test_returning_to_an_earlier_value_is_a_new_version(spark):
     rows = [raw_row(batch, 0, 1, "A", close) for batch, close in enumerate([1.0, 1.0, NAN, None, 1.0])]
-    history = revisions.revision_history(to_frame(spark, rows * 2, schemas.RAW_PRICES))
+    history = versions.revision_history(to_frame(spark, rows * 2, schemas.RAW_PRICES))
     assert tuples(history, "version_no", "close", "n_batches") == [(1, 1.0, 2), (2, None, 2), (3, 1.0, 1)]

@@ -11,7 +11,9 @@ from dailybars.sources.tables import read_macro, read_prices
 from dailybars.sources.warehouse import MACRO, trial_copy
 
 # The writing jobs and streams end in a plain scan of what they wrote.
-READING_QUERIES = [query for query in named_queries().values() if query.__module__.split(".")[1] not in ("plans", "streaming")]
+READING_QUERIES = [
+    query for query in named_queries().values() if query.__module__.split(".")[1] not in ("plans", "streaming")
+]
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +79,9 @@ def test_a_wide_scan_reads_only_the_wanted_tickers_and_dates(large, odd_dir, pla
     assert "GreaterThanOrEqual(quote_time" in scan and "IBIT" in scan and "FBTC" not in scan
 
 
-@pytest.mark.parametrize("query", [sources.candle_payload_scan, quality.candle_response_audit, analytics.intraday_to_daily_bars])
+@pytest.mark.parametrize(
+    "query", [sources.candle_payload_scan, quality.candle_response_audit, analytics.intraday_to_daily_bars]
+)
 def test_a_payload_is_parsed_once(large, odd_dir, plan_of, query):
     assert plan_of(query(large, odd_dir), "formatted").count("from_json(") == 1
 

@@ -32,6 +32,14 @@ def test_a_cache_is_released_after_a_failure(spark):
     assert not rows.is_cached
 
 
+def test_a_small_cache_has_few_partitions_and_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    with persisted(session.range(100).groupBy(F.col("id") % 7).count()) as rows:
+        assert rows.select(F.spark_partition_id()).distinct().count() == 1
+    assert session.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -53,7 +53,9 @@ class Rig:
 
 
 def failure(response_id, seconds, product="BTC-USD", status=500):
-    return response(response_id, None, http_status=status, product_id=product, fetched_at=MIDNIGHT + timedelta(seconds=seconds))
+    return response(
+        response_id, None, http_status=status, product_id=product, fetched_at=MIDNIGHT + timedelta(seconds=seconds)
+    )
 
 
 def test_price_upsert(spark, tmp_path):
@@ -72,18 +74,21 @@ def test_revision_alerts(spark, tmp_path):
     save(tmp_path / "fact_prices_daily.parquet", [{"date": day(1), "symbol": "A", "close": 200.0}], schemas.FACT_PRICES)
     rig, restated = Rig(spark, tmp_path, RevisionAlerts, str(tmp_path)), raw_row(1, 0, 1, "A", 202.0)
     assert rig.deliver([raw_row(0, 0, "never", "A", 1.0)]).isEmpty()
-    assert tuples(rig.deliver_with_crash([restated, restated, raw_row(1, 1, 1, "A", 201.0)]), "batch_id", "row_no") == [(1, 0)]
+    alerts = rig.deliver_with_crash([restated, restated, raw_row(1, 1, 1, "A", 201.0)])
+    assert tuples(alerts, "batch_id", "row_no") == [(1, 0)]
     assert tuples(rig.deliver([restated, raw_row(2, 0, 1, "A", 202.0)]), "batch_id", "row_no") == [(1, 0), (2, 0)]
 
 
 def test_candle_ingest(spark, tmp_path):
     rig = Rig(spark, tmp_path, CandleIngest)
+    # A made-up response that is cut short on purpose.
     assert rig.deliver_with_crash([response(1, "[[1704067200,1")]).isEmpty()
     rig.land([response(3, [[NEW_YEAR, 1, 1, 1, 1, 1], [NEW_YEAR, 3, 3, 3, None, 3]])])
     rig.land([response(2, [[NEW_YEAR, 2, 2, 2, 2, 2]])])
     store = rig.new_job().catch_up(*rig.landings.values(), max_files=1)
     assert tuples(store, "response_id", "open", "close") == [(3, 3.0, None)]
-    assert tuples(spark.read.parquet(rig.new_job().quarantine_path), "payload", "reason") == [("[[1704067200,1", "malformed")]
+    quarantine = spark.read.parquet(rig.new_job().quarantine_path)
+    assert tuples(quarantine, "payload", "reason") == [("[[1704067200,1", "malformed")]
 
 
 def test_a_refetched_minute_corrects_its_hour(spark, tmp_path):
@@ -106,10 +111,15 @@ def test_health_spans_reach_across_midnight_and_count_copies_once(spark, tmp_pat
 
 def test_a_late_failure_joins_two_outages(spark, tmp_path):
     def in_seconds(outages):
-        return [((first - MIDNIGHT).total_seconds(), (last - MIDNIGHT).total_seconds(), n) for _, first, last, n in tuples(outages)]
+        return [
+            ((first - MIDNIGHT).total_seconds(), (last - MIDNIGHT).total_seconds(), n)
+            for _, first, last, n in tuples(outages)
+        ]
 
     rig = Rig(spark, tmp_path, OutageSessions)
-    outages = rig.deliver([failure(1, -700), failure(2, 500), failure(3, 1100), failure(4, 1701), failure(5, 1400, status=200)])
+    outages = rig.deliver(
+        [failure(1, -700), failure(2, 500), failure(3, 1100), failure(4, 1701), failure(5, 1400, status=200)]
+    )
     assert in_seconds(outages) == [(-700, -700, 1), (500, 1100, 2), (1701, 1701, 1)]
     assert in_seconds(rig.deliver_with_crash([failure(6, -100)])) == [(-700, 1100, 4), (1701, 1701, 1)]
     assert in_seconds(rig.deliver([failure(2, 500), failure(7, 1101)])) == [(-700, 1701, 6)]
@@ -121,8 +131,12 @@ def test_the_macro_board_takes_late_corrections_of_both_dates(spark, tmp_path):
 
     rig = Rig(spark, tmp_path, LatestMacro)
     assert tuples(rig.deliver([gold(5, 3, 30.0)])) == [("GOLD", day(3), 30.0, None, None)]
-    assert tuples(rig.deliver_with_crash([gold(4, 3, 1.0), gold(4, 1, 10.0), gold(4, 2, 20.0)])) == [("GOLD", day(3), 30.0, day(2), 20.0)]
-    assert tuples(rig.deliver([gold(6, 2, 21.0), gold(6, 1, 11.0), gold(6, 4, NAN)])) == [("GOLD", day(3), 30.0, day(2), 21.0)]
+    assert tuples(
+        rig.deliver_with_crash([gold(4, 3, 1.0), gold(4, 1, 10.0), gold(4, 2, 20.0)])
+    ) == [("GOLD", day(3), 30.0, day(2), 20.0)]
+    assert tuples(
+        rig.deliver([gold(6, 2, 21.0), gold(6, 1, 11.0), gold(6, 4, NAN)])
+    ) == [("GOLD", day(3), 30.0, day(2), 21.0)]
 
 
 def test_either_side_of_the_join_can_come_first_and_be_corrected(spark, tmp_path):

@@ -28,7 +28,9 @@ def assert_components(found: pd.DataFrame, vectors: pd.DataFrame):
     assert list(scores.index) == [1, 2, 3] and list(scores.columns) == list(vectors.columns)
     for score, direction in zip(scores.to_numpy(), directions):
         np.testing.assert_allclose(score, direction * np.sign(direction[np.abs(direction).argmax()]), atol=1e-8)
-    np.testing.assert_allclose(found.groupby("component").explained_share.max(), singular_values[:3] ** 2 / len(vectors))
+    np.testing.assert_allclose(
+        found.groupby("component").explained_share.max(), singular_values[:3] ** 2 / len(vectors)
+    )
 
 
 def test_components_are_the_leading_singular_vectors(spark, data_dir):
@@ -49,6 +51,13 @@ def test_few_distinct_vectors_give_as_few_components_and_clusters(spark, n_disti
     assert {row.cluster_no for row in clusters} == set(range(n_distinct))
 
 
+def test_proportional_histories_count_as_one_vector(spark):
+    histories = [prices_from(moves) for moves in np.random.default_rng(3).normal(0, 0.02, (3, 70))]
+    scaled = {f"0/{factor}": [close * factor for close in histories[0]] for factor in range(1, 600)}
+    found = behaviour_clusters(return_vectors(closes(spark, {**scaled, "1": histories[1], "2": histories[2]})))
+    assert sorted(size for _, size in tuples(found.groupBy("cluster_no").count())) == [1, 1, 599]
+
+
 def test_clusters_are_settled_and_explain_much_of_what_could_be(spark, data_dir):
     vectors = unit_vectors(data_dir)
     found = queries.asset_behaviour_clusters(spark, data_dir).toPandas().set_index("symbol")
@@ -77,7 +86,8 @@ def recall_of(found: pd.DataFrame, vectors: pd.DataFrame) -> float:
     assert set(found.symbol) == set(vectors.index)
     hits = []
     for symbol, peers in found.sort_values("place").groupby("symbol"):
-        assert list(peers.place) == [1, 2, 3, 4, 5] and peers.peer.is_unique and peers.similarity.is_monotonic_decreasing
+        assert list(peers.place) == [1, 2, 3, 4, 5]
+        assert peers.peer.is_unique and peers.similarity.is_monotonic_decreasing
         np.testing.assert_allclose(peers.similarity, similarities.loc[symbol, peers.peer], atol=1e-12)
         hits += list(peers.similarity >= similarities[symbol].nlargest(5).min() - 1e-9)
     return np.mean(hits)

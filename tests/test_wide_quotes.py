@@ -54,7 +54,9 @@ def test_nested_tickers_with_punctuation_are_scanned(spark, odd_dir):
 
 @pytest.mark.parametrize("member", [" ", "nan"])
 def test_a_nested_column_without_a_ticker_keeps_its_bare_name(spark, member):
-    nested = spark.createDataFrame([((MONDAY,), (1.0,))], f"Date struct<`{member}`: timestamp_ntz>, Close struct<X: double>")
+    nested = spark.createDataFrame(
+        [((MONDAY,), (1.0,))], f"Date struct<`{member}`: timestamp_ntz>, Close struct<X: double>"
+    )
     assert wide.flatten(nested).columns == ["Date", "Close__X"]
 
 
@@ -88,17 +90,19 @@ def test_pivot_takes_the_first_value_that_is_not_missing(spark):
 def test_collapse_equals_unpivot_and_then_pivot(spark, odd_dir):
     quotes, order = read_wide_quotes(spark, odd_dir), F.struct(*wide.ROW_ID)
     in_two_steps = reshape.pivot(reshape.unpivot(quotes), ["quote_time", "symbol"], BAR_VALUES, order)
-    assert_matches(reshape.collapse(quotes, "quote_time", order), in_two_steps.toArrow())
+    assert_matches(reshape.collapse(quotes, "quote_time", wide.ROW_ID), in_two_steps.toArrow())
 
 
 def test_collapse_accepts_a_header_in_which_tickers_lack_fields(spark):
-    bars = reshape.collapse(flat_quotes(spark), "Date", F.lit(0)).where(F.day("Date") == 1)
+    bars = reshape.collapse(flat_quotes(spark).withColumn("n", F.lit(0)), "Date", ["n"]).where(F.day("Date") == 1)
     assert tuples(bars) == [(MONDAY, "DX-Y.NYB", 1.0, None), (MONDAY, "GC=F", None, 2.0)]
 
 
 def test_only_the_adjusted_close_is_optional(spark):
     names = ["time", "symbol", "Open", "High", "Low", "Close", "Volume", "Dividends"]
     bars = spark.createDataFrame([("2024-01-01 23:30", "A", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0)], names)
-    assert tuples(reshape.conform_prices(bars, "time")) == [(date(2024, 1, 1), "A", 1.0, 2.0, 3.0, 4.0, 5.0, "yahoo_finance")]
+    assert tuples(reshape.conform_prices(bars, "time")) == [
+        (date(2024, 1, 1), "A", 1.0, 2.0, 3.0, 4.0, 5.0, "yahoo_finance")
+    ]
     with pytest.raises(HeaderError, match="volume"):
         reshape.conform_prices(bars.drop("Volume"), "time")
