@@ -7,6 +7,7 @@ fitted to that table, whose length is the calendar's whatever the size of the fa
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,7 @@ def market_states(prices: DataFrame, macro: DataFrame) -> DataFrame:
     metrics = _daily_moves(changes(macro), "metric", "change", "macro").drop("macro_direction")
     days = assets.join(metrics, "date", "full").fillna(0, ["n_asset_moves", "n_macro_moves"]).toArrow().sort_by("date")
 
-    turbulence = np.column_stack([days[name].to_numpy() for name in ("asset_turbulence", "macro_turbulence")])
-    fit = fit_two_states(np.log(np.maximum(turbulence, MIN_TURBULENCE)))
+    fit = fit_two_states(np.column_stack([_excess_turbulence(days, prefix) for prefix in ("asset", "macro")]))
     days = days.append_column("p_stressed", [fit.smoothed]).append_column("p_stressed_filtered", [fit.filtered])
     stressed = F.col("p_stressed")
     return prices.sparkSession.createDataFrame(days).withColumns(
@@ -88,12 +88,21 @@ def _forward_backward(
 
 
 def _daily_moves(moves: DataFrame, series: str, move: str, prefix: str) -> DataFrame:
-    """Per date, the mean signed and absolute move, each in units of its own series' median absolute move."""
+    """Per date: the mean signed and absolute move, in units of each series' typical one, and the days they span."""
     typical = F.median(F.abs(move)).over(Window.partitionBy(series))
-    scaled = moves.select("date", F.try_divide(move, typical).alias("size")).where(is_finite("size"))
+    scaled = moves.select("date", "days", F.try_divide(move, typical).alias("size")).where(is_finite("size"))
     size = F.greatest(F.least("size", F.lit(MAX_MOVE)), F.lit(-MAX_MOVE))
     return scaled.groupBy("date").agg(
         F.count("*").alias(f"n_{prefix}_moves"),
         F.avg(size).alias(f"{prefix}_direction"),
         F.avg(F.abs(size)).alias(f"{prefix}_turbulence"),
+        F.exp(F.avg(F.log("days"))).alias(f"{prefix}_span_days"),
     )
+
+
+def _excess_turbulence(days: pa.Table, prefix: str) -> np.ndarray:
+    """Log turbulence less what the length of the moves explains. Else every Monday would look like stress."""
+    turbulence = np.log(np.maximum(days[f"{prefix}_turbulence"].to_numpy(), MIN_TURBULENCE))
+    design = np.column_stack([np.ones(len(days)), np.log(days[f"{prefix}_span_days"].to_numpy())])
+    seen = ~np.isnan(turbulence)
+    return turbulence - design @ np.linalg.lstsq(design[seen], turbulence[seen])[0]

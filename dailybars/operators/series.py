@@ -40,15 +40,13 @@ def priced(prices: DataFrame) -> DataFrame:
 
 
 def returns(prices: DataFrame) -> DataFrame:
-    """`daily_return` from each usable close to the symbol's next, on the later `date`."""
-    daily_return = growth("close", previous("close")).alias("daily_return")
-    return priced(prices).select("symbol", "date", daily_return).where(F.isnotnull("daily_return"))
+    """`daily_return` from each usable close to the symbol's next, on the later `date`, and the `days` between them."""
+    return _steps(priced(prices), "symbol", "daily_return", growth("close", previous("close")))
 
 
 def changes(macro: DataFrame) -> DataFrame:
-    """`change` from each finite value to the metric's next. Macro values can be zero or negative, so it is no ratio."""
-    change = (F.col("value") - previous("value", "metric")).alias("change")
-    return macro.where(is_finite("value")).select("metric", "date", change).where(F.isnotnull("change"))
+    """Likewise the `change` between a metric's finite values. Those can be zero or negative, so it is no ratio."""
+    return _steps(macro.where(is_finite("value")), "metric", "change", F.col("value") - previous("value", "metric"))
 
 
 def with_asset_type(rows: DataFrame, assets: DataFrame, absent: str | None = UNKNOWN) -> DataFrame:
@@ -95,15 +93,11 @@ def join_on_date(rows: DataFrame, daily: DataFrame, how: str = "inner", on: str
     return rows.join(F.broadcast(daily), on, how)
 
 
-def days_until(next_date: Column) -> Column:
-    """One row per day from a row's `date` to the day before `next_date`; only its own date if that is null."""
-    return F.explode(F.sequence(F.unix_date("date"), F.coalesce(F.unix_date(next_date) - 1, F.unix_date("date"))))
-
-
 def fill_calendar(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Repeat each row on every calendar day before the next row in `window`."""
-    spans = rows.withColumn("next_date", F.lead("date").over(window)).withColumn("day", days_until(F.col("next_date")))
-    return spans.withColumn("date", F.date_from_unix_date("day")).select(*rows.columns)
+    spans = rows.withColumn("repeats", F.zeroifnull(F.datediff(F.lead("date").over(window), "date") - 1))
+    days = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "repeats")))
+    return days.withColumn("date", F.date_add("date", "offset")).select(*rows.columns)
 
 
 def join_as_of(rows: DataFrame, daily: DataFrame, day: Column) -> DataFrame:
@@ -115,3 +109,8 @@ def join_as_of(rows: DataFrame, daily: DataFrame, day: Column) -> DataFrame:
     calendar = fill_calendar(daily, Window.orderBy("date")).withColumnRenamed("date", "as_of")
     dated = rows.withColumn("as_of", F.least(day, daily.agg(F.max("date")).scalar()))
     return join_on_date(dated, calendar, "left", "as_of").drop("as_of")
+
+
+def _steps(rows: DataFrame, series: str, name: str, step: Column) -> DataFrame:
+    days = F.datediff("date", previous("date", series)).alias("days")
+    return rows.select(series, "date", step.alias(name), days).where(F.isnotnull(name))

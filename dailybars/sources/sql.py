@@ -6,8 +6,8 @@ _WATCH_LIST = (*_FUNDS, "ZOVQE__U", "^TNX", "DX-Y.NYB", "GC=F", "CL=F")
 
 
 def not_nan(value: str) -> str:
-    """The value, or null for NaN. `nullif` will not do: Parquet statistics hide NaN, and DuckDB trusts them."""
-    return f"if(isnan({value}::DOUBLE), NULL, {value})"
+    """The value, or null for NaN. Parquet statistics hide NaN, so DuckDB would optimise `isnan` away."""
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def _cell(field: str, ticker: str) -> str:

@@ -20,6 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "dailybars tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

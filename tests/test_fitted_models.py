@@ -162,6 +162,15 @@ def test_planted_spells_of_stress_are_found(spark):
     assert (states == is_stressed).mean() > 0.97 and not any(states[28:33])
 
 
+def test_a_move_over_a_weekend_is_not_mistaken_for_stress(spark):
+    random = np.random.default_rng(9)
+    spread = np.repeat([0.01, 0.02, 0.01], [140, 40, 100])
+    prices = closes(spark, {f"S{n}": prices_from(random.normal(0, spread)) for n in range(60)})
+    found = market_states(prices.where(F.weekday("date") < 5), macro_values(spark, {}))
+    stressed = [when for when, state in tuples(found, "date", "state") if state == "stressed"]
+    assert len(stressed) >= 25 and day(140) <= stressed[0] and stressed[-1] <= day(184)
+
+
 def test_state_probabilities_are_probabilities(spark, data_dir):
     found = queries.learned_market_regimes(spark, data_dir).toPandas()
     assert found.date.is_unique
