@@ -3,27 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.analytics import aliases, alignment, benchmark, breadth, cross_rates, performance, periods, regimes
-from dailybars.runtime.scratch import new_folder
 from dailybars.sources.datasets import publish
-from dailybars.sources.tables import read_assets, read_feed, read_macro, read_prices
+from dailybars.sources.tables import output_folder, read_assets, read_feed, read_macro, read_prices
 
 
 def market_daily_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bitcoin, its five funds and the four macro proxies side by side, one row per date."""
     panel = alignment.daily_panel(read_prices(spark, data_dir), read_macro(spark, data_dir))
-    return publish(panel, output or new_folder(spark, "daily-panel"))
+    return publish(panel, output_folder(spark, data_dir, output, "daily-panel"))
 
 
 def calendar_aligned_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every symbol on a seven-day calendar, with closes carried forward."""
     aligned = alignment.calendar_aligned(read_prices(spark, data_dir))
-    return publish(aligned, output or new_folder(spark, "aligned-prices"))
+    return publish(aligned, output_folder(spark, data_dir, output, "aligned-prices"))
 
 
 def prices_with_macro_asof(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every price row with the latest known values of the four macro proxies."""
     joined = alignment.with_macro_as_of(read_prices(spark, data_dir), read_macro(spark, data_dir))
-    return publish(joined, output or new_folder(spark, "prices-with-macro"))
+    return publish(joined, output_folder(spark, data_dir, output, "prices-with-macro"))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.catalog import named_queries, purpose
 from dailybars.errors import InputError
+from dailybars.functions.dates import parse_bound
 from dailybars.market import HISTORY_START, USD
 from dailybars.plans import land, load
 from dailybars.plans.backlog import Backlog, RawFeed
@@ -18,6 +20,7 @@ from dailybars.quality.keys import verify_keys
 from dailybars.quality.report import quality_report, raise_on_errors
 from dailybars.runtime.session import build_session
 from dailybars.sources.datasets import publish
+from dailybars.sources.tables import protect_tables
 from dailybars.sources.warehouse import Warehouse
 from dailybars.streaming.candles import CandleIngest, HourlyBars
 from dailybars.streaming.health import FeedHealth, OutageSessions
@@ -53,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(build_session(f"dailybars {options.command}"), options)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -115,20 +118,20 @@ def _build(spark: SparkSession, options: Options) -> None:
 def _check(spark: SparkSession, options: Options) -> None:
     """Run the quality report and verify the warehouse's keys."""
     report = quality_report(spark, options.warehouse)
-    _deliver(report, options)
+    _deliver(report, options.warehouse, options)
     raise_on_errors(report)
     verify_keys(Warehouse(spark, options.warehouse))
 
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a data or warehouse folder."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    _deliver(named_queries()[options.name](spark, options.data), options.data, options)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
     Warehouse(spark, options.warehouse).register_views()
-    _deliver(spark.sql(options.statement), options)
+    _deliver(spark.sql(options.statement), options.warehouse, options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -148,8 +151,9 @@ def _selection(options: Options) -> dict:
     return {name: value for name, value in given.items() if value is not None}
 
 
-def _deliver(result: DataFrame, options: Options) -> None:
+def _deliver(result: DataFrame, data_dir: str, options: Options) -> None:
     if options.output:
+        protect_tables(result.sparkSession, data_dir, options.output)
         publish(result, options.output)
     else:
         result.show(options.rows, truncate=False)
@@ -171,8 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("feed", choices=FEEDS)
     selection.add_argument("--tickers", "--products", nargs="+", help="default: all")
     selection.add_argument("--granularity", type=int, help="seconds per candle; default: one day")
-    selection.add_argument("--start", default=HISTORY_START, help="ISO date or time, included; default: %(default)s")
-    selection.add_argument("--end", help="ISO date or time, excluded")
+    selection.add_argument("--start", type=parse_bound, default=HISTORY_START, help="included; default: %(default)s")
+    selection.add_argument("--end", type=parse_bound, help="excluded; like --start an ISO date or time")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", metavar="PATH", help="write the whole result here instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show; default: %(default)s")

@@ -23,7 +23,12 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert the batch's new keys and replace known ones whole. The batch holds each key once."""
-    kept = stored.join(batch.select(*keys), list(keys), "left_anti")
-    return stack([kept, batch]).select(*stored.columns)
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Insert the batch's new keys and replace known ones whole. The batch holds each key once.
+
+    With `order`, a stored row stays if those columns are greater than its rival's. Either way a batch
+    that is small enough to broadcast is merged without shuffling the stored rows.
+    """
+    kept, contested = (stored.join(batch.select(*keys), list(keys), how) for how in ("left_anti", "left_semi"))
+    winners = newest(stack([contested, batch]), keys, order) if order else batch
+    return stack([kept, winners]).select(*stored.columns)

@@ -18,7 +18,7 @@ from dailybars.operators.staging import without_batches
 from dailybars.runtime.scratch import persisted
 from dailybars.schemas import CANDLE_PAYLOADS
 from dailybars.sources import candles
-from dailybars.sources.datasets import report_refused, write_raw
+from dailybars.sources.datasets import protect_inputs, report_refused, write_raw
 from dailybars.sources.frames import BAR_ORDER, CELL_ORDER, read_frames, usable_cells
 
 
@@ -36,6 +36,7 @@ def extract_prices(
     end: Bound = None,
 ) -> DataFrame:
     """Write one bar per download, time and ticker. A download that lacks a required field is refused whole."""
+    protect_inputs(spark, output, source)
     frames = read_frames(spark, source)
     with persisted(reshape.download_bars(usable_cells(frames, tickers, start, end))) as bars:
         refused = report_refused(_incomplete_downloads(frames, bars), refusal_path(output), "quote downloads")
@@ -53,6 +54,7 @@ def extract_candles(
     end: Bound = None,
 ) -> DataFrame:
     """Write one row per candle. A failed, empty or malformed response is refused whole."""
+    protect_inputs(spark, output, source)
     landed = spark.read.schema(CANDLE_PAYLOADS).parquet(str(source))
     wanted = landed.where((F.col("granularity") == granularity) & is_listed("product_id", products))
     with persisted(candles.decode(candles.distinct_responses(wanted)).drop("payload")) as decoded:
@@ -70,6 +72,7 @@ def extract_macro(
     end: Bound = None,
 ) -> DataFrame:
     """Write one labelled row per closing value. Downloads that give none are reported."""
+    protect_inputs(spark, output, source)
     frames = read_frames(spark, source)
     with persisted(reshape.macro_rows(usable_cells(frames, tickers, start, end)).distinct()) as rows:
         report_refused(_barren_downloads(frames, rows, start, end), refusal_path(output), "macro downloads")

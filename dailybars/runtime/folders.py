@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is a folder itself or lies below it, however the two are spelled."""
+    outer, inner = (system.makeQualified(at).toString() for system, at in (locate(spark, folder), locate(spark, path)))
+    return join(inner, "").startswith(join(outer, ""))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     system, location = locate(spark, folder)

@@ -15,6 +15,9 @@ PAYLOAD_VALUES = ("low", "high", "open", "close", "volume")
 CANDLE_KEY = ("product_id", "granularity", "epoch_seconds")
 CANDLE_ORDER = ("response_id", "candle_no")
 
+# Roughly the furthest second from 1970 that a timestamp can hold.
+MAX_EPOCH_SECONDS = 9e12
+
 # `from_json` alone would let through trailing text, a quoted "NaN" and candles of any length, so the
 # shape is checked first. Possessive quantifiers keep the match linear and off the stack.
 _GAP = r"[ \t\r\n]*+"
@@ -43,7 +46,7 @@ def decode(responses: DataFrame) -> DataFrame:
     payload = F.col("payload")
     parsed = F.when(~has_failed() & payload.rlike(_CANDLE_ARRAY), F.from_json(payload, "array<array<double>>"))
     # Filtering a one-element array names the parsed value, so Catalyst cannot inline a second parse.
-    sound = F.filter(F.array(parsed), lambda rows: F.forall(rows, lambda row: row[0] == row[0].try_cast("bigint")))
+    sound = F.filter(F.array(parsed), lambda rows: F.forall(rows, _has_sound_time))
     outcome = (
         F.when(has_failed(), "failed")
         .when(F.isnotnull("candles"), "ok")
@@ -88,3 +91,7 @@ def normalize(candles: DataFrame, keep: Sequence[str] = CANDLE_ORDER) -> DataFra
         *CANDLE_VALUES,
         F.lit(EXCHANGE_SOURCE).alias("source"),
     )
+
+
+def _has_sound_time(candle: Column) -> Column:
+    return (candle[0] == F.rint(candle[0])) & (F.abs(candle[0]) <= MAX_EPOCH_SECONDS)

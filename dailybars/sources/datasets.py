@@ -5,17 +5,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.errors import EmptyResultError, HeaderError
+from dailybars.errors import EmptyResultError, HeaderError, InputError
+from dailybars.runtime import folders
 
 log = logging.getLogger(__name__)
 
 
+def protect_inputs(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output whose replacement would destroy or pollute one of the inputs."""
+    for path in inputs:
+        if folders.contains(spark, output, path) or folders.contains(spark, path, output):
+            raise InputError(f"The output {output} overlaps the input {path}")
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the dataset at `path` and return its rows as written."""
     rows.write.mode("overwrite").parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def publish_by_series(fact: DataFrame, series: str, table: str, path: str, buckets: int) -> DataFrame:
+    """Replace a catalog table with a copy of a fact that is bucketed by series, and return it.
+
+    An analysis per series shuffles the fact once. Given this copy instead, any number of them shuffle nothing.
+    """
+    writer = fact.repartition(buckets, series).write.bucketBy(buckets, series).sortBy(series, "date")
+    writer.saveAsTable(table, format="parquet", mode="overwrite", path=str(path))
+    return fact.sparkSession.table(table)
+
+
 def sort_series(rows: DataFrame, series: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Order rows by series and date. Tie breakers let Spark spread one much-refetched bar over tasks."""
     return rows.orderBy(series, "date", *tie_breakers)

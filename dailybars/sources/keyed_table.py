@@ -82,14 +82,13 @@ class KeyedTable:
         Without `precedence` the new row always wins. With it, those integer columns are stored as the
         row's hidden rank and a row never replaces one of a higher rank, so arrival order is irrelevant.
         """
-        if not precedence:
-            return self.rewrite(rows, lambda stored: merge.upsert(stored, self._conform(rows), self.spec.keys))
-        ranked = self._conform(rows.withColumn(RANK, F.array(*precedence)))
-        return self.rewrite(rows, lambda stored: merge.newest(stored.unionByName(ranked), self.spec.keys, [RANK]))
+        batch = self._conform(rows.withColumn(RANK, F.array(*precedence)) if precedence else rows)
+        order = [RANK] if precedence else []
+        return self.rewrite(rows, lambda stored: merge.upsert(stored, batch, self.spec.keys, order))
 
     def insert_new(self, rows: DataFrame) -> list[int]:
         """Append the rows whose key is not stored yet, rewriting nothing. Returns the partitions of all rows."""
-        self.repair()
+        self.begin_write()
         partitions = self.partitions_of(rows)
         if partitions:
             known = self.read(partitions).select(*self.spec.keys)
@@ -98,7 +97,7 @@ class KeyedTable:
 
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Replace the partitions that `touching` falls in by `change` of their rows, which empties none."""
-        self.repair()
+        self.begin_write()
         partitions = self.partitions_of(touching)
         if not partitions:
             return partitions
@@ -118,8 +117,13 @@ class KeyedTable:
         """Overwrite the partitions that rows fall in, without a pending copy: for rows that can be derived again."""
         self._write(rows, "overwrite")
 
-    def repair(self) -> None:
-        """Finish a write that was cut short while publishing. Its pending folder is kept, marked as published."""
+    def begin_write(self) -> None:
+        """Make the table writable by finishing any write that was cut short. Every merge does this first.
+
+        Call it yourself before reading rows from which a merge is then derived, since it can replace files.
+        """
+        if self._is_export():
+            raise InputError(f"{self.path} is not partitioned like a warehouse table; import it into one first")
         for pending in self._unpublished():
             self._publish(pending)
 
@@ -141,11 +145,13 @@ class KeyedTable:
             rows = rows.join(pending.select(partition).distinct(), partition, "left_anti").unionByName(pending)
         if partitions is None:
             return rows
-        if not all(entry.startswith(f"{partition}=") for entry in self._entries()):
-            raise InputError(f"{self.path} is not partitioned by {partition}; import it into a warehouse first")
+        value = self.spec.partition_value() if self._is_export() else F.col(partition)
         if isinstance(partitions, range):
-            return rows.where(F.col(partition).between(partitions.start, partitions.stop - 1))
-        return rows.where(F.col(partition).isin(list(partitions)))
+            return rows.where(value.between(partitions.start, partitions.stop - 1))
+        return rows.where(value.isin(list(partitions)))
+
+    def _is_export(self) -> bool:
+        return not all(entry.startswith(f"{self.spec.partition_column}=") for entry in self._entries())
 
     def _read_files(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(path)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dailybars.functions.dates import DAY, Bound
 from dailybars.market import BITCOIN_ETFS, HISTORY_START
 from dailybars.operators.staging import BATCH_ORDER, RAW_PRICE_COLUMNS
-from dailybars.runtime.scratch import materialize, new_folder
+from dailybars.runtime.scratch import materialize
 from dailybars.sources import candles, wide
 from dailybars.sources.datasets import read_raw, report_refused, sort_series, write_raw
-from dailybars.sources.tables import read_feed, read_wide_quotes, table_path
+from dailybars.sources.tables import output_folder, read_feed, read_wide_quotes, table_path
 
 
 def candle_range_scan(
@@ -23,7 +23,8 @@ def candle_range_scan(
     """The candles of a UTC time range at every granularity. Responses that are not good are listed at `report`."""
     responses = candles.distinct_responses(read_feed(spark, data_dir, "candle_payloads"))
     decoded = materialize(candles.decode(responses).drop("payload"))
-    report_refused(candles.refused_responses(decoded), report or new_folder(spark, "refused"), "exchange responses")
+    refused = candles.refused_responses(decoded)
+    report_refused(refused, output_folder(spark, data_dir, report, "refused"), "exchange responses")
     return candles.explode_candles(decoded, start, end)
 
 
@@ -69,4 +70,4 @@ def series_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_parquet_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw quote rows without their copies, rewritten by symbol and date so that readers can skip files."""
     rows = read_feed(spark, data_dir, "raw_prices").distinct()
-    return write_raw(rows, output or new_folder(spark, "raw"), "symbol", BATCH_ORDER)
+    return write_raw(rows, output_folder(spark, data_dir, output, "raw"), "symbol", BATCH_ORDER)

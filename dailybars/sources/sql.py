@@ -22,7 +22,7 @@ SELECT *, CASE
     WHEN list_bool_and([
         coalesce(json_type(candle) = 'ARRAY' AND json_array_length(candle) = 6
             AND list_has_all(['UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'], json_type(candle, '$[*]'))
-            AND TRY_CAST(candle ->> 0 AS DOUBLE) % 1 = 0, false)
+            AND TRY_CAST(candle ->> 0 AS DOUBLE) % 1 = 0 AND abs(TRY_CAST(candle ->> 0 AS DOUBLE)) <= 9e12, false)
         FOR candle IN json_extract(body, '$[*]')]) THEN 'ok'
     ELSE 'malformed' END AS outcome
 FROM (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM candle_payloads)

@@ -3,15 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.runtime import folders
+from dailybars.runtime.scratch import new_folder
 from dailybars.schemas import FEED_TABLES
+from dailybars.sources.datasets import protect_inputs
 from dailybars.sources.warehouse import Warehouse
 
+WIDE_QUOTES = "quotes_nested"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
     return folders.join(data_dir, f"{name}.parquet")
 
 
+def protect_tables(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Refuse an output that would replace a data folder or any of its tables."""
+    names = (*FEED_TABLES, WIDE_QUOTES, *Warehouse(spark, data_dir).tables)
+    protect_inputs(spark, output, *(table_path(data_dir, name) for name in names))
+
+
+def output_folder(spark: SparkSession, data_dir: str, output: str | None, label: str) -> str:
+    """Where a query on a data folder writes: the caller's `output`, or by default a new shared folder."""
+    if output is None:
+        return new_folder(spark, label)
+    protect_tables(spark, data_dir, output)
+    return output
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed or raw table, read with its declared schema."""
     return spark.read.schema(FEED_TABLES[name]).parquet(table_path(data_dir, name))
@@ -24,7 +42,7 @@ def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Dat
 
 def read_wide_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-level quote table. Its schema is its header, so it comes from the files."""
-    return spark.read.parquet(table_path(data_dir, "quotes_nested"))
+    return spark.read.parquet(table_path(data_dir, WIDE_QUOTES))
 
 
 def read_assets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ The header is either nested, one struct of tickers per field, or flat, with colu
 `field__ticker`. Everything here inspects only the schema, so it works for any tickers.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from dailybars.functions.dates import Bound, time_within
 from dailybars.functions.numbers import nan_to_null
 from dailybars.functions.tickers import check_tickers
 
+log = logging.getLogger(__name__)
+
 SEPARATOR = "__"
 ROW_ID = ("download_id", "row_no")
 
@@ -92,8 +95,11 @@ def scan(wide: DataFrame, tickers: Sequence[str], start: Bound, end: Bound = Non
     Only those tickers' Parquet columns are read, however many the table has.
     """
     flat = with_date(flatten(wide, tickers)).drop("fetched_at").where(time_within("date", start, end))
-    if not any(cell.ticker for cell in header(flat)) or flat.isEmpty():
-        raise EmptyResultError(f"No quotes of {', '.join(tickers)} in the range from {start} to {end}")
+    absent = set(tickers) - {cell.ticker for cell in header(flat)}
+    if absent == set(tickers) or flat.isEmpty():
+        raise EmptyResultError(f"No quotes of {', '.join(tickers)} in the range from {start} to {end or 'the end'}")
+    if absent:
+        log.warning("The quote table has no columns for %s", ", ".join(sorted(absent)))
     return drop_copies(flat)
 
 

@@ -85,7 +85,7 @@ class OutageSessions(StreamJob):
         days = self.failures.insert_new(rows.distinct())
         if not days:
             return
-        self.output.repair()
+        self.output.begin_write()
         nearby, affected = self._surroundings(days[0], days[-1])
         with persisted(outages(affected, self.max_pause)) as fresh:
             absorbed = nearby.join(fresh, list(OUTAGES.keys), "left_anti").withColumn("n_failures", F.lit(0))

@@ -67,9 +67,8 @@ class RevisionAlerts(StreamJob):
         return staging.stage_prices(raw).select(*BATCH_ORDER, *PRICE_KEY, *WATCHED_COLUMNS)
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        first, last = rows.agg(F.min("date"), F.max("date")).first()
-        stored = self.prices.read().where(F.col("date").between(first, last))
-        stored = stored.select(*PRICE_KEY, F.struct(*WATCHED_COLUMNS).alias("stored"))
+        months = self.prices.read(self.prices.partitions_of(rows))
+        stored = months.select(*PRICE_KEY, F.struct(*WATCHED_COLUMNS).alias("stored"))
         compared = lookup(rows, stored, PRICE_KEY).select("*", F.inline(F.array(*map(_comparison, WATCHED_COLUMNS))))
         old, new = F.col("stored_value"), F.col("new_value")
         restated = is_finite(old) & is_finite(new) & (F.abs(new - old) > self.tolerance * F.abs(old))

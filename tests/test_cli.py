@@ -64,6 +64,9 @@ def test_import_backlog_and_stream(spark, tmp_path, run):
         "extract etf --input ODD/etf_frames.parquet --output ~/raw --start 2030-01-01",
         "feed macro --input ODD/macro_frames.parquet --raw ~/raw --warehouse ~/warehouse --tickers UNLISTED",
         "check --warehouse ~/nowhere",
+        "query daily_returns --data ~/nowhere",
+        "query daily_returns --data ODD --output ODD",
+        "sql --warehouse ODD 'SELEKT 1'",
         "stream btc-macro --folder ~/job --landing ~/only-one",
     ],
 )
@@ -75,6 +78,7 @@ def test_unusable_input_gives_status_one(run, line):
     "line",
     [
         "query unheard_of --data ~",
+        "extract etf --input a --output b --start 01/02/2024",
         "extract etf --input a --output b --granularity 60",
         "stream price-upsert --folder a --landing b",
     ],

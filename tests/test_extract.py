@@ -5,7 +5,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from dailybars.errors import EmptyResultError
+from dailybars.errors import EmptyResultError, InputError
 from dailybars.plans.extract import extract_candles, extract_macro, extract_prices, refusal_path
 from dailybars.schemas import CANDLE_PAYLOADS, QUOTE_FRAMES
 from dailybars.sources.queries import candle_range_scan
@@ -128,3 +128,13 @@ def test_output_is_ordered_replaced_by_a_rerun_and_kept_by_a_failure(spark, odd_
     with pytest.raises(ValueError):
         extract(spark, source, output, [])
     assert files_under(output) == before
+
+
+@pytest.mark.parametrize("extract", [extract_prices, extract_candles, extract_macro])
+@pytest.mark.parametrize("target", ["landed", ".", "landed/raw", "other/../landed/"])
+def test_an_extract_never_writes_over_its_own_input(spark, tmp_path, extract, target):
+    save(tmp_path / "landed" / "a.parquet", [quote_frame(1, 0, MONDAY, full_bar("A", 1.0))], QUOTE_FRAMES)
+    before = files_under(tmp_path)
+    with pytest.raises(InputError, match="overlaps"):
+        extract(spark, f"file://{tmp_path}/landed", f"{tmp_path}/{target}")
+    assert files_under(tmp_path) == before

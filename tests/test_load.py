@@ -4,7 +4,7 @@ import pytest
 
 from dailybars import schemas
 from dailybars.errors import HeaderError, InputError, KeyViolationError
-from dailybars.plans.load import load_macro, load_prices, refusal_report
+from dailybars.plans.load import load_assets, load_macro, load_prices, refusal_report
 from dailybars.quality.keys import verify_keys
 from dailybars.sources.keyed_table import KeyedTable
 from dailybars.sources.warehouse import PRICES, Warehouse
@@ -111,6 +111,14 @@ def test_a_dataset_of_the_wrong_kind_is_rejected(load):
         load([raw_row(1, 0, 1, "GOLD", 1.0)], schema=schemas.RAW_MACRO)
 
 
+def test_assets_can_be_registered_alone_and_again(spark, tmp_path, warehouse):
+    rows = [raw_row(2, 0, 1, "A", 1.0, source="later"), raw_row(1, 9, 2, "A", 1.0, source="earlier")]
+    raw = save(tmp_path / "raw", rows, schemas.RAW_PRICES)
+    for _ in range(2):
+        assert tuples(load_assets(spark, raw, warehouse.root, "ETF")) == [("A", "ETF", "later")]
+    assert not warehouse.prices.exists()
+
+
 def test_a_macro_load_leaves_the_dimension_alone(spark, tmp_path, warehouse):
     rows = [
         {**raw_row(1, 0, 1, "GOLD", 1.0), "symbol": None},

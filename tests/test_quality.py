@@ -94,6 +94,16 @@ def test_a_gap_counts_trading_days_and_not_the_weekend(spark):
     assert tuples(gaps.gap_ranges(prices, to_frame(spark, [], schemas.DIM_ASSET))) == [("HOLED", day(5), day(8), 2)]
 
 
+def test_nearby_damage_shares_a_request_and_a_long_gap_takes_several(spark):
+    prices = closes(spark, {"A": [1.0] * 20, "B": [1.0] * 20, "HOLED": [1.0, None, *[1.0] * 18]})
+    prices = prices.where(~((prices.symbol == "HOLED") & prices.date.between(day(4), day(13))))
+    assert tuples(gaps.refetch_requests(prices, to_frame(spark, [], schemas.DIM_ASSET), max_days=5)) == [
+        ("HOLED", day(2), day(7), 2),
+        ("HOLED", day(7), day(12), 1),
+        ("HOLED", day(12), day(14), 1),
+    ]
+
+
 def test_returning_to_an_earlier_value_is_a_new_version(spark):
     rows = [raw_row(batch, 0, 1, "A", close) for batch, close in enumerate([1.0, 1.0, NAN, None, 1.0])]
     history = versions.revision_history(to_frame(spark, rows * 2, schemas.RAW_PRICES))

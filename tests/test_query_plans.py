@@ -2,13 +2,16 @@
 
 import pytest
 
-from dailybars.analytics import alignment
+from dailybars.analytics import alignment, performance
 from dailybars.analytics import queries as analytics
 from dailybars.catalog import named_queries
+from dailybars.operators import merge
 from dailybars.quality import queries as quality
 from dailybars.sources import queries as sources
+from dailybars.sources.datasets import publish_by_series
 from dailybars.sources.tables import read_macro, read_prices
 from dailybars.sources.warehouse import MACRO, trial_copy
+from tests.comparison import assert_matches
 
 # The writing jobs and streams end in a plain scan of what they wrote.
 READING_QUERIES = [
@@ -69,6 +72,19 @@ def test_the_as_of_join_never_shuffles_prices(large, odd_dir, plan_of):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning(symbol" not in plan
 
 
+def test_a_fact_bucketed_by_series_is_analysed_without_a_shuffle(large, odd_dir, plan_of, tmp_path):
+    prices = read_prices(large, odd_dir)
+    bucketed = publish_by_series(prices, "symbol", "prices_by_symbol", str(tmp_path / "bucketed"), buckets=3)
+    assert "Exchange" not in plan_of(performance.max_drawdowns(bucketed))
+    assert_matches(performance.max_drawdowns(bucketed), performance.max_drawdowns(prices).toArrow())
+
+
+def test_a_small_batch_is_merged_without_shuffling_the_stored_rows(large, odd_dir, plan_of):
+    stored = read_macro(large, odd_dir)
+    batch = stored.where("metric = 'GOLD'").hint("broadcast")
+    assert "hashpartitioning" not in plan_of(merge.upsert(stored, batch, MACRO.keys))
+
+
 def test_top_movers_are_limited_before_the_shuffle_and_the_dimension_is_not_forced_into_memory(large, odd_dir, plan_of):
     plan = plan_of(analytics.daily_top_movers(large, odd_dir))
     assert "row_number(), 5, Partial" in plan and "Broadcast" not in plan
