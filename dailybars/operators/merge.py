@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,12 +23,13 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Insert the batch's new keys and replace known ones whole. The batch holds each key once.
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
+    """Insert the batch's new keys and replace known ones whole, unless the stored row has the greater `rank`.
 
-    With `order`, a stored row stays if those columns are greater than its rival's. Either way a batch
-    that is small enough to broadcast is merged without shuffling the stored rows.
+    Both sides hold each key once, so a key has at most two rows and cannot be hot. One shuffle by key
+    range both brings those together and leaves the result in key order, ready to be written.
     """
-    kept, contested = (stored.join(batch.select(*keys), list(keys), how) for how in ("left_anti", "left_semi"))
-    winners = newest(stack([contested, batch]), keys, order) if order else batch
-    return stack([kept, winners]).select(*stored.columns)
+    rivals = stack([stored.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, (*rank, "is_new"))))
+    placed = rivals.repartitionByRange(*keys).withColumn("place", place)
+    return placed.where(F.col("place") == 1).select(*stored.columns)

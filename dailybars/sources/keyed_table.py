@@ -26,6 +26,7 @@ RANK = "_rank"
 
 _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
+_SCHEMA_PARTITION = -1
 
 
 @dataclass(frozen=True)
@@ -40,15 +41,14 @@ class TableSpec:
 
 
 class KeyedTable:
-    """The table `<folder>/<name>.parquet`."""
+    """The table `<folder>/<name>.parquet`. Its writes evaluate their rows more than once, so persist costly ones."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = folders.join(folder, f"{spec.name}.parquet")
         self._pending_root = folders.join(folder, "_pending", spec.name)
-        hidden = schema(**{RANK: T.ArrayType(BIGINT), spec.partition_column: BIGINT})
-        self._stored_schema = T.StructType(spec.schema.fields + hidden.fields)
+        self._file_order = (spec.partition_column, *spec.keys)
 
     def exists(self) -> bool:
         """Whether anything was ever stored here, be it only the schema."""
@@ -60,8 +60,9 @@ class KeyedTable:
             self.replace_partitions(rows)
         if not self.exists():
             # A file without rows records the schema for readers that do not declare it.
-            empty = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.spec.schema))
-            empty.write.parquet(folders.join(self.path, self._folder_of(-1)))
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
+            empty = self.spark.range(0).select(*columns)
+            empty.write.parquet(folders.join(self.path, self._folder_of(_SCHEMA_PARTITION)))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Read again after a write: the files change."""
@@ -69,8 +70,9 @@ class KeyedTable:
 
     def read_as_stored(self) -> DataFrame:
         """Like `read`, but with the columns and types that the files really have, to expose drift."""
-        found = self.spark.read.parquet(self.path).drop(RANK, self.spec.partition_column)
-        return self.read() if self._unpublished() else found
+        if self._unpublished():
+            return self.read()
+        return self.spark.read.parquet(self.path).drop(RANK, self.spec.partition_column)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that rows fall in."""
@@ -82,67 +84,73 @@ class KeyedTable:
         Without `precedence` the new row always wins. With it, those integer columns are stored as the
         row's hidden rank and a row never replaces one of a higher rank, so arrival order is irrelevant.
         """
-        batch = self._conform(rows.withColumn(RANK, F.array(*precedence)) if precedence else rows)
-        order = [RANK] if precedence else []
-        return self.rewrite(rows, lambda stored: merge.upsert(stored, batch, self.spec.keys, order))
+        self.begin_write()
+        partitions = self.partitions_of(rows)
+        batch = self._conform(rows, precedence)
+        if set(self._entries()).intersection(map(self._folder_of, partitions)):
+            rank = [RANK] if precedence else []
+            self._replace_safely(merge.upsert(self._stored(partitions), batch, self._file_order, rank))
+        elif partitions:
+            self._write(self._spread(batch), "overwrite")
+        return partitions
 
     def insert_new(self, rows: DataFrame) -> list[int]:
         """Append the rows whose key is not stored yet, rewriting nothing. Returns the partitions of all rows."""
         self.begin_write()
         partitions = self.partitions_of(rows)
         if partitions:
-            known = self.read(partitions).select(*self.spec.keys)
-            self._write(rows.join(known, list(self.spec.keys), "left_anti"), "append")
-        return partitions
-
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Replace the partitions that `touching` falls in by `change` of their rows, which empties none."""
-        self.begin_write()
-        partitions = self.partitions_of(touching)
-        if not partitions:
-            return partitions
-        changed = self._conform(change(self._stored(partitions)))
-        if set(self._entries()).isdisjoint(map(self._folder_of, partitions)):
-            self.replace_partitions(changed)
-            return partitions
-
-        pending = folders.join(self._pending_root, uuid.uuid4().hex)
-        changed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(pending)
-        self._publish(pending)
-        system, location = folders.locate(self.spark, pending)
-        system.delete(location, True)
+            new = rows.join(self.read(partitions), list(self.spec.keys), "left_anti")
+            self._write(self._spread(self._conform(new)), "append")
         return partitions
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that rows fall in, without a pending copy: for rows that can be derived again."""
-        self._write(rows, "overwrite")
+        self.begin_write()
+        self._write(self._spread(self._conform(rows)), "overwrite")
 
     def begin_write(self) -> None:
-        """Make the table writable by finishing any write that was cut short. Every merge does this first.
+        """Make the table writable by finishing any write that was cut short. Every write does this first.
 
-        Call it yourself before reading rows from which a merge is then derived, since it can replace files.
+        Call it yourself before reading rows from which a write is then derived, since it can replace files.
         """
         if self._is_export():
             raise InputError(f"{self.path} is not partitioned like a warehouse table; import it into one first")
         for pending in self._unpublished():
             self._publish(pending)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        partition = self.spec.partition_column
-        laid_out = self._conform(rows).hint("rebalance", partition).sortWithinPartitions(partition, *self.spec.keys)
-        laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(self.path)
+    def _replace_safely(self, merged: DataFrame) -> None:
+        pending = folders.join(self._pending_root, uuid.uuid4().hex)
+        merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(pending)
+        self._publish(pending)
+        system, location = folders.locate(self.spark, pending)
+        system.delete(location, True)
+
+    def _publish(self, pending: str) -> None:
+        self._write(self._read_files(pending), "overwrite")
+        folders.rename(self.spark, folders.join(pending, _COMPLETE), folders.join(pending, _PUBLISHED))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        rank = F.col(RANK) if RANK in rows.columns else F.lit(None)
+    def _unpublished(self) -> list[str]:
+        paths = (folders.join(self._pending_root, name) for name in folders.children(self.spark, self._pending_root))
+        return [path for path in paths if folders.exists(self.spark, folders.join(path, _COMPLETE))]
+
+    def _conform(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+        rank = F.array(*precedence) if precedence else F.lit(None)
         partition = self.spec.partition_value().cast("bigint").alias(self.spec.partition_column)
         return rows.select(*self.spec.schema.names, rank.cast("array<bigint>").alias(RANK), partition)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Give a large partition many tasks and a small one a single file."""
+        return rows.hint("rebalance", self.spec.partition_column)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.sortWithinPartitions(*self._file_order).write.partitionBy(self.spec.partition_column)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _stored(self, partitions: Collection[int] | None) -> DataFrame:
         partition = self.spec.partition_column
         rows = self._read_files(self.path)
         for pending in map(self._read_files, self._unpublished()):
-            rows = rows.join(pending.select(partition).distinct(), partition, "left_anti").unionByName(pending)
+            rows = rows.where(~F.col(partition).isin(self.partitions_of(pending))).unionByName(pending)
         if partitions is None:
             return rows
         value = self.spec.partition_value() if self._is_export() else F.col(partition)
@@ -150,22 +158,15 @@ class KeyedTable:
             return rows.where(value.between(partitions.start, partitions.stop - 1))
         return rows.where(value.isin(list(partitions)))
 
-    def _is_export(self) -> bool:
-        return not all(entry.startswith(f"{self.spec.partition_column}=") for entry in self._entries())
-
     def _read_files(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(path)
+        hidden = schema(**{RANK: T.ArrayType(BIGINT), self.spec.partition_column: BIGINT})
+        return self.spark.read.schema(T.StructType(self.spec.schema.fields + hidden.fields)).parquet(path)
 
     def _entries(self) -> list[str]:
         return [name for name in folders.children(self.spark, self.path) if not name.startswith(("_", "."))]
 
+    def _is_export(self) -> bool:
+        return not all(entry.startswith(f"{self.spec.partition_column}=") for entry in self._entries())
+
     def _folder_of(self, partition: int) -> str:
         return f"{self.spec.partition_column}={partition}"
-
-    def _unpublished(self) -> list[str]:
-        paths = (folders.join(self._pending_root, name) for name in folders.children(self.spark, self._pending_root))
-        return [path for path in paths if folders.exists(self.spark, folders.join(path, _COMPLETE))]
-
-    def _publish(self, pending: str) -> None:
-        self.replace_partitions(self._read_files(pending))
-        folders.rename(self.spark, folders.join(pending, _COMPLETE), folders.join(pending, _PUBLISHED))

@@ -67,8 +67,10 @@ class LatestMacro(StreamJob):
         return reshape.macro_rows(usable_cells(frames, start=self.first_time)).select("metric", *_READING.names)
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        with persisted(rows):
-            self.output.rewrite(rows, lambda board: _board(stack([board.select("metric", F.inline("readings")), rows])))
+        self.output.begin_write()
+        remembered = self.output.read().select("metric", F.inline("readings"))
+        with persisted(_board(stack([remembered, rows]))) as board:
+            self.output.upsert(board)
 
 
 class BenchmarkMacroJoin(StreamJob):

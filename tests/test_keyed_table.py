@@ -99,11 +99,11 @@ def test_a_merge_that_fails_changes_nothing(spark, table):
 
 
 def test_a_crash_in_the_middle_of_swapping_a_partition_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def crash_after_deleting(rows):
+    def crash_after_deleting(rows, mode):
         shutil.rmtree(Path(table.path) / "month=202402")
         raise SystemError("made-up crash")
 
-    monkeypatch.setattr(table, "replace_partitions", crash_after_deleting)
+    monkeypatch.setattr(table, "_write", crash_after_deleting)
     with pytest.raises(SystemError):
         table.upsert(batch(spark, {(FEBRUARY, "A"): 9.0}))
 

@@ -79,10 +79,10 @@ def test_a_fact_bucketed_by_series_is_analysed_without_a_shuffle(large, odd_dir,
     assert_matches(performance.max_drawdowns(bucketed), performance.max_drawdowns(prices).toArrow())
 
 
-def test_a_small_batch_is_merged_without_shuffling_the_stored_rows(large, odd_dir, plan_of):
+def test_a_merge_takes_one_shuffle_and_one_sort(large, odd_dir, plan_of):
     stored = read_macro(large, odd_dir)
-    batch = stored.where("metric = 'GOLD'").hint("broadcast")
-    assert "hashpartitioning" not in plan_of(merge.upsert(stored, batch, MACRO.keys))
+    plan = plan_of(merge.upsert(stored, stored.where("value > 0"), MACRO.keys))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
 
 
 def test_top_movers_are_limited_before_the_shuffle_and_the_dimension_is_not_forced_into_memory(large, odd_dir, plan_of):
