@@ -26,10 +26,11 @@ def alias_groups(prices: DataFrame, min_shared: int = 5) -> DataFrame:
     """Every symbol with the least symbol and the size of its group, following links through chains of any length."""
     holdings = materialize(_holdings(prices, min_shared))
     members = holdings.select("symbol", F.lit("").alias("circle"), F.lit(0).alias("used"))
-    groups = holdings.select(F.col("symbol").alias("node"), F.col("symbol").alias("root")).limit(0)
+    groups = None
     for still_needed in reversed(range(min_shared)):
         members = materialize(_with_hub(_split(members, holdings, still_needed)))
-        groups = connected_components(groups.union(_hub_links(members, holdings, min_shared)))
+        links = _hub_links(members, holdings, min_shared)
+        groups = connected_components(links if groups is None else groups.union(links))
         members = materialize(_undecided(members, groups))
         if members.isEmpty():
             break
@@ -56,11 +57,8 @@ def _split(members: DataFrame, holdings: DataFrame, still_needed: int) -> DataFr
     extended = members.join(holdings, "symbol").select(
         "symbol", "circle", used, F.size(bars).alias("n_bars"), F.posexplode(later).alias("skipped", "bar")
     )
-    return extended.select(
-        "symbol", _digest(F.col("circle"), F.col("bar")).alias("circle"), (
-            used + F.col("skipped") + 1
-        ).alias("used"), "n_bars"
-    )
+    narrowed = {"circle": _digest(F.col("circle"), F.col("bar")), "used": used + F.col("skipped") + 1}
+    return extended.withColumns(narrowed).drop("skipped", "bar")
 
 
 def _with_hub(members: DataFrame) -> DataFrame:

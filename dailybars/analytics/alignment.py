@@ -38,12 +38,10 @@ def with_macro_as_of(prices: DataFrame, macro: DataFrame, metrics: Sequence[str]
     """Every price row with the latest known value of some metrics, and the age of the oldest of them."""
     names = [column_name(metric) for metric in metrics]
     panel = side_by_side(macro.where(is_present("value")), "metric", "value", metrics)
+    # The panel has one row per date, so one window partition holds it whatever the size of the facts.
     past = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dates = F.array(*(F.max(F.when(F.isnotnull(name), F.col("date"))).over(past) for name in names))
-    carried = panel.select(
-        "date", *(
-            F.last(name, ignorenulls=True).over(past).alias(name) for name in names
-        ), F.array_min(dates).alias("oldest")
-    )
+    values = (F.last(name, ignorenulls=True).over(past).alias(name) for name in names)
+    carried = panel.select("date", *values, F.array_min(dates).alias("oldest"))
     joined = join_as_of(prices.select("date", "symbol", "close"), carried, F.col("date"))
     return joined.withColumn("macro_age_days", F.datediff("date", "oldest")).drop("oldest")

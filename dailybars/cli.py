@@ -80,7 +80,7 @@ def _extract(spark: SparkSession, options: Options) -> None:
 
 def _init(spark: SparkSession, options: Options) -> None:
     """Create a warehouse's absent tables, empty or from exported ones."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.daily_partitions)
     if options.import_from:
         warehouse.import_from(options.import_from)
     warehouse.create()
@@ -184,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_land_quotes, "input", "output").add_argument("--download-id", type=int, required=True)
     command(_land_candles, "input", "output")
     command(_extract, "input", "output", parents=[selection])
-    command(_init, "warehouse").add_argument("--import-from", metavar="PATH")
+    init = command(_init, "warehouse")
+    init.add_argument("--import-from", metavar="PATH")
+    init.add_argument("--daily-partitions", action="store_true", help="partition new facts by day, not by month")
     prices = command(_load_prices, "raw", "warehouse")
     prices.add_argument("--asset-type", required=True)
     prices.add_argument("--currency", default=USD)

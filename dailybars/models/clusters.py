@@ -45,15 +45,20 @@ def rough_clusters(vectors: Vectors, count: int, passes: int = 1) -> Pass:
     """Up to `count` non-empty clusters after a few passes from distinct, pseudo-randomly chosen vectors."""
     distinct = vectors.rows.groupBy(F.xxhash64("days", "values").alias("digest")).agg(F.min("name").alias("name"))
     seeds = vectors.rows.join(distinct.orderBy("digest").limit(count), "name", "left_semi")
-    centres = dense(seeds.toArrow().sort_by("name"), vectors.calendar)
-    # Proportional price histories give vectors that differ only by rounding. One of them is enough.
-    centres = centres[~np.tril(2 - 2 * centres @ centres.T < SAME_POINT, -1).any(axis=1)]
+    centres = _without_near_copies(dense(seeds.toArrow().sort_by("name"), vectors.calendar))
     for _ in range(passes):
         means, sizes, n_moved = _one_pass(vectors, centres)
         centres = means[sizes > 0]
     return Pass(centres, sizes[sizes > 0], n_moved)
 
 
+def _without_near_copies(points: np.ndarray) -> np.ndarray:
+    """Proportional price histories give vectors that differ only by rounding. Along any line they are neighbours."""
+    positions = points @ np.random.default_rng(0).standard_normal(points.shape[1])
+    order = positions.argsort()
+    return points[order[np.diff(positions[order], prepend=-np.inf) ** 2 > SAME_POINT]]
+
+
 def _settle(vectors: Vectors, centres: np.ndarray, unsettled_share: float) -> tuple[np.ndarray, np.ndarray]:
     """The centres that define the final clusters, and those clusters' means."""
     earlier = None

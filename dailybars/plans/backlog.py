@@ -26,9 +26,11 @@ BATCH = ["feed", "batch_id"]
 
 # The ledger is only ever appended to, so one partition serves.
 LEDGER = TableSpec(
-    "load_ledger", schema(
-        feed=STRING, batch_id=BIGINT, status=STRING, n_rows=BIGINT
-    ), tuple(BATCH), "part", lambda: F.lit(0)
+    "load_ledger",
+    schema(feed=STRING, batch_id=BIGINT, status=STRING, n_rows=BIGINT),
+    tuple(BATCH),
+    "part",
+    lambda: F.lit(0),
 )
 
 

@@ -54,6 +54,10 @@ class KeyedTable:
         """Whether anything was ever stored here, be it only the schema."""
         return bool(self._entries())
 
+    def fits_layout(self) -> bool:
+        """Whether all that is stored lies in this table's kind of partitions. A plain export does not."""
+        return all(entry.startswith(f"{self.spec.partition_column}=") for entry in self._entries())
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table from `rows`, or empty. A table that is present stays as it is."""
         if rows is not None and not self.exists():
@@ -113,7 +117,7 @@ class KeyedTable:
 
         Call it yourself before reading rows from which a write is then derived, since it can replace files.
         """
-        if self._is_export():
+        if not self.fits_layout():
             raise InputError(f"{self.path} is not partitioned like a warehouse table; import it into one first")
         for pending in self._unpublished():
             self._publish(pending)
@@ -153,7 +157,7 @@ class KeyedTable:
             rows = rows.where(~F.col(partition).isin(self.partitions_of(pending))).unionByName(pending)
         if partitions is None:
             return rows
-        value = self.spec.partition_value() if self._is_export() else F.col(partition)
+        value = F.col(partition) if self.fits_layout() else self.spec.partition_value()
         if isinstance(partitions, range):
             return rows.where(value.between(partitions.start, partitions.stop - 1))
         return rows.where(value.isin(list(partitions)))
@@ -165,8 +169,5 @@ class KeyedTable:
     def _entries(self) -> list[str]:
         return [name for name in folders.children(self.spark, self.path) if not name.startswith(("_", "."))]
 
-    def _is_export(self) -> bool:
-        return not all(entry.startswith(f"{self.spec.partition_column}=") for entry in self._entries())
-
     def _folder_of(self, partition: int) -> str:
         return f"{self.spec.partition_column}={partition}"

@@ -1,6 +1,7 @@
 """The warehouse: one asset dimension and two daily facts in one folder."""
 
-from functools import partial
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def by_month() -> Column:
     return month_number("date")
 
 
+def by_day() -> Column:
+    """Partitioning for facts so large that rewriting a month for each load would cost too much."""
+    return month_number("date") * 100 + F.day("date")
+
+
 def by_name(name: str) -> Column:
     """Partitioning for tables with one row per series."""
     return F.pmod(F.xxhash64(name), NAME_BUCKETS)
@@ -32,15 +38,31 @@ MACRO = TableSpec("fact_macro_market_daily", schemas.FACT_MACRO, ("metric", "dat
 
 
 class Warehouse:
-    """The three tables under `root`. A folder of plain Parquet exports can be read as one, too."""
+    """The three tables under `root`. A folder of plain Parquet exports can be read as one, too.
 
-    def __init__(self, spark: SparkSession, root: str):
+    New facts are partitioned by month, or by day with `daily_partitions`. Present ones keep their layout.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, daily_partitions: bool = False):
         self.spark = spark
         self.root = str(root)
+        self.daily_partitions = daily_partitions
         self.assets = KeyedTable(spark, root, ASSETS)
-        self.prices = KeyedTable(spark, root, PRICES)
-        self.macro = KeyedTable(spark, root, MACRO)
-        self.tables = {table.spec.name: table for table in (self.assets, self.prices, self.macro)}
+
+    @cached_property
+    def prices(self) -> KeyedTable:
+        """The daily price fact."""
+        return self._fact(PRICES)
+
+    @cached_property
+    def macro(self) -> KeyedTable:
+        """The daily macro fact."""
+        return self._fact(MACRO)
+
+    @property
+    def tables(self) -> dict[str, KeyedTable]:
+        """All three tables by name."""
+        return {table.spec.name: table for table in (self.assets, self.prices, self.macro)}
 
     def create(self) -> "Warehouse":
         """Create absent tables empty; never change one that is present."""
@@ -65,6 +87,11 @@ class Warehouse:
         """Where a job on this warehouse leaves a report."""
         return folders.join(self.root, "reports", name)
 
+    def _fact(self, spec: TableSpec) -> KeyedTable:
+        daily = KeyedTable(self.spark, self.root, replace(spec, partition_column="day", partition_value=by_day))
+        is_daily = daily.fits_layout() and (self.daily_partitions or daily.exists())
+        return daily if is_daily else KeyedTable(self.spark, self.root, spec)
+
 
 def trial_copy(spark: SparkSession, root: str, *specs: TableSpec) -> Warehouse:
     """A new warehouse in the cluster's shared folder with copies of some or all of another's tables."""

@@ -58,10 +58,14 @@ class StreamJob(ABC):
         """The output as stored."""
         return self.output.read()
 
-    def table(self, spec: TableSpec, folder: str | None = None) -> KeyedTable:
-        """Declare a table that the job writes, by default in its own folder. It is created when the job starts."""
-        self._own_tables.append(KeyedTable(self.spark, folder or self.folder, spec))
-        return self._own_tables[-1]
+    def table(self, spec: TableSpec) -> KeyedTable:
+        """Declare a table in the job's own folder."""
+        return self.writes(KeyedTable(self.spark, self.folder, spec))
+
+    def writes(self, table: KeyedTable) -> KeyedTable:
+        """Declare a table that the job writes. If it is absent, it is created when the job starts."""
+        self._own_tables.append(table)
+        return table
 
     def quarantine(self, rows: DataFrame, increment: int) -> None:
         """Set an increment's unusable rows aside, in place of any that a failed attempt left."""

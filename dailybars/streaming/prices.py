@@ -12,7 +12,7 @@ from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import persisted
 from dailybars.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from dailybars.sources.keyed_table import TableSpec
-from dailybars.sources.warehouse import ASSETS, PRICES, Warehouse, by_month
+from dailybars.sources.warehouse import Warehouse, by_month
 from dailybars.streaming.job import StreamJob
 
 WATCHED_COLUMNS = ("close", "adj_close")
@@ -40,8 +40,9 @@ class PriceUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, warehouse_root: str, asset_type: str = ETF):
         super().__init__(spark, folder)
         self.asset_type = asset_type
-        self.assets = self.table(ASSETS, warehouse_root)
-        self.output = self.table(PRICES, warehouse_root)
+        warehouse = Warehouse(spark, warehouse_root)
+        self.assets = self.writes(warehouse.assets)
+        self.output = self.writes(warehouse.prices)
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         def load() -> None:

@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "dailybars tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             # Thousands of tiny jobs never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

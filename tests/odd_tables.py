@@ -47,6 +47,8 @@ BAD_PAYLOADS = (
 
 # Clocks in New York skip from 02:00 to 03:00 on this day.
 CLOCK_CHANGE = datetime(2024, 3, 10)
+# Candles lie around that hour and around the bounds of the default ranges: 2024-01-01, 2025-02-01 and 2025-02-21.
+CANDLE_TIMES = (NEW_YEAR + 69 * 86400 + 7200, NEW_YEAR, NEW_YEAR + 397 * 86400, NEW_YEAR + 417 * 86400)
 STORED_DAYS = range(215, 375)
 
 
@@ -159,7 +161,7 @@ class _Maker(random.Random):
         rows = [response(-1 - place, payload) for place, payload in enumerate((*BAD_PAYLOADS, "[]", " [\n] "))]
         for response_id in range(150):
             granularity = self.choice([60, 60, 3600, 43200, 86400, 86400])
-            start = self.choice([NEW_YEAR, NEW_YEAR + 69 * 86400 + 7200])
+            start = self.choice(CANDLE_TIMES)
             candles = [
                 [
                     start + self.randrange(-3, 4) * granularity,

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that, on realistic tables and on odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dailybars.analytics import queries as analytics
@@ -116,8 +118,19 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_and_leaves_its_input_alone(spark, data_dir, query):
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The outcome of every selected query. Each is too small to fill the machine, so they run side by side."""
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
     before = files_under(data_dir)
-    assert_matches(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
-    assert files_under(data_dir) == before
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+    assert files_under(data_dir) == before, "a query changed its data folder"
+    return outcomes
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(results, data_dir, query):
+    expected = run_sql(data_dir, STATEMENTS[query])
+    assert expected.num_rows > 0, "the tables give this query nothing to find"
+    assert_matches(results[query].result(), expected)

@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -88,5 +89,6 @@ def test_wrong_arguments_are_rejected_before_anything_runs(run, line):
         run(line)
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(purpose(query).endswith(".") for query in named_queries().values())
+def test_every_query_is_documented_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert not [name for name, query in named_queries().items() if f"| `{name}` | {purpose(query)} |" not in listing]

@@ -59,6 +59,20 @@ def test_a_load_inserts_replaces_and_keeps_and_can_be_repeated(load):
         ]
 
 
+def test_a_warehouse_with_daily_partitions_keeps_them_and_rewrites_single_days(spark, load, warehouse):
+    Warehouse(spark, warehouse.root, daily_partitions=True).create()
+    load([raw_row(1, 0, 1, "A", 1.0), raw_row(1, 1, 2, "A", 2.0)])
+    first_day = files_under(f"{warehouse.prices.path}/day=20240101")
+    assert tuples(load([raw_row(2, 0, 2, "A", 3.0)]), "date", "close") == [(day(1), 1.0), (day(2), 3.0)]
+    assert first_day and first_day.items() <= files_under(warehouse.root).items()
+    assert warehouse.prices.read_as_stored().schema == PRICES.schema
+
+
+def test_asking_for_daily_partitions_does_not_change_a_monthly_table(spark, load, warehouse):
+    load([raw_row(1, 0, 1, "A", 1.0)])
+    assert Warehouse(spark, warehouse.root, daily_partitions=True).prices.spec is PRICES
+
+
 def test_a_feed_without_adjusted_closes_erases_them_and_reclassifies_the_asset(load, warehouse):
     load([raw_row(1, 0, 1, "A", 1.0, adj_close=9.0)])
     fact = load([raw_row(1, 0, 1, "A", 2.0, source=None)], "CRYPTO", schemas.RAW_CANDLES, currency="EUR")

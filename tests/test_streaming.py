@@ -131,12 +131,10 @@ def test_the_macro_board_takes_late_corrections_of_both_dates(spark, tmp_path):
 
     rig = Rig(spark, tmp_path, LatestMacro)
     assert tuples(rig.deliver([gold(5, 3, 30.0)])) == [("GOLD", day(3), 30.0, None, None)]
-    assert tuples(
-        rig.deliver_with_crash([gold(4, 3, 1.0), gold(4, 1, 10.0), gold(4, 2, 20.0)])
-    ) == [("GOLD", day(3), 30.0, day(2), 20.0)]
-    assert tuples(
-        rig.deliver([gold(6, 2, 21.0), gold(6, 1, 11.0), gold(6, 4, NAN)])
-    ) == [("GOLD", day(3), 30.0, day(2), 21.0)]
+    board = rig.deliver_with_crash([gold(4, 3, 1.0), gold(4, 1, 10.0), gold(4, 2, 20.0)])
+    assert tuples(board) == [("GOLD", day(3), 30.0, day(2), 20.0)]
+    board = rig.deliver([gold(6, 2, 21.0), gold(6, 1, 11.0), gold(6, 4, NAN)])
+    assert tuples(board) == [("GOLD", day(3), 30.0, day(2), 21.0)]
 
 
 def test_either_side_of_the_join_can_come_first_and_be_corrected(spark, tmp_path):
