@@ -88,17 +88,20 @@ def _init(spark: SparkSession, options: Options) -> None:
 
 def _load_prices(spark: SparkSession, options: Options) -> None:
     """Upsert a raw price dataset into the dimension and the price fact."""
-    load.load_prices(spark, options.raw, options.warehouse, options.asset_type, options.currency)
+    load.load_prices(
+        spark, options.raw, options.warehouse, options.asset_type, options.currency, options.skip_unchanged
+    )
 
 
 def _load_macro(spark: SparkSession, options: Options) -> None:
     """Upsert a raw macro dataset into the macro fact."""
-    load.load_macro(spark, options.raw, options.warehouse)
+    load.load_macro(spark, options.raw, options.warehouse, options.skip_unchanged)
 
 
 def _feed(spark: SparkSession, options: Options) -> None:
     """Extract one feed and load it."""
-    if not FEEDS[options.feed].run(spark, options.input, options.raw, options.warehouse, **_selection(options)):
+    paths = (options.input, options.raw, options.warehouse)
+    if not FEEDS[options.feed].run(spark, *paths, options.skip_unchanged, **_selection(options)):
         raise InputError("Nothing was loaded")
 
 
@@ -177,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--granularity", type=int, help="seconds per candle; default: one day")
     selection.add_argument("--start", type=parse_bound, default=HISTORY_START, help="included; default: %(default)s")
     selection.add_argument("--end", type=parse_bound, help="excluded; like --start an ISO date or time")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--skip-unchanged", action="store_true", help="compare first and rewrite only what differs")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", metavar="PATH", help="write the whole result here instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show; default: %(default)s")
@@ -187,11 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     init = command(_init, "warehouse")
     init.add_argument("--import-from", metavar="PATH")
     init.add_argument("--daily-partitions", action="store_true", help="partition new facts by day, not by month")
-    prices = command(_load_prices, "raw", "warehouse")
+    prices = command(_load_prices, "raw", "warehouse", parents=[loading])
     prices.add_argument("--asset-type", required=True)
     prices.add_argument("--currency", default=USD)
-    command(_load_macro, "raw", "warehouse")
-    command(_feed, "input", "raw", "warehouse", parents=[selection])
+    command(_load_macro, "raw", "warehouse", parents=[loading])
+    command(_feed, "input", "raw", "warehouse", parents=[selection, loading])
     backlog = command(_backlog, "warehouse")
     backlog.add_argument("--raw", nargs=3, action="append", required=True, metavar=("NAME", "PATH", "ASSET_TYPE"))
     backlog.add_argument("--waves", type=int, default=3)

@@ -24,13 +24,21 @@ class Feed:
 
     name: str
     extract: Callable[..., DataFrame]
-    load: Callable[[SparkSession, str, str], DataFrame]
-
-    def run(self, spark: SparkSession, source: str, raw_path: str, warehouse_root: str, **selection) -> bool:
+    load: Callable[..., DataFrame]
+
+    def run(
+        self,
+        spark: SparkSession,
+        source: str,
+        raw_path: str,
+        warehouse_root: str,
+        skip_unchanged: bool = False,
+        **selection,
+    ) -> bool:
         """Extract and load. Returns whether there was anything to load."""
         extracted = self.try_extract(spark, source, raw_path, **selection)
         if extracted:
-            self.load(spark, raw_path, warehouse_root)
+            self.load(spark, raw_path, warehouse_root, skip_unchanged=skip_unchanged)
         return extracted
 
     def try_extract(self, spark: SparkSession, source: str, raw_path: str, **selection) -> bool:

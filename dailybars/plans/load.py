@@ -3,6 +3,9 @@
 A load validates keys before it writes to any table, writes the dimension before the fact, and never
 deletes. A batch with an invalid key is left out whole and listed in the warehouse's `reports` folder.
 Loading twice equals loading once, so the remedy for a failed load is to run it again.
+
+With `skip_unchanged`, a load first compares its rows with the stored ones and rewrites only the
+partitions in which something differs. That extra pass pays when a fetch mostly repeats history.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from dailybars.market import MACRO_MARKET, USD
 from dailybars.operators import staging
 from dailybars.runtime.scratch import persisted
 from dailybars.sources.datasets import read_raw, report_refused
+from dailybars.sources.keyed_table import KeyedTable
 from dailybars.sources.warehouse import Warehouse
 
 # A raw dataset names its fetches by one of these columns, and places a row in its fetch by some of the next.
@@ -23,7 +27,12 @@ POSITIONS = ("quote_time", "row_no", "candle_no", "cell_no")
 
 
 def load_prices(
-    spark: SparkSession, raw_path: str, warehouse_root: str, asset_type: str, currency: str = USD
+    spark: SparkSession,
+    raw_path: str,
+    warehouse_root: str,
+    asset_type: str,
+    currency: str = USD,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Load either price feed, with or without `adj_close`, and return the price fact as stored.
 
@@ -34,7 +43,7 @@ def load_prices(
     warehouse.create()
     with persisted(staging.latest_prices(rows, order, currency)) as bars:
         warehouse.assets.upsert(staging.distinct_assets(bars, F.lit(asset_type), order))
-        warehouse.prices.upsert(bars)
+        _upsert_fact(warehouse.prices, bars, skip_unchanged)
     return warehouse.prices.read()
 
 
@@ -48,13 +57,13 @@ def load_assets(spark: SparkSession, raw_path: str, warehouse_root: str, asset_t
     return warehouse.assets.read()
 
 
-def load_macro(spark: SparkSession, raw_path: str, warehouse_root: str) -> DataFrame:
+def load_macro(spark: SparkSession, raw_path: str, warehouse_root: str, skip_unchanged: bool = False) -> DataFrame:
     """Load raw macro values and return the macro fact as stored. The asset dimension is not involved."""
     warehouse = Warehouse(spark, warehouse_root)
     rows, order = _accept(warehouse, read_raw(spark, raw_path, staging.RAW_MACRO_COLUMNS), MACRO_MARKET)
     warehouse.macro.create()
     with persisted(staging.latest_macro(rows, order)) as values:
-        warehouse.macro.upsert(values)
+        _upsert_fact(warehouse.macro, values, skip_unchanged)
     return warehouse.macro.read()
 
 
@@ -63,6 +72,14 @@ def refusal_report(warehouse: Warehouse, asset_type: str) -> str:
     return warehouse.report_path(f"refused_{asset_type.lower()}_batches")
 
 
+def _upsert_fact(fact: KeyedTable, rows: DataFrame, skip_unchanged: bool) -> None:
+    if skip_unchanged:
+        with persisted(fact.changes(rows)) as changed:
+            fact.upsert(changed)
+    else:
+        fact.upsert(rows)
+
+
 def _accept(warehouse: Warehouse, raw: DataFrame, asset_type: str) -> tuple[DataFrame, Sequence[str]]:
     """The rows that may be loaded, and the columns that say which of two rows was fetched later."""
     batch = next((name for name in FETCH_IDS if name in raw.columns), None)

@@ -34,6 +34,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder and their total bytes."""
+    system, location = locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     system, location = locate(spark, folder)

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed bars can be a second of window work, so do not merge partitions up to that size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,10 @@ from dailybars.schemas import BIGINT, schema
 
 RANK = "_rank"
 
+# A partition is compacted once appends have left it this many more files than its bytes call for.
+MAX_SURPLUS_FILES = 64
+MIN_FILE_BYTES = 8 * 2**20
+
 _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 _SCHEMA_PARTITION = -1
@@ -98,13 +102,25 @@ class KeyedTable:
             self._write(self._spread(batch), "overwrite")
         return partitions
 
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The rows that are new or differ from the stored ones. Upserting only these spares untouched partitions."""
+        names = self.spec.schema.names
+        stored = self.read(self.partitions_of(rows))
+        left, right = (side.withColumn("content", F.struct(*names)) for side in (rows, stored))
+        return left.join(right, [*self.spec.keys, "content"], "left_anti").select(*rows.columns)
+
     def insert_new(self, rows: DataFrame) -> list[int]:
-        """Append the rows whose key is not stored yet, rewriting nothing. Returns the partitions of all rows."""
+        """Append the rows whose key is not stored yet. Returns the partitions of all rows.
+
+        Stored files are rewritten only when a partition has gathered too many small ones.
+        """
         self.begin_write()
         partitions = self.partitions_of(rows)
         if partitions:
             new = rows.join(self.read(partitions), list(self.spec.keys), "left_anti")
             self._write(self._spread(self._conform(new)), "append")
+        if fragmented := list(filter(self._is_fragmented, partitions)):
+            self._replace_safely(self._spread(self._stored(fragmented)))
         return partitions
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -169,5 +185,9 @@ class KeyedTable:
     def _entries(self) -> list[str]:
         return [name for name in folders.children(self.spark, self.path) if not name.startswith(("_", "."))]
 
+    def _is_fragmented(self, partition: int) -> bool:
+        n_files, n_bytes = folders.usage(self.spark, folders.join(self.path, self._folder_of(partition)))
+        return n_files > n_bytes // MIN_FILE_BYTES + MAX_SURPLUS_FILES
+
     def _folder_of(self, partition: int) -> str:
         return f"{self.spec.partition_column}={partition}"

@@ -36,7 +36,7 @@ def test_from_saved_answers_to_a_join(spark, tmp_path, run, capsys):
         "land-quotes --input ~/funds.parquet --output ~/quotes --download-id 1",
         "land-quotes --input ~/proxies.parquet --output ~/macro --download-id 1",
         "land-candles --input ~/saved --output ~/candles",
-        "feed etf --input ~/quotes --raw ~/raw/etf --warehouse ~/warehouse --tickers IBIT",
+        "feed etf --input ~/quotes --raw ~/raw/etf --warehouse ~/warehouse --tickers IBIT --skip-unchanged",
         "extract crypto --input ~/candles --output ~/raw/crypto --products BTC-USD --granularity 86400",
         "load-prices --raw ~/raw/crypto --warehouse ~/warehouse --asset-type CRYPTO",
         "extract macro --input ~/macro --output ~/raw/macro --end 2024-02-01",

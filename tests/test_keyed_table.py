@@ -87,6 +87,15 @@ def test_insert_new_keeps_known_rows_and_their_files(spark, table):
     assert before.items() <= files_under(table.path).items()
 
 
+def test_a_partition_with_too_many_small_files_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("dailybars.sources.keyed_table.MAX_SURPLUS_FILES", 3)
+    added = {(JANUARY, name): 0.0 for name in "XYZ"}
+    for key, value in added.items():
+        table.insert_new(batch(spark, {key: value}))
+    assert contents(table) == {**STORED, **added}
+    assert len(files_under(f"{table.path}/month=202401")) == 1
+
+
 def test_a_merge_that_fails_changes_nothing(spark, table):
     poisoned = batch(spark, {(FEBRUARY, "A"): 9.0}).withColumn(
         "source", F.raise_error("made-up failure").cast("string")

@@ -80,6 +80,21 @@ def test_a_feed_without_adjusted_closes_erases_them_and_reclassifies_the_asset(l
     assert tuples(warehouse.assets.read()) == [("A", "CRYPTO", None)]
 
 
+def test_skipping_unchanged_rows_spares_their_months_but_misses_no_erasure(load, warehouse):
+    january = [raw_row(1, 0, 1, "A", 1.0), raw_row(1, 1, 2, "A", None)]
+    load([*january, raw_row(1, 2, 40, "A", 2.0)])
+    before = files_under(f"{warehouse.prices.path}/month=202401")
+    fact = load([*january, raw_row(2, 0, 40, "A", None), raw_row(2, 1, 70, "A", 3.0)], skip_unchanged=True)
+    assert tuples(fact, "date", "close") == [(day(1), 1.0), (day(2), None), (day(40), None), (day(70), 3.0)]
+    assert before and before.items() <= files_under(warehouse.root).items()
+
+
+def test_extreme_dates_and_ids_load_like_any_other(load):
+    dates, ids = ["0001-01-01", "1582-10-10", "9999-12-31"], [2**63 - 1, -(2**63)]
+    rows = [raw_row(batch, -row_no, text, "A", float(batch > 0)) for row_no, text in enumerate(dates) for batch in ids]
+    assert tuples(load(rows).selectExpr("string(date)", "close")) == [(text, 1.0) for text in dates]
+
+
 def test_one_bad_key_refuses_its_whole_batch(spark, load, warehouse):
     rows = [raw_row(1, 0, 1, "A", 1.0), raw_row(2, 0, 1, "A", 2.0), raw_row(2, 1, 1, None, 2.0)]
     rows += [raw_row(3, 0, 1, "B", 3.0), raw_row(3, 1, "2024", "B", 3.0)]
