@@ -45,6 +45,11 @@ def test_number_guards(spark):
     assert evaluate(spark, numbers.price_or_null, values, "double") == [2.0] + [None] * 6
 
 
+def test_blank_headers_are_no_tickers(spark):
+    names = ["IBIT", "^TNX", " A", "~A", "株", "NaN", "nan", "", " \t\n", "\u3000", None]
+    assert evaluate(spark, tickers.is_ticker, names, "string") == [True] * 6 + [False] * 4 + [None]
+
+
 def test_macro_tickers_get_their_metric_names(spark):
     found = evaluate(spark, tickers.metric_name, ["^TNX", "DX-Y.NYB", "GC=F", "CL=F", "gc=f", "^VIX"], "string")
     assert found == ["US_10Y_TREASURY_YIELD", "US_DOLLAR_INDEX", "GOLD", "OIL_WTI", "gc=f", "^VIX"]
