@@ -44,7 +44,8 @@ class Build:
         return folders.join(self.work_dir, "raw", feed.name)
 
     def _extract(self, feed: Feed, source: str) -> None:
-        self._once(f"extract_{feed.name}", partial(feed.try_extract, self.spark, source, self.raw_path(feed)))
+        extract = partial(feed.try_extract, self.spark, source, self.raw_path(feed))
+        self._once(f"extract_{feed.name}", extract, self.work_dir)
 
     def _load_prices(self) -> None:
         # The exchange goes last: for a coin that both vendors deliver, its candle is the one to keep.
@@ -53,16 +54,19 @@ class Build:
 
     def _load(self, feed: Feed) -> None:
         if folders.exists(self.spark, self.raw_path(feed)):
-            self._once(f"load_{feed.name}", partial(feed.load, self.spark, self.raw_path(feed), self.warehouse.root))
+            load = partial(feed.load, self.spark, self.raw_path(feed), self.warehouse.root)
+            self._once(f"load_{feed.name}", load, self.warehouse.root, self.work_dir)
 
     def _check(self) -> None:
         report = publish(quality_report(self.spark, self.warehouse.root), self.warehouse.report_path("quality"))
         raise_on_errors(report)
 
-    def _once(self, stage: str, action: Callable[[], object]) -> None:
-        marker = folders.join(self.work_dir, "finished", stage)
-        if folders.exists(self.spark, marker):
+    def _once(self, stage: str, action: Callable[[], object], *places: str) -> None:
+        """Run a stage unless each of the folders that it concerns already marks it as finished."""
+        markers = [folders.join(place, "_finished", stage) for place in places]
+        if all(folders.exists(self.spark, marker) for marker in markers):
             log.info("Skipping %s, which an earlier run finished", stage)
             return
         action()
-        folders.touch(self.spark, marker)
+        for marker in markers:
+            folders.touch(self.spark, marker)

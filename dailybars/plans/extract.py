@@ -37,7 +37,7 @@ def extract_prices(
 ) -> DataFrame:
     """Write one bar per download, time and ticker. A download that lacks a required field is refused whole."""
     protect_inputs(spark, output, source)
-    frames = read_frames(spark, source)
+    frames = read_frames(spark, source, tickers)
     with persisted(reshape.download_bars(usable_cells(frames, tickers, start, end))) as bars:
         refused = report_refused(_incomplete_downloads(frames, bars), refusal_path(output), "quote downloads")
         accepted = without_batches(bars, refused, "download_id")
@@ -73,7 +73,7 @@ def extract_macro(
 ) -> DataFrame:
     """Write one labelled row per closing value. Downloads that give none are reported."""
     protect_inputs(spark, output, source)
-    frames = read_frames(spark, source)
+    frames = read_frames(spark, source, tickers)
     with persisted(reshape.macro_rows(usable_cells(frames, tickers, start, end)).distinct()) as rows:
         report_refused(_barren_downloads(frames, rows, start, end), refusal_path(output), "macro downloads")
         return write_raw(rows, output, "metric", CELL_ORDER)

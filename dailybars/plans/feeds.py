@@ -14,6 +14,8 @@ from dailybars.errors import EmptyResultError
 from dailybars.market import CRYPTO, ETF
 from dailybars.plans.extract import extract_candles, extract_macro, extract_prices
 from dailybars.plans.load import load_macro, load_prices
+from dailybars.sources.datasets import protect_inputs
+from dailybars.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ class Feed:
         **selection,
     ) -> bool:
         """Extract and load. Returns whether there was anything to load."""
+        protect_inputs(spark, raw_path, *(table.path for table in Warehouse(spark, warehouse_root).tables.values()))
         extracted = self.try_extract(spark, source, raw_path, **selection)
         if extracted:
             self.load(spark, raw_path, warehouse_root, skip_unchanged=skip_unchanged)

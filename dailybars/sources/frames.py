@@ -15,9 +15,10 @@ BAR_ORDER = ("download_id", "quote_time")
 CELL_ORDER = (*BAR_ORDER, "row_no", "cell_no")
 
 
-def read_frames(spark: SparkSession, path: str) -> DataFrame:
-    """Landed frames, read with their declared schema."""
-    return spark.read.schema(QUOTE_FRAMES).parquet(str(path))
+def read_frames(spark: SparkSession, path: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Landed frames, read with their declared schema: all, or those whose header names one of some tickers."""
+    frames = spark.read.schema(QUOTE_FRAMES).parquet(str(path))
+    return frames if tickers is None else frames.where(F.exists("cells", lambda cell: is_listed(cell.ticker, tickers)))
 
 
 def frame_cells(frames: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from dailybars import schemas
+from dailybars.errors import InputError
 from dailybars.plans.build import Build
 from dailybars.plans.feeds import CRYPTO_FEED
 from dailybars.sources.warehouse import Warehouse
@@ -44,6 +45,19 @@ def test_a_stopped_build_continues_without_redoing_finished_stages(spark, tmp_pa
     assert {("btc_macro_join", 1), ("etf_btc_join", 1)} <= set(tuples(report, "check_name", "n"))
 
 
+def test_a_finished_work_folder_can_fill_another_warehouse(spark, tmp_path, landed):
+    first, second = (Build(spark, str(tmp_path / name), str(tmp_path / "work")).run(*landed) for name in "ab")
+    assert tuples(first) == tuples(second) and second.count() == 3
+
+
+def test_a_feed_never_writes_its_raw_dataset_over_the_warehouse(spark, tmp_path, landed):
+    root = Warehouse(spark, str(tmp_path / "warehouse")).create().root
+    before = files_under(root)
+    with pytest.raises(InputError, match="overlaps"):
+        CRYPTO_FEED.run(spark, landed[1], root, root)
+    assert files_under(root) == before
+
+
 def test_a_feed_that_finds_nothing_does_not_load_an_older_raw_dataset(spark, tmp_path, landed):
     raw, root = str(tmp_path / "raw"), str(tmp_path / "warehouse")
     CRYPTO_FEED.extract(spark, landed[1], raw)

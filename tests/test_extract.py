@@ -88,8 +88,10 @@ def test_the_leftmost_cell_wins_before_the_topmost(spark, tmp_path, output):
 @pytest.mark.parametrize("extract", [extract_prices, extract_macro])
 def test_quotes_are_chosen_by_ticker_and_range(spark, tmp_path, output, extract):
     landed = [quote_frame(1, n, datetime(2024, 1, n), full_bar("A.B", n) + full_bar("C", n)) for n in (1, 2, 3)]
+    landed.append(quote_frame(2, 0, TUESDAY, full_bar("UNWANTED", 1.0)))
     found = extract(spark, save(tmp_path / "landed", landed, QUOTE_FRAMES), output, ["A.B"], "2024-01-02", "2024-01-03")
     assert tuples(found, "date", "symbol") == [(day(2), "A.B")]
+    assert refusals(spark, output) == []
 
 
 def test_macro_closes_are_labelled_and_barren_downloads_reported(spark, tmp_path, output):
