@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.functions.numbers import finite_or_null, is_finite, price_or_null
-from dailybars.operators.series import history, with_asset_type
+from dailybars.operators.series import history, previous, so_far, with_asset_type
 from dailybars.operators.skew import lookup
 from dailybars.runtime.scratch import materialize
 
-TRAITS = ("move", "opening_gap", "body", "upper_wick", "lower_wick", "range", "volume")
+TRAITS = ("move", "opening_gap", "body", "upper_wick", "lower_wick", "range", "volume", "repeated_close")
 
 # Bins are even in the inverse hyperbolic sine of a trait: fine near zero and ever wider in the tails.
 BINS_PER_UNIT = 3
@@ -57,9 +57,11 @@ def _binned(prices: DataFrame) -> DataFrame:
             "last_close": F.log(F.last(price_or_null("close"), ignorenulls=True).over(earlier)),
             "unit": F.coalesce(F.median(price_or_null(high - low)).over(symbol), F.lit(FALLBACK_RANGE)),
             "usual_volume": F.zeroifnull(F.median(finite_or_null(volume)).over(symbol)),
+            "row_no": F.row_number().over(history()),
+            "has_moved": F.coalesce(F.col("close") != previous("close"), F.lit(True)),
         }
     )
-    last_close, unit = F.col("last_close"), F.col("unit")
+    last_close, unit, row_no = F.col("last_close"), F.col("unit"), F.col("row_no")
     middle, half_body = (open_ + close) / 2, F.abs(close - open_) / 2
     traits = {
         "move": (close - last_close) / unit,
@@ -69,6 +71,7 @@ def _binned(prices: DataFrame) -> DataFrame:
         "lower_wick": (middle - half_body - low) / unit,
         "range": (high - low) / unit,
         "volume": volume - F.col("usual_volume"),
+        "repeated_close": row_no - F.max(F.when(F.col("has_moved"), row_no)).over(so_far()),
     }
     measured = context.select("date", "symbol", *(traits[trait].alias(trait) for trait in TRAITS))
     return measured.withColumns({trait: _bin(F.col(trait)) + place * BINS for place, trait in enumerate(TRAITS)})

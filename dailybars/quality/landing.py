@@ -1,4 +1,4 @@
-"""Audits of vendor answers as they landed, before any extract has judged them."""
+"""Audits of vendor answers as they landed, before any extract has read them."""
 
 from collections.abc import Sequence
 

@@ -1,7 +1,7 @@
 """What the checks return, stated in DuckDB SQL over views named after the tables. The tests compare both."""
 
 from dailybars.operators.sql import KEYED_ROWS, PRICED, RAW_ROWS, RETURNS, last_fetched
-from dailybars.sources.sql import CANDLES, FRAME_CELLS, JUDGED_RESPONSES, not_nan
+from dailybars.sources.sql import CANDLES, FRAME_CELLS, RESPONSE_OUTCOMES, not_nan
 
 ROW_COUNTS = """
 SELECT 'dim_asset' AS table_name, count(*) AS "rows" FROM dim_asset
@@ -105,7 +105,7 @@ WITH steps AS (
            count(*) FILTER (step = 0) AS n_repeated, count(*) FILTER (step > greatest(granularity, 0)) AS n_gaps
     FROM steps GROUP BY ALL
 )
-SELECT * FROM (SELECT response_id, product_id, granularity, outcome FROM ({JUDGED_RESPONSES}))
+SELECT * FROM (SELECT response_id, product_id, granularity, outcome FROM ({RESPONSE_OUTCOMES}))
 LEFT JOIN measures USING (response_id)
 """
 

@@ -38,7 +38,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode(responses: DataFrame) -> DataFrame:
-    """Parse each payload and judge the response.
+    """Parse each payload and classify the response.
 
     `outcome` is 'failed', 'empty', 'malformed' or 'ok'. `candles` is the parsed payload of an 'ok'
     response and null for any other: one bad candle refuses its whole response.

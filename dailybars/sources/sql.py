@@ -14,7 +14,7 @@ def _cell(field: str, ticker: str) -> str:
     return not_nan(f"{field}['{ticker}']")
 
 
-JUDGED_RESPONSES = """
+RESPONSE_OUTCOMES = """
 SELECT *, CASE
     WHEN http_status IS NULL OR http_status >= 400 THEN 'failed'
     WHEN body IS NULL OR json_type(body) <> 'ARRAY' THEN 'malformed'
@@ -33,7 +33,7 @@ SELECT response_id, candle_no::INT AS candle_no, product_id, granularity, candle
        candle[2] AS low, candle[3] AS high, candle[4] AS open, candle[5] AS close, candle[6] AS volume
 FROM (
     SELECT *, unnest(parsed) AS candle, unnest(range(len(parsed))) AS candle_no
-    FROM (SELECT *, TRY_CAST(body::JSON AS DOUBLE[][]) AS parsed FROM ({JUDGED_RESPONSES}) WHERE outcome = 'ok'))
+    FROM (SELECT *, TRY_CAST(body::JSON AS DOUBLE[][]) AS parsed FROM ({RESPONSE_OUTCOMES}) WHERE outcome = 'ok'))
 """
 
 CANDLES_IN_RANGE = f"""

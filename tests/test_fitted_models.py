@@ -204,10 +204,12 @@ def test_planted_vendor_errors_get_the_highest_anomaly_scores(spark):
     planted = {("1", day(50)): ("high", 10), ("2", day(60)): ("low", 0.1), ("3", day(70)): ("volume", 1000)}
     for key, (name, factor) in planted.items():
         bars[key][name] *= factor
+    stuck = [("4", day(number)) for number in range(81, 86)]
+    bars.update({key: {**bars["4", day(80)], "date": key[1]} for key in stuck})
 
     scores = anomaly_scores(to_frame(spark, bars.values(), schemas.FACT_PRICES), to_frame(spark, [], schemas.DIM_ASSET))
     found = scores.toPandas().set_index(["symbol", "date"])
-    flagged = found.loc[list(planted)]
+    flagged = found.loc[[*planted, *stuck]]
     assert flagged.is_anomaly.all() and flagged.reason.iloc[2] == "volume"
     assert flagged.anomaly_score.min() > found.anomaly_score.quantile(0.99) and found.is_anomaly.mean() < 0.01
 

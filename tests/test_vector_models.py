@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dailybars.models import queries
+from dailybars.models import queries, sql, tiles
 from dailybars.models.clusters import behaviour_clusters
 from dailybars.models.factors import principal_components
 from dailybars.models.peers import correlated_peers
@@ -13,6 +13,7 @@ from dailybars.models.vectors import return_vectors
 from dailybars.sources.tables import read_prices
 from tests.brute_force import prices_from, unit_vectors
 from tests.builders import closes, tuples
+from tests.comparison import assert_matches, run_sql
 
 
 def copies(spark, n_distinct, n_copies):
@@ -97,6 +98,12 @@ def test_the_exhaustive_peer_search_is_exact(spark, data_dir):
     assert recall_of(queries.approx_correlated_peers(spark, data_dir).toPandas(), unit_vectors(data_dir)) == 1
 
 
+def test_tiny_and_empty_shards_change_no_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_SHARD_ROWS", 1)
+    assert_matches(queries.best_macro_proxies(spark, odd_dir), run_sql(odd_dir, sql.BEST_MACRO_PROXIES))
+    assert recall_of(queries.approx_correlated_peers(spark, odd_dir).toPandas(), unit_vectors(odd_dir)) == 1
+
+
 def test_the_cell_search_finds_nearly_all_best_peers(spark, data_dir):
     found = correlated_peers(return_vectors(read_prices(spark, data_dir)), exhaustive_limit=0)
     assert recall_of(found.toPandas(), unit_vectors(data_dir)) >= 0.9
