@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.operators.skew import lookup
-from dailybars.runtime.scratch import materialize
+from dailybars.runtime.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        release(previous)
     return links
 
 

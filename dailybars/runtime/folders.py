@@ -20,10 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether a path is a folder itself or lies below it, however the two are spelled."""
-    outer, inner = (system.makeQualified(at).toString() for system, at in (locate(spark, folder), locate(spark, path)))
-    return join(inner, "").startswith(join(outer, ""))
+    return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -58,3 +63,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = locate(spark, path)
     if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made, with all that it holds."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)

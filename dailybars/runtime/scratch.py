@@ -5,14 +5,17 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.runtime import folders
+from dailybars.runtime.session import setting
 
 # Unless this is on when rows are cached, they keep one partition per shuffle partition, however few they are.
 _RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _settings_lock = threading.Lock()
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,31 +35,45 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folders.join(shared_root(spark), "dailybars", f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing rows to the shared folder and reading them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Cut lineage by writing rows to the shared folder, with any Parquet `options`, and reading them back.
 
     Unlike a cache, the result survives lost executors. Unlike a checkpoint, it is columnar and has a
-    measured size, so Spark broadcasts it only if it really is small. It is removed when Spark exits.
+    measured size, so Spark broadcasts it only if it really is small. It is removed by `release`, or
+    else when Spark exits.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     system, location = folders.locate(spark, path)
     system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[step] = path
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Delete results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            folders.remove(step.sparkSession, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new shared folder that is deleted when the block ends."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        folders.remove(spark, path)
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions. Their lineage stays, so lost blocks are recomputed."""
-    settings = rows.sparkSession.conf
-    with _settings_lock:
-        before = settings.get(_RESIZE_CACHES)
-        settings.set(_RESIZE_CACHES, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_RESIZE_CACHES, before)
+    with _settings_lock, setting(rows.sparkSession, _RESIZE_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,6 +1,7 @@
 """The session that the command line starts. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,19 @@ TUNING = {
 def build_session(name: str = "dailybars", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the resources come from `spark-submit` or `settings`."""
     return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
