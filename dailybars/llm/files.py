@@ -1,0 +1,51 @@
+"""Files that tasks read and write themselves, on any file system that Arrow can reach."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from dailybars.errors import InputError
+from dailybars.runtime import folders
+
+
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Create an output folder and return its URI. One that holds files is refused, so that runs never mix."""
+    if folders.children(spark, folder):
+        raise InputError(f"The output folder {folder} is not empty")
+    folders.make(spark, folder)
+    return folders.qualified(spark, folder)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def publish_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name and rename at the end, so that a lost or repeated task leaves no partial file."""
+    system, path = _locate(uri)
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
+    system.move(draft, path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop leaves its URIs unescaped and has a scheme of its own for S3."""
+    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", uri):
+        return fs.LocalFileSystem(), local[1]
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
