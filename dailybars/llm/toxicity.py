@@ -46,7 +46,7 @@ IDENTITY_TERMS = {
 
 _STEM_BYTES = (4, 5, 6)
 _MIN_TOXIC_TEXTS = 2
-_TOLERANCE = 1e-7
+_TOLERANCE, _LEAST_WEIGHT, _NEGLIGIBLE_WEIGHT = 1e-7, 1e-12, 1e-3
 
 
 @dataclass(frozen=True)
@@ -216,8 +216,9 @@ def _pairing_penalty(sample: DataFrame, features: np.ndarray, terms: Mapping[str
 def _fit(examples: pa.Table, penalty: pa.Table, n_features: int, sparsity: float) -> np.ndarray:
     """The weights, and last the baseline, that minimise the penalised loss. The problem is convex.
 
-    Each step multiplies a weight by the ratio of the forces that raise and lower it, which keeps it positive.
-    A clean text only pulls on its features with a constant force, so the steps visit toxic texts alone.
+    Each step multiplies a weight by a power of the ratio of the forces that raise and lower it, which keeps it
+    positive, and is shortened until the loss falls. A clean text only pulls on its features with a constant
+    force, so the steps visit toxic texts alone.
     """
     toxic = examples["toxic"].to_numpy()
     lists = examples["columns"].combine_chunks()
@@ -228,14 +229,24 @@ def _fit(examples: pa.Table, penalty: pa.Table, n_features: int, sparsity: float
     texts, columns = texts[toxic[texts]], columns[toxic[texts]]
     left, right, coupling = (penalty[name].to_numpy() for name in ("row", "column", "value"))
 
-    weights, previous = np.full(size, 0.01), np.inf
-    while True:
-        evidence = np.bincount(texts, weights[columns], len(toxic)).clip(1e-12, 100)
-        paired = coupling * weights[right]
-        loss = weights @ constant_pull + weights[left] @ paired - np.log(-np.expm1(-evidence[toxic])).sum()
-        if abs(previous - loss) <= _TOLERANCE * max(loss, 1):
-            weights[:-1][weights[:-1] < 1e-4] = 0
-            return weights
-        up = np.bincount(columns, (1 / np.expm1(evidence))[texts], size) - 2 * np.bincount(left, paired.clip(max=0), size)
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss, and the step in the logarithm of each weight."""
+        evidence = np.bincount(texts, weights[columns], len(toxic)).clip(_LEAST_WEIGHT, 100)
+        paired, pull = coupling * weights[right], 1 / np.expm1(evidence)
+        loss = weights @ constant_pull + weights[left] @ paired + np.log1p(pull[toxic]).sum()
+        up = np.bincount(columns, pull[texts], size) - 2 * np.bincount(left, paired.clip(max=0), size) + _LEAST_WEIGHT
         down = constant_pull + 2 * np.bincount(left, paired.clip(min=0), size)
-        weights, previous = (weights * np.sqrt(up / down)).clip(min=1e-12), loss
+        curvature = np.bincount(columns, (evidence * pull * (1 + pull))[texts], size)
+        return loss, np.log(up / down) * up / (up + curvature)
+
+    weights, stride = np.full(size, 0.01), 1.0
+    loss, step = evaluate(weights)
+    while stride > _TOLERANCE:
+        trial = (weights * np.exp(stride * step)).clip(min=_LEAST_WEIGHT)
+        trial_loss, trial_step = evaluate(trial)
+        if trial_loss < loss - _TOLERANCE * max(loss, 1):
+            weights, loss, step, stride = trial, trial_loss, trial_step, min(2 * stride, 1.0)
+        else:
+            stride /= 2
+    weights[:-1][weights[:-1] < _NEGLIGIBLE_WEIGHT] = 0
+    return weights
