@@ -1,7 +1,7 @@
 """DuckDB statements of the corpus queries that have an exact result, by brute force."""
 
 CONTAMINATION = r"""
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT is_item, id, row_number() OVER () AS text_no, coalesce(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS words
@@ -10,10 +10,13 @@ WITH texts AS (
     SELECT DISTINCT id AS item_id, size, array_to_string(words[start:start + size - 1], ' ') AS passage
     FROM (SELECT *, least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0),
         unnest(range(1, len(words) - size + 2)) AS starts(start)
+), following AS (
+    SELECT text_no, start, list(word) OVER (PARTITION BY text_no ORDER BY start ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+        AS next_words
+    FROM (SELECT text_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts WHERE NOT is_item)
 ), passages AS (
-    SELECT text_no, size, unnest(range(1, len(words) - size + 2)) AS start, unnest(
-        [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM texts, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+    SELECT text_no, size, start, array_to_string(next_words[:size], ' ') AS passage
+    FROM following, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT text_no, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT text_no, item_id, unnest(range(start, start + size)) AS place FROM passages NATURAL JOIN windows)
@@ -36,26 +39,26 @@ FROM (
 """
 
 SHINGLE_COMPONENTS = r"""
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT doc_id, row_number() OVER () AS text_no, list_distinct(
-        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, sign(len(words))) + 1)]
-    ) AS shingles
-    FROM (
-        SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+') AS words
-        FROM documents
-    )
-), members AS (
-    SELECT text_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT doc_id, row_number() OVER () AS text_no, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT text_no,
+        concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS shingle
+    FROM (SELECT text_no, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW text AS (PARTITION BY text_no ORDER BY place) QUALIFY place <= greatest(n - 4, 0)
+), members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY text_no) AS size FROM shingles
 ), links AS MATERIALIZED (
     SELECT a.text_no, b.text_no AS neighbour FROM members a JOIN members b USING (shingle)
     GROUP BY a.text_no, b.text_no, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), reached(text_no, other_id) AS (
-    SELECT text_no, doc_id FROM sets UNION SELECT neighbour, other_id FROM reached JOIN links USING (text_no)
+    SELECT text_no, doc_id FROM texts UNION SELECT neighbour, other_id FROM reached JOIN links USING (text_no)
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT text_no, min(other_id) AS component_id FROM reached GROUP BY text_no) USING (text_no)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+FROM texts JOIN (SELECT text_no, min(other_id) AS component_id FROM reached GROUP BY text_no) USING (text_no)
+LEFT JOIN (SELECT DISTINCT text_no, size FROM members) USING (text_no)
 """
 
 EXACT_COPIES = """
