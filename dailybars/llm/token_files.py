@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dailybars.llm.arrays import bounds_of, record_batches, small_batches
 from dailybars.llm.documents import stage
-from dailybars.llm.files import claim_folder, open_file, publish_file
 from dailybars.llm.seekable import SeekableReader, SeekableWriter
 from dailybars.llm.tokens import ID_TYPE, Encoder
 from dailybars.runtime import folders
+from dailybars.runtime.files import claim_folder, open_file, publish_file
 from dailybars.runtime.scratch import release
 from dailybars.runtime.session import shuffle_partitions
 

@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dailybars.errors import InputError
 from dailybars.llm.arrays import record_batches
 from dailybars.llm.documents import stage
-from dailybars.llm.files import claim_folder, open_file, publish_file
 from dailybars.llm.warc_records import BLANK_LINE, read_block, read_header
 from dailybars.runtime import folders
+from dailybars.runtime.files import claim_folder, open_file, publish_file
 
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".idx"
 

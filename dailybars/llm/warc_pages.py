@@ -15,11 +15,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dailybars.llm.arrays import byte_ranges, record_batches
 from dailybars.llm.documents import stage
-from dailybars.llm.files import claim_folder, publish_file
 from dailybars.llm.warc import ARCHIVE_SUFFIX
 from dailybars.llm.warc_records import BLANK_LINE, format_record
 from dailybars.operators.skew import lookup
 from dailybars.runtime import folders
+from dailybars.runtime.files import claim_folder, publish_file
 from dailybars.runtime.scratch import release
 
 # The standard's name for a revisit of an identical payload, and the punctuation that a URI may hold.
