@@ -88,20 +88,18 @@ def _init(spark: SparkSession, options: Options) -> None:
 
 def _load_prices(spark: SparkSession, options: Options) -> None:
     """Upsert a raw price dataset into the dimension and the price fact."""
-    load.load_prices(
-        spark, options.raw, options.warehouse, options.asset_type, options.currency, options.skip_unchanged
-    )
+    load.load_prices(spark, options.raw, options.warehouse, options.asset_type, options.currency)
 
 
 def _load_macro(spark: SparkSession, options: Options) -> None:
     """Upsert a raw macro dataset into the macro fact."""
-    load.load_macro(spark, options.raw, options.warehouse, options.skip_unchanged)
+    load.load_macro(spark, options.raw, options.warehouse)
 
 
 def _feed(spark: SparkSession, options: Options) -> None:
     """Extract one feed and load it."""
     paths = (options.input, options.raw, options.warehouse)
-    if not FEEDS[options.feed].run(spark, *paths, options.skip_unchanged, **_selection(options)):
+    if not FEEDS[options.feed].run(spark, *paths, **_selection(options)):
         raise InputError("Nothing was loaded")
 
 
@@ -133,7 +131,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
-    Warehouse(spark, options.warehouse).register_views()
+    Warehouse(spark, options.warehouse).register_views(start=options.start, end=options.end)
     _deliver(spark.sql(options.statement), options.warehouse, options)
 
 
@@ -180,8 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--granularity", type=int, help="seconds per candle; default: one day")
     selection.add_argument("--start", type=parse_bound, default=HISTORY_START, help="included; default: %(default)s")
     selection.add_argument("--end", type=parse_bound, help="excluded; like --start an ISO date or time")
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--skip-unchanged", action="store_true", help="compare first and rewrite only what differs")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", metavar="PATH", help="write the whole result here instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show; default: %(default)s")
@@ -192,17 +188,20 @@ def _parser() -> argparse.ArgumentParser:
     init = command(_init, "warehouse")
     init.add_argument("--import-from", metavar="PATH")
     init.add_argument("--daily-partitions", action="store_true", help="partition new facts by day, not by month")
-    prices = command(_load_prices, "raw", "warehouse", parents=[loading])
+    prices = command(_load_prices, "raw", "warehouse")
     prices.add_argument("--asset-type", required=True)
     prices.add_argument("--currency", default=USD)
-    command(_load_macro, "raw", "warehouse", parents=[loading])
-    command(_feed, "input", "raw", "warehouse", parents=[selection, loading])
+    command(_load_macro, "raw", "warehouse")
+    command(_feed, "input", "raw", "warehouse", parents=[selection])
     backlog = command(_backlog, "warehouse")
     backlog.add_argument("--raw", nargs=3, action="append", required=True, metavar=("NAME", "PATH", "ASSET_TYPE"))
     backlog.add_argument("--waves", type=int, default=3)
     command(_build, "etf", "crypto", "macro", "warehouse", "work")
     command(_check, "warehouse", parents=[result])
-    command(_sql, "warehouse", parents=[result]).add_argument("statement")
+    sql = command(_sql, "warehouse", parents=[result])
+    sql.add_argument("statement")
+    sql.add_argument("--start", type=parse_bound, help="first date of the facts; earlier partitions are not opened")
+    sql.add_argument("--end", type=parse_bound, help="excluded; later partitions are not opened")
 
     queries = named_queries()
     listing = "\n".join(["queries:", *(f"  {name:<29}{purpose(query)}" for name, query in queries.items())])

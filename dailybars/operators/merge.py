@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,13 +23,23 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
-    """Insert the batch's new keys and replace known ones whole, unless the stored row has the greater `rank`.
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert the batch's new keys and replace known ones whole. Both sides hold each key once.
 
-    Both sides hold each key once, so a key has at most two rows and cannot be hot. One shuffle by key
-    range both brings those together and leaves the result in key order, ready to be written.
+    The batch is read twice, so materialize or cache it. Spark then knows its size, and if its keys are
+    few enough to broadcast, the stored rows are neither shuffled nor sorted.
     """
-    rivals = stack([stored.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, (*rank, "is_new"))))
-    placed = rivals.repartitionByRange(*keys).withColumn("place", place)
-    return placed.where(F.col("place") == 1).select(*stored.columns)
+    untouched = stored.join(batch.select(*keys), list(keys), "left_anti")
+    return untouched.select(*stored.columns).union(batch.select(*stored.columns))
+
+
+def changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rank: str | None = None) -> DataFrame:
+    """The batch's rows that are new or differ from the stored ones, except where those have a greater `rank`.
+
+    The stored rows are first narrowed to the batch's keys, so that a small batch leaves the rest unshuffled.
+    """
+    values = F.struct(*(name for name in stored.columns if name not in keys))
+    rivals = stored.join(batch.select(*keys), list(keys), "left_semi").select(*keys, values.alias("rival"))
+    outranked = F.coalesce(F.col("rival")[rank] > F.col(rank), F.lit(False)) if rank else F.lit(False)
+    compared = batch.join(rivals, list(keys), "left")
+    return compared.where(~values.eqNullSafe(F.col("rival")) & ~outranked).select(*batch.columns)

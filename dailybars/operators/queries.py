@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dailybars.market import ETF, METRIC_NAMES
 from dailybars.operators import merge, reshape, staging
+from dailybars.runtime.scratch import materialize
 from dailybars.sources import wide
 from dailybars.sources.frames import BAR_ORDER, usable_cells
 from dailybars.sources.tables import read_feed, read_macro, read_prices, read_wide_quotes
@@ -65,13 +66,13 @@ def distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact as it would be after loading the raw quotes."""
     batch = staging.latest_prices(_accepted(spark, data_dir, "raw_prices"))
-    return merge.upsert(read_prices(spark, data_dir), batch, staging.PRICE_KEY)
+    return merge.upsert(read_prices(spark, data_dir), materialize(batch), staging.PRICE_KEY)
 
 
 def upsert_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro fact as it would be after loading the raw macro values."""
     batch = staging.latest_macro(_accepted(spark, data_dir, "raw_macro"))
-    return merge.upsert(read_macro(spark, data_dir), batch, staging.MACRO_KEY)
+    return merge.upsert(read_macro(spark, data_dir), materialize(batch), staging.MACRO_KEY)
 
 
 def _wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:

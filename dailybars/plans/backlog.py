@@ -24,7 +24,7 @@ REFUSED = "refused"
 
 BATCH = ["feed", "batch_id"]
 
-# The ledger is only ever appended to, so one partition serves.
+# The ledger has one row per batch, so one partition serves.
 LEDGER = TableSpec(
     "load_ledger",
     schema(feed=STRING, batch_id=BIGINT, status=STRING, n_rows=BIGINT),
@@ -53,7 +53,8 @@ class Backlog:
     """The batches of some raw feeds that a warehouse's ledger does not list yet.
 
     Rows rank by batch id, then by the order of `feeds`, then by row number. The rank is stored with
-    each row, so a batch that turns up late never overwrites a newer one.
+    each row, so a batch that turns up late never overwrites a newer one. A listed batch that has
+    gained rows since is judged and loaded again.
     """
 
     def __init__(self, spark: SparkSession, warehouse_root: str, feeds: Sequence[RawFeed]):
@@ -77,7 +78,7 @@ class Backlog:
         self.warehouse.create()
         self.ledger.create()
         raws = [read_raw(self.spark, feed.path, staging.BATCH_ORDER + staging.RAW_PRICE_COLUMNS) for feed in self.feeds]
-        waiting = materialize(self._batches(raws).join(self.ledger.read(), BATCH, "left_anti"))
+        waiting = materialize(self._batches(raws).join(self.ledger.read(), [*BATCH, "n_rows"], "left_anti"))
         self._record_refused(waiting.where(F.col("status") == REFUSED))
 
         sound = waiting.where(F.col("status") == LOADED)
@@ -89,7 +90,7 @@ class Backlog:
                 yield Step(wave, self.warehouse.assets.spec.name)
                 self.warehouse.prices.upsert(bars, PRECEDENCE)
             yield Step(wave, self.warehouse.prices.spec.name)
-            self.ledger.insert_new(sound.where(in_wave))
+            self.ledger.upsert(sound.where(in_wave))
             yield Step(wave, LEDGER.name)
 
     def _batches(self, raws: Sequence[DataFrame]) -> DataFrame:
@@ -112,7 +113,7 @@ class Backlog:
 
     def _record_refused(self, refused: DataFrame) -> None:
         if count := refused.count():
-            self.ledger.insert_new(refused)
+            self.ledger.upsert(refused)
             log.warning("Refused %d batches; see %s", count, self.ledger.path)
 
 

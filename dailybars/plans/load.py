@@ -4,8 +4,8 @@ A load validates keys before it writes to any table, writes the dimension before
 deletes. A batch with an invalid key is left out whole and listed in the warehouse's `reports` folder.
 Loading twice equals loading once, so the remedy for a failed load is to run it again.
 
-With `skip_unchanged`, a load first compares its rows with the stored ones and rewrites only the
-partitions in which something differs. That extra pass pays when a fetch mostly repeats history.
+Only the partitions in which something differs are rewritten. A load always wins over stored rows, but
+it records each row's batch id and row number, so that a stream or backlog cannot undo it with an older one.
 """
 
 from collections.abc import Sequence
@@ -27,12 +27,7 @@ POSITIONS = ("quote_time", "row_no", "candle_no", "cell_no")
 
 
 def load_prices(
-    spark: SparkSession,
-    raw_path: str,
-    warehouse_root: str,
-    asset_type: str,
-    currency: str = USD,
-    skip_unchanged: bool = False,
+    spark: SparkSession, raw_path: str, warehouse_root: str, asset_type: str, currency: str = USD
 ) -> DataFrame:
     """Load either price feed, with or without `adj_close`, and return the price fact as stored.
 
@@ -42,8 +37,8 @@ def load_prices(
     rows, order = _accept(warehouse, read_raw(spark, raw_path, staging.RAW_PRICE_COLUMNS), asset_type)
     warehouse.create()
     with persisted(staging.latest_prices(rows, order, currency)) as bars:
-        warehouse.assets.upsert(staging.distinct_assets(bars, F.lit(asset_type), order))
-        _upsert_fact(warehouse.prices, bars, skip_unchanged)
+        _overrule(warehouse.assets, staging.distinct_assets(bars, F.lit(asset_type), order))
+        _overrule(warehouse.prices, bars)
     return warehouse.prices.read()
 
 
@@ -53,17 +48,17 @@ def load_assets(spark: SparkSession, raw_path: str, warehouse_root: str, asset_t
     rows, order = _accept(warehouse, read_raw(spark, raw_path, (*staging.PRICE_KEY, "source")), asset_type)
     warehouse.assets.create()
     with persisted(staging.distinct_assets(rows, F.lit(asset_type), order)) as assets:
-        warehouse.assets.upsert(assets)
+        _overrule(warehouse.assets, assets)
     return warehouse.assets.read()
 
 
-def load_macro(spark: SparkSession, raw_path: str, warehouse_root: str, skip_unchanged: bool = False) -> DataFrame:
+def load_macro(spark: SparkSession, raw_path: str, warehouse_root: str) -> DataFrame:
     """Load raw macro values and return the macro fact as stored. The asset dimension is not involved."""
     warehouse = Warehouse(spark, warehouse_root)
     rows, order = _accept(warehouse, read_raw(spark, raw_path, staging.RAW_MACRO_COLUMNS), MACRO_MARKET)
     warehouse.macro.create()
     with persisted(staging.latest_macro(rows, order)) as values:
-        _upsert_fact(warehouse.macro, values, skip_unchanged)
+        _overrule(warehouse.macro, values)
     return warehouse.macro.read()
 
 
@@ -72,12 +67,12 @@ def refusal_report(warehouse: Warehouse, asset_type: str) -> str:
     return warehouse.report_path(f"refused_{asset_type.lower()}_batches")
 
 
-def _upsert_fact(fact: KeyedTable, rows: DataFrame, skip_unchanged: bool) -> None:
-    if skip_unchanged:
-        with persisted(fact.changes(rows)) as changed:
-            fact.upsert(changed)
+def _overrule(table: KeyedTable, rows: DataFrame) -> None:
+    """Ids of downloads and responses cannot be compared with those of batches, so they give no rank."""
+    if set(staging.BATCH_ORDER) <= set(rows.columns):
+        table.upsert(rows.withColumn("feed_no", F.lit(0)), staging.PRECEDENCE, overrule=True)
     else:
-        fact.upsert(rows)
+        table.upsert(rows)
 
 
 def _accept(warehouse: Warehouse, raw: DataFrame, asset_type: str) -> tuple[DataFrame, Sequence[str]]:

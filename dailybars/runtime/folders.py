@@ -10,7 +10,7 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

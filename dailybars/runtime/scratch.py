@@ -15,6 +15,7 @@ from dailybars.runtime.session import setting
 # Unless this is on when rows are cached, they keep one partition per shuffle partition, however few they are.
 _RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _settings_lock = threading.Lock()
+_RUN = f"run-{uuid.uuid4().hex}"
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -31,8 +32,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return folders.join(shared_root(spark), "dailybars", f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder. It lies in this run's own subfolder, which is removed when Spark exits."""
+    own = folders.join(shared_root(spark), "dailybars", _RUN)
+    system, location = folders.locate(spark, own)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folders.join(own, f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
@@ -45,8 +50,6 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.options(**options).parquet(path)
-    system, location = folders.locate(spark, path)
-    system.deleteOnExit(location)
     step = spark.read.schema(rows.schema).parquet(path)
     _step_folders[step] = path
     return step

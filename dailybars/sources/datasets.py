@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.errors import EmptyResultError, HeaderError, InputError
 from dailybars.runtime import folders
+from dailybars.runtime.swap import replacing
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +20,9 @@ def protect_inputs(spark: SparkSession, output: str, *inputs: str) -> None:
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the dataset at `path` and return its rows as written."""
-    rows.write.mode("overwrite").parquet(str(path))
+    """Replace the dataset at `path` and return its rows as written. A write that fails keeps the previous one."""
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 

@@ -3,23 +3,25 @@
 A table is partitioned by a function of its key, so an update never moves a row and a write only
 touches the partitions that its rows fall in. The files are plain Parquet that any tool can read.
 
-Spark replaces a partition by deleting it and then moving the new files in, and a crash between the
-two would lose it. Merged rows are therefore written to a pending folder first. While a complete
-pending folder exists, readers take those partitions from it and the next writer publishes it again.
-A table allows one writer at a time.
+Merged partitions are written once, to a pending folder, and then renamed into place one by one. If a
+crash leaves some of them in a complete pending folder, readers take them from there and the next
+writer finishes the renames. A table allows one writer at a time.
 """
 
+import operator
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailybars.errors import InputError
+from dailybars.functions.dates import Bound, parse_bound
 from dailybars.operators import merge
-from dailybars.runtime import folders
+from dailybars.runtime import folders, swap
+from dailybars.runtime.scratch import persisted
 from dailybars.schemas import BIGINT, schema
 
 RANK = "_rank"
@@ -29,7 +31,6 @@ MAX_SURPLUS_FILES = 64
 MIN_FILE_BYTES = 8 * 2**20
 
 _COMPLETE = "_SUCCESS"
-_PUBLISHED = "_PUBLISHED"
 _SCHEMA_PARTITION = -1
 
 
@@ -41,7 +42,7 @@ class TableSpec:
     schema: T.StructType
     keys: tuple[str, ...]
     partition_column: str
-    partition_value: Callable[[], Column]
+    partition_value: Callable[..., Column]
 
 
 class KeyedTable:
@@ -51,7 +52,8 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self.path = folders.join(folder, f"{spec.name}.parquet")
-        self._pending_root = folders.join(folder, "_pending", spec.name)
+        self._pending_root = folders.join(folder, swap.PENDING, spec.name)
+        self._replaced_root = folders.join(folder, swap.REPLACED, spec.name)
         self._file_order = (spec.partition_column, *spec.keys)
 
     def exists(self) -> bool:
@@ -76,39 +78,44 @@ class KeyedTable:
         """The stored rows, or those of some partitions. Read again after a write: the files change."""
         return self._stored(partitions).select(*self.spec.schema.names)
 
-    def read_as_stored(self) -> DataFrame:
-        """Like `read`, but with the columns and types that the files really have, to expose drift."""
-        if self._unpublished():
-            return self.read()
-        return self.spark.read.parquet(self.path).drop(RANK, self.spec.partition_column)
+    def read_as_stored(self, start: Bound = None, end: Bound = None) -> DataFrame:
+        """Like `read`, but with the columns and types that the files really have, to expose drift.
+
+        For a daily fact, `start` and the excluded `end` choose dates, and other dates' partitions are not opened.
+        """
+        rows = self._stored(None) if self._unpublished() else self.spark.read.parquet(self.path)
+        partition = self.spec.partition_column
+        for bound, dates, partitions in ((start, operator.ge, operator.ge), (end, operator.lt, operator.le)):
+            if bound is not None and "date" in self.spec.keys:
+                day = F.lit(parse_bound(bound).date())
+                rows = rows.where(dates(F.col("date"), day))
+                if partition in rows.columns:
+                    rows = rows.where(partitions(F.col(partition), self.spec.partition_value(day)))
+        return rows.drop(RANK, partition)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that rows fall in."""
         return sorted(row[0] for row in rows.select(self.spec.partition_value()).distinct().collect())
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> list[int]:
-        """Insert or replace rows, which hold each key once. Returns the partitions that were touched.
+    def upsert(self, rows: DataFrame, precedence: Sequence[str] = (), overrule: bool = False) -> list[int]:
+        """Insert or replace rows, which hold each key once. Returns the partitions of all rows.
 
-        Without `precedence` the new row always wins. With it, those integer columns are stored as the
-        row's hidden rank and a row never replaces one of a higher rank, so arrival order is irrelevant.
+        The integer columns `precedence` are stored as the row's hidden rank. A ranked row never replaces one
+        of a higher rank, so arrival order is irrelevant, unless it may `overrule`. An unranked row always wins.
+        Only the partitions in which something changes are rewritten.
         """
         self.begin_write()
-        partitions = self.partitions_of(rows)
-        batch = self._conform(rows, precedence)
+        partitions, batch, keys = self.partitions_of(rows), self._conform(rows, precedence), self.spec.keys
         if set(self._entries()).intersection(map(self._folder_of, partitions)):
-            rank = [RANK] if precedence else []
-            self._replace_safely(merge.upsert(self._stored(partitions), batch, self._file_order, rank))
+            rank = None if overrule else RANK
+            with persisted(merge.changes(self._stored(partitions), batch, keys, rank)) as changed:
+                if touched := self.partitions_of(changed):
+                    self._replace(merge.upsert(self._stored(touched), self._spread(changed), keys))
+            self._compact(touched)
         elif partitions:
-            self._write(self._spread(batch), "overwrite")
+            self._replace(self._spread(batch))
         return partitions
 
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """The rows that are new or differ from the stored ones. Upserting only these spares untouched partitions."""
-        names = self.spec.schema.names
-        stored = self.read(self.partitions_of(rows))
-        left, right = (side.withColumn("content", F.struct(*names)) for side in (rows, stored))
-        return left.join(right, [*self.spec.keys, "content"], "left_anti").select(*rows.columns)
-
     def insert_new(self, rows: DataFrame) -> list[int]:
         """Append the rows whose key is not stored yet. Returns the partitions of all rows.
 
@@ -118,15 +125,14 @@ class KeyedTable:
         partitions = self.partitions_of(rows)
         if partitions:
             new = rows.join(self.read(partitions), list(self.spec.keys), "left_anti")
-            self._write(self._spread(self._conform(new)), "append")
-        if fragmented := list(filter(self._is_fragmented, partitions)):
-            self._replace_safely(self._spread(self._stored(fragmented)))
+            self._writer(self._spread(self._conform(new))).mode("append").parquet(self.path)
+        self._compact(partitions)
         return partitions
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that rows fall in, without a pending copy: for rows that can be derived again."""
+        """Replace the partitions that rows fall in with just those rows."""
         self.begin_write()
-        self._write(self._spread(self._conform(rows)), "overwrite")
+        self._replace(self._spread(self._conform(rows)))
 
     def begin_write(self) -> None:
         """Make the table writable by finishing any write that was cut short. Every write does this first.
@@ -138,20 +144,27 @@ class KeyedTable:
         for pending in self._unpublished():
             self._publish(pending)
 
-    def _replace_safely(self, merged: DataFrame) -> None:
+    def _replace(self, rows: DataFrame) -> None:
         pending = folders.join(self._pending_root, uuid.uuid4().hex)
-        merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(pending)
-        self._publish(pending)
-        system, location = folders.locate(self.spark, pending)
-        system.delete(location, True)
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(pending)
+        for path in self._publish(pending):
+            swap.mark_own(self.spark, path)
+        folders.remove(self.spark, pending)
+
+    def _compact(self, partitions: list[int]) -> None:
+        if fragmented := list(filter(self._is_fragmented, partitions)):
+            self._replace(self._spread(self._stored(fragmented)))
 
-    def _publish(self, pending: str) -> None:
-        self._write(self._read_files(pending), "overwrite")
-        folders.rename(self.spark, folders.join(pending, _COMPLETE), folders.join(pending, _PUBLISHED))
+    def _publish(self, pending: str) -> list[str]:
+        paths = {name: folders.join(self.path, name) for name in self._visible(pending)}
+        for name, path in paths.items():
+            swap.swap_in(self.spark, folders.join(pending, name), path, self._replaced_root)
+        return list(paths.values())
 
     def _unpublished(self) -> list[str]:
         paths = (folders.join(self._pending_root, name) for name in folders.children(self.spark, self._pending_root))
-        return [path for path in paths if folders.exists(self.spark, folders.join(path, _COMPLETE))]
+        complete = (path for path in paths if folders.exists(self.spark, folders.join(path, _COMPLETE)))
+        return list(filter(self._visible, complete))
 
     def _conform(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         rank = F.array(*precedence) if precedence else F.lit(None)
@@ -162,9 +175,8 @@ class KeyedTable:
         """Give a large partition many tasks and a small one a single file."""
         return rows.hint("rebalance", self.spec.partition_column)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.sortWithinPartitions(*self._file_order).write.partitionBy(self.spec.partition_column)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self._file_order).write.partitionBy(self.spec.partition_column)
 
     def _stored(self, partitions: Collection[int] | None) -> DataFrame:
         partition = self.spec.partition_column
@@ -183,7 +195,10 @@ class KeyedTable:
         return self.spark.read.schema(T.StructType(self.spec.schema.fields + hidden.fields)).parquet(path)
 
     def _entries(self) -> list[str]:
-        return [name for name in folders.children(self.spark, self.path) if not name.startswith(("_", "."))]
+        return [name for folder in (self.path, *self._unpublished()) for name in self._visible(folder)]
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in folders.children(self.spark, folder) if not name.startswith(("_", "."))]
 
     def _is_fragmented(self, partition: int) -> bool:
         n_files, n_bytes = folders.usage(self.spark, folders.join(self.path, self._folder_of(partition)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from dailybars import schemas
 from dailybars.errors import InputError
-from dailybars.functions.dates import month_number
+from dailybars.functions import ColumnOrName
+from dailybars.functions.dates import Bound, month_number
 from dailybars.runtime import folders
 from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import new_folder
@@ -17,14 +18,14 @@ from dailybars.sources.keyed_table import KeyedTable, TableSpec
 NAME_BUCKETS = 8
 
 
-def by_month() -> Column:
+def by_month(date: ColumnOrName = "date") -> Column:
     """Partitioning for daily facts. A daily load rewrites the current month and leaves history alone."""
-    return month_number("date")
+    return month_number(date)
 
 
-def by_day() -> Column:
+def by_day(date: ColumnOrName = "date") -> Column:
     """Partitioning for facts so large that rewriting a month for each load would cost too much."""
-    return month_number("date") * 100 + F.day("date")
+    return month_number(date).cast("bigint") * 100 + F.day(date)
 
 
 def by_name(name: str) -> Column:
@@ -78,10 +79,10 @@ class Warehouse:
         concurrently(self.spark, *(partial(self.tables[name].create, source.tables[name].read()) for name in names))
         return self
 
-    def register_views(self, prefix: str = "") -> None:
-        """Make the tables queryable by name in Spark SQL. Call again after a load."""
+    def register_views(self, prefix: str = "", start: Bound = None, end: Bound = None) -> None:
+        """Make the tables queryable by name in Spark SQL, the facts for all or some dates. Call again after a load."""
         for name, table in self.tables.items():
-            table.read_as_stored().createOrReplaceTempView(prefix + name)
+            table.read_as_stored(start, end).createOrReplaceTempView(prefix + name)
 
     def report_path(self, name: str) -> str:
         """Where a job on this warehouse leaves a report."""

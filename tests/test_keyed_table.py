@@ -1,6 +1,5 @@
 """Upserts on partitioned Parquet, and what survives a crash."""
 
-import shutil
 from pathlib import Path
 
 import pytest
@@ -9,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dailybars.errors import InputError
+from dailybars.runtime import folders
 from dailybars.sources.keyed_table import KeyedTable
 from dailybars.sources.warehouse import MACRO
 from tests.builders import day, files_under, save, to_frame, tuples
@@ -66,6 +66,12 @@ def test_a_finished_upsert_leaves_plain_parquet_and_nothing_else(spark, table, t
     assert files_under(tmp_path) == files_under(table.path)
 
 
+def test_a_partition_that_an_earlier_run_wrote_is_kept_when_it_is_replaced(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("dailybars.runtime.swap._own_folders", {})
+    table.upsert(batch(spark, {(FEBRUARY, "A"): 9.0}))
+    assert tuples(spark.read.parquet(*map(str, files_under(tmp_path / "_replaced"))), "value") == [(2.0,), (3.0,)]
+
+
 def test_a_ranked_row_replaces_unranked_and_lower_ones_only(spark, table):
     for rank, value, expected in [(-5, 10.0, 10.0), (7, 20.0, 20.0), (6, 30.0, 20.0), (7, 20.0, 20.0)]:
         table.upsert(batch(spark, {(JANUARY, "A"): value}).withColumn("batch_id", F.lit(rank)), ["batch_id"])
@@ -108,13 +114,16 @@ def test_a_merge_that_fails_changes_nothing(spark, table):
 
 
 def test_a_crash_in_the_middle_of_swapping_a_partition_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def crash_after_deleting(rows, mode):
-        shutil.rmtree(Path(table.path) / "month=202402")
-        raise SystemError("made-up crash")
+    rename = folders.rename
+
+    def die_after_one_rename(*arguments):
+        rename(*arguments)
+        raise SystemExit("made-up crash")
 
-    monkeypatch.setattr(table, "_write", crash_after_deleting)
-    with pytest.raises(SystemError):
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(folders, "rename", die_after_one_rename)
         table.upsert(batch(spark, {(FEBRUARY, "A"): 9.0}))
+    assert not Path(table.path, "month=202402").exists()
 
     reopened = KeyedTable(spark, str(tmp_path), MACRO)
     assert contents(reopened) == {**STORED, (FEBRUARY, "A"): 9.0}

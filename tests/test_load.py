@@ -8,6 +8,7 @@ from dailybars.plans.load import load_assets, load_macro, load_prices, refusal_r
 from dailybars.quality.keys import verify_keys
 from dailybars.sources.keyed_table import KeyedTable
 from dailybars.sources.warehouse import PRICES, Warehouse
+from dailybars.streaming.prices import PriceUpsert
 from tests.builders import NAN, day, files_under, raw_row, save, tuples
 
 WITHOUT_IDS = schemas.RAW_CANDLES[3:]
@@ -80,15 +81,30 @@ def test_a_feed_without_adjusted_closes_erases_them_and_reclassifies_the_asset(l
     assert tuples(warehouse.assets.read()) == [("A", "CRYPTO", None)]
 
 
-def test_skipping_unchanged_rows_spares_their_months_but_misses_no_erasure(load, warehouse):
+def test_a_load_of_unchanged_rows_spares_their_months_but_misses_no_erasure(load, warehouse):
     january = [raw_row(1, 0, 1, "A", 1.0), raw_row(1, 1, 2, "A", None)]
     load([*january, raw_row(1, 2, 40, "A", 2.0)])
     before = files_under(f"{warehouse.prices.path}/month=202401")
-    fact = load([*january, raw_row(2, 0, 40, "A", None), raw_row(2, 1, 70, "A", 3.0)], skip_unchanged=True)
+    fact = load([*january, raw_row(2, 0, 40, "A", None), raw_row(2, 1, 70, "A", 3.0)])
     assert tuples(fact, "date", "close") == [(day(1), 1.0), (day(2), None), (day(40), None), (day(70), 3.0)]
     assert before and before.items() <= files_under(warehouse.root).items()
 
 
+def test_a_repeated_load_writes_no_row(load, warehouse):
+    rows = [raw_row(1, 0, 1, "A", 1.0), raw_row(1, 1, 40, "B", NAN)]
+    load(rows)
+    before = [files_under(table.path) for table in warehouse.tables.values()]
+    load(rows)
+    assert [files_under(table.path) for table in warehouse.tables.values()] == before
+
+
+def test_a_stream_cannot_undo_a_load_with_an_older_row(spark, load, warehouse, tmp_path):
+    load([raw_row(100, 0, 1, "A", 100.0), raw_row(100, 1, 2, "A", 100.0)])
+    save(tmp_path / "landing" / "late", [raw_row(5, 0, 1, "A", 5.0), raw_row(101, 0, 2, "A", 7.0)], schemas.RAW_PRICES)
+    fact = PriceUpsert(spark, str(tmp_path / "job"), warehouse.root).catch_up(str(tmp_path / "landing"))
+    assert tuples(fact, "date", "close") == [(day(1), 100.0), (day(2), 7.0)]
+
+
 def test_extreme_dates_and_ids_load_like_any_other(load):
     dates, ids = ["0001-01-01", "1582-10-10", "9999-12-31"], [2**63 - 1, -(2**63)]
     rows = [raw_row(batch, -row_no, text, "A", float(batch > 0)) for row_no, text in enumerate(dates) for batch in ids]
@@ -107,10 +123,10 @@ def test_a_load_that_dies_before_the_fact_keeps_every_key_and_can_be_rerun(load,
     load([raw_row(1, 0, 1, "A", 1.0)])
     rows, upsert = [raw_row(2, 0, 1, "B", 2.0)], KeyedTable.upsert
 
-    def die_at_the_fact(table, *arguments):
+    def die_at_the_fact(table, *arguments, **options):
         if table.spec is PRICES:
             raise SystemError("made-up crash")
-        return upsert(table, *arguments)
+        return upsert(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(SystemError):
         patch.setattr(KeyedTable, "upsert", die_at_the_fact)

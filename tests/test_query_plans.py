@@ -7,10 +7,11 @@ from dailybars.analytics import queries as analytics
 from dailybars.catalog import named_queries
 from dailybars.operators import merge
 from dailybars.quality import queries as quality
+from dailybars.runtime.scratch import materialize
 from dailybars.sources import queries as sources
 from dailybars.sources.datasets import publish_by_series
 from dailybars.sources.tables import read_macro, read_prices
-from dailybars.sources.warehouse import MACRO, trial_copy
+from dailybars.sources.warehouse import MACRO, PRICES, trial_copy
 from tests.comparison import assert_matches
 
 # The writing jobs and streams end in a plain scan of what they wrote.
@@ -79,10 +80,14 @@ def test_a_fact_bucketed_by_series_is_analysed_without_a_shuffle(large, odd_dir,
     assert_matches(performance.max_drawdowns(bucketed), performance.max_drawdowns(prices).toArrow())
 
 
-def test_a_merge_takes_one_shuffle_and_one_sort(large, odd_dir, plan_of):
-    stored = read_macro(large, odd_dir)
-    plan = plan_of(merge.upsert(stored, stored.where("value > 0"), MACRO.keys))
-    assert plan.count("Exchange") == plan.count("Sort ") == 1
+def test_a_small_batch_leaves_the_stored_rows_unshuffled(spark, sample_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    stored = read_prices(session, sample_dir)
+    batch = materialize(stored.limit(5))
+    for step in (merge.upsert, merge.changes):
+        assert "partitioning" not in plan_of(step(stored, batch, PRICES.keys))
+        assert "Broadcast" not in plan_of(step(stored, stored, PRICES.keys))
 
 
 def test_top_movers_are_limited_before_the_shuffle_and_the_dimension_is_not_forced_into_memory(large, odd_dir, plan_of):
@@ -105,3 +110,11 @@ def test_a_payload_is_parsed_once(large, odd_dir, plan_of, query):
 def test_reading_some_partitions_prunes_the_others(large, odd_dir, plan_of):
     plan = plan_of(trial_copy(large, odd_dir, MACRO).macro.read([202409, 202410]))
     assert "IN (202409,202410)" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_a_dated_view_prunes_partitions_and_keeps_its_bounds(large, odd_dir, plan_of):
+    trial_copy(large, odd_dir).register_views("dated_", start="2024-09-20", end="2024-11-01")
+    view = large.table(f"dated_{MACRO.name}")
+    pruning = plan_of(view).split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert ">= 202409" in pruning and "<= 202411" in pruning
+    assert view.count() == read_macro(large, odd_dir).where("date BETWEEN '2024-09-20' AND '2024-10-31'").count() > 0

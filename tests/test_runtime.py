@@ -5,8 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from dailybars.runtime import folders
 from dailybars.runtime.parallel import concurrently
-from dailybars.runtime.scratch import materialize, new_folder, persisted, shared_root
+from dailybars.runtime.scratch import materialize, new_folder, persisted, release, shared_root
+from dailybars.sources.datasets import publish
+from tests.builders import files_under
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -45,3 +48,19 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_released_step_is_deleted_but_a_caller_s_table_is_not(spark, tmp_path):
+    step, table = materialize(spark.range(3)), publish(spark.range(3), str(tmp_path / "table"))
+    paths = step.inputFiles()
+    release(step, table)
+    assert table.count() == 3 and not any(folders.exists(spark, path) for path in paths)
+
+
+def test_a_failed_rewrite_keeps_the_previous_dataset(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path / "dataset"))
+    before = files_under(tmp_path)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure'))"), str(tmp_path / "dataset"))
+    assert files_under(tmp_path) == before
+    assert publish(spark.range(5), str(tmp_path / "dataset")).count() == 5
