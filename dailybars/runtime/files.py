@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 
 from dailybars.errors import InputError
 from dailybars.runtime import folders
+from dailybars.runtime.shipping import ship_library
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
-    """Create an output folder and return its URI. One that holds files is refused, so that runs never mix."""
+    """Ready a folder for tasks to write in, and return its URI. One with files is refused, so that runs never mix."""
     if folders.children(spark, folder):
         raise InputError(f"The output folder {folder} is not empty")
     folders.make(spark, folder)
+    ship_library(spark)
     return folders.qualified(spark, folder)
 
 

@@ -52,10 +52,12 @@ def make(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, by default an empty marker."""
     system, location = locate(spark, path)
-    system.create(location).close()
+    stream = system.create(location)
+    stream.write(content)
+    stream.close()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
