@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dailybars.llm.arrays import byte_ranges, positions_in
-from dailybars.llm.documents import row_key, stage, total_bytes
+from dailybars.llm.documents import broadcast, row_key, stage, total_bytes
 from dailybars.llm.suffix_automaton import ROOT, SuffixAutomaton
 from dailybars.llm.words import AT_PUNCTUATION, split_words, word_edges
 from dailybars.operators.merge import stack
@@ -114,7 +114,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
 
 def _matched(shard: DataFrame, limits: Limits, earlier: Column) -> Column:
     """What one shard's automaton finds in `row.text`, merged with the `earlier` findings."""
-    index = shard.sparkSession.sparkContext.broadcast(_ItemIndex(shard.toArrow(), limits))
+    index = broadcast(shard.sparkSession, _ItemIndex(shard.toArrow(), limits))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def match(texts: pa.Array, known: pa.Array) -> pa.Array:

@@ -2,11 +2,13 @@
 
 import string
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailybars.runtime.scratch import materialize, release
 from dailybars.runtime.session import setting
+from dailybars.runtime.shipping import ship_library
 from dailybars.sources.tables import table_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,6 +50,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size to the workers, along with the code of its class."""
+    ship_library(spark)
+    return spark.sparkContext.broadcast(model)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `row_key` is in `kept`; one row of those that share a key."""
     keyed = docs.select(F.struct("*").alias("row"), row_key()).join(kept.select("row_key"), "row_key", "left_semi")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, small_batches, to_bytes
-from dailybars.llm.documents import training_sample
+from dailybars.llm.documents import broadcast, training_sample
 from dailybars.runtime.scratch import release
+from dailybars.runtime.shipping import ship_library
 
 UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
@@ -106,6 +107,7 @@ def train_languages(labelled: DataFrame, order: int = 4, max_training_bytes: int
                 grams, counts = np.unique(grams, return_counts=True)
                 yield pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams, "n": counts})
 
+    ship_library(labelled.sparkSession)
     sample = training_sample(labelled.select("doc_id", "text", F.col("lang").alias("label")), max_training_bytes)
     partial = sample.mapInArrow(count, "label string, gram bigint, n bigint")
     counts = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
@@ -123,7 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Languages are equally likely beforehand, and a tie goes to the first in the alphabet. A text that is
     null or has no letter is `und` with score 0 and null bits, as is any text if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double, bits double")
     def best_language(texts: pa.Array) -> pa.Array:

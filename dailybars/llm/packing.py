@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import bounds_of, owners, small_batches, to_binary
-from dailybars.llm.documents import stage
+from dailybars.llm.documents import broadcast, stage
 from dailybars.llm.tokens import ID_TYPE, Encoder
 
 
@@ -121,7 +121,7 @@ def plan_windows(histogram: Mapping[int, int], capacity: int, max_slack: int) ->
 
 def _cut_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     """Full windows and remainders, each with its `place` among the pieces of that length which its `task` made."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = Counter()
