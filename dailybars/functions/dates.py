@@ -10,6 +10,8 @@ from dailybars.functions import ColumnOrName, column
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+# The furthest second from 1970 that a timestamp can hold.
+LAST_SECOND = (2**63 - 1) // 10**6
 
 Bound = str | date | datetime | None
 

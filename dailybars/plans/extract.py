@@ -14,6 +14,7 @@ from dailybars.functions.dates import DAY, Bound, time_within
 from dailybars.functions.tickers import is_listed
 from dailybars.market import HISTORY_START, REQUIRED_PRICE_FIELDS
 from dailybars.operators import reshape
+from dailybars.operators.merge import stack
 from dailybars.operators.staging import without_batches
 from dailybars.runtime.scratch import persisted
 from dailybars.schemas import CANDLE_PAYLOADS
@@ -53,14 +54,16 @@ def extract_candles(
     start: Bound = HISTORY_START,
     end: Bound = None,
 ) -> DataFrame:
-    """Write one row per candle. A failed, empty or malformed response is refused whole."""
+    """Write one row per candle. A failed, empty or malformed response is refused whole, a dateless candle alone."""
     protect_inputs(spark, output, source)
     landed = spark.read.schema(CANDLE_PAYLOADS).parquet(str(source))
     wanted = landed.where((F.col("granularity") == granularity) & is_listed("product_id", products))
-    with persisted(candles.decode(candles.distinct_responses(wanted)).drop("payload")) as decoded:
-        report_refused(candles.refused_responses(decoded), refusal_path(output), "exchange responses")
-        rows = candles.normalize(candles.explode_candles(decoded, start, end))
-        return write_raw(rows, output, "symbol", candles.CANDLE_ORDER)
+    with persisted(candles.distinct_responses(candles.decode(wanted, start, end))) as decoded:
+        rows = candles.explode_candles(decoded)
+        undated = rows.where(~candles.has_date()).drop(*candles.PAYLOAD_VALUES).withColumn("reason", F.lit("undated"))
+        refused = stack([candles.refused_responses(decoded), undated])
+        report_refused(refused, refusal_path(output), "exchange responses or candles")
+        return write_raw(candles.normalize(rows), output, "symbol", candles.CANDLE_ORDER)
 
 
 def extract_macro(

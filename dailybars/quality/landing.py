@@ -12,12 +12,10 @@ from dailybars.sources import candles
 
 def candle_response_audit(responses: DataFrame) -> DataFrame:
     """Each exchange response's outcome and, for a good one, its span, repeated times and holes."""
-    decoded = candles.decode(candles.distinct_responses(responses))
-    all_times = F.transform("candles", lambda candle: candle[0].cast("bigint"))
-    timed = decoded.withColumn("times", F.sort_array(F.array_distinct(all_times)))
+    timed = candles.decode(responses).withColumn("times", F.sort_array(F.array_distinct("candles.epoch_seconds")))
     times, n_candles = F.col("times"), F.array_size("candles").cast("bigint")
     after_gap = F.filter(times, lambda time, place: time > F.try_add(F.get(times, place - 1), F.col("granularity")))
-    return timed.select(
+    audited = timed.select(
         "response_id",
         "product_id",
         "granularity",
@@ -28,6 +26,7 @@ def candle_response_audit(responses: DataFrame) -> DataFrame:
         (n_candles - F.array_size(times)).alias("n_repeated"),
         F.array_size(after_gap).cast("bigint").alias("n_gaps"),
     )
+    return audited.distinct()
 
 
 def download_audit(frames: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -15,8 +15,8 @@ PAYLOAD_VALUES = ("low", "high", "open", "close", "volume")
 CANDLE_KEY = ("product_id", "granularity", "epoch_seconds")
 CANDLE_ORDER = ("response_id", "candle_no")
 
-# Roughly the furthest second from 1970 that a timestamp can hold.
-MAX_EPOCH_SECONDS = 9e12
+# From here on a double no longer holds every whole number.
+_FIRST_INEXACT = 2.0**53
 
 # `from_json` alone would let through trailing text, a quoted "NaN" and candles of any length, so the
 # shape is checked first. Possessive quantifiers keep the match linear and off the stack.
@@ -24,6 +24,7 @@ _GAP = r"[ \t\r\n]*+"
 _NUMBER = r"-?+[0-9][0-9.eE+-]*+"
 _CANDLE = rf"{_GAP}\[{_GAP}{_NUMBER}{_GAP}(?:,{_GAP}(?:{_NUMBER}|null){_GAP}){{5}}+\]{_GAP}"
 _CANDLE_ARRAY = rf"\A{_GAP}\[{_CANDLE}(?:,{_CANDLE})*+\]{_GAP}\z"
+_TIME = rf"\[{_GAP}({_NUMBER})"
 _EMPTY_ARRAY = rf"\A{_GAP}\[{_GAP}\]{_GAP}\z"
 
 
@@ -32,28 +33,30 @@ def has_failed() -> Column:
     return F.coalesce(F.col("http_status") >= 400, F.lit(True))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed more than once."""
-    return responses.select("response_id", "product_id", "granularity", "http_status", "payload").distinct()
-
-
-def decode(responses: DataFrame) -> DataFrame:
+def decode(responses: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Parse each payload and classify the response.
 
-    `outcome` is 'failed', 'empty', 'malformed' or 'ok'. `candles` is the parsed payload of an 'ok'
-    response and null for any other: one bad candle refuses its whole response.
+    `outcome` is 'failed', 'empty', 'malformed' or 'ok'. `candles` is null unless it is 'ok': one bad candle
+    refuses its whole response. Otherwise it holds those at or after `start` and before `end` in UTC.
     """
     payload = F.col("payload")
     parsed = F.when(~has_failed() & payload.rlike(_CANDLE_ARRAY), F.from_json(payload, "array<array<double>>"))
-    # Filtering a one-element array names the parsed value, so Catalyst cannot inline a second parse.
-    sound = F.filter(F.array(parsed), lambda rows: F.forall(rows, _has_sound_time))
+    # Working on a one-element array names each value, so Catalyst cannot inline a second parse.
+    named = F.transform(F.array(parsed), _name_candles)
+    sound = F.get(F.filter(named, lambda rows: F.forall(rows, lambda candle: candle.epoch_seconds.isNotNull())), 0)
+    wanted = F.filter(sound, lambda candle: epoch_within(candle.epoch_seconds, start, end))
     outcome = (
         F.when(has_failed(), "failed")
         .when(F.isnotnull("candles"), "ok")
         .when(payload.rlike(_EMPTY_ARRAY), "empty")
         .otherwise("malformed")
     )
-    return responses.withColumn("candles", F.get(sound, 0)).withColumn("outcome", outcome)
+    return responses.withColumn("candles", wanted).withColumn("outcome", outcome)
+
+
+def distinct_responses(decoded: DataFrame) -> DataFrame:
+    """Drop the copies of responses that landed more than once. The payload is left behind before the shuffle."""
+    return decoded.drop("payload", "fetched_at").dropDuplicates(["response_id"])
 
 
 def refused_responses(decoded: DataFrame) -> DataFrame:
@@ -61,20 +64,11 @@ def refused_responses(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("candles")).drop("candles").withColumnRenamed("outcome", "reason")
 
 
-def explode_candles(decoded: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
-    """One row per candle of the good responses, at or after `start` and before `end` in UTC."""
-    exploded = decoded.select(
-        "response_id", "product_id", "granularity", F.posexplode_outer("candles").alias("candle_no", "candle")
-    )
-    candle = F.col("candle")
-    candles = exploded.select(
-        *CANDLE_ORDER,
-        "product_id",
-        "granularity",
-        candle[0].cast("bigint").alias("epoch_seconds"),
-        *(candle[place].alias(name) for place, name in enumerate(PAYLOAD_VALUES, start=1)),
-    )
-    return candles.where(epoch_within("epoch_seconds", start, end))
+def explode_candles(decoded: DataFrame) -> DataFrame:
+    """One row per decoded candle."""
+    exploded = decoded.select("response_id", "product_id", "granularity", F.inline_outer("candles"))
+    columns = (*CANDLE_ORDER, *CANDLE_KEY, *PAYLOAD_VALUES)
+    return exploded.where(F.isnotnull("epoch_seconds")).select(*columns)
 
 
 def newest_candles(decoded: DataFrame) -> DataFrame:
@@ -82,9 +76,14 @@ def newest_candles(decoded: DataFrame) -> DataFrame:
     return newest(explode_candles(decoded), CANDLE_KEY, CANDLE_ORDER)
 
 
+def has_date() -> Column:
+    """Whether a candle's time lies within the range of dates. One given in microseconds does not."""
+    return utc_date("epoch_seconds").isNotNull()
+
+
 def normalize(candles: DataFrame, keep: Sequence[str] = CANDLE_ORDER) -> DataFrame:
-    """Candles as tidy price rows, named by their product and dated in UTC. Nothing is merged."""
-    return candles.select(
+    """The candles that have a date as tidy price rows, named by their product and dated in UTC. Nothing is merged."""
+    return candles.where(has_date()).select(
         *keep,
         utc_date("epoch_seconds").alias("date"),
         F.col("product_id").alias("symbol"),
@@ -93,5 +92,20 @@ def normalize(candles: DataFrame, keep: Sequence[str] = CANDLE_ORDER) -> DataFra
     )
 
 
-def _has_sound_time(candle: Column) -> Column:
-    return (candle[0] == F.rint(candle[0])) & (F.abs(candle[0]) <= MAX_EPOCH_SECONDS)
+def _name_candles(rows: Column) -> Column:
+    """Parsed candles as structs. A time that is no whole BIGINT is null, and a huge one is read from its digits."""
+
+    def named(row: Column, place: Column) -> Column:
+        values = (row[at].alias(name) for at, name in enumerate(PAYLOAD_VALUES, start=1))
+        return F.struct(place.alias("candle_no"), _whole(row[0]).alias("epoch_seconds"), *values)
+
+    def reread(candle: Column, digits: Column) -> Column:
+        return candle.withField("epoch_seconds", _whole(digits.try_cast("decimal(38, 18)")))
+
+    candles = F.transform(rows, named)
+    exact = F.zip_with(candles, F.regexp_extract_all("payload", F.lit(_TIME)), reread)
+    return F.when(F.exists(rows, lambda row: F.abs(row[0]) >= _FIRST_INEXACT), exact).otherwise(candles)
+
+
+def _whole(number: Column) -> Column:
+    return F.when(number == number.try_cast("bigint"), number.try_cast("bigint"))

@@ -21,17 +21,17 @@ def candle_range_scan(
     report: str | None = None,
 ) -> DataFrame:
     """The candles of a UTC time range at every granularity. Responses that are not good are listed at `report`."""
-    responses = candles.distinct_responses(read_feed(spark, data_dir, "candle_payloads"))
-    decoded = materialize(candles.decode(responses).drop("payload"))
+    responses = read_feed(spark, data_dir, "candle_payloads")
+    decoded = materialize(candles.distinct_responses(candles.decode(responses, start, end)))
     refused = candles.refused_responses(decoded)
     report_refused(refused, output_folder(spark, data_dir, report, "refused"), "exchange responses")
-    return candles.explode_candles(decoded, start, end)
+    return candles.explode_candles(decoded)
 
 
 def candle_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle of every good exchange response."""
-    responses = candles.distinct_responses(read_feed(spark, data_dir, "candle_payloads"))
-    return candles.explode_candles(candles.decode(responses))
+    decoded = candles.decode(read_feed(spark, data_dir, "candle_payloads"))
+    return candles.explode_candles(candles.distinct_responses(decoded))
 
 
 def candles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

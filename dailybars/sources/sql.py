@@ -22,17 +22,17 @@ SELECT *, CASE
     WHEN list_bool_and([
         coalesce(json_type(candle) = 'ARRAY' AND json_array_length(candle) = 6
             AND list_has_all(['UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'], json_type(candle, '$[*]'))
-            AND TRY_CAST(candle ->> 0 AS DOUBLE) % 1 = 0 AND abs(TRY_CAST(candle ->> 0 AS DOUBLE)) <= 9e12, false)
+            AND TRY_CAST(candle ->> 0 AS DOUBLE) % 1 = 0 AND TRY_CAST(candle ->> 0 AS BIGINT) IS NOT NULL, false)
         FOR candle IN json_extract(body, '$[*]')]) THEN 'ok'
     ELSE 'malformed' END AS outcome
 FROM (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM candle_payloads)
 """
 
 CANDLES = f"""
-SELECT response_id, candle_no::INT AS candle_no, product_id, granularity, candle[1]::BIGINT AS epoch_seconds,
+SELECT response_id, candle_no::INT AS candle_no, product_id, granularity, time::BIGINT AS epoch_seconds,
        candle[2] AS low, candle[3] AS high, candle[4] AS open, candle[5] AS close, candle[6] AS volume
 FROM (
-    SELECT *, unnest(parsed) AS candle, unnest(range(len(parsed))) AS candle_no
+    SELECT *, unnest(parsed) AS candle, unnest(range(len(parsed))) AS candle_no, unnest(body ->> '$[*][0]') AS time
     FROM (SELECT *, TRY_CAST(body::JSON AS DOUBLE[][]) AS parsed FROM ({RESPONSE_OUTCOMES}) WHERE outcome = 'ok'))
 """
 
@@ -42,9 +42,9 @@ WHERE epoch_seconds >= epoch(TIMESTAMP '2025-02-01') AND epoch_seconds < epoch(T
 """
 
 DAILY_CANDLES = f"""
-SELECT response_id, candle_no, make_timestamp(epoch_seconds * 1000000)::DATE AS date, product_id AS symbol,
-       open, high, low, close, volume, 'coinbase_exchange' AS source
-FROM ({CANDLES}) WHERE granularity = 86400
+SELECT response_id, candle_no, TRY(DATE '1970-01-01' + floor(epoch_seconds / 86400)::INT) AS date,
+       product_id AS symbol, open, high, low, close, volume, 'coinbase_exchange' AS source
+FROM ({CANDLES}) WHERE granularity = 86400 AND date IS NOT NULL
 """
 
 FUND_QUOTES = f"""

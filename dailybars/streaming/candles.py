@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailybars.functions.dates import DAY, HOUR, MINUTE, slot_number, utc_time
+from dailybars.functions.dates import DAY, HOUR, LAST_SECOND, MINUTE, slot_number, utc_time
 from dailybars.operators.bars import bar_aggregates
 from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import persisted
@@ -52,10 +52,10 @@ class CandleIngest(StreamJob):
         return candles.decode(responses)
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        with persisted(rows):
+        with persisted(rows), persisted(candles.newest_candles(rows)) as newest:
             concurrently(
                 self.spark,
-                lambda: self.output.upsert(candles.newest_candles(rows), CANDLE_ORDER),
+                lambda: self.output.upsert(newest, CANDLE_ORDER),
                 lambda: self.quarantine(candles.refused_responses(rows), increment),
             )
 
@@ -64,7 +64,8 @@ class HourlyBars(StreamJob):
     """Keep hourly bars of one-minute candles.
 
     A refetched candle can lower a high, which no running aggregate could undo. So the minutes are
-    kept, and the bars of the days that an increment touches are derived from them again.
+    kept, and the bars of the days that an increment touches are derived from them again. A candle
+    whose hour no timestamp can hold is quarantined alone.
     """
 
     feeds = ("candle_payloads",)
@@ -78,8 +79,11 @@ class HourlyBars(StreamJob):
         return candles.decode(responses.where(F.col("granularity") == MINUTE)).drop("payload", "outcome")
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
+        hour = F.floor(F.col("epoch_seconds") / HOUR)
+        has_hour = F.abs(hour) <= LAST_SECOND // HOUR
         with persisted(candles.newest_candles(rows)) as minutes:
-            days = self.minutes.upsert(minutes, CANDLE_ORDER)
-        hour_start = utc_time(F.floor(F.col("epoch_seconds") / HOUR) * HOUR).alias("hour_start")
+            days = self.minutes.upsert(minutes.where(has_hour), CANDLE_ORDER)
+            self.quarantine(minutes.where(~has_hour), increment)
+        hour_start = utc_time(hour * HOUR).alias("hour_start")
         hours = self.minutes.read(days).groupBy("product_id", hour_start)
         self.output.replace_partitions(hours.agg(*bar_aggregates("epoch_seconds", "n_candles")))

@@ -21,7 +21,7 @@ SELECT product_id, granularity, epoch_seconds, open, high, low, close, volume, r
 
 HOURLY_BARS = f"""
 SELECT product_id, date_trunc('hour', moment) AS hour_start, {BAR_AGGREGATES}, count(*) AS n_candles
-FROM ({NEWEST_CANDLES}) WHERE granularity = 60 GROUP BY 1, 2
+FROM ({NEWEST_CANDLES}) WHERE granularity = 60 AND moment IS NOT NULL GROUP BY 1, 2
 """
 
 HEALTH_SPANS = """

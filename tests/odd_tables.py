@@ -42,7 +42,7 @@ BAD_PAYLOADS = (
     "[[1704067200,1,2,3,4,5],[1704153600,1,2,3e,4,5]]",
     "[[1704067200.5,1,2,3,4,5]]",
     "[[null,1,2,3,4,5]]",
-    "[[1704067200000000000,1,2,3,4,5]]",
+    "[[9223372036854775808,1,2,3,4,5]]",
 )
 
 # Clocks in New York skip from 02:00 to 03:00 on this day.

@@ -140,3 +140,12 @@ def test_an_extract_never_writes_over_its_own_input(spark, tmp_path, extract, ta
     with pytest.raises(InputError, match="overlaps"):
         extract(spark, f"file://{tmp_path}/landed", f"{tmp_path}/{target}")
     assert files_under(tmp_path) == before
+
+
+def test_a_time_without_a_date_costs_only_its_own_candle(spark, tmp_path, output):
+    times = [NEW_YEAR, NEW_YEAR * 10**6, 2**63 - 1]
+    landed = [response(1, [[time, *CANDLE[1:]] for time in times])]
+    source = save(tmp_path / "candle_payloads.parquet", landed, CANDLE_PAYLOADS)
+    assert tuples(candle_range_scan(spark, str(tmp_path), None, None), "epoch_seconds") == [(time,) for time in times]
+    assert tuples(extract_candles(spark, source, output), "date") == [(day(1),)]
+    assert refusals(spark, output, "candle_no", "reason") == [(1, "undated"), (2, "undated")]

@@ -107,6 +107,12 @@ def test_a_payload_is_parsed_once(large, odd_dir, plan_of, query):
     assert plan_of(query(large, odd_dir), "formatted").count("from_json(") == 1
 
 
+@pytest.mark.parametrize("query", [sources.candle_payload_scan, quality.candle_response_audit])
+def test_no_shuffle_carries_a_payload(large, odd_dir, plan_of, query):
+    exchanges = [node for node in plan_of(query(large, odd_dir), "formatted").split("\n\n") if ") Exchange" in node]
+    assert exchanges and not any("payload" in node for node in exchanges)
+
+
 def test_reading_some_partitions_prunes_the_others(large, odd_dir, plan_of):
     plan = plan_of(trial_copy(large, odd_dir, MACRO).macro.read([202409, 202410]))
     assert "IN (202409,202410)" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
