@@ -1,9 +1,11 @@
 """The single steps of the extracts and loads on a data folder, to inspect what each of them does."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailybars.market import ETF, METRIC_NAMES
+from dailybars.market import ETF, MACRO_FIELD, METRIC_NAMES, QUOTE_FIELDS
 from dailybars.operators import merge, reshape, staging
 from dailybars.runtime.scratch import materialize
 from dailybars.sources import wide
@@ -28,7 +30,8 @@ def prices_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed quote cells pivoted to one row per download, time and ticker, under the vendor's field names."""
-    return reshape.download_bars(usable_cells(read_feed(spark, data_dir, "etf_frames")))
+    cells = usable_cells(read_feed(spark, data_dir, "etf_frames"))
+    return reshape.download_bars(cells, reshape.fields_in(cells))
 
 
 def prices_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +39,17 @@ def prices_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.conform_prices(prices_pivot(spark, data_dir), "quote_time", BAR_ORDER)
 
 
-def macro_close_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plain closes of the macro tickers in the wide quote table, missing ones included."""
-    proxies = wide.drop_copies(wide.flatten(read_wide_quotes(spark, data_dir), list(METRIC_NAMES)))
-    return reshape.unpivot(proxies.drop("fetched_at"), "close").drop("field")
+def macro_close_unpivot(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = tuple(METRIC_NAMES), field: str | None = None
+) -> DataFrame:
+    """The plain closes of the macro tickers in the wide quote table, missing ones included.
+
+    `tickers=None` takes all. The field is by default the vendor's `Close`, or `close` in a table without that.
+    """
+    proxies = wide.drop_copies(wide.flatten(read_wide_quotes(spark, data_dir), tickers))
+    has_vendor_header = any(cell.field == MACRO_FIELD for cell in wide.value_cells(proxies))
+    field = field or (MACRO_FIELD if has_vendor_header else QUOTE_FIELDS[MACRO_FIELD])
+    return reshape.unpivot(proxies.drop("fetched_at"), field).drop("field")
 
 
 def macro_metric_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Between wide quotes, long cells (`field`, `symbol`, `value`) and tidy rows."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,30 @@ def pivot(cells: DataFrame, keys: Sequence[str], fields: Sequence[str], order: C
     """One row per key and one column per field, holding its first non-missing value by `order`.
 
     Rows with a null key and keys without any value disappear. A value in a field that was not asked
-    for still gives its key a row.
+    for still gives its key a row. Spark cannot tell `Close` from `close`, so a field whose name is taken
+    in any case gets a numbered column, such as `close_1`.
     """
     filled = cells.dropna(subset=list(keys)).where(is_present("value"))
-    field = F.col("field")
-    return filled.groupBy(*keys).agg(*(F.min_by("value", F.when(field == name, order)).alias(name) for name in fields))
+    firsts = [F.min_by("value", F.when(F.col("field") == name, order)) for name in fields]
+    pivoted = filled.groupBy(*keys).agg(*firsts) if firsts else filled.select(*keys).distinct()
+    return pivoted.toDF(*_unambiguous([*keys, *fields]))
 
 
-def download_bars(cells: DataFrame) -> DataFrame:
+def fields_in(cells: DataFrame) -> list[str]:
+    """The fields that hold any value, in order."""
+    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    filled = cells.where(is_present("value")).select("field").dropna().distinct()
+    found = {row.field for row in filled.limit(limit + 1).collect()}
+    if len(found) > limit:
+        raise HeaderError(f"The cells name more fields than the {limit} that spark.sql.pivotMaxValues allows")
+    return sorted(found)
+
+
+def download_bars(cells: DataFrame, fields: Sequence[str] = tuple(QUOTE_FIELDS)) -> DataFrame:
     """One row per download, time and ticker. Of repeated cells the leftmost wins, then the topmost."""
     # Packed into one integer, the order keeps the pivot a hash aggregation.
     order = F.shiftleft(F.col("cell_no").cast("bigint"), 32) + F.col("row_no")
-    return pivot(cells, (*BAR_ORDER, "symbol"), list(QUOTE_FIELDS), order)
+    return pivot(cells, (*BAR_ORDER, "symbol"), fields, order)
 
 
 def collapse(wide: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
@@ -73,7 +86,9 @@ def collapse(wide: DataFrame, time: str, order: Sequence[str]) -> DataFrame:
 
 def conform_prices(bars: DataFrame, time: str, keep: Sequence[str] = ()) -> DataFrame:
     """Pivoted quotes as tidy price rows. Only the adjusted close may be absent; other fields are dropped."""
-    named = bars.toDF(*(QUOTE_FIELDS.get(name, name) for name in bars.columns))
+    renamed = {tidy: field for field, tidy in QUOTE_FIELDS.items() if field in bars.columns}
+    sources = {name: name for name in (*keep, time, "symbol", *BAR_VALUES) if name in bars.columns} | renamed
+    named = bars.select(*(quoted(source).alias(name) for name, source in sources.items()))
     if lacking := [name for name in (time, "symbol", *CANDLE_VALUES) if name not in named.columns]:
         raise HeaderError(f"The quotes lack {', '.join(lacking)}")
     return named.select(
@@ -106,3 +121,13 @@ def conform_macro(labelled: DataFrame, time: str, keep: Sequence[str] = ()) -> D
         F.lit(QUOTE_SOURCE).alias("source"),
         F.lit(MACRO_MARKET).alias("asset_type"),
     )
+
+
+def _unambiguous(names: Sequence[str]) -> list[str]:
+    """The names, numbered where they differ only in case from an earlier one or from a usual field among them."""
+    taken, result = {name.lower() for name in names if name in QUOTE_FIELDS}, []
+    for name in names:
+        spellings = chain([name], (f"{name}_{number}" for number in count(1)))
+        result.append(name if name in QUOTE_FIELDS else next(one for one in spellings if one.lower() not in taken))
+        taken.add(result[-1].lower())
+    return result

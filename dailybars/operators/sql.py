@@ -41,6 +41,11 @@ SELECT download_id, quote_time, symbol,
 FROM ({FRAME_CELLS}) WHERE table_name = 'etf_frames' AND value IS NOT NULL GROUP BY ALL
 """
 
+PIVOTED_CELLS = f"""
+PIVOT (FROM ({FRAME_CELLS}) WHERE table_name = 'etf_frames' AND value IS NOT NULL)
+ON field USING first(value ORDER BY cell_no, row_no) GROUP BY download_id, quote_time, symbol
+"""
+
 TIDY_QUOTES = f"""
 SELECT download_id, quote_time, quote_time::DATE AS date, symbol, "Open" AS open, "High" AS high, "Low" AS low,
        "Close" AS close, "Adj Close" AS adj_close, "Volume" AS volume, 'yahoo_finance' AS source

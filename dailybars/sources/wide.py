@@ -21,7 +21,9 @@ from dailybars.functions.tickers import check_tickers
 log = logging.getLogger(__name__)
 
 SEPARATOR = "__"
+# The columns that identify and date a row of a landed table.
 ROW_ID = ("download_id", "row_no")
+LANDED_TIME = "quote_time"
 
 
 class HeaderCell(NamedTuple):
@@ -46,10 +48,10 @@ def header(wide: DataFrame) -> list[HeaderCell]:
     cells = []
     for top in wide.schema:
         if isinstance(top.dataType, T.StructType):
-            cells += [HeaderCell(top.name, _ticker(member), (top.name, member)) for member in top.dataType.names]
+            cells += [HeaderCell(top.name, ticker_or_none(name), (top.name, name)) for name in top.dataType.names]
         else:
             field, _, rest = top.name.partition(SEPARATOR)
-            cells.append(HeaderCell(field if _ticker(rest) else top.name, _ticker(rest), (top.name,)))
+            cells.append(HeaderCell(field if ticker_or_none(rest) else top.name, ticker_or_none(rest), (top.name,)))
     return cells
 
 
@@ -66,9 +68,9 @@ def row_columns(wide: DataFrame) -> list[Column]:
     return [cell.value.alias(cell.field) for cell in header(wide) if cell.ticker is None]
 
 
-def time_column(wide: DataFrame) -> str:
-    """The column that dates a row: `Date`, else `date`, else `quote_time`, else the first."""
-    return next((name for name in ("Date", "date", "quote_time") if name in wide.columns), wide.columns[0])
+def time_column(names: Sequence[str]) -> str:
+    """The column that dates a row: `Date`, else `date`, else the first."""
+    return next((name for name in ("Date", "date") if name in names), names[0])
 
 
 def drop_copies(wide: DataFrame) -> DataFrame:
@@ -84,8 +86,9 @@ def flatten(wide: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
 
 
 def with_date(wide: DataFrame) -> DataFrame:
-    """Call the column that dates a row `date`, and make it a wall-clock time."""
-    dated = wide.withColumnRenamed(time_column(wide), "date")
+    """Call the column that dates a row `date`, and make it a wall-clock time. A landed table has its own."""
+    is_landed = {*ROW_ID, LANDED_TIME} <= set(wide.columns) and time_column(wide.columns) in ROW_ID
+    dated = wide.withColumnRenamed(LANDED_TIME if is_landed else time_column(wide.columns), "date")
     return dated.withColumn("date", F.col("date").cast("timestamp_ntz"))
 
 
@@ -103,5 +106,6 @@ def scan(wide: DataFrame, tickers: Sequence[str], start: Bound, end: Bound = Non
     return drop_copies(flat)
 
 
-def _ticker(name: str) -> str | None:
+def ticker_or_none(name: str) -> str | None:
+    """The ticker that part of a header names. The vendor leaves it blank or 'nan' where there is none."""
     return name if name.strip() and name != "nan" else None

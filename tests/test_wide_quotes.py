@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dailybars.errors import EmptyResultError, HeaderError
 from dailybars.market import BAR_VALUES
-from dailybars.operators import reshape
+from dailybars.operators import queries, reshape
+from dailybars.schemas import QUOTE_FRAMES
 from dailybars.sources import wide
 from dailybars.sources.tables import read_wide_quotes
-from tests.builders import NAN, tuples
+from tests.builders import NAN, full_bar, quote_frame, save, tuples
 from tests.comparison import assert_matches
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
@@ -106,3 +107,28 @@ def test_only_the_adjusted_close_is_optional(spark):
     ]
     with pytest.raises(HeaderError, match="volume"):
         reshape.conform_prices(bars.drop("Volume"), "time")
+
+
+def test_a_flat_table_is_dated_by_its_first_column_even_if_it_has_a_quote_time(spark):
+    names = "Datetime timestamp_ntz, quote_time timestamp_ntz, Close__IBIT double"
+    quotes = spark.createDataFrame([(TUESDAY, MONDAY, 1.0)], names)
+    assert tuples(wide.scan(quotes, ["IBIT"], TUESDAY), "date") == [(TUESDAY,)]
+
+
+def test_the_pivot_has_the_fields_that_hold_values_so_the_guard_can_fire(spark, tmp_path):
+    cells = [("Close", "A", 1.0), ("close", "A", 2.0), ("CLOSE", "A", 3.0), ("Dividends", "A", 4.0), ("Open", "A", NAN)]
+    save(tmp_path / "etf_frames.parquet", [quote_frame(1, 0, MONDAY, cells)], QUOTE_FRAMES)
+    bar = queries.prices_pivot(spark, str(tmp_path)).drop("download_id", "quote_time", "symbol").first()
+    assert bar.asDict() == {"CLOSE_1": 3.0, "Close": 1.0, "Dividends": 4.0, "close_2": 2.0}
+    with pytest.raises(HeaderError, match="open, high, low, volume"):
+        queries.prices_conform(spark, str(tmp_path))
+
+    save(tmp_path / "etf_frames.parquet", [quote_frame(1, 0, MONDAY, cells + full_bar("A", 9.0))], QUOTE_FRAMES)
+    assert tuples(queries.prices_conform(spark, str(tmp_path)), "open", "close") == [(9.0, 1.0)]
+
+
+def test_any_ticker_s_close_melts_under_the_vendor_s_header(spark, tmp_path):
+    names = "Date timestamp_ntz, `Close__^VIX` double, `Close__GC=F` double, `Adj Close__GC=F` double"
+    spark.createDataFrame([(MONDAY, 1.0, 2.0, 3.0)], names).write.parquet(str(tmp_path / "quotes_nested.parquet"))
+    assert tuples(queries.macro_close_unpivot(spark, str(tmp_path))) == [(MONDAY, "GC=F", 2.0)]
+    assert tuples(queries.macro_close_unpivot(spark, str(tmp_path), None), "symbol") == [("GC=F",), ("^VIX",)]
