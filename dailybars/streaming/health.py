@@ -1,12 +1,12 @@
 """Streams that watch the exchange feed's failures. They never read a payload."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailybars.functions import ColumnOrName
 from dailybars.functions.dates import DAY, HOUR, seconds, slot_number, utc_time
-from dailybars.operators.merge import stack
-from dailybars.operators.skew import lookup
-from dailybars.runtime.scratch import persisted
+from dailybars.operators.merge import newest, stack
+from dailybars.runtime.scratch import materialize, persisted, release
 from dailybars.schemas import BIGINT, INT, STRING, TIME, schema
 from dailybars.sources.candles import has_failed
 from dailybars.sources.keyed_table import TableSpec
@@ -14,6 +14,7 @@ from dailybars.streaming.job import StreamJob
 
 RATE_LIMITED = 429
 SPAN_HOURS = 6
+WEEK = 7 * DAY
 
 # Copies of a response share its time, so they always meet in one partition.
 CALLS = TableSpec(
@@ -30,12 +31,13 @@ SPANS = TableSpec(
     "day",
     lambda: slot_number("span_start", DAY),
 )
+# An outage is filed under every week that it touches, so that a new failure finds it however long ago it began.
 OUTAGES = TableSpec(
     "outages",
-    schema(product_id=STRING, first_failure=TIME, last_failure=TIME, n_failures=BIGINT),
-    ("product_id", "first_failure"),
+    schema(product_id=STRING, first_failure=TIME, last_failure=TIME, n_failures=BIGINT, week_no=BIGINT),
+    ("product_id", "first_failure", "week_no"),
     "week",
-    lambda: slot_number("first_failure", 7 * DAY),
+    lambda: F.col("week_no"),
 )
 
 
@@ -63,8 +65,8 @@ class FeedHealth(StreamJob):
 class OutageSessions(StreamJob):
     """Keep each product's outages: failures that follow one another within `max_pause` seconds.
 
-    Only the outages near an increment's failures are worked out again. When a late failure moves an
-    outage's start or joins it to an earlier one, the row under its old start stays with 0 failures.
+    Only the outages of an increment's products that are near its failures are worked out again. When a late
+    failure moves an outage's start or joins it to an earlier one, the row under its old start stays with 0 failures.
     """
 
     feeds = ("candle_payloads",)
@@ -76,33 +78,40 @@ class OutageSessions(StreamJob):
         self.output = self.table(OUTAGES)
 
     def read(self) -> DataFrame:
-        return self.output.read().where(F.col("n_failures") > 0)
+        is_first_week = F.col("week_no") == slot_number("first_failure", WEEK)
+        return self.output.read().where(is_first_week & (F.col("n_failures") > 0)).drop("week_no")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return responses.where(has_failed()).select(*CALLS.schema.names)
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        days = self.failures.insert_new(rows.distinct())
-        if not days:
+        if not self.failures.insert_new(rows.distinct()):
             return
         self.output.begin_write()
-        nearby, affected = self._surroundings(days[0], days[-1])
-        with persisted(outages(affected, self.max_pause)) as fresh:
-            absorbed = nearby.join(fresh, list(OUTAGES.keys), "left_anti").withColumn("n_failures", F.lit(0))
-            self.output.upsert(stack([fresh, absorbed]))
-
-    def _surroundings(self, first_day: int, last_day: int) -> tuple[DataFrame, DataFrame]:
-        """The stored outages that failures on some days could extend, and all failures of those days and outages."""
-        start, end = utc_time(F.lit(first_day * DAY)), utc_time(F.lit((last_day + 1) * DAY))
-        first, last, pause = F.col("first_failure"), F.col("last_failure"), seconds(self.max_pause)
-        nearby = self.read().where((last >= start - pause) & (first <= end + pause))
-
-        outermost = (F.least(start, F.min(first)), F.greatest(end, F.max(last)))
-        earliest_day, latest_day = nearby.agg(*(slot_number(time, DAY) for time in outermost)).first()
-        reach = nearby.groupBy("product_id").agg(F.min(first).alias("since"), F.max(last).alias("until"))
-        failures = lookup(self.failures.read(range(earliest_day, latest_day + 1)), reach, ["product_id"], "left")
+        time, pause = F.col("fetched_at"), seconds(self.max_pause)
+        touched = materialize(rows.select("product_id", _slots(time - pause, time + pause, DAY, "day")).distinct())
+        nearby = materialize(self._stored_outages(touched))
+        fresh = outages(self._failures_around(touched, nearby), self.max_pause)
+        latest = newest(stack([fresh, nearby.withColumn("n_failures", F.lit(0))]), OUTAGES.keys[:2], ["n_failures"])
+        with persisted(latest.select("*", _slots("first_failure", "last_failure", WEEK, "week_no"))) as filed:
+            self.output.upsert(filed)
+        release(touched, nearby)
+
+    def _stored_outages(self, touched: DataFrame) -> DataFrame:
+        """The outages that reach into a product's touched days. Only those days' weeks are read."""
+        weeks = touched.withColumn("week_no", F.floor(F.col("day") * DAY / WEEK))
+        stored = self.output.read(self.output.partitions_of(weeks)).where(F.col("n_failures") > 0)
+        reaches = F.col("day").between(slot_number("first_failure", DAY), slot_number("last_failure", DAY))
+        return stored.join(weeks, ["product_id", "week_no"]).where(reaches).drop("week_no", "day").distinct()
+
+    def _failures_around(self, touched: DataFrame, nearby: DataFrame) -> DataFrame:
+        """A product's failures on its touched days or within its nearby outages. Only those days are read."""
+        spans = stack([touched, nearby.select("*", _slots("first_failure", "last_failure", DAY, "day"))])
+        failures = self.failures.read([row.day for row in spans.select("day").distinct().collect()])
         time = F.col("fetched_at")
-        return nearby, failures.where(((time >= start) & (time < end)) | time.between(F.col("since"), F.col("until")))
+        same_day = (failures.product_id == spans.product_id) & (slot_number(time, DAY) == spans.day)
+        within = spans.first_failure.isNull() | time.between(spans.first_failure, spans.last_failure)
+        return failures.join(spans, same_day & within, "left_semi")
 
 
 def health_spans(calls: DataFrame) -> DataFrame:
@@ -136,3 +145,8 @@ def outages(failures: DataFrame, max_pause: int) -> DataFrame:
         F.min("first").alias("first_failure"), F.max("last").alias("last_failure"), F.sum("n").alias("n_failures")
     )
     return merged.drop("outage_no")
+
+
+def _slots(first: ColumnOrName, last: ColumnOrName, width: int, name: str) -> Column:
+    """A row for every slot of `width` seconds from one time to another."""
+    return F.explode(F.sequence(slot_number(first, width), slot_number(last, width))).alias(name)

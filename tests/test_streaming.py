@@ -12,7 +12,7 @@ from dailybars.streaming.candles import CandleIngest, HourlyBars
 from dailybars.streaming.health import FeedHealth, OutageSessions
 from dailybars.streaming.macro import BenchmarkMacroJoin, LatestMacro
 from dailybars.streaming.prices import PriceUpsert, RevisionAlerts
-from tests.builders import NAN, NEW_YEAR, day, quote_frame, raw_row, response, save, tuples
+from tests.builders import NAN, NEW_YEAR, day, files_under, quote_frame, raw_row, response, save, tuples
 
 # A Thursday, when a new day and a new weekly partition begin.
 MIDNIGHT = datetime(2024, 1, 4)
@@ -125,6 +125,23 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path):
     assert in_seconds(rig.deliver([failure(2, 500), failure(7, 1101)])) == [(-700, 1701, 6)]
 
 
+def test_a_late_failure_extends_a_weeks_long_outage_and_leaves_other_products_alone(spark, tmp_path):
+    week, rig = 7 * 86400, Rig(spark, tmp_path, OutageSessions, 2 * 86400)
+    rig.deliver([*(failure(step, step * 2 * 86400) for step in range(9)), failure(20, -5 * week, "OTHER")])
+    before = files_under(rig.new_job().output.path)
+    outages = rig.deliver([failure(21, 18 * 86400), failure(22, -9 * week)])
+    assert tuples(outages, "product_id", "n_failures") == [("BTC-USD", 1), ("BTC-USD", 10), ("OTHER", 1)]
+    assert len(before.items() & files_under(rig.new_job().output.path).items()) == 1
+
+
+def test_a_candle_without_an_hour_is_stored_but_makes_no_bar(spark, tmp_path):
+    landed = [response(1, [[time, 1, 2, 1, 2, 5] for time in (NEW_YEAR, NEW_YEAR * 10**6)], granularity=60)]
+    assert Rig(spark, tmp_path / "store", CandleIngest).deliver(landed).count() == 2
+    hourly = Rig(spark, tmp_path / "hourly", HourlyBars)
+    assert tuples(hourly.deliver(landed), "hour_start") == [(datetime(2024, 1, 1),)]
+    assert tuples(spark.read.parquet(hourly.new_job().quarantine_path), "candle_no") == [(1,)]
+
+
 def test_the_macro_board_takes_late_corrections_of_both_dates(spark, tmp_path):
     def gold(download_id, day_number, value):
         return quote_frame(download_id, day_number, datetime(2024, 1, day_number), [("Close", "GC=F", value)])
