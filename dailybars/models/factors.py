@@ -6,26 +6,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dailybars.models.histories import MATRIX_CELLS
 from dailybars.models.vectors import Vectors
 
 # Eigenvalues this far below the greatest are rounding noise, and residuals this small are converged.
 TOLERANCE = 1e-11
-EXTRA_DIRECTIONS = 29
+EXTRA_DIRECTIONS = 61
 
 
-def principal_components(vectors: Vectors, count: int = 3, max_gram_cells: int = MATRIX_CELLS) -> DataFrame:
+def principal_components(vectors: Vectors, count: int = 3) -> DataFrame:
     """Each component's `score` per date and its share of the total sum of squares; fewer if the rank is lower.
 
-    The matrix has a row per symbol but only a column per date. One pass adds up its date-by-date Gram
-    matrix, whose size does not depend on the number of symbols. A calendar too long for that (about
-    eight years) is handled by subspace iteration, which takes more passes but never forms that matrix.
+    The matrix has a row per symbol but only a column per date. Each pass over it multiplies one block of
+    directions by its date-by-date Gram matrix, which is never formed.
     """
     days = len(vectors.calendar)
-    if days**2 <= max_gram_cells:
-        values, directions = np.linalg.eigh(vectors.total(lambda block: block.T @ block, (days, days)))
-    else:
-        values, directions = _leading_subspace(vectors, count)
+    values, directions = _block_krylov(vectors, count)
     leading = [at for at in np.argsort(-values)[:count] if values[at] > TOLERANCE * values.max()]
     table = pa.table(
         {
@@ -38,17 +33,25 @@ def principal_components(vectors: Vectors, count: int = 3, max_gram_cells: int =
     return vectors.rows.sparkSession.createDataFrame(table)
 
 
-def _leading_subspace(vectors: Vectors, count: int, max_passes: int = 500) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues, ascending, and eigenvectors of the Gram matrix, of which the last `count` have converged."""
-    image = np.random.default_rng(0).standard_normal((len(vectors.calendar), count + EXTRA_DIRECTIONS))
-    for _ in range(max_passes):
-        basis = np.linalg.qr(image).Q
-        image = vectors.total(partial(_gram_times, basis), basis.shape)
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        residuals = np.linalg.norm(image @ rotation - basis @ rotation * values, axis=0)
+def _block_krylov(vectors: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenvalues, ascending, and eigenvectors of the Gram matrix, of which the last `count` have converged.
+
+    Every pass widens the basis by a block, so at the latest it spans all dates and the result is exact.
+    """
+    days = len(vectors.calendar)
+    basis = images = np.zeros((days, 0))
+    values, directions = np.zeros(0), basis
+    image = np.random.default_rng(0).standard_normal((days, count + EXTRA_DIRECTIONS))
+    while basis.shape[1] < days:
+        block = np.linalg.qr(np.hstack([basis, image])).Q[:, basis.shape[1] :]
+        image = vectors.total(partial(_gram_times, block), block.shape)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        directions = basis @ rotation
+        residuals = np.linalg.norm(images @ rotation - directions * values, axis=0)
         if residuals[-count:].max() <= TOLERANCE * values[-1]:
-            return values, basis @ rotation
-    raise RuntimeError(f"The leading components did not separate from the others in {max_passes} passes")
+            break
+    return values, directions
 
 
 def _gram_times(basis: np.ndarray, block: np.ndarray) -> np.ndarray:

@@ -1,13 +1,12 @@
 """Each asset's most similar others, by the dot product of their return vectors.
 
-Up to `exhaustive_limit` symbols, comparing everything is the cheaper way. Beyond it the vectors are
-clustered into cells and a symbol searches only its nearest cells. How many is measured, not guessed:
-the exact peers of some test symbols show how deep a search must go to find the wanted share of them.
+The vectors are grouped into cells, and each symbol searches the most promising ones first. Its depth is
+its own: it goes on to three times as many cells for as long as the last ones improved its peers, and it
+skips cells that provably cannot. Symbols in a clear sector stop early, and loners search on.
 """
 
-import logging
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,44 +15,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.models import tiles
-from dailybars.models.clusters import rough_clusters
-from dailybars.models.histories import MATRIX_CELLS, blocks, dense
+from dailybars.models.cells import index_vectors
+from dailybars.models.histories import dense
 from dailybars.models.vectors import Vectors
-from dailybars.runtime.scratch import materialize
+from dailybars.runtime.scratch import materialize, release
 
-log = logging.getLogger(__name__)
+FIRST_DEPTH, DEEPENING = 2, 3
+_NO_FLOOR = -2.0
+_PAIRS = "name string, partner string, strength double"
 
-CALIBRATION_SYMBOLS = 1000
 
-
-def correlated_peers(
-    vectors: Vectors, count: int = 5, recall: float = 0.96, exhaustive_limit: int = 30_000
-) -> DataFrame:
+def correlated_peers(vectors: Vectors, count: int = 5) -> DataFrame:
     """Every symbol's `count` peers with their `place` and true `similarity`."""
-    if vectors.count <= exhaustive_limit:
-        everyone = tiles.in_one_cell(vectors.rows, vectors.count)
-        found = _search(everyone, everyone, vectors.calendar, count)
-    else:
-        found = _search_nearby_cells(vectors, count, recall)
+    found = vectors.rows.sparkSession.createDataFrame([], f"{_PAIRS}, place int, depth int").limit(0)
+    if vectors.count:
+        found = _deepen(vectors, found, count)
     return found.selectExpr("name AS symbol", "place", "partner AS peer", "strength AS similarity")
 
 
-def _search_nearby_cells(vectors: Vectors, count: int, recall: float) -> DataFrame:
-    n_cells = max(1, min(math.isqrt(vectors.count), MATRIX_CELLS // len(vectors.calendar)))
-    means = rough_clusters(vectors, n_cells, passes=3).means
-    centres = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), np.finfo(float).tiny)
+def _deepen(vectors: Vectors, found: DataFrame, count: int) -> DataFrame:
+    distinct = materialize(_without_surplus_copies(vectors.rows, count + 1))
+    cells, placed = index_vectors(Vectors(distinct, distinct.count(), vectors.calendar))
+    n_cells = len(cells.parents)
+    candidates = tiles.in_cells(placed, n_cells)
 
-    candidates = materialize(_in_cells(_without_surplus_copies(vectors.rows, count + 1), vectors.calendar, centres, 1))
-    depth = _depth_for_recall(vectors, candidates, centres, count, recall)
-    log.info("Searching %d of %d cells per symbol", depth, len(centres))
-    seekers = _in_cells(vectors.rows, vectors.calendar, centres, depth)
-    sides = (tiles.in_cells(rows, len(centres)) for rows in (seekers, candidates))
-    found = materialize(_search(*sides, vectors.calendar, count))
+    seekers, searched, depth = vectors.rows.withColumn("floor", F.lit(_NO_FLOOR)), 0, FIRST_DEPTH
+    while searched < n_cells and not seekers.isEmpty():
+        routed = materialize(cells.route(seekers, searched, depth))
+        visits = tiles.in_cells(routed.withColumn("cell", F.explode("cells")), n_cells)
+        fresh = _search(visits, candidates, vectors.calendar, count).withColumn("depth", F.lit(depth))
+        earlier, found = found, materialize(tiles.top_places(found.unionByName(fresh), count))
+        release(earlier, routed)
 
-    # A symbol whose cells held too few others searches everywhere.
-    served = found.where(F.col("place") == count).select("name")
-    rest = _search_all(materialize(vectors.rows.join(served, "name", "left_anti")), candidates, vectors.calendar, count)
-    return found.join(served, "name", "left_semi").unionByName(rest)
+        floor = F.when(F.count("*") == count, F.min("strength")).alias("floor")
+        progress = found.groupBy("name").agg(floor, F.max("depth").alias("improved_at"))
+        seekers = vectors.rows.join(progress, "name", "left").where(F.isnull("floor") | (F.col("improved_at") == depth))
+        seekers, searched, depth = seekers.fillna({"floor": _NO_FLOOR}), depth, depth * DEEPENING
+    release(distinct, placed)
+    return found
 
 
 def _without_surplus_copies(rows: DataFrame, needed: int) -> DataFrame:
@@ -62,41 +61,16 @@ def _without_surplus_copies(rows: DataFrame, needed: int) -> DataFrame:
     return rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= needed).drop("copy_no")
 
 
-def _depth_for_recall(vectors: Vectors, candidates: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    testers = materialize(vectors.rows.orderBy(F.xxhash64("name"), "name").limit(CALIBRATION_SYMBOLS))
-    exact = _search_all(testers, candidates, vectors.calendar, count)
-    located = exact.join(candidates.select(F.col("name").alias("partner"), "cell"), "partner")
-    depths = _in_cells(testers, vectors.calendar, centres, len(centres)).select("name", "cell", "depth")
-    return located.join(depths, ["name", "cell"]).agg(F.percentile_approx("depth", recall)).first()[0] or 1
-
-
-def _in_cells(rows: DataFrame, calendar: np.ndarray, centres: np.ndarray, depth: int) -> DataFrame:
-    """Repeat each vector for its nearest cells, numbered by `depth` from 1."""
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, max(centres.shape)):
-            order = np.argsort(-dense(batch, calendar) @ centres.T, axis=1)[:, :depth].astype(np.int32)
-            offsets = np.arange(0, order.size + 1, depth, dtype=np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, order.ravel()))
-
-    placed = materialize(rows.mapInArrow(nearest, f"{rows.schema.toDDL()}, cells array<int>"))
-    repeated = placed.select(*rows.columns, F.posexplode("cells").alias("depth", "cell"))
-    return repeated.withColumn("depth", F.col("depth") + 1)
-
-
-def _search_all(seekers: DataFrame, candidates: DataFrame, calendar: np.ndarray, count: int) -> DataFrame:
-    return _search(*(tiles.in_one_cell(rows, rows.count()) for rows in (seekers, candidates)), calendar, count)
-
-
 def _search(seekers: tiles.Side, candidates: tiles.Side, calendar: np.ndarray, count: int) -> DataFrame:
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("name")
-        similarities = dense(left, calendar) @ dense(right, calendar).T
+    def prepare(right: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        return partial(score, right, dense(right, calendar))
+
+    def score(right: pa.Table, matrix: np.ndarray, left: pa.Table) -> pa.Table:
+        similarities = dense(left, calendar) @ matrix.T
         itself = pc.index_in(left["name"], right["name"].combine_chunks()).fill_null(-1).to_numpy()
         similarities[itself >= 0, itself[itself >= 0]] = -np.inf
         best = tiles.strongest(similarities, count)
         pairs = {"name": left["name"].take(best[0]), "partner": right["name"].take(best[1])}
         return pa.table({**pairs, "strength": similarities[best]})
 
-    schema = "name string, partner string, strength double"
-    return tiles.best_partners(seekers, candidates, score, schema, count, len(calendar))
+    return tiles.best_partners(seekers, candidates, prepare, _PAIRS, count, len(calendar))

@@ -1,11 +1,20 @@
-"""Screen every macro metric against every asset, exactly."""
+"""Screen every macro metric against every asset, exactly.
+
+Metrics that have the same dates and move almost alike, such as the tenors of one yield curve, form a family.
+An asset is first compared with one leader of each. The rest of a family is skipped if the angle between
+them proves that none can reach the asset's third-best correlation so far.
+"""
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dailybars.models import tiles
-from dailybars.models.histories import calendar_of, dense, pack
+from dailybars.models.histories import MATRIX_CELLS, calendar_of, dense, pack
 from dailybars.operators.series import changes, returns
 from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import materialize
@@ -13,10 +22,21 @@ from dailybars.runtime.scratch import materialize
 RANKING_DECIMALS = 9
 # A variance that is less than this share of the raw sum of squares has lost too many digits to cancellation.
 WELL_CONDITIONED = 1e-3
+# A family is worth its bookkeeping from this many followers, each correlating this much with its leader.
+MIN_FOLLOWERS, KINSHIP = 4, 0.9
+_FAMILY_BITS = 10
 
 _SCHEMA = "name string, partner string, n_pairs bigint, correlation double, strength double"
 
 
+class Family(NamedTuple):
+    """Rows of a matrix, and the greatest tangent of the angle between the leader and a follower."""
+
+    leader: int
+    followers: np.ndarray
+    spread: float
+
+
 def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_pairs: int = 60) -> DataFrame:
     """The metrics whose daily changes correlate most, in either direction, with each symbol's returns.
 
@@ -34,10 +54,13 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
     )
     calendar = calendar_of(metrics.rows)
 
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("name")
-        matrices = (dense(shard, calendar, absent=np.nan) for shard in (left, right))
-        n_pairs, correlations = pairwise_correlations(*matrices, min_pairs)
+    def prepare(right: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        matrix = dense(right, calendar, absent=np.nan)
+        return partial(score, right, matrix, find_families(matrix))
+
+    def score(right: pa.Table, matrix: np.ndarray, families: list[Family], left: pa.Table) -> pa.Table:
+        moves = dense(left, calendar, absent=np.nan)
+        n_pairs, correlations = contending_correlations(moves, matrix, families, count, min_pairs)
         strengths = np.nan_to_num(np.abs(correlations).round(RANKING_DECIMALS), nan=-np.inf)
         best = tiles.strongest(strengths, count)
         return pa.table(
@@ -50,10 +73,50 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
             }
         )
 
-    found = tiles.best_partners(symbols, metrics, score, _SCHEMA, count, len(calendar))
+    found = tiles.best_partners(symbols, metrics, prepare, _SCHEMA, count, len(calendar))
     return found.selectExpr("name AS symbol", "place", "partner AS metric", "n_pairs", "correlation")
 
 
+def find_families(metrics: np.ndarray) -> list[Family]:
+    """Disjoint families among the rows, found by hashing their dates and their side of some random planes."""
+    units = _units(metrics)
+    sides = units @ np.random.default_rng(0).standard_normal((metrics.shape[1], _FAMILY_BITS)) > 0
+    keys = np.packbits(np.hstack([np.isnan(metrics), sides ^ sides[:, :1]]), axis=1)
+    _, buckets, sizes = np.unique(keys, axis=0, return_inverse=True, return_counts=True)
+    families = []
+    for bucket in np.flatnonzero(sizes > MIN_FOLLOWERS):
+        members = np.flatnonzero(buckets == bucket)
+        kinship = np.abs(units[members[1:]] @ units[members[0]])
+        if np.count_nonzero(is_close := kinship >= KINSHIP) >= MIN_FOLLOWERS:
+            widest = np.arccos(kinship[is_close].min() - 1e-12)
+            families.append(Family(members[0], members[1:][is_close], np.tan(widest)))
+    return families
+
+
+def contending_correlations(
+    symbols: np.ndarray, metrics: np.ndarray, families: list[Family], count: int, min_pairs: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `pairwise_correlations`, but NaN for pairs that provably are not among a symbol's `count` best."""
+    results = np.full((2, len(symbols), len(metrics)), np.nan)
+    direct = np.ones(len(metrics), bool)
+    for family in families:
+        direct[family.followers] = False
+    results[:, :, direct] = pairwise_correlations(symbols, metrics[direct], min_pairs)
+    n_pairs, correlations = results
+    strengths = np.pad(np.nan_to_num(np.abs(correlations[:, direct])), [(0, 0), (0, count)])
+    floors = np.partition(strengths, -count, axis=1)[:, -count] - 10.0 ** (3 - RANKING_DECIMALS)
+
+    present = (~np.isnan(symbols)).astype(float)
+    with np.errstate(all="ignore"):
+        for (leader, followers, spread), unit in zip(families, _units(metrics[[one.leader for one in families]])):
+            # On a symbol's own dates the leader shrinks to this length, while a follower's deviation cannot grow.
+            length = np.sqrt(present @ unit**2 - (present @ unit) ** 2 / n_pairs[:, leader])
+            least_angle = np.arccos(np.abs(correlations[:, leader])) - np.arcsin(spread / length)
+            rows = np.flatnonzero((n_pairs[:, leader] >= min_pairs) & ~(np.cos(least_angle.clip(min=0)) < floors))
+            results[:, rows[:, None], followers] = pairwise_correlations(symbols[rows], metrics[followers], min_pairs)
+    return n_pairs, correlations
+
+
 def pairwise_correlations(left: np.ndarray, right: np.ndarray, min_pairs: int) -> tuple[np.ndarray, np.ndarray]:
     """For every row of `left` and of `right`, the columns in which neither is NaN and the correlation over them.
 
@@ -70,8 +133,9 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray, min_pairs: int) -
         eligible = (n_pairs >= min_pairs) & (raw_x != 0) & (raw_y != 0)
         trusted = (spread_x > WELL_CONDITIONED * raw_x) & (spread_y > WELL_CONDITIONED * raw_y)
         correlations[~eligible] = np.nan
-        for row, column in zip(*np.nonzero(eligible & ~trusted)):
-            correlations[row, column] = _two_pass_correlation(left[row], right[column])
+        doubtful = np.argwhere(eligible & ~trusted).T
+        for rows, columns in np.array_split(doubtful, doubtful.size * left.shape[1] // MATRIX_CELLS + 1, axis=1):
+            correlations[rows, columns] = _two_pass_correlations(left[rows], right[columns])
     return n_pairs, correlations
 
 
@@ -82,7 +146,15 @@ def _centred(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(present, matrix - medians, 0.0), present.astype(float)
 
 
-def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
-    shared = ~(np.isnan(x) | np.isnan(y))
-    x, y = x[shared], y[shared]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def _units(matrix: np.ndarray) -> np.ndarray:
+    """Rows less their mean and scaled to length 1, with 0 where absent. A constant row is NaN."""
+    shifted, present = _centred(matrix)
+    with np.errstate(all="ignore"):
+        centred = shifted - present * (shifted.sum(axis=1) / present.sum(axis=1))[:, None]
+        return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
+def _two_pass_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Each row's correlation with the same row of the other matrix, centred on just the columns they share."""
+    absent = np.isnan(x) | np.isnan(y)
+    return (_units(np.where(absent, np.nan, x)) * _units(np.where(absent, np.nan, y))).sum(axis=1)

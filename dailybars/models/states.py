@@ -44,8 +44,11 @@ def market_states(prices: DataFrame, macro: DataFrame) -> DataFrame:
     )
 
 
-def fit_two_states(observations: np.ndarray, max_passes: int = 200) -> StateFit:
-    """Baum-Welch with independent Gaussian columns, skipping NaN. Stress is the state with the higher means."""
+def fit_two_states(observations: np.ndarray, max_passes: int = 10_000) -> StateFit:
+    """Baum-Welch with independent Gaussian columns, skipping NaN. Stress is the state with the higher means.
+
+    A fit that has not settled after `max_passes` is an error, never a result.
+    """
     if len(observations) < 2:
         return StateFit(np.full(len(observations), 0.5), np.full(len(observations), 0.5))
     seen, values = ~np.isnan(observations), np.nan_to_num(observations)
@@ -64,6 +67,8 @@ def fit_two_states(observations: np.ndarray, max_passes: int = 200) -> StateFit:
         if abs(likelihood - last_likelihood) < 1e-6 * len(values):
             break
         last_likelihood = likelihood
+    else:
+        raise RuntimeError(f"The market states did not converge in {max_passes} passes")
     stressed = int(means[1].sum() >= means[0].sum() - 1e-9)
     return StateFit(weights[:, stressed].copy(), filtered[:, stressed].copy())
 

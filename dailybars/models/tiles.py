@@ -1,7 +1,8 @@
 """Find each series' best partners by matrix products over bounded tiles.
 
-Both sides are hashed into shards, and each task multiplies one shard by another. Only a series' few
-best partners leave a tile, so no row is ever made per pair, and a large cell just has more tiles.
+Both sides are hashed into shards, and each task multiplies one shard by another, a block at a time.
+Only a series' few best partners leave a tile, so no row is ever made per pair, and a large cell just has
+more tiles.
 """
 
 import math
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from dailybars.models.histories import MATRIX_CELLS
 
-MAX_SHARD_ROWS = 2048
+MAX_SHARD_ROWS = 16_384
 MIN_SHARD_ROWS = 32
 MAX_TASKS_PER_CORE = 16
+# The most pairs that are scored at once.
+BLOCK_PAIRS = 2_000_000
 
-Scorer = Callable[[pa.Table, pa.Table], pa.Table]
+Scorer = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
 
 class Side(NamedTuple):
@@ -43,8 +46,9 @@ def in_cells(placed: DataFrame, n_cells: int) -> Side:
 def best_partners(seekers: Side, candidates: Side, scorer: Scorer, schema: str, count: int, n_days: int) -> DataFrame:
     """Each seeker's `count` best candidates among those in its cells, with their `place`.
 
-    `scorer` takes a shard of each side and returns at least `name`, `partner` and `strength`, as
-    `schema` declares. Equal strengths are ranked by the partner's name.
+    `scorer` prepares a shard of candidates, in order of name. The function it returns takes a block of seekers
+    and gives at least `name`, `partner` and `strength`, as `schema` declares. Equal strengths are ranked by the
+    partner's name.
     """
     cores = seekers.rows.sparkSession.sparkContext.defaultParallelism
     size = _shard_rows(seekers.cell_sizes.astype(float) @ candidates.cell_sizes / cores, n_days)
@@ -61,7 +65,16 @@ def best_partners(seekers: Side, candidates: Side, scorer: Scorer, schema: str,
         tile = F.concat_ws("/", "cell", "row", "column").alias("tile")
         return copies.select(tile, *history).repartition(tasks, "tile").groupBy("tile")
 
-    scored = tiled(seekers, "row", "column").cogroup(tiled(candidates, "column", "row")).applyInArrow(scorer, schema)
+    def in_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
+        score, step = scorer(right.sort_by("name")), BLOCK_PAIRS // max(right.num_rows, 1)
+        return pa.concat_tables(score(left.slice(start, step)) for start in range(0, max(left.num_rows, 1), step))
+
+    scored = tiled(seekers, "row", "column").cogroup(tiled(candidates, "column", "row")).applyInArrow(in_blocks, schema)
+    return top_places(scored, count)
+
+
+def top_places(scored: DataFrame, count: int) -> DataFrame:
+    """Each name's `count` strongest partners, with their `place`."""
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("strength"), "partner"))
     return scored.withColumn("place", place).where(F.col("place") <= count)
 
@@ -78,6 +91,6 @@ def strongest(strengths: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _shard_rows(pairs_per_core: float, n_days: int) -> int:
-    """A shard size that gives every core a tile and keeps a tile's matrices within the cell budget."""
+    """A shard size that gives every core a tile and keeps its histories within the cell budget."""
     wanted = max(math.ceil(math.sqrt(pairs_per_core)), MIN_SHARD_ROWS)
     return max(1, min(wanted, MAX_SHARD_ROWS, MATRIX_CELLS // max(n_days, 1)))

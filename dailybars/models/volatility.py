@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from dailybars.operators.series import priced, returns
 
 MAX_PERSISTENCE = 0.999
 COARSE_STEP = 0.02
+# The grids of this many symbols fit the processor's cache.
+_SYMBOLS_PER_BLOCK = 24
 
 _FIT_COLUMNS = ("mean_square", "alpha", "beta", "loss", "next_volatility")
 
@@ -65,35 +68,38 @@ def _smooth(series: Ragged, weight: float) -> np.ndarray:
 
 def _garch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        moves = ragged(batch, "values")
-        fits = np.array([_fit_one(history**2) for history in np.split(moves.flat, moves.starts[1:])])
-        yield pa.record_batch({"symbol": batch["name"], "n_returns": moves.lengths, **dict(zip(_FIT_COLUMNS, fits.T))})
-
-
-def _fit_one(squares: np.ndarray) -> tuple[float, ...]:
-    mean_square = squares.mean()
-    shocks = squares / mean_square
-    coarse = np.arange(0, 1, COARSE_STEP)
-    alpha, beta, _, _ = _search(shocks, coarse, coarse)
-    nearby = np.arange(-4, 5) * COARSE_STEP / 5
-    alpha, beta, loss, next_variance = _search(shocks, np.maximum(alpha + nearby, 0), np.maximum(beta + nearby, 0))
-    return mean_square, alpha, beta, loss + np.log(mean_square), np.sqrt(next_variance * mean_square)
-
-
-def _search(shocks: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[float, float, float, float]:
-    """The best allowed grid point, its loss and its next variance, for squared returns whose mean is 1.
-
-    The variance is 1 + alpha * g, where the recursion for g involves only beta. It runs once per beta.
+        by_length = batch.take(np.argsort(-ragged(batch, "values").lengths))
+        for start in range(0, batch.num_rows, _SYMBOLS_PER_BLOCK):
+            block = by_length.slice(start, _SYMBOLS_PER_BLOCK)
+            moves = ragged(block, "values")
+            fits = dict(zip(_FIT_COLUMNS, _fit_block(moves)))
+            yield pa.record_batch({"symbol": block["name"], "n_returns": moves.lengths, **fits})
+
+
+def _fit_block(moves: Ragged) -> tuple[np.ndarray, ...]:
+    mean_squares = np.add.reduceat(moves.flat**2, moves.starts) / moves.lengths
+    shocks = moves._replace(flat=moves.flat**2 / np.repeat(mean_squares, moves.lengths))
+    steps, nudges = np.arange(0, 1, COARSE_STEP), np.arange(-4, 5) * COARSE_STEP / 5
+    triangle = np.array([point for point in product(steps, repeat=2) if sum(point) <= MAX_PERSISTENCE]).T
+    rough, _, _ = _search(shocks, np.repeat(triangle[:, None], len(mean_squares), axis=1))
+    nearby = rough[:, :, None] + np.array(list(product(nudges, repeat=2))).T[:, None]
+    (alpha, beta), loss, next_variance = _search(shocks, nearby.clip(min=0))
+    return mean_squares, alpha, beta, loss + np.log(mean_squares), np.sqrt(next_variance * mean_squares)
+
+
+def _search(shocks: Ragged, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each symbol's best allowed point, its loss and its next variance, for squared returns whose mean is 1.
+
+    `points` holds the alphas and the betas to try, with a row per symbol. All symbols and points advance
+    together, a day at a time. The longest history comes first, so those that have ended drop off the end.
     """
-    excess = np.zeros((len(shocks) + 1, len(betas)))
-    for step, surprise in enumerate(shocks - 1):
-        excess[step + 1] = surprise + betas * excess[step]
-    alpha_no, beta_no = np.nonzero(np.add.outer(alphas, betas) <= MAX_PERSISTENCE)
-    losses = np.zeros(len(alpha_no))
-    # A dozen days at a time fit the processor's cache, and their product needs only one logarithm.
-    for days in np.array_split(np.arange(len(shocks)), len(shocks) // 12 + 1):
-        variances = 1 + alphas[alpha_no] * excess[days].take(beta_no, axis=1)
-        losses += np.log(variances.prod(axis=0)) + (shocks[days, None] / variances).sum(axis=0)
-    best = losses.argmin()
-    alpha, beta = alphas[alpha_no[best]], betas[beta_no[best]]
-    return alpha, beta, losses[best] / len(shocks), 1 + alpha * excess[-1, beta_no[best]]
+    alphas, betas = points
+    excess, losses = np.zeros((2, *alphas.shape))
+    for day in range(shocks.lengths[0]):
+        live = np.count_nonzero(shocks.lengths > day)
+        shock, variances = shocks.flat[shocks.starts[:live] + day, None], 1 + excess[:live]
+        with np.errstate(all="ignore"):
+            losses[:live] += np.log(variances) + shock / variances
+        excess[:live] = alphas[:live] * (shock - 1) + betas[:live] * excess[:live]
+    best = np.arange(len(losses)), np.where(alphas + betas <= MAX_PERSISTENCE, losses, np.inf).argmin(axis=1)
+    return np.array([alphas[best], betas[best]]), losses[best] / shocks.lengths, 1 + excess[best]

@@ -188,6 +188,11 @@ def test_degenerate_observations_still_give_probabilities(observations):
         assert len(probabilities) == len(observations) and ((0 <= probabilities) & (probabilities <= 1)).all()
 
 
+def test_a_state_fit_that_has_not_converged_is_an_error():
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_two_states(np.random.default_rng(0).normal(size=(200, 2)), max_passes=3)
+
+
 def test_planted_vendor_errors_get_the_highest_anomaly_scores(spark):
     random, bars = np.random.default_rng(8), {}
     for symbol in map(str, range(40)):

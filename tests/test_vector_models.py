@@ -1,18 +1,20 @@
 """Components, clusters, peers and macro proxies against dense linear algebra."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from dailybars.models import queries, sql, tiles
+from dailybars.models import cells, queries, sql, tiles
 from dailybars.models.clusters import behaviour_clusters
 from dailybars.models.factors import principal_components
 from dailybars.models.peers import correlated_peers
-from dailybars.models.proxies import pairwise_correlations
+from dailybars.models.proxies import contending_correlations, find_families, pairwise_correlations
 from dailybars.models.vectors import return_vectors
 from dailybars.sources.tables import read_prices
 from tests.brute_force import prices_from, unit_vectors
-from tests.builders import closes, tuples
+from tests.builders import closes, day, tuples
 from tests.comparison import assert_matches, run_sql
 
 
@@ -38,9 +40,13 @@ def test_components_are_the_leading_singular_vectors(spark, data_dir):
     assert_components(queries.return_principal_components(spark, data_dir).toPandas(), unit_vectors(data_dir))
 
 
-def test_the_method_for_long_calendars_finds_the_same_components(spark, sample_dir):
-    found = principal_components(return_vectors(read_prices(spark, sample_dir)), max_gram_cells=0)
-    assert_components(found.toPandas(), unit_vectors(sample_dir))
+def test_components_that_barely_differ_in_strength_are_still_separated(spark):
+    moves = np.random.default_rng(5).normal(0, 0.02, (150, 200))
+    prices = closes(spark, {str(number): prices_from(history) for number, history in enumerate(moves)})
+    found = principal_components(return_vectors(prices))
+    moves = np.expm1(moves)
+    centred = pd.DataFrame(moves - moves.mean(axis=1, keepdims=True), columns=[day(2 + step) for step in range(200)])
+    assert_components(found.toPandas(), centred.div(np.linalg.norm(centred, axis=1), axis=0))
 
 
 @pytest.mark.parametrize("n_distinct", [0, 1, 2])
@@ -94,28 +100,28 @@ def recall_of(found: pd.DataFrame, vectors: pd.DataFrame) -> float:
     return np.mean(hits)
 
 
-def test_the_exhaustive_peer_search_is_exact(spark, data_dir):
-    assert recall_of(queries.approx_correlated_peers(spark, data_dir).toPandas(), unit_vectors(data_dir)) == 1
+def test_the_cell_search_finds_nearly_all_best_peers(spark, data_dir):
+    assert recall_of(queries.approx_correlated_peers(spark, data_dir).toPandas(), unit_vectors(data_dir)) >= 0.9
 
 
 def test_tiny_and_empty_shards_change_no_result(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(tiles, "MAX_SHARD_ROWS", 1)
+    monkeypatch.setattr("dailybars.models.peers.FIRST_DEPTH", 1000)
     assert_matches(queries.best_macro_proxies(spark, odd_dir), run_sql(odd_dir, sql.BEST_MACRO_PROXIES))
     assert recall_of(queries.approx_correlated_peers(spark, odd_dir).toPandas(), unit_vectors(odd_dir)) == 1
 
 
-def test_the_cell_search_finds_nearly_all_best_peers(spark, data_dir):
-    found = correlated_peers(return_vectors(read_prices(spark, data_dir)), exhaustive_limit=0)
-    assert recall_of(found.toPandas(), unit_vectors(data_dir)) >= 0.9
-
-
-def test_even_the_shallowest_search_gives_everyone_five_peers(spark, odd_dir):
-    found = correlated_peers(return_vectors(read_prices(spark, odd_dir)), recall=0.01, exhaustive_limit=0)
-    assert recall_of(found.toPandas(), unit_vectors(odd_dir)) > 0
+def test_clusters_are_split_when_there_is_no_room_for_more_centres(spark, sample_dir, monkeypatch):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    vectors = return_vectors(read_prices(spark, larger))
+    monkeypatch.setattr(cells, "MATRIX_CELLS", 6 * len(vectors.calendar))
+    index, _ = cells.index_vectors(vectors)
+    assert len(index.centres) <= 6 and len(index.parents) > 12
+    assert recall_of(correlated_peers(vectors).toPandas(), unit_vectors(larger)) >= 0.9
 
 
 def test_copies_are_each_other_s_peers(spark):
-    found = correlated_peers(copies(spark, 3, 40), exhaustive_limit=0).collect()
+    found = correlated_peers(copies(spark, 3, 40)).collect()
     assert len(found) == 5 * 120
     assert all(row.symbol != row.peer and row.similarity == pytest.approx(1) for row in found)
 
@@ -138,3 +144,17 @@ def test_pairwise_correlations_survive_cancellation():
     assert np.isnan(found[2]).all() and np.isnan(found[:, 0]).all()
     expected = [[pd.Series(x).corr(pd.Series(y)) for y in right[1:]] for x in left[:2]]
     np.testing.assert_allclose(found[:2, 1:], expected, atol=1e-12)
+
+
+def test_skipping_families_of_metrics_loses_none_of_the_best():
+    random = np.random.default_rng(6)
+    curves = random.normal(size=(30, 120))
+    metrics = np.repeat(curves, 40, axis=0) * random.choice([-2, 1], (1200, 1)) + random.normal(0, 0.05, (1200, 120))
+    symbols = curves[random.integers(30, size=200)] + random.normal(0, 0.7, (200, 120))
+    symbols[random.random(symbols.shape) < random.random((200, 1)) * 0.6] = np.nan
+    metrics[:400, ::7] = np.nan
+    _, pruned = contending_correlations(symbols, metrics, find_families(metrics), count=3, min_pairs=60)
+    _, every = pairwise_correlations(symbols, metrics, min_pairs=60)
+    best = [tiles.strongest(np.nan_to_num(np.abs(found), nan=-np.inf), 3) for found in (pruned, every)]
+    np.testing.assert_array_equal(*best)
+    assert np.isfinite(pruned).sum() < 0.35 * np.isfinite(every).sum()
