@@ -6,7 +6,8 @@ that have certain bars in common, at first a single bar:
 
 1. Each member is compared with the circle's hub only, and linked to it if they share enough bars.
 2. A circle whose other members are all in one group by now has nothing left to say and is dropped.
-3. The other circles are split by one more common bar, and the search repeats.
+3. A small circle is settled by comparing its members' bars within one row.
+4. Only the crowded circles are split by one more common bar, and the search repeats.
 
 Once a circle is defined by `min_shared` bars all its members link to the hub, so that many passes
 find every group. Ordinary renames are settled by the first.
@@ -19,21 +20,28 @@ from dailybars.functions.numbers import is_price
 from dailybars.market import CANDLE_VALUES
 from dailybars.operators.components import connected_components
 from dailybars.operators.skew import lookup
-from dailybars.runtime.scratch import materialize
+from dailybars.runtime.scratch import materialize, release
+
+# The most members whose bars are gathered in one row. A larger circle is split, not dropped.
+MAX_COMPARED = 256
 
 
 def alias_groups(prices: DataFrame, min_shared: int = 5) -> DataFrame:
     """Every symbol with the least symbol and the size of its group, following links through chains of any length."""
     holdings = materialize(_holdings(prices, min_shared))
     members = holdings.select("symbol", F.lit("").alias("circle"), F.lit(0).alias("used"))
-    groups = None
+    groups = holdings.selectExpr("symbol AS node", "symbol AS root").limit(0)
     for still_needed in reversed(range(min_shared)):
-        members = materialize(_with_hub(_split(members, holdings, still_needed)))
-        links = _hub_links(members, holdings, min_shared)
-        groups = connected_components(links if groups is None else groups.union(links))
-        members = materialize(_undecided(members, groups))
+        circles = materialize(_with_hub(_split(members, holdings, still_needed)))
+        linked = connected_components(groups.union(_hub_links(circles, holdings, min_shared)))
+        release(members, groups)
+        undecided, is_small = materialize(_undecided(circles, linked)), F.col("n_members") <= MAX_COMPARED
+        groups = connected_components(linked.union(_inner_links(undecided.where(is_small), holdings, min_shared)))
+        members = materialize(undecided.where(~is_small))
+        release(circles, linked, undecided)
         if members.isEmpty():
             break
+    release(members, holdings)
 
     sizes = groups.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(_with_group(prices.select("symbol").distinct(), groups), sizes, ["group_symbol"], "left")
@@ -74,9 +82,27 @@ def _hub_links(members: DataFrame, holdings: DataFrame, min_shared: int) -> Data
 
 
 def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    circles = _with_group(members, groups).groupBy("circle")
-    mixed = circles.agg((F.min("group_symbol") < F.max("group_symbol")).alias("is_mixed")).where("is_mixed")
-    return lookup(members, mixed, ["circle"], "left_semi").drop("hub")
+    """The members of the circles that still hold several groups, with their group and the circle's size."""
+    grouped = _with_group(members.drop("hub"), groups)
+    is_mixed = F.min("group_symbol") < F.max("group_symbol")
+    mixed = grouped.groupBy("circle").agg(F.when(is_mixed, F.count("*")).alias("n_members")).dropna()
+    return lookup(grouped, mixed, ["circle"])
+
+
+def _inner_links(members: DataFrame, holdings: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs of groups that two members of one circle link."""
+
+    def links_of(one: Column) -> Column:
+        def is_linked(other: Column) -> Column:
+            is_new = other.group_symbol < one.group_symbol
+            return is_new & (F.size(F.array_intersect(one.bars, other.bars)) >= min_shared)
+
+        partners = F.array_distinct(F.filter("members", is_linked).group_symbol)
+        return F.struct(one.group_symbol.alias("node"), partners.alias("roots"))
+
+    gathered = F.collect_list(F.struct("group_symbol", "bars")).alias("members")
+    circles = members.join(holdings, "symbol").groupBy("circle").agg(gathered)
+    return circles.select(F.inline(F.transform("members", links_of))).select("node", F.explode("roots"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

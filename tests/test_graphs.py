@@ -6,7 +6,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from dailybars.analytics import queries, sql
+from dailybars.analytics import aliases, queries, sql
 from dailybars.analytics.aliases import alias_groups
 from dailybars.analytics.cross_rates import cross_rates
 from dailybars.market import CANDLE_VALUES
@@ -28,7 +28,9 @@ def test_components_follow_long_chains_and_cycles(spark):
     assert tuples(connected_components(spark.createDataFrame(edges, "a int, b int"))) == expected
 
 
-def test_two_symbols_are_linked_even_if_every_hub_misses_them(spark):
+@pytest.mark.parametrize("max_compared", [0, aliases.MAX_COMPARED])
+def test_two_symbols_are_linked_even_if_every_hub_misses_them(spark, monkeypatch, max_compared):
+    monkeypatch.setattr(aliases, "MAX_COMPARED", max_compared)
     # Each decoy holds four of the pair's five bars and, having more shared bars, is the hub wherever it appears.
     rows = holding("X", range(1, 6)) + holding("Y", range(1, 6))
     for missing in range(1, 6):
@@ -41,13 +43,29 @@ def test_two_symbols_are_linked_even_if_every_hub_misses_them(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_scattered_placeholder_bars_group_as_comparing_all_pairs_does(spark, tmp_path, seed):
+def test_scattered_placeholder_bars_group_as_comparing_all_pairs_does(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(aliases, "MAX_COMPARED", 2 * seed)
     chance = random.Random(seed)
     rows = [row for n in range(60) for row in holding(f"S{n}", chance.sample(range(1, 36), chance.randrange(3, 10)))]
     save(tmp_path / "fact_prices_daily.parquet", rows, FACT_PRICES)
     assert_matches(queries.symbol_alias_groups(spark, str(tmp_path)), run_sql(tmp_path, sql.ALIAS_GROUPS))
 
 
+def test_thousands_of_symbols_with_scattered_placeholders_need_no_subsets_of_bars(spark, tmp_path, monkeypatch):
+    chance, split, sizes = random.Random(4), aliases._split, []
+    rows = [row for n in range(4000) for row in holding(f"S{n}", chance.sample(range(1, 301), chance.randrange(5, 16)))]
+    save(tmp_path / "fact_prices_daily.parquet", rows, FACT_PRICES)
+
+    def counted(*arguments):
+        members = split(*arguments)
+        sizes.append(members.count())
+        return members
+
+    monkeypatch.setattr(aliases, "_split", counted)
+    assert_matches(queries.symbol_alias_groups(spark, str(tmp_path)), run_sql(tmp_path, sql.ALIAS_GROUPS))
+    assert sum(sizes) < len(rows)
+
+
 def test_very_many_copies_of_one_history_are_one_group(spark):
     prices = spark.range(6 * 20_000).selectExpr(
         "string(id div 6) AS symbol", "date_from_unix_date(int(id % 6)) AS date"
