@@ -9,6 +9,7 @@ from dailybars.functions.numbers import is_present
 from dailybars.market import MACRO_PROXIES
 from dailybars.operators.merge import stack
 from dailybars.operators.series import column_name, join_on_date, side_by_side, with_asset_type
+from dailybars.runtime.scratch import materialize
 from dailybars.sources.warehouse import MACRO, PRICES
 
 
@@ -67,9 +68,11 @@ def stale_series(assets: DataFrame, prices: DataFrame, macro: DataFrame, tolerat
     """The series that never had a value, or whose last one trails their table's newest date by too much."""
 
     def lag(fact: DataFrame, series: str, value: str, *also_expected: DataFrame) -> DataFrame:
-        filled = fact.select(series, F.when(is_present(value), F.col("date")).alias("filled_on"))
-        last = stack([filled, *also_expected]).groupBy(series).agg(F.max("filled_on").alias("last_date"))
-        return last.withColumn("days_behind", F.datediff(fact.agg(F.max("date")).scalar(), "last_date"))
+        filled = fact.select(series, "date", F.when(is_present(value), F.col("date")).alias("filled_on"))
+        ends = F.max("filled_on").alias("last_date"), F.max("date").alias("newest")
+        last = materialize(stack([filled, *also_expected]).groupBy(series).agg(*ends))
+        behind = F.datediff(last.agg(F.max("newest")).scalar(), "last_date")
+        return last.select(series, "last_date", behind.alias("days_behind"))
 
     lags = _both_facts(lag(prices, "symbol", "close", assets.select("symbol")), lag(macro, "metric", "value"))
     return lags.where(F.isnull("last_date") | (F.col("days_behind") > tolerated_days))

@@ -54,12 +54,39 @@ def _etf_pairs(prices: DataFrame) -> DataFrame:
     return _count(symbols_beside_benchmark(prices, SPOT_CHECK_ETFS))
 
 
-CHECKS = (
-    *(Check("row_count", spec.name, (spec.name,), _count) for spec in (ASSETS, PRICES, MACRO)),
-    Check("price_rows", PRICES.name, (PRICES.name,), partial(_rows_per, "symbol")),
-    Check("macro_rows", MACRO.name, (MACRO.name,), partial(_rows_per, "metric")),
-    Check("missing_close", PRICES.name, (PRICES.name,), partial(_nulls_per, "symbol", "close")),
-    Check("missing_value", MACRO.name, (MACRO.name,), partial(_nulls_per, "metric", "value")),
+class FactChecks(NamedTuple):
+    """The checks of one fact that a single aggregate by series can answer: its rows in all, and two per series."""
+
+    table: str
+    series: str
+    value: str
+    rows_check: str
+    missing_check: str
+
+    def together(self, fact: DataFrame) -> DataFrame:
+        summary = materialize(coverage(fact, self.series, F.count_if(F.isnull(self.value)).alias("n_missing")))
+        subject = F.col(self.series).alias("subject")
+        measures = (
+            summary.select(F.zeroifnull(F.sum("n_rows")).alias("n")),
+            summary.select(subject, F.col("n_rows").alias("n"), "start_date", "end_date"),
+            summary.select(subject, F.col("n_missing").alias("n")),
+        )
+        return stack(map(_as_report, self.singly(), measures))
+
+    def singly(self) -> tuple[Check, ...]:
+        return (
+            Check("row_count", self.table, (self.table,), _count),
+            Check(self.rows_check, self.table, (self.table,), partial(_rows_per, self.series)),
+            Check(self.missing_check, self.table, (self.table,), partial(_nulls_per, self.series, self.value)),
+        )
+
+
+FACT_CHECKS = (
+    FactChecks(PRICES.name, "symbol", "close", "price_rows", "missing_close"),
+    FactChecks(MACRO.name, "metric", "value", "macro_rows", "missing_value"),
+)
+OTHER_CHECKS = (
+    Check("row_count", ASSETS.name, (ASSETS.name,), _count),
     Check("btc_macro_join", BITCOIN, (PRICES.name, MACRO.name), _macro_pairs),
     Check("etf_btc_join", BITCOIN, (PRICES.name,), _etf_pairs),
 )
@@ -68,12 +95,13 @@ CHECKS = (
 def quality_report(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Row counts, coverage, missing values and join sizes of a warehouse, which is only read.
 
-    Each check is run to its end on its own. One that fails, on an absent table, a dropped column or a
-    corrupt file, becomes a row with its `error`, and the others are still reported.
+    Each fact is aggregated once. If that fails, on an absent table, a dropped column or a corrupt file,
+    its checks run singly. A check that fails becomes a row with its `error`, and the others are still reported.
     """
     tables = Warehouse(spark, warehouse_root).tables
     read = cache(lambda name: tables[name].read_as_stored())
-    return stack(concurrently(spark, *(partial(_run, spark, check, read) for check in CHECKS)))
+    facts = (partial(_run_together, spark, checks, read) for checks in FACT_CHECKS)
+    return stack(concurrently(spark, *facts, *(partial(_run, spark, check, read) for check in OTHER_CHECKS)))
 
 
 def raise_on_errors(report: DataFrame) -> None:
@@ -82,6 +110,13 @@ def raise_on_errors(report: DataFrame) -> None:
         raise InputError(f"The check {failure.check_name} could not run: {failure.error}")
 
 
+def _run_together(spark: SparkSession, checks: FactChecks, read: Callable[[str], DataFrame]) -> DataFrame:
+    try:
+        return checks.together(read(checks.table))
+    except (PySparkException, Py4JJavaError):
+        return stack(_run(spark, check, read) for check in checks.singly())
+
+
 def _run(spark: SparkSession, check: Check, read: Callable[[str], DataFrame]) -> DataFrame:
     try:
         return materialize(_as_report(check, check.measure(*map(read, check.tables))))
