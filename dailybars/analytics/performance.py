@@ -24,14 +24,26 @@ def daily_returns(prices: DataFrame) -> DataFrame:
 def adjusted_bars(prices: DataFrame) -> DataFrame:
     """Whole bars scaled by adjusted close over close, so that payouts and splits leave no jump in any price.
 
-    A bar without a usable pair of closes takes the `factor` of the symbol's nearest earlier bar that has
-    one, else of the first that has one, else 1. Volumes stay as they are.
+    A bar without a usable pair of closes borrows the `factor` of the nearest bar before or after it, else 1.
+    Where those two differ, the change is put on the day whose raw move it best cancels, which keeps the
+    adjusted prices continuous. Volumes stay as they are.
     """
-    own = F.try_divide(price_or_null("adj_close"), price_or_null("close"))
-    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearest = (F.last(own, ignorenulls=True).over(so_far()), F.first(own, ignorenulls=True).over(whole))
+    level = F.log(F.coalesce(*map(price_or_null, ("close", "open", "high", "low"))))
+    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
+    bars = prices.withColumn("own", F.try_divide(price_or_null("adj_close"), price_or_null("close"))).withColumns(
+        {
+            "before": F.last("own", ignorenulls=True).over(earlier),
+            "stretch": F.count("own").over(earlier),
+            "move": level - F.last(level, ignorenulls=True).over(earlier),
+        }
+    )
+    # A stretch is a run of bars without a factor and the bar that ends it.
+    stretch = Window.partitionBy("symbol", "stretch")
+    cancelled = F.col("move") * F.signum(F.col("before") - F.col("after"))
+    turn = F.max_by("date", F.struct(cancelled, "date")).over(stretch)
+    borrowed = F.coalesce(F.when(F.col("date") >= turn, F.col("after")), "before", "after", F.lit(1.0))
+    factors = bars.withColumn("after", F.max("own").over(stretch)).withColumn("factor", F.coalesce("own", borrowed))
     scaled = ((F.col(name) * F.col("factor")).alias(name) for name in ("open", "high", "low", "close"))
-    factors = prices.withColumn("factor", F.coalesce(*nearest, F.lit(1.0)))
     return factors.select("symbol", "date", *scaled, "volume", "factor")
 
 

@@ -38,6 +38,13 @@ def test_adjusting_removes_a_split_even_from_a_bar_without_an_adjusted_close(spa
     assert tuples(performance.adjusted_bars(prices), "open", "close") == [(50.0, 50.0)] * 4
 
 
+@pytest.mark.parametrize("raw", [[100, 50, 50], [100, 100, 50], [100, 100, None, 50, 50, 50], [10, 10, 50, 50]])
+def test_a_split_inside_a_run_of_missing_adjusted_closes_invents_no_crash(spark, raw):
+    prices = closes(spark, {"A": [close and float(close) for close in raw]})
+    prices = prices.withColumn("adj_close", F.when(F.day("date").isin(1, len(raw)), 50.0))
+    assert set(tuples(performance.adjusted_bars(prices).dropna(subset="close"), "close")) == {(50.0,)}
+
+
 def test_exponential_averages_start_at_the_first_close_and_volatility_at_the_first_return(spark):
     found = tuples(ewma_trends(closes(spark, {"A": [2.0, -1.0, 4.0, 4.0], "B": [7.0]}), spans=[3], decay=0.25))
     assert [row[2:] for row in found] == [(2.0, None), (3.0, 1.0), (3.5, 0.5), (7.0, None)]
