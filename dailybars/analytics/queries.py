@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.analytics import aliases, alignment, benchmark, breadth, cross_rates, performance, periods, regimes
+from dailybars.analytics import (
+    aliases,
+    alignment,
+    backtests,
+    benchmark,
+    breadth,
+    cross_rates,
+    performance,
+    periods,
+    regimes,
+)
 from dailybars.sources.datasets import publish
 from dailybars.sources.tables import output_folder, read_assets, read_feed, read_macro, read_prices
 
@@ -119,3 +129,13 @@ def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def usd_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coin's dollar price per day through chains of traded pairs."""
     return cross_rates.cross_rates(read_prices(spark, data_dir))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five monthly portfolios per asset type, sorted by the performance of the three months before."""
+    return backtests.momentum_portfolios(read_prices(spark, data_dir), read_assets(spark, data_dir))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's daily 95% value at risk and expected shortfall, and the days that breach it."""
+    return backtests.value_at_risk(read_prices(spark, data_dir))

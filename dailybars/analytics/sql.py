@@ -50,7 +50,7 @@ GROUP BY ALL
 """
 
 NEWEST_CANDLES = f"""
-SELECT *, make_timestamp(epoch_seconds * 1000000) AS moment FROM ({CANDLES})
+SELECT *, TRY(make_timestamp(epoch_seconds * 1000000)) AS moment FROM ({CANDLES})
 QUALIFY row_number() OVER (
     PARTITION BY product_id, granularity, epoch_seconds ORDER BY response_id DESC, candle_no DESC) = 1
 """
@@ -58,7 +58,7 @@ QUALIFY row_number() OVER (
 INTRADAY_AS_DAILY = f"""
 SELECT product_id AS symbol, granularity, moment::DATE AS date, {BAR_AGGREGATES},
        count(*) AS n_candles, count(*) * granularity >= 86400 AS is_complete
-FROM ({NEWEST_CANDLES}) WHERE granularity < 86400 GROUP BY 1, 2, 3
+FROM ({NEWEST_CANDLES}) WHERE granularity < 86400 AND moment IS NOT NULL GROUP BY 1, 2, 3
 """
 
 DAILY_RETURNS = f"""
@@ -71,11 +71,19 @@ WINDOW past AS (PARTITION BY symbol ORDER BY date) QUALIFY previous_date IS NOT
 ADJUSTED_BARS = f"""
 WITH factors AS (
     SELECT symbol, date, adj_close / close AS own FROM ({PRICED}) WHERE isfinite(adj_close) AND adj_close > 0
-), bars AS (
-    SELECT p.*, coalesce(earlier.own, initial, 1) AS factor
+), neighbours AS (
+    SELECT p.*, earlier.own AS before, later.own AS after, later.date AS next_date,
+           ln([x FOR x IN [close, open, high, low] IF isfinite(x) AND x > 0][1]) AS level
     FROM fact_prices_daily p
-    LEFT JOIN (SELECT symbol, arg_min(own, date) AS initial FROM factors GROUP BY ALL) USING (symbol)
-    ASOF LEFT JOIN factors earlier ON earlier.symbol = p.symbol AND earlier.date <= p.date
+    ASOF LEFT JOIN factors earlier ON earlier.symbol = p.symbol AND earlier.date < p.date
+    ASOF LEFT JOIN factors later ON later.symbol = p.symbol AND later.date >= p.date
+), moves AS (
+    SELECT *, (level - lag(level IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date)) * sign(after - before) AS jump
+    FROM neighbours
+), bars AS (
+    SELECT *, first_value(date) OVER (PARTITION BY symbol, next_date ORDER BY jump NULLS LAST, date DESC) AS turn,
+           coalesce(if(date >= turn, after, before), before, after, 1) AS factor
+    FROM moves
 )
 SELECT symbol, date, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close,
        volume, factor
@@ -260,3 +268,37 @@ WITH RECURSIVE pairs AS (
 )
 SELECT * FROM (SELECT DISTINCT date, coin FROM quotes WHERE coin <> 'USD') LEFT JOIN rates USING (date, coin)
 """
+
+MOMENTUM_PORTFOLIOS = f"""
+WITH ends AS (
+    SELECT symbol, date_trunc('month', date) AS month, arg_max(close, date) AS price
+    FROM ({ADJUSTED_BARS}) WHERE isfinite(close) AND close > 0 GROUP BY ALL
+), holdings AS (
+    SELECT known.symbol, coalesce(asset_type, 'UNKNOWN') AS asset_type, known.month + INTERVAL 1 MONTH AS month,
+           round(known.price / old.price, 9) AS momentum, coalesce(held.price / known.price - 1, 0) AS gain
+    FROM ends known JOIN ends old ON old.symbol = known.symbol AND old.month = known.month - INTERVAL 3 MONTH
+    LEFT JOIN ends held ON held.symbol = known.symbol AND held.month = known.month + INTERVAL 1 MONTH
+    LEFT JOIN dim_asset ON dim_asset.symbol = known.symbol
+    WHERE known.month < (SELECT date_trunc('month', max(date)) FROM fact_prices_daily)
+), placed AS (
+    SELECT *,
+           (5 * (row_number() OVER (peers ORDER BY momentum, symbol) - 1) // count(*) OVER peers + 1)::INT AS quintile
+    FROM holdings WINDOW peers AS (PARTITION BY asset_type, month)
+)
+SELECT now.asset_type, strftime(now.month, '%Y-%m') AS year_month, now.quintile, count(*) AS n_symbols,
+       count(*) - count(was.symbol) AS n_entered, avg(now.gain) AS mean_return,
+       product(1 + avg(now.gain)) OVER (PARTITION BY now.asset_type, now.quintile ORDER BY now.month) AS growth
+FROM placed now LEFT JOIN placed was
+    ON was.symbol = now.symbol AND was.quintile = now.quintile AND was.month = now.month - INTERVAL 1 MONTH
+GROUP BY now.asset_type, now.month, now.quintile
+"""
+
+RISK_LIMITS = f"""
+SELECT symbol, date, daily_return, -past[5] AS value_at_risk, -list_avg(past[:5]) AS expected_shortfall,
+       daily_return < past[5] AS is_breach,
+       avg((daily_return < past[5])::INT) OVER (PARTITION BY symbol ORDER BY date) AS breach_rate
+FROM (
+    SELECT *, list_sort(list(daily_return) OVER earlier) AS past FROM ({RETURNS})
+    WINDOW earlier AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING))
+WHERE len(past) = 100
+"""

@@ -12,7 +12,7 @@ from dailybars.catalog import named_queries, purpose
 from dailybars.errors import InputError
 from dailybars.functions.dates import parse_bound
 from dailybars.market import HISTORY_START, USD
-from dailybars.plans import land, load
+from dailybars.plans import clean, land, load, retention
 from dailybars.plans.backlog import Backlog, RawFeed
 from dailybars.plans.build import Build
 from dailybars.plans.feeds import CRYPTO_FEED, ETF_FEED, MACRO_FEED
@@ -63,12 +63,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _land_quotes(spark: SparkSession, options: Options) -> None:
-    """Append one saved wide download to a table of landed frames."""
-    land.land_download(spark, options.input, options.output, options.download_id)
+    """Append a folder of saved wide downloads to the tables of landed frames."""
+    land.land_downloads(spark, options.input, options.output, options.tickers)
 
 
 def _land_candles(spark: SparkSession, options: Options) -> None:
-    """Append saved exchange responses to a table of landed ones."""
+    """Append a folder of saved exchange calls, failed ones included, to a table of landed responses."""
     land.land_responses(spark, options.input, options.output)
 
 
@@ -116,6 +116,17 @@ def _build(spark: SparkSession, options: Options) -> None:
     totals.show(truncate=False)
 
 
+def _publish_clean(spark: SparkSession, options: Options) -> None:
+    """Publish the repaired prices, and a quarantine of the bars that are beyond repair."""
+    clean.publish_clean_prices(spark, options.warehouse, options.output).groupBy("outcome").count().show()
+
+
+def _retain(spark: SparkSession, options: Options) -> None:
+    """Write the raw rows that a reload needs, and an archive of the rest."""
+    batches = retention.retain_feeds(spark, options.data, options.output)
+    batches.drop("batch_id").groupBy("table_name").sum().show()
+
+
 def _check(spark: SparkSession, options: Options) -> None:
     """Run the quality report and verify the warehouse's keys."""
     report = quality_report(spark, options.warehouse)
@@ -182,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", metavar="PATH", help="write the whole result here instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="rows to show; default: %(default)s")
 
-    command(_land_quotes, "input", "output").add_argument("--download-id", type=int, required=True)
+    command(_land_quotes, "input", "output").add_argument("--tickers", nargs="+", help="default: all")
     command(_land_candles, "input", "output")
     command(_extract, "input", "output", parents=[selection])
     init = command(_init, "warehouse")
@@ -197,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     backlog.add_argument("--raw", nargs=3, action="append", required=True, metavar=("NAME", "PATH", "ASSET_TYPE"))
     backlog.add_argument("--waves", type=int, default=3)
     command(_build, "etf", "crypto", "macro", "warehouse", "work")
+    command(_publish_clean, "warehouse", "output")
+    command(_retain, "data", "output")
     command(_check, "warehouse", parents=[result])
     sql = command(_sql, "warehouse", parents=[result])
     sql.add_argument("statement")

@@ -20,6 +20,18 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return materialize(rows.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id()))
 
 
+def rank_within(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add each row's `rank` in its group from 0, by a unique `order`, and the group's size `n_ranked`."""
+    part, group = [*keys, "slice"], Window.partitionBy(*keys)
+    sliced = ordered_slices(rows, keys, order)
+    size = F.count("*")
+    offsets = sliced.groupBy(*part).agg(
+        (F.sum(size).over(group.orderBy("slice")) - size).alias("before"), F.sum(size).over(group).alias("n_ranked")
+    )
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*part).orderBy(order)) - 1
+    return sliced.join(offsets, part).select(*rows.columns, rank.alias("rank"), "n_ranked")
+
+
 def sliced_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's exact `median`, from its distinct `value`s with their frequency `n`, in ordered slices."""
     group = Window.partitionBy(*keys)

@@ -1,50 +1,157 @@
 """Append vendor answers that a fetcher saved as files to the landed tables, which the extracts and streams read.
 
-Landing the same file twice is harmless: its rows arrive as exact copies, which every job ignores.
+A job lands a whole folder and skips the ids that have landed before, so it can be rerun at any time.
+It only appends, and only at its end: one that fails leaves the landed table as it was.
 """
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dailybars.errors import InputError
-from dailybars.functions import quoted
 from dailybars.functions.dates import utc_time
+from dailybars.functions.tickers import check_tickers
+from dailybars.market import MACRO_FIELD, REQUIRED_PRICE_FIELDS
+from dailybars.runtime import folders
+from dailybars.runtime.scratch import materialize, release
+from dailybars.runtime.shipping import ship_library
+from dailybars.schemas import BIGINT, CANDLE_PAYLOADS, INT, QUOTE_FRAMES, STRING, schema
 from dailybars.sources import wide
+from dailybars.sources.datasets import protect_inputs, publish
 
-HTTP_OK = 200
+# The fields that each table's extract needs.
+REQUIRED_FIELDS = {"etf_frames": REQUIRED_PRICE_FIELDS, "macro_frames": (MACRO_FIELD,)}
 
+CALL_LOG = T.StructType([*CANDLE_PAYLOADS[:-1], *schema(body_bytes=BIGINT)])
+LANDED_FRAMES = T.StructType([*QUOTE_FRAMES, *schema(table_name=STRING)])
 
-def land_download(spark: SparkSession, path: str, landing: str, download_id: int) -> None:
-    """Land one quote download, saved as one wide Parquet file. A later download needs a greater id."""
-    table = spark.read.parquet(str(path))
-    if len(table.inputFiles()) != 1:
-        raise InputError(f"A download is a single Parquet file, but {path} is not")
-    cells = (
-        F.struct(F.lit(field).alias("field"), F.lit(ticker).alias("ticker"), quoted(*at).cast("double").alias("value"))
-        for field, ticker, at in wide.value_cells(table)
-    )
-    frames = table.select(
-        F.lit(download_id).cast("bigint").alias("download_id"),
-        F.col("_metadata.row_index").cast("int").alias("row_no"),
-        _saved_at(),
-        quoted(wide.time_column(table)).cast("timestamp_ntz").alias("quote_time"),
-        F.array(*cells).alias("cells"),
-    )
-    frames.write.mode("append").parquet(str(landing))
-
-
-def land_responses(spark: SparkSession, folder: str, landing: str) -> None:
-    """Land the bodies of successful exchange calls, saved as `product_id=P/granularity=G/<response id>.json`."""
-    responses = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.json").select(
-        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("response_id"),
-        _saved_at(),
-        F.col("product_id").cast("string"),
-        F.col("granularity").cast("int"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("payload"),
+_DOWNLOAD = ["table_name", "download_id"]
+_PARSED = T.StructType([*LANDED_FRAMES, *schema(n_columns=INT, fields=T.ArrayType(STRING))])
+
+
+def land_responses(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """Land saved exchange calls, failed ones included, and return the landed table.
+
+    Anywhere below the folder, `.json` or `.jsonl` files log one call per line, with `response_id`, `fetched_at` in
+    UTC, `product_id`, `granularity`, `http_status` (null after a timeout) and `body_bytes` (null without a body).
+    A body is the file `<response_id>.body`, and lands untouched. One that is missing or not of the logged
+    size fails the job, since the fetcher may still be writing it.
+    """
+    protect_inputs(spark, landing, folder)
+    log = spark.read.schema(CALL_LOG).option("recursiveFileLookup", True)
+    calls = log.json(str(folder), mode="FAILFAST", pathGlobFilter="*.{json,jsonl}").dropDuplicates(["response_id"])
+    new = calls.join(_landed(spark, landing, CANDLE_PAYLOADS), "response_id", "left_anti")
+    bodies = _files(spark, folder, "*.body").select(_file_id().alias("response_id"), "content")
+
+    # Spark does not list empty files, so the log tells an empty body from an absent one.
+    body = F.coalesce("content", F.when(F.col("body_bytes") == 0, F.lit(b"")))
+    incomplete = F.raise_error(F.format_string("The body of response %s is not as logged", "response_id"))
+    payload = F.when(F.length(body).eqNullSafe(F.col("body_bytes")), body.cast("string")).otherwise(incomplete)
+    responses = new.join(bodies, "response_id", "left").withColumn("payload", payload)
+    responses.select(*CANDLE_PAYLOADS.names).write.mode("append").parquet(str(landing))
+    return _landed(spark, landing, CANDLE_PAYLOADS)
+
+
+def land_downloads(
+    spark: SparkSession,
+    folder: str,
+    landing: str,
+    tickers: Sequence[str] | None = None,
+    required: Mapping[str, Sequence[str]] = REQUIRED_FIELDS,
+) -> DataFrame:
+    """Land wide downloads, saved as `<table name>/<download id>.parquet`, and return all landed frames.
+
+    Each file is read under its own header, keeping all or some tickers; an extract then reads the frames at
+    `<landing>/table_name=<table name>`. A download without rows lands as one frame without time or cells.
+    The files that have no value columns, or lack a field that is `required`, are listed at `header_report`.
+    """
+    check_tickers(tickers)
+    protect_inputs(spark, landing, folder)
+    ship_library(spark)
+    files = _files(spark, folder, "*.parquet").select(
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("table_name"),
+        _file_id().alias("download_id"),
+        utc_time(F.unix_seconds("modificationTime")).alias("fetched_at"),
+        "content",
     )
-    responses.write.mode("append").parquet(str(landing))
+    frames = materialize(files.mapInArrow(partial(_parse_downloads, tickers), _PARSED))
+    publish(_header_problems(frames.where(F.col("row_no") == 0), required), header_report(landing))
+
+    known = materialize(_landed(spark, landing, LANDED_FRAMES).select(*_DOWNLOAD).distinct())
+    new = frames.join(known, _DOWNLOAD, "left_anti").select(*LANDED_FRAMES.names)
+    new.write.mode("append").partitionBy("table_name").parquet(str(landing))
+    release(frames, known)
+    return _landed(spark, landing, LANDED_FRAMES)
+
+
+def header_report(landing: str) -> str:
+    """Where `land_downloads` lists the files whose header falls short: beside the landed frames."""
+    return f"{str(landing).rstrip('/')}_headers"
+
+
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(str(folder))
+
+
+def _file_id() -> Column:
+    number = F.regexp_extract("path", r"/(-?\d+)\.\w+$", 1).try_cast("bigint")
+    return F.coalesce(number, F.raise_error(F.format_string("%s is not named by an id", "path")))
+
+
+def _landed(spark: SparkSession, landing: str, columns: T.StructType) -> DataFrame:
+    folders.make(spark, landing)
+    return spark.read.schema(columns).parquet(str(landing))
+
+
+def _parse_downloads(tickers: Sequence[str] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's own reader would merge the files' headers, and cannot tell `Close__X` from `close__X`."""
+    for batch in batches:
+        for number, content in enumerate(batch["content"]):
+            frames = _frames(pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(), tickers)
+            origin = batch.drop_columns("content").take(np.full(len(frames["row_no"]), number))
+            columns = dict(zip(origin.column_names, origin.columns)) | frames
+            yield pa.record_batch(columns).select([*LANDED_FRAMES.names, "n_columns", "fields"])
+
+
+def _frames(download: pa.Table, tickers: Sequence[str] | None) -> dict[str, pa.Array]:
+    """One download's rows with their cells, and a summary of its header."""
+    named = list(_value_columns(download))
+    columns = [column for column in named if tickers is None or column[1] in tickers]
+    fields, symbols = (pa.array([column[part] for column in columns], pa.string()) for part in (0, 1))
+    values = np.array([column.cast(pa.float64(), safe=False).to_numpy() for _, _, column in columns], float).T.ravel()
+    places = np.tile(np.arange(len(columns)), download.num_rows)
+    cells = [fields.take(places), symbols.take(places), pa.array(values, from_pandas=True)]
+
+    times = download[wide.time_column(download.column_names)].combine_chunks() if download.num_rows else pa.nulls(1)
+    wall_clock = pc.local_timestamp(times) if pa.types.is_timestamp(times.type) else times
+    bounds = np.minimum(np.arange(len(times) + 1) * len(columns), len(values))
+    return {
+        "row_no": pa.array(range(len(times)), pa.int32()),
+        "quote_time": wall_clock.cast(pa.timestamp("us"), safe=False),
+        "cells": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(cells, ["field", "ticker", "value"])),
+        "n_columns": pa.repeat(pa.scalar(len(named), pa.int32()), len(times)),
+        "fields": pa.repeat(pa.scalar(sorted({column[0] for column in named}), pa.list_(pa.string())), len(times)),
+    }
+
+
+def _value_columns(download: pa.Table) -> Iterator[tuple[str, str, pa.ChunkedArray]]:
+    """The field, ticker and values of each column of a flat or nested header that names a ticker."""
+    for name, column in zip(download.column_names, download.columns):
+        if pa.types.is_struct(column.type):
+            members = [(name, member.name, values) for member, values in zip(column.type, column.flatten())]
+        else:
+            members = [(*name.partition(wide.SEPARATOR)[::2], column)]
+        yield from (member for member in members if wide.ticker_or_none(member[1]))
 
 
-def _saved_at() -> Column:
-    return utc_time(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at")
+def _header_problems(downloads: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
+    needed = (F.when(F.col("table_name") == table, F.lit(list(fields))) for table, fields in required.items())
+    lacking = F.array_except(F.coalesce(*needed, F.array().cast("array<string>")), "fields")
+    problem = F.when(F.col("n_columns") == 0, "no_value_columns").when(F.size(lacking) > 0, "lacks_fields")
+    return downloads.select(*_DOWNLOAD, problem.alias("problem"), F.array_join(lacking, ",").alias("lacking")).dropna()

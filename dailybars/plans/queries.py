@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dailybars.market import CRYPTO, ETF
 from dailybars.operators.merge import stack
 from dailybars.operators.series import with_asset_type
-from dailybars.plans import extract, load
+from dailybars.plans import clean, extract, load, retention
 from dailybars.plans.backlog import Backlog, RawFeed, Step
 from dailybars.plans.build import Build
 from dailybars.plans.feeds import CRYPTO_FEED, ETF_FEED, MACRO_FEED, Feed
@@ -21,7 +21,7 @@ from dailybars.runtime import folders
 from dailybars.runtime.parallel import concurrently
 from dailybars.runtime.scratch import new_folder
 from dailybars.sources.keyed_table import TableSpec
-from dailybars.sources.tables import read_assets, table_path
+from dailybars.sources.tables import output_folder, read_assets, table_path
 from dailybars.sources.warehouse import ASSETS, MACRO, PRICES, Warehouse, trial_copy
 
 PRICE_FEEDS = {"raw_prices": ETF, "raw_candles": CRYPTO}
@@ -128,6 +128,16 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_clean_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every stored bar as published, repaired and with the outcome that makes it clean or quarantines it."""
+    return clean.publish_clean_prices(spark, data_dir, output_folder(spark, data_dir, output, "clean-prices"))
+
+
+def raw_feed_retention(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How many rows of each raw batch were retained, archived or dropped as copies."""
+    return retention.retain_feeds(spark, data_dir, output_folder(spark, data_dir, output, "retention"))
+
+
 def _run_feed(spark: SparkSession, data_dir: str, feed: Feed, landed: str, *specs: TableSpec) -> Warehouse:
     warehouse = trial_copy(spark, data_dir, *specs)
     feed.run(spark, table_path(data_dir, landed), new_folder(spark, f"raw-{feed.name}"), warehouse.root)

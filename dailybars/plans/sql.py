@@ -1,11 +1,13 @@
 """What the jobs leave behind, stated in DuckDB SQL over views named after the tables. The tests compare both."""
 
+from dailybars.market import BAR_VALUES
 from dailybars.operators.sql import (
     MACRO_AFTER_BATCHES,
     MACRO_COLUMNS,
     PRICE_COLUMNS,
     PRICES_AFTER_QUOTES,
     QUOTED_ASSETS,
+    RAW_ROWS,
     TIDY_MACRO,
     TIDY_QUOTES,
     last_fetched,
@@ -111,3 +113,33 @@ INITIALISED_COLUMNS = "UNION ALL".join(
     """
     for table in ("dim_asset", "fact_prices_daily", "fact_macro_market_daily")
 )
+
+_REPAIRED = ", ".join(f"if({name} > 0 AND isfinite({name}), {name}, NULL) AS {name}" for name in BAR_VALUES[:-1])
+
+JUDGED_BARS = f"""
+WITH possible AS (
+    SELECT date, symbol, {_REPAIRED}, if(volume >= 0 AND isfinite(volume), volume, NULL) AS volume, currency, source,
+           [p.open, p.high, p.low, p.close, p.adj_close, p.volume] AS stored
+    FROM fact_prices_daily p
+), repaired AS (
+    SELECT * REPLACE (if(high < low, low, high) AS high, if(high < low, high, low) AS low) FROM possible
+)
+SELECT * EXCLUDE (stored), CASE
+    WHEN close IS NULL THEN 'no_close'
+    WHEN open < low OR close < low OR open > high OR close > high THEN 'outside_range'
+    WHEN volume = 0 AND close = lag(close) OVER (PARTITION BY symbol ORDER BY date) THEN 'stuck'
+    WHEN stored IS DISTINCT FROM [open, high, low, close, adj_close, volume] THEN 'repaired'
+    ELSE 'sound' END AS outcome
+FROM repaired
+"""
+
+RETENTION_COUNTS = f"""
+SELECT table_name, batch_id, count(*) AS n_landed, count(DISTINCT row_no) FILTER (is_accepted AND age = 1) AS n_kept,
+       count(DISTINCT row_no) FILTER (is_accepted AND age > 1) AS n_superseded,
+       count(DISTINCT row_no) FILTER (NOT is_accepted) AS n_refused, count(*) - count(DISTINCT row_no) AS n_copies
+FROM (
+    SELECT *,
+           rank() OVER (PARTITION BY table_name, is_accepted, date, series ORDER BY batch_id DESC, row_no DESC) AS age
+    FROM ({RAW_ROWS}))
+GROUP BY ALL
+"""

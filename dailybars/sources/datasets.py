@@ -1,9 +1,10 @@
 """Parquet datasets that a job replaces whole: raw extracts, published results and reports."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dailybars.errors import EmptyResultError, HeaderError, InputError
 from dailybars.runtime import folders
@@ -26,6 +27,18 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def write_parts(rows: DataFrame, condition: Column, matching: str, others: str) -> None:
+    """Write the rows that meet a condition and all others as two new datasets, in one pass."""
+    spark, both = rows.sparkSession, f"{matching}-{uuid.uuid4().hex}"
+    rows.withColumn("matches", condition.eqNullSafe(True)).write.partitionBy("matches").parquet(both)
+    for part, path in ((folders.join(both, "matches=true"), matching), (folders.join(both, "matches=false"), others)):
+        if folders.exists(spark, part):
+            folders.rename(spark, part, path)
+        else:
+            rows.limit(0).write.parquet(path)
+    folders.remove(spark, both)
+
+
 def publish_by_series(fact: DataFrame, series: str, table: str, path: str, buckets: int) -> DataFrame:
     """Replace a catalog table with a copy of a fact that is bucketed by series, and return it.
 

@@ -95,3 +95,20 @@ def quote_frame(download_id: int, row_no: int, time: datetime | None, cells: Ite
 def full_bar(ticker: str, value: float, without: str | None = None) -> list[tuple]:
     """The cells of a bar that has one value in all fields."""
     return [(field, ticker, value) for field in QUOTE_FIELDS if field != without]
+
+
+def save_download(folder: Path, download_id: int, columns: Mapping[str, list], times: list | None = None) -> None:
+    """A wide download as a fetcher saves it, by default with one row on day 1."""
+    folder.mkdir(parents=True, exist_ok=True)
+    dates = pa.array([datetime(2024, 1, 1)] if times is None else times, pa.timestamp("ns"))
+    pq.write_table(pa.table({"Date": dates, **columns}), folder / f"{download_id}.parquet")
+
+
+def save_calls(folder: Path, responses: Iterable[Mapping]) -> None:
+    """Responses as a fetcher saves them: a body each, and a line in its log."""
+    folder.mkdir(parents=True, exist_ok=True)
+    with (folder / "calls.jsonl").open("a") as log:
+        for call in map(dict, responses):
+            if (payload := call.pop("payload")) is not None:
+                call["body_bytes"] = (folder / f"{call['response_id']}.body").write_bytes(payload.encode())
+            print(json.dumps(call, default=datetime.isoformat), file=log)

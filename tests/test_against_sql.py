@@ -33,7 +33,7 @@ STATEMENTS = {
     operators.wide_quotes_unpivot: operators_sql.MELTED_QUOTES,
     operators.wide_quotes_pivot: operators_sql.COLLAPSED_QUOTES,
     operators.prices_unpivot: operators_sql.DATED_CELLS,
-    operators.prices_pivot: operators_sql.DOWNLOAD_BARS,
+    operators.prices_pivot: operators_sql.PIVOTED_CELLS,
     operators.prices_conform: operators_sql.TIDY_QUOTES,
     operators.macro_close_unpivot: operators_sql.MACRO_CLOSES,
     operators.macro_metric_label: operators_sql.METRIC_LABELS,
@@ -55,6 +55,8 @@ STATEMENTS = {
     plans.warehouse_full_build: plans_sql.BUILT_SERIES,
     plans.load_resume_after_stop: plans_sql.PRICES_AFTER_BACKLOG,
     plans.warehouse_init: plans_sql.INITIALISED_COLUMNS,
+    plans.publish_clean_prices: plans_sql.JUDGED_BARS,
+    plans.raw_feed_retention: plans_sql.RETENTION_COUNTS,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.warehouse_smoke_check: quality_sql.SMOKE_CHECK,
     quality.latest_asset_prices: quality_sql.LATEST_ASSET_PRICES,
@@ -105,6 +107,8 @@ STATEMENTS = {
     analytics.risk_regime_returns: analytics_sql.REGIME_RETURNS,
     analytics.symbol_alias_groups: analytics_sql.ALIAS_GROUPS,
     analytics.usd_cross_rates: analytics_sql.CROSS_RATES,
+    analytics.momentum_backtest: analytics_sql.MOMENTUM_PORTFOLIOS,
+    analytics.value_at_risk_backtest: analytics_sql.RISK_LIMITS,
     models.ewma_trend_volatility: models_sql.EWMA_TRENDS,
     models.best_macro_proxies: models_sql.BEST_MACRO_PROXIES,
     streaming.stream_price_upsert: streaming_sql.STREAMED_PRICES,

@@ -1,16 +1,14 @@
 """The command line, from saved vendor answers to a checked warehouse."""
 
-import json
 import shlex
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from dailybars.catalog import named_queries, purpose
 from dailybars.cli import main
 from dailybars.market import QUOTE_FIELDS
-from tests.builders import NEW_YEAR, day, tuples
+from tests.builders import NEW_YEAR, day, response, save_calls, save_download, tuples
 
 
 @pytest.fixture
@@ -19,29 +17,22 @@ def run(spark, tmp_path, odd_dir):
     return lambda line: main([word.replace("~", str(tmp_path)).replace("ODD", odd_dir) for word in shlex.split(line)])
 
 
-def save_download(path, ticker, value):
-    cells = {f"{field}__{ticker}": [value] for field in QUOTE_FIELDS}
-    pd.DataFrame({"Date": pd.to_datetime(["2024-01-01"]), **cells}).to_parquet(path, coerce_timestamps="us")
-
-
 def test_from_saved_answers_to_a_join(spark, tmp_path, run, capsys):
-    save_download(tmp_path / "funds.parquet", "IBIT", 25.0)
-    save_download(tmp_path / "proxies.parquet", "DX-Y.NYB", 101.0)
-    saved = tmp_path / "saved" / "product_id=BTC-USD" / "granularity=86400"
-    saved.mkdir(parents=True)
-    (saved / "17.json").write_text(json.dumps([[NEW_YEAR, 1, 4, 2, 3, 5]], indent=1))
+    for table, ticker, value in (("etf_frames", "IBIT", 25.0), ("macro_frames", "DX-Y.NYB", 101.0)):
+        save_download(tmp_path / "downloads" / table, 1, {f"{field}__{ticker}": [value] for field in QUOTE_FIELDS})
+    save_calls(tmp_path / "calls", [response(17, [[NEW_YEAR, 1, 4, 2, 3, 5]])])
 
     for line in (
-        "land-quotes --input ~/funds.parquet --output ~/quotes --download-id 1",
-        "land-quotes --input ~/funds.parquet --output ~/quotes --download-id 1",
-        "land-quotes --input ~/proxies.parquet --output ~/macro --download-id 1",
-        "land-candles --input ~/saved --output ~/candles",
-        "feed etf --input ~/quotes --raw ~/raw/etf --warehouse ~/warehouse --tickers IBIT",
+        "land-quotes --input ~/downloads --output ~/frames",
+        "land-candles --input ~/calls --output ~/candles",
+        "feed etf --input ~/frames/table_name=etf_frames --raw ~/raw/etf --warehouse ~/warehouse --tickers IBIT",
         "extract crypto --input ~/candles --output ~/raw/crypto --products BTC-USD --granularity 86400",
         "load-prices --raw ~/raw/crypto --warehouse ~/warehouse --asset-type CRYPTO",
-        "extract macro --input ~/macro --output ~/raw/macro --end 2024-02-01",
+        "extract macro --input ~/frames/table_name=macro_frames --output ~/raw/macro --end 2024-02-01",
         "load-macro --raw ~/raw/macro --warehouse ~/warehouse",
         "check --warehouse ~/warehouse --output ~/report",
+        "publish-clean --warehouse ~/warehouse --output ~/published",
+        "retain --data ODD --output ~/shrunk",
         "query btc_macro_join --data ~/warehouse --output ~/joined",
         "sql --warehouse ~/warehouse 'SELECT asset_type, close FROM fact_prices_daily JOIN dim_asset USING (symbol)'",
     ):
