@@ -128,10 +128,11 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path):
 def test_a_late_failure_extends_a_weeks_long_outage_and_leaves_other_products_alone(spark, tmp_path):
     week, rig = 7 * 86400, Rig(spark, tmp_path, OutageSessions, 2 * 86400)
     rig.deliver([*(failure(step, step * 2 * 86400) for step in range(9)), failure(20, -5 * week, "OTHER")])
-    before = files_under(rig.new_job().output.path)
+    others_week = f"{rig.new_job().output.path}/week={(NEW_YEAR + 3 * 86400) // week - 5}"
+    before = files_under(others_week)
     outages = rig.deliver([failure(21, 18 * 86400), failure(22, -9 * week)])
     assert tuples(outages, "product_id", "n_failures") == [("BTC-USD", 1), ("BTC-USD", 10), ("OTHER", 1)]
-    assert len(before.items() & files_under(rig.new_job().output.path).items()) == 1
+    assert before and files_under(others_week) == before
 
 
 def test_a_candle_without_an_hour_is_stored_but_makes_no_bar(spark, tmp_path):
