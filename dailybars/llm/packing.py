@@ -67,12 +67,16 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 1024, max_
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per window: `sequence_id`, the `lengths` of its pieces in order, and its padded `ids`."""
+    """One row per window: `sequence_id`, the `lengths` of its pieces in order, and its `ids`.
+
+    A window is padded to the capacity unless its length is a power of two, which can be batched as it is.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     windows = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return windows.select("sequence_id", F.col("parts.length").alias("lengths"), padded.alias("ids"))
+    ids = F.when(F.bit_count(F.length(joined)) == 1, joined).otherwise(padded)
+    return windows.select("sequence_id", F.col("parts.length").alias("lengths"), ids.alias("ids"))
 
 
 def fullest_choice(stock: Mapping[int, int], room: int) -> Counter[int]:

@@ -5,14 +5,15 @@ WITH texts AS MATERIALIZED (
     SELECT is_item, id, row_number() OVER () AS text_no, coalesce(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT DISTINCT id AS item_id, size, array_to_string(words[start:start + size - 1], ' ') AS passage
     FROM (SELECT *, least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0),
         unnest(range(1, len(words) - size + 2)) AS starts(start)
 ), following AS (
-    SELECT text_no, start, list(word) OVER (PARTITION BY text_no ORDER BY start ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-        AS next_words
+    SELECT text_no, start,
+        list(word) OVER (PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_words
     FROM (SELECT text_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts WHERE NOT is_item)
 ), passages AS (
     SELECT text_no, size, start, array_to_string(next_words[:size], ' ') AS passage

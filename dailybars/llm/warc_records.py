@@ -11,7 +11,8 @@ _MAX_HEADER_BYTES = _CHUNK_BYTES = 1 << 20
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields without a value are left out, and the block's length is added."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    fields = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 

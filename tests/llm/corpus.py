@@ -40,7 +40,8 @@ def tokenizer_path(name: str) -> str:
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Nulls, blanks, case variants, a very long text, repeated rows, repeated ids and missing ids."""
     base, long = prose(1, 200), prose(2, 30_000)
-    texts = [None, "", "", " \t\n", "...", "one", "ONE", "École", "école", "a b c", "A\tb\nc", "\x00    中文 😀"]
+    texts = [None, "", "", " \t\n", "...", "one", "ONE", "École", "école", "a b c", "A\tb\nc"]
+    texts += ["\x00 \u00a0\u2003 中文 😀"]
     texts += [base, base.upper(), edited(base, 1, 1), edited(base, 2, 40), long, edited(long, 3, 5)]
     texts += [f"{prose(3, 50)}, {prose(4, 14)}! {prose(5, 30)}", "Released under the MIT License.\n" + prose(6, 20)]
     extreme = [(-(2**63), "lowest id"), (2**63 - 1, "highest id")]

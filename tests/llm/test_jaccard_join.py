@@ -15,8 +15,10 @@ from tests.llm.corpus import documents, edited, prose
 
 
 def brute_force_links(texts, n_words, threshold):
-    sets = [{tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} - {()}
-            for words in map(str.split, texts)]
+    sets = [
+        {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} - {()}
+        for words in map(str.split, texts)
+    ]
     pairs = combinations(enumerate(sets), 2)
     return {(a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= Fraction(str(threshold)) * len(x | y)}
 
@@ -58,7 +60,8 @@ def test_sets_that_just_reach_the_threshold_share_a_signature_that_admits_both(t
         admitting = []
         for own, other in (sides, sides[::-1]):
             octaves, values = np.array(own).T
-            admitting.append({key for key, most in signatures(values, octaves, len(own), threshold) if most >= len(other)})
+            signed = signatures(values, octaves, len(own), threshold)
+            admitting.append({signature for signature, largest in signed if largest >= len(other)})
         assert admitting[0] & admitting[1]
 
 
@@ -74,7 +77,8 @@ def test_a_frequent_token_is_never_a_signature_by_itself():
 def test_groups_equal_brute_force(spark, small_blocks, n_words, threshold):
     texts = tangled_texts()
     found = near_duplicate_groups(documents(spark, texts), n_words, threshold)
-    assert tuples(found, "doc_id", "component_id") == components(len(texts), brute_force_links(texts, n_words, threshold))
+    expected = components(len(texts), brute_force_links(texts, n_words, threshold))
+    assert tuples(found, "doc_id", "component_id") == expected
 
 
 def test_pairs_and_membership_hold_every_link_between_different_texts(spark, small_blocks):

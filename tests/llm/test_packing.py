@@ -46,12 +46,14 @@ def test_a_plan_stays_small_for_trillions_of_pieces():
     assert len(plan_windows(histogram, 256, 2)) < 20 * 256
 
 
-def test_assembled_windows_hold_the_pieces_and_then_padding(spark):
+@pytest.mark.parametrize(("n_empty", "padding"), [(2, [7] * 5), (3, [])])
+def test_a_window_is_padded_unless_its_length_is_a_power_of_two(spark, n_empty, padding):
     encoder = Encoder(tokenizer_path("byte_bpe_50k.json"), end_id=50256)
-    pieces = pack_documents(documents(spark, ["a a a a", "a a", "a a a a a a a a", None]), encoder, 8, max_slack=8)
-    windows = assemble_sequences(pieces, 8, pad_id=7).orderBy("sequence_id").collect()
-    assert [window.lengths for window in windows] == [[8], [5, 3], [1, 1]]
-    assert np.frombuffer(windows[-1].ids, "<u4").tolist() == [50256, 50256, 7, 7, 7, 7, 7, 7]
+    docs = documents(spark, ["a a a a", "a a", "a a a a a a a a", *[None] * n_empty])
+    windows = assemble_sequences(pack_documents(docs, encoder, 8, max_slack=8), 8, pad_id=7)
+    windows = windows.orderBy("sequence_id").collect()
+    assert [window.lengths for window in windows] == [[8], [5, 3], [1] * (n_empty + 1)]
+    assert np.frombuffer(windows[-1].ids, "<u4").tolist() == [50256] * (n_empty + 1) + padding
 
 
 def assert_same_ids(encoder, tokenizer, texts):
@@ -63,8 +65,8 @@ def assert_same_ids(encoder, tokenizer, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr("dailybars.llm.tokens._MAX_REMEMBERED", 500)
-    blanks = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​", "﻿"]
-    parts = [*blanks, *"     \n\n\n..,,''sstAaZ19é́Σà中😀\x7f<|>", "'ll", "<|endoftext|>"]
+    blanks = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b", "\ufeff"]
+    parts = [*blanks, *"     \n\n\n..,,''sstAaZ19é\u0301Σà中😀\x7f<|>", "'ll", "<|endoftext|>"]
     encoder, draw = Encoder(tokenizer_path(name), end_id=1), np.random.default_rng(0)
     for _ in range(3):
         texts = ["".join(draw.choice(parts, draw.integers(30))) for _ in range(3000)]

@@ -1,7 +1,6 @@
 """Every corpus query on realistic, odd and empty tables, against SQL or plain Python."""
 
 import math
-import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -72,7 +71,8 @@ def test_every_row_gets_a_toxicity_score(spark, corpus):
 
 
 def test_every_row_that_has_a_licence_line_is_reported_with_it(spark, corpus):
-    stated = ((row["doc_id"], "Released under the MIT License." in (row["text"] or "").split("\n")) for row in rows_of(corpus))
+    line = "Released under the MIT License."
+    stated = ((row["doc_id"], line in (row["text"] or "").split("\n")) for row in rows_of(corpus))
     found = ((row.doc_id, "MIT" in row.licenses.split(",")) for row in queries.license_scan(spark, corpus).collect())
     assert Counter(found) == Counter(stated)
 
@@ -109,7 +109,7 @@ def test_token_files_give_back_every_document_in_order(spark, corpus):
 
 def test_token_counts_and_base_scores_are_exact(spark, corpus, monkeypatch):
     monkeypatch.setattr("dailybars.llm.maxent.BROADCAST_WORDS", 50)
-    texts = [(row["doc_id"], [*re.findall(rb"\S+", (row["text"] or "").encode().lower()), None]) for row in rows_of(corpus)]
+    texts = [(row["doc_id"], [*(row["text"] or "").encode().lower().split(), None]) for row in rows_of(corpus)]
     counts = Counter(token for doc_id, tokens in texts if fold(doc_id, 5) != 1 for token in tokens)
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = sorted(
