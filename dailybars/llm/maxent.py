@@ -12,13 +12,15 @@ the documents, Spark sums it, and the updated weights are broadcast for the next
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.arrays import owners, positions_in, small_batches, to_binary, to_bytes
+from dailybars.llm.arrays import positions_in, small_batches, to_binary, to_bytes
 from dailybars.llm.documents import stage
 from dailybars.llm.vocabulary import SMOOTHING, Vocabulary, WordClasses, count_tokens, split_tokens
 from dailybars.llm.words import MIXER, Words
@@ -35,7 +37,9 @@ FEATURES = (((1, 3),), ((1, 2),), ((1, 1), (2, 1)), ((2, 2),), ((3, 2),))
 # The counts of this many words are broadcast. Those of all others are joined.
 BROADCAST_WORDS = 1 << 18
 _TOKENS_PER_TASK = 4_000_000
-_TOKENS_PER_BATCH = 1 << 15
+# A batch's matrices fit the processor's cache.
+_TOKENS_PER_BATCH = 4096
+_ALL_CHOICES = np.ones((FAN_OUT, FAN_OUT), np.float32)
 _GRADIENT_BLOCKS = 64
 # A weight that has met fewer events than this moves only part of the way.
 _DAMPING = 4.0
@@ -43,7 +47,7 @@ _DAMPING = 4.0
 
 @dataclass(frozen=True)
 class Softmaxes:
-    """All that a task needs to predict leaves. `priors` has a matrix of choices by nodes for each level."""
+    """All that a task needs to predict leaves. Each level's `priors` and the `weights` have a column per choice."""
 
     classes: WordClasses
     priors: list[np.ndarray]
@@ -53,33 +57,36 @@ class Softmaxes:
         """For each text, the log10 of how much likelier context makes it than the counts alone."""
         lifts = np.zeros(len(tokens.codes))
         for part, _, choices, prior, predicted in self._predict(tokens):
-            chosen = choices, np.arange(len(choices))
-            lifts[part] += np.log10(predicted[chosen] / prior[chosen])
+            chosen = np.arange(0, prior.size, FAN_OUT) + choices
+            lifts[part] += np.log10(predicted.take(chosen) / prior.take(chosen))
         return np.add.reduceat(lifts, tokens.bounds[:-1])
 
     def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event happens, and how often the model expects it. The gap is the gradient."""
+        # NumPy scatters one number at a time, so two choices travel together as a complex one.
+        paired = np.zeros((FAN_OUT // 2, len(expected)), np.complex64)
         for _, slots, choices, _, predicted in self._predict(tokens):
-            for slot in slots:
-                np.add.at(observed.ravel(), choices * observed.shape[1] + slot, 1.0)
-            for sums, shares in zip(expected, predicted.astype(np.float64)):
+            np.add.at(observed.ravel(), (slots * FAN_OUT + choices).ravel(), 1.0)
+            for sums, shares in zip(paired, predicted.view(np.complex64).T.copy()):
                 for slot in slots:
                     np.add.at(sums, slot, shares)
+        expected += paired.T.copy().view(np.float32)
 
     def _predict(self, tokens: Words) -> Iterator[tuple]:
         """For each batch of tokens and level: their weight slots, true choices, and prior and predicted shares."""
         leaves = self.classes.leaves(tokens.vocabulary)[tokens.codes]
         contexts = _contexts(leaves, tokens.bounds)
-        dropped_bits = np.uint64(65 - self.weights.shape[1].bit_length())
+        dropped_bits = np.uint64(65 - len(self.weights).bit_length())
         for start in range(0, len(leaves), _TOKENS_PER_BATCH):
             part = slice(start, start + _TOKENS_PER_BATCH)
             for level, priors in enumerate(self.priors):
-                nodes, choices = np.divmod(leaves[part] // FAN_OUT ** (DEPTH - 1 - level), FAN_OUT)
-                names = (nodes * DEPTH + level).astype(np.uint64)
-                slots = [((context[part] + names) * MIXER >> dropped_bits).view(np.int64) for context in contexts]
-                prior = priors.take(nodes, axis=1)
-                predicted = prior * np.exp(sum(self.weights.take(slot, axis=1) for slot in slots))
-                yield part, slots, choices, prior, predicted / predicted.sum(axis=0)
+                paths = leaves[part] // FAN_OUT ** (DEPTH - 1 - level)
+                nodes = paths // FAN_OUT
+                names = (nodes * DEPTH + level).view(np.uint64)
+                slots = ((contexts[:, part] + names) * MIXER >> dropped_bits).view(np.int64)
+                prior = priors.take(nodes, axis=0)
+                odds = prior * np.exp(reduce(iadd, (self.weights.take(slot, axis=0) for slot in slots)))
+                yield part, slots, paths - nodes * FAN_OUT, prior, odds / (odds @ _ALL_CHOICES)
 
 
 @dataclass(frozen=True)
@@ -103,10 +110,10 @@ def train_maxent(docs: DataFrame, steps: int = 6, table_bits: int = 16) -> MaxEn
     masses = classes.masses(vocabulary, N_LEAVES)
     priors = []
     for level in range(DEPTH):
-        children = masses.reshape(FAN_OUT**level, FAN_OUT, -1).sum(axis=2).T
-        priors.append((children / children.sum(axis=0).clip(min=SMOOTHING)).astype(np.float32, order="C"))
+        children = masses.reshape(FAN_OUT**level, FAN_OUT, -1).sum(axis=2)
+        priors.append((children / children.sum(axis=1, keepdims=True).clip(min=SMOOTHING)).astype(np.float32))
 
-    softmaxes = Softmaxes(classes, priors, np.zeros((FAN_OUT, 1 << table_bits), np.float32))
+    softmaxes = Softmaxes(classes, priors, np.zeros((1 << table_bits, FAN_OUT), np.float32))
     for step in range(steps):
         share = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps)) == step).select("text")
         n_tasks = vocabulary.n_tokens // (steps * _TOKENS_PER_TASK) + 1
@@ -145,17 +152,17 @@ def score_maxent(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _contexts(leaves: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """Each feature's hash of what precedes every token. A leaf of its own stands before the start of a text."""
-    places = np.arange(len(leaves)) - bounds[owners(bounds)]
-    contexts = []
-    for number, feature in enumerate(FEATURES, 1):
-        context = np.full(len(leaves), number << 32, np.uint64)
+def _contexts(leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row per feature, with a hash of what precedes every token. A leaf of its own stands before a text."""
+    earlier = [leaves]
+    for _ in range(max(distance for feature in FEATURES for distance, _ in feature)):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][bounds[:-1]] = N_LEAVES
+    contexts = np.zeros((len(FEATURES), len(leaves)), np.uint64)
+    for number, feature in enumerate(FEATURES):
         for distance, levels in feature:
-            earlier = np.where(places >= distance, np.roll(leaves, distance), N_LEAVES) // FAN_OUT ** (DEPTH - levels)
-            context = (context + earlier.view(np.uint64)) * MIXER
-            context ^= context >> np.uint64(29)
-        contexts.append(context)
+            hashes = np.random.PCG64([number, distance]).random_raw(N_LEAVES + 1)
+            contexts[number] ^= hashes[np.arange(N_LEAVES + 1) // FAN_OUT ** (DEPTH - levels)].take(earlier[distance])
     return contexts
 
 
