@@ -83,10 +83,14 @@ def test_a_fact_bucketed_by_series_is_analysed_without_a_shuffle(large, odd_dir,
 def test_a_small_batch_leaves_the_stored_rows_unshuffled(spark, sample_dir, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     stored = read_prices(session, sample_dir)
     batch = materialize(stored.limit(5))
+    assert "partitioning" not in plan_of(merge.upsert(stored, batch, PRICES.keys))
+    # Only the stored rows that have one of the batch's keys go on to be compared with it.
+    narrowing = plan_of(merge.changes(stored, batch, PRICES.keys)).split("BroadcastHashJoin")[-1]
+    assert "LeftSemi" in narrowing and "fact_prices_daily" in narrowing and "partitioning" not in narrowing
     for step in (merge.upsert, merge.changes):
-        assert "partitioning" not in plan_of(step(stored, batch, PRICES.keys))
         assert "Broadcast" not in plan_of(step(stored, stored, PRICES.keys))
 
 
