@@ -6,12 +6,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailybars.llm.arrays import SLICE_BYTES
 from dailybars.runtime.scratch import materialize, release
 from dailybars.runtime.session import setting
 from dailybars.runtime.shipping import ship_library
 from dailybars.sources.tables import table_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Each tier of a sample holds 4% more rows than the one before, so a budget is met that closely at any size.
 _TIERS_PER_DOUBLING = 16
 # A shorter text is charged this much, so that a budget of bytes also bounds the rows.
@@ -50,9 +52,16 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package and, unless the session has chosen a size, batches that suit texts."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size to the workers, along with the code of its class."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 

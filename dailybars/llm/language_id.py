@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, small_batches, to_bytes
-from dailybars.llm.documents import broadcast, training_sample
+from dailybars.llm.documents import broadcast, prepare_workers, training_sample
 from dailybars.runtime.scratch import release
-from dailybars.runtime.shipping import ship_library
 
 UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
@@ -107,7 +106,7 @@ def train_languages(labelled: DataFrame, order: int = 4, max_training_bytes: int
                 grams, counts = np.unique(grams, return_counts=True)
                 yield pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams, "n": counts})
 
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     sample = training_sample(labelled.select("doc_id", "text", F.col("lang").alias("label")), max_training_bytes)
     partial = sample.mapInArrow(count, "label string, gram bigint, n bigint")
     counts = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import positions_in, small_batches, to_binary, to_bytes
-from dailybars.llm.documents import stage
+from dailybars.llm.documents import broadcast, stage
 from dailybars.llm.vocabulary import SMOOTHING, Vocabulary, WordClasses, count_tokens, split_tokens
 from dailybars.llm.words import MIXER, Words
 from dailybars.operators.skew import lookup
@@ -168,7 +168,7 @@ def _contexts(leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _event_counts(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
     """The observed and the expected counts of all weights. Tasks' tables are summed on the cluster, block by block."""
-    shared, shape = docs.sparkSession.sparkContext.broadcast(softmaxes), (2, *softmaxes.weights.shape)
+    shared, shape = broadcast(docs.sparkSession, softmaxes), (2, *softmaxes.weights.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
@@ -197,8 +197,8 @@ def _score_in_place(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     `familiarity` is the log10 of how much likelier the frequent tokens are than unknown ones.
     """
     frequent = model.vocabulary.most_frequent(BROADCAST_WORDS)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.softmaxes, frequent["word"].combine_chunks(), np.append(frequent["n"], 0))
+    shared = broadcast(
+        docs.sparkSession, (model.softmaxes, frequent["word"].combine_chunks(), np.append(frequent["n"], 0))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

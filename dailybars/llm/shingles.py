@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, sorted_distinct, to_binary, to_bytes
-from dailybars.llm.documents import row_key, total_bytes
+from dailybars.llm.documents import prepare_workers, row_key, total_bytes
 from dailybars.llm.words import AT_WHITE_SPACE, MIXER, split_words
-from dailybars.runtime.shipping import ship_library
 
 CHUNK_BYTES = 8 << 20
 
@@ -88,7 +87,7 @@ def shingle_profiles(docs: DataFrame, n_words: int, threshold: Fraction) -> Data
         columns += [pa.array(values, pa.binary()) for values in zip(*profiles)]
         return pa.table(columns, ["doc_id", "row_key", "size", "set_key", "tokens", "octaves"])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Both passes read the same columns, so that Spark shuffles the texts once.
     rows = docs.select(F.col("doc_id").cast("bigint"), row_key(), "text")
     chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("row_key"), F.lit(n_chunks))).repartition("chunk")

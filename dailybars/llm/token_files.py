@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dailybars.llm.arrays import bounds_of, record_batches, small_batches
-from dailybars.llm.documents import broadcast, stage
+from dailybars.llm.documents import broadcast, prepare_workers, stage
 from dailybars.llm.seekable import SeekableReader, SeekableWriter
 from dailybars.llm.tokens import ID_TYPE, Encoder
 from dailybars.runtime import folders
 from dailybars.runtime.files import claim_folder, open_file, publish_file
 from dailybars.runtime.scratch import release
 from dailybars.runtime.session import shuffle_partitions
-from dailybars.runtime.shipping import ship_library
 
 _MANIFEST = "manifest"
 _FILES = pa.schema({"name": pa.string(), **dict.fromkeys(("first_id", "last_id", "n_docs", "n_tokens"), pa.int64())})
@@ -83,7 +82,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from record_batches(_read_file(folders.join(folder, file["name"]), file["start"], wanted), _DOCUMENTS)
 
-    ship_library(spark)
+    prepare_workers(spark)
     return files.repartition(shuffle_partitions(spark)).mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 

@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, positions_in, small_batches, sorted_distinct, to_bytes
-from dailybars.llm.documents import broadcast, training_sample
+from dailybars.llm.documents import broadcast, prepare_workers, training_sample
 from dailybars.llm.words import AT_PUNCTUATION, MIXER, split_words
 from dailybars.runtime.scratch import release
-from dailybars.runtime.shipping import ship_library
 
 THRESHOLD = 0.5
 
@@ -92,7 +91,7 @@ def train_toxicity(
     """
     if pairing < 0 or sparsity <= 0:
         raise ValueError("pairing must not be negative, and sparsity must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     valid = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     verdicts = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = training_sample(docs, max_training_bytes, verdicts)

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import small_batches
-from dailybars.llm.documents import stage
+from dailybars.llm.documents import prepare_workers, stage
 from dailybars.llm.words import AT_WHITE_SPACE, Words, split_words
-from dailybars.runtime.shipping import ship_library
 
 # No word is empty, so the empty one can mark the end of a text.
 END = b""
@@ -56,7 +55,7 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
             tokens = split_tokens(batch["text"])
             yield pa.record_batch({"word": tokens.vocabulary, "n": np.bincount(tokens.codes)})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "word binary, n bigint")
     counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
     return Vocabulary(counts, *counts.select(F.zeroifnull(F.sum("n")), F.count("*")).first())

@@ -22,11 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dailybars.errors import InputError
 from dailybars.llm.arrays import record_batches
-from dailybars.llm.documents import stage
+from dailybars.llm.documents import prepare_workers, stage
 from dailybars.llm.warc_records import BLANK_LINE, read_block, read_header
 from dailybars.runtime import folders
 from dailybars.runtime.files import claim_folder, open_file, publish_file
-from dailybars.runtime.shipping import ship_library
 
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".idx"
 
@@ -84,7 +83,7 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
                     is_http = fields.get("content-type", "").startswith("application/http")
                     yield archive, entry["offset"], fields, block.partition(BLANK_LINE)[2] if is_http else block
 
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     members = index.select("archive", "offset", "length").sortWithinPartitions("archive", "offset")
     return members.mapInArrow(lambda batches: record_batches(records(batches), _RECORDS), from_arrow_schema(_RECORDS))
 
