@@ -156,7 +156,9 @@ class _ItemIndex:
             self._follow(tokens[start:end].tolist(), start - int(words.bounds[text]), findings[text])
 
         for text, n_words, found in zip(texts, np.diff(words.bounds).tolist(), findings):
-            spans = _merge(found["spans"])
+            spans = []
+            for span in sorted(found["spans"], key=lambda span: span["end"]):
+                _extend(spans, **span)
             yield {
                 "n_words": n_words,
                 "n_hit": sum(span["end"] - span["start"] for span in spans),
@@ -175,26 +177,24 @@ class _ItemIndex:
 
     def _follow(self, run: list[int], offset: int, found: dict) -> None:
         """Add the leaks of a run that starts `offset` words into its text."""
-        windows = set()
+        windows, spans = set(), []
         for end, (state, matched) in enumerate(self.automaton.stream(run), offset + 1):
             while matched >= self.shortest and state != ROOT:
                 for size in self.marks.get(state, ()):
                     if size <= matched:
                         windows.add((state, size))
-                        found["spans"].append({"start": end - size, "end": end})
+                        _extend(spans, end - size, end)
                         found["longest_match"] = max(found["longest_match"], matched)
                 state = self.next_marked[state]
+        found["spans"].extend(spans)
         found["item_ids"].extend(set().union(*(self.marks[state][size] for state, size in windows)))
 
 
-def _merge(spans: list[dict]) -> list[dict]:
-    merged = []
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if merged and span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
-    return merged
+def _extend(spans: list[dict], start: int, end: int) -> None:
+    """Add a span that ends no earlier than the others, merging it with those that it touches."""
+    while spans and spans[-1]["end"] >= start:
+        start = min(start, spans.pop()["start"])
+    spans.append({"start": start, "end": end})
 
 
 def _cut(text: bytes, spans: list[dict]) -> bytes:

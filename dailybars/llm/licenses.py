@@ -18,7 +18,7 @@ from dailybars.llm.license_templates import TEMPLATES
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 # A copyright statement names its own holder and years, which no template can know.
-_COPYRIGHT = r"(?:copyright|©)(?:\(c\)|©| )*\d{4}[^\n]{0,80}?(?=all rights reserved|\. |\n|$)"
+_COPYRIGHT = r"(?:copyright|©)(?:\(c\)|©| ){0,8}\d{4}[^\n]{0,80}?(?=all rights reserved|\. |\n|$)"
 
 
 def scan_licenses(

@@ -56,9 +56,10 @@ def write_pages(
         for number, first in enumerate(records):
             archive = f"pages-{TaskContext.get().partitionId():08d}-{number:04d}{ARCHIVE_SUFFIX}"
             with publish_file(folders.join(folder, archive)) as file, gzip.GzipFile("", "wb", level, file, 0) as stream:
-                for n_records, record in enumerate(chain([first], records), 1):
-                    stream.write(record)
-                    if stream.size >= file_bytes:
+                n_records = n_bytes = 0
+                for record in chain([first], records):
+                    n_records, n_bytes = n_records + 1, n_bytes + stream.write(record)
+                    if n_bytes >= file_bytes:
                         break
             yield from record_batches([(archive, n_records)], _FILES)
 

@@ -44,6 +44,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     texts += ["\x00 \u00a0\u2003 中文 😀"]
     texts += [base, base.upper(), edited(base, 1, 1), edited(base, 2, 40), long, edited(long, 3, 5)]
     texts += [f"{prose(3, 50)}, {prose(4, 14)}! {prose(5, 30)}", "Released under the MIT License.\n" + prose(6, 20)]
+    texts += ["copyright" + " " * 100_000, "x" * 100_000, "b c " * 20_000]
     extreme = [(-(2**63), "lowest id"), (2**63 - 1, "highest id")]
     return [*enumerate(texts), (12, base), (12, "same id, other text"), (None, base), (None, "no id"), *extreme]
 
