@@ -1,4 +1,4 @@
-"""Data folders of odd and of no documents."""
+"""Data folders of odd documents, of blank ones and of none."""
 
 import pytest
 
@@ -15,7 +15,12 @@ def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"), [])
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_corpus", "empty_corpus"])
+@pytest.fixture(scope="session")
+def blank_corpus(tmp_path_factory) -> str:
+    return write_corpus(tmp_path_factory.mktemp("blank-corpus"), list(enumerate([None, "", None, "", None])))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "odd_corpus", "blank_corpus", "empty_corpus"])
 def corpus(request) -> str:
-    """Each of the three data folders in turn."""
+    """Each of the four data folders in turn."""
     return request.getfixturevalue(request.param)

@@ -28,7 +28,15 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert tuples(corpus_pipeline.packing(spark, docs, folder).select("doc_id").distinct()) == tuples(docs, "doc_id")
 
 
-@pytest.mark.parametrize(("folder", "has_rows"), [("odd_corpus", True), ("empty_corpus", False)])
+def test_without_labels_and_benchmark_items_every_document_stays(spark, odd_corpus, empty_corpus):
+    docs = read_table(spark, odd_corpus, "documents")
+    for apply in (corpus_pipeline.toxicity, corpus_pipeline.decontamination):
+        assert docs.exceptAll(apply(spark, docs, empty_corpus)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("folder", "has_rows"), [("odd_corpus", True), ("blank_corpus", True), ("empty_corpus", False)]
+)
 def test_the_whole_pipeline_runs_on_odd_and_empty_tables(spark, request, folder, has_rows):
     pieces = corpus_pipeline.run(spark, request.getfixturevalue(folder))
     assert pieces.isEmpty() != has_rows and pieces.where("length(ids) != 4 * length").isEmpty()
