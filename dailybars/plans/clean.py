@@ -59,7 +59,7 @@ def publish_clean_prices(spark: SparkSession, warehouse_root: str, output: str)
     return read(output)
 
 
-def _verify(stored: DataFrame, written: DataFrame) -> DataFrame:
+def _verify(stored: DataFrame, written: DataFrame) -> None:
     sides = stack(rows.select(*PRICE_KEY, F.lit(rows is stored).alias("is_stored")) for rows in (stored, written))
     counts = sides.groupBy(*PRICE_KEY).agg(
         F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_written")

@@ -26,7 +26,7 @@ from dailybars.schemas import BIGINT, schema
 
 RANK = "_rank"
 
-# A partition is compacted once appends have left it this many more files than its bytes call for.
+# A partition is compacted once writes have left it this many more files than its bytes call for.
 MAX_SURPLUS_FILES = 64
 MIN_FILE_BYTES = 8 * 2**20
 
@@ -186,8 +186,6 @@ class KeyedTable:
         if partitions is None:
             return rows
         value = F.col(partition) if self.fits_layout() else self.spec.partition_value()
-        if isinstance(partitions, range):
-            return rows.where(value.between(partitions.start, partitions.stop - 1))
         return rows.where(value.isin(list(partitions)))
 
     def _read_files(self, path: str) -> DataFrame:
