@@ -6,7 +6,7 @@
    their signatures in common, so they land in a few such circles instead of hundreds of lists.
 4. Circles are cut into tiles of bounded size, and each tile's overlaps are verified exactly.
 
-To find groups, a huge circle need not be compared pair by pair. A first round links each block of it with
+To find groups, a huge circle need not be compared pair by pair. A first pass links each block of it with
 the next and with the pivot. Only the nodes that this leaves outside the circle's largest group are then
 compared with the whole circle.
 """
@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, to_bytes
@@ -198,7 +198,7 @@ def _open_tiles(circles: DataFrame) -> DataFrame:
     return blocks.select("pivot", "node", tiles.alias("tiles"))
 
 
-def _with_tokens(tiles: DataFrame, nodes: DataFrame):
+def _with_tokens(tiles: DataFrame, nodes: DataFrame) -> GroupedData:
     """The nodes with their tokens, grouped by tile."""
     members = tiles.join(nodes, "node").select("pivot", F.explode("tiles").alias("tile"), "node", "size", "tokens")
     return members.groupBy("pivot", "tile")

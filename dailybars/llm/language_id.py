@@ -134,12 +134,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array(list(shared.value.trees)).take(lengths.argmin(axis=1))
         return pa.StructArray.from_arrays([names, posterior, shortest], ["lang_pred", "score", "bits"])
 
-    verdict = F.struct(
+    guess = F.struct(
         F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits")
     )
     if model.trees:
-        verdict = F.when(F.col("text").rlike(r"\p{L}"), best_language("text")).otherwise(verdict)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+        guess = F.when(F.col("text").rlike(r"\p{L}"), best_language("text")).otherwise(guess)
+    return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
 def _byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -93,8 +93,8 @@ def train_toxicity(
         raise ValueError("pairing must not be negative, and sparsity must be positive")
     prepare_workers(docs.sparkSession)
     valid = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    verdicts = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = training_sample(docs, max_training_bytes, verdicts)
+    per_document = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
+    drawn = training_sample(docs, max_training_bytes, per_document)
     sample = drawn.select((F.col("label") == 1).alias("toxic"), F.lower("text").alias("text"))
     features = _select_features(sample, max_features)
 

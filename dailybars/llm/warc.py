@@ -17,7 +17,6 @@ from operator import itemgetter
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dailybars.errors import InputError
