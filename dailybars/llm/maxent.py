@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import repeat
 from operator import iadd
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.arrays import positions_in, small_batches, to_binary, to_bytes
+from dailybars.llm.arrays import small_batches, to_binary, to_bytes
 from dailybars.llm.documents import broadcast, stage
 from dailybars.llm.vocabulary import SMOOTHING, Vocabulary, WordClasses, count_tokens, split_tokens
 from dailybars.llm.words import MIXER, Words
@@ -196,16 +197,15 @@ def _score_in_place(docs: DataFrame, model: MaxEntModel) -> DataFrame:
 
     `familiarity` is the log10 of how much likelier the frequent tokens are than unknown ones.
     """
-    frequent = model.vocabulary.most_frequent(BROADCAST_WORDS)
-    shared = broadcast(
-        docs.sparkSession, (model.softmaxes, frequent["word"].combine_chunks(), np.append(frequent["n"], 0))
-    )
+    frequent = dict(zip(*model.vocabulary.most_frequent(BROADCAST_WORDS).to_pydict().values()))
+    shared = broadcast(docs.sparkSession, (model.softmaxes, frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmaxes, words, word_counts = shared.value
+        softmaxes, word_counts = shared.value
         for batch in small_batches(batches):
             tokens = split_tokens(batch["text"])
-            counts = word_counts[positions_in(tokens.vocabulary, words)][tokens.codes]
+            words = tokens.vocabulary.to_numpy(zero_copy_only=False)
+            counts = np.fromiter(map(word_counts.get, words, repeat(0)), np.int64, len(words))[tokens.codes]
             rare = np.flatnonzero(counts == 0)
             rare_bounds = np.searchsorted(rare, tokens.bounds)
             yield pa.record_batch(

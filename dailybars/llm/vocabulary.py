@@ -1,15 +1,16 @@
 """Exact token counts of a corpus, and the word classes that a language model predicts."""
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.arrays import small_batches
+from dailybars.llm.arrays import positions_in, small_batches
 from dailybars.llm.documents import prepare_workers, stage
 from dailybars.llm.words import AT_WHITE_SPACE, Words, split_words
 
@@ -56,8 +57,8 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
             yield pa.record_batch({"word": tokens.vocabulary, "n": np.bincount(tokens.codes)})
 
     prepare_workers(docs.sparkSession)
-    partial = docs.select("text").mapInArrow(count, "word binary, n bigint")
-    counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    per_batch = docs.select("text").mapInArrow(count, "word binary, n bigint")
+    counts = stage(per_batch.groupBy("word").agg(F.sum("n").alias("n")))
     return Vocabulary(counts, *counts.select(F.zeroifnull(F.sum("n")), F.count("*")).first())
 
 
@@ -68,9 +69,9 @@ class WordClasses:
     anchors: list[bytes]
 
     def leaves(self, words: pa.Array) -> np.ndarray:
-        anchors = self.anchors
-        numbers = (bisect_left(anchors, w) + bisect_right(anchors, w) for w in words.to_numpy(zero_copy_only=False))
-        return np.fromiter(numbers, np.int64, len(words))
+        passed = map(partial(bisect_left, self.anchors), words.to_numpy(zero_copy_only=False))
+        is_anchor = positions_in(words, pa.array(self.anchors, words.type)) >= 0
+        return 2 * np.fromiter(passed, np.int64, len(words)) + is_anchor
 
     def masses(self, vocabulary: Vocabulary, n_leaves: int) -> np.ndarray:
         """The smoothed count of each leaf. A shared leaf also stands for one unknown word."""
@@ -81,8 +82,8 @@ class WordClasses:
                 masses += np.bincount(self.leaves(batch["word"]), batch["n"].to_numpy() + SMOOTHING, n_leaves)
             yield pa.record_batch({"leaf": np.flatnonzero(masses), "mass": masses[masses > 0]})
 
-        partial = vocabulary.counts.mapInArrow(weigh, "leaf bigint, mass double")
-        known = partial.groupBy("leaf").agg(F.sum("mass").alias("mass")).toArrow()
+        per_task = vocabulary.counts.mapInArrow(weigh, "leaf bigint, mass double")
+        known = per_task.groupBy("leaf").agg(F.sum("mass").alias("mass")).toArrow()
         masses = np.zeros(n_leaves)
         masses[: 2 * len(self.anchors) + 1 : 2] = SMOOTHING
         masses[known["leaf"].to_numpy()] += known["mass"].to_numpy()
