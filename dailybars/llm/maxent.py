@@ -18,7 +18,8 @@ from operator import iadd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import small_batches, to_binary, to_bytes
@@ -41,7 +42,7 @@ _TOKENS_PER_TASK = 4_000_000
 # A batch's matrices fit the processor's cache.
 _TOKENS_PER_BATCH = 4096
 _ALL_CHOICES = np.ones((FAN_OUT, FAN_OUT), np.float32)
-_GRADIENT_BLOCKS = 64
+_GRADIENT_BLOCKS, _TASKS_PER_TEAM = 64, 1024
 # A weight that has met fewer events than this moves only part of the way.
 _DAMPING = 4.0
 
@@ -139,7 +140,7 @@ def score_maxent(docs: DataFrame, model: MaxEntModel) -> DataFrame:
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_familiarity")
     )
 
-    def unigram_score(total_mass: float):
+    def unigram_score(total_mass: float) -> Column:
         as_unknown = F.col("n_tokens") * math.log10(SMOOTHING / total_mass)
         return as_unknown + F.col("familiarity") + F.zeroifnull("rare_familiarity")
 
@@ -168,7 +169,10 @@ def _contexts(leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _event_counts(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
-    """The observed and the expected counts of all weights. Tasks' tables are summed on the cluster, block by block."""
+    """The observed and the expected counts of all weights.
+
+    The tasks' tables are summed on the cluster block by block, first within teams of tasks and then across teams.
+    """
     shared, shape = broadcast(docs.sparkSession, softmaxes), (2, *softmaxes.weights.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,16 +180,19 @@ def _event_counts(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
         for batch in small_batches(batches):
             shared.value.add_counts(split_tokens(batch["text"]), *counts)
         bounds = np.arange(_GRADIENT_BLOCKS + 1) * (counts.size // _GRADIENT_BLOCKS)
-        yield pa.record_batch({"start": bounds[:-1], "counts": to_binary(counts.astype(np.float32).ravel(), bounds)})
+        team = np.full(_GRADIENT_BLOCKS, TaskContext.get().partitionId() // _TASKS_PER_TEAM)
+        packed = to_binary(counts.astype(np.float32).ravel(), bounds)
+        yield pa.record_batch({"start": bounds[:-1], "team": team, "counts": packed})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
             total += to_bytes(batch["counts"])[0].view(np.float32).reshape(len(batch), -1).sum(axis=0, dtype=np.float64)
-        yield pa.record_batch({"start": batch["start"][:1], "counts": [total.astype(np.float32).tobytes()]})
+        yield batch[:1].drop_columns("counts").append_column("counts", pa.array([total.astype(np.float32).tobytes()]))
 
-    schema = "start bigint, counts binary"
-    blocks = stage(docs.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema))
+    schema = "start bigint, team bigint, counts binary"
+    teams = docs.mapInArrow(count, schema).groupBy("start", "team").applyInArrow(add_up, schema)
+    blocks = stage(teams.groupBy("start").applyInArrow(add_up, schema))
     packed, _ = to_bytes(blocks.toArrow().sort_by("start")["counts"].combine_chunks())
     release(blocks)
     shared.destroy()

@@ -48,6 +48,7 @@ def test_observed_less_expected_counts_are_the_gradient_of_the_log_likelihood(mo
 
 def test_the_weights_do_not_depend_on_partitioning(training, model, monkeypatch):
     monkeypatch.setattr("dailybars.llm.maxent._TOKENS_PER_TASK", 1000)
+    monkeypatch.setattr("dailybars.llm.maxent._TASKS_PER_TEAM", 2)
     again = train_maxent(training.repartition(5), steps=3, table_bits=14)
     np.testing.assert_allclose(again.softmaxes.weights, model.softmaxes.weights, atol=1e-4)
 
