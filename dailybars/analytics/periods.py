@@ -25,9 +25,9 @@ def period_bars(prices: DataFrame, periods: Sequence[str] = ("week", "month")) -
 def intraday_to_daily(responses: DataFrame) -> DataFrame:
     """Sub-daily candles as UTC daily bars. Only a candle's last version counts, so refetches add no volume.
 
-    A candle whose time has no date is left out alone; the response audit shows such times.
+    Candles whose time lies beyond all dates are gathered under a null one.
     """
-    kept = candles.newest_candles(candles.decode(responses.where(F.col("granularity") < DAY))).where(candles.has_date())
+    kept = candles.newest_candles(candles.decode(responses.where(F.col("granularity") < DAY)))
     days = kept.groupBy(F.col("product_id").alias("symbol"), "granularity", utc_date("epoch_seconds").alias("date"))
     bars = days.agg(*bar_aggregates("epoch_seconds", "n_candles"))
     return bars.withColumn("is_complete", F.col("n_candles") * F.col("granularity") >= DAY)

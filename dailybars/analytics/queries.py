@@ -13,7 +13,8 @@ from dailybars.analytics import (
     periods,
     regimes,
 )
-from dailybars.sources.datasets import publish
+from dailybars.runtime.scratch import materialize
+from dailybars.sources.datasets import publish, report_refused
 from dailybars.sources.tables import output_folder, read_assets, read_feed, read_macro, read_prices
 
 
@@ -40,9 +41,15 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.period_bars(read_prices(spark, data_dir))
 
 
-def intraday_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed sub-daily candles as daily bars."""
-    return periods.intraday_to_daily(read_feed(spark, data_dir, "candle_payloads"))
+def intraday_to_daily_bars(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The landed sub-daily candles as daily bars.
+
+    Those whose time has no date are counted at `report` instead.
+    """
+    bars = materialize(periods.intraday_to_daily(read_feed(spark, data_dir, "candle_payloads")))
+    undated = bars.where("date IS NULL").select("symbol", "granularity", "n_candles")
+    report_refused(undated, output_folder(spark, data_dir, report, "undated"), "sets of undated candles")
+    return bars.where("date IS NOT NULL")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def land_downloads(
 
     known = materialize(_landed(spark, landing, LANDED_FRAMES).select(*_DOWNLOAD).distinct())
     new = frames.join(known, _DOWNLOAD, "left_anti").select(*LANDED_FRAMES.names)
-    new.write.mode("append").partitionBy("table_name").parquet(str(landing))
+    # A download lies in one file, so it lands whole or not at all, and many small ones share a file.
+    new.repartition(*_DOWNLOAD).write.mode("append").partitionBy("table_name").parquet(str(landing))
     release(frames, known)
     return _landed(spark, landing, LANDED_FRAMES)
 

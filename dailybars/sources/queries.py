@@ -34,10 +34,16 @@ def candle_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.explode_candles(candles.distinct_responses(decoded))
 
 
-def candles_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily candle as a tidy price row, dated in UTC."""
-    scanned = candle_payload_scan(spark, data_dir)
-    return candles.normalize(scanned.where(scanned.granularity == DAY))
+def candles_normalize(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Every daily candle as a tidy price row, dated in UTC.
+
+    One whose time has no date is listed at `report` instead.
+    """
+    responses = read_feed(spark, data_dir, "candle_payloads")
+    decoded = candles.distinct_responses(candles.decode(responses.where(responses.granularity == DAY)))
+    daily = materialize(candles.explode_candles(decoded))
+    report_refused(daily.where(~candles.has_date()), output_folder(spark, data_dir, report, "undated"), "candles")
+    return candles.normalize(daily)
 
 
 def wide_quote_scan(

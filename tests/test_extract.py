@@ -5,10 +5,11 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from dailybars.analytics.queries import intraday_to_daily_bars
 from dailybars.errors import EmptyResultError, InputError
 from dailybars.plans.extract import extract_candles, extract_macro, extract_prices, refusal_path
 from dailybars.schemas import CANDLE_PAYLOADS, QUOTE_FRAMES
-from dailybars.sources.queries import candle_range_scan
+from dailybars.sources.queries import candle_range_scan, candles_normalize
 from dailybars.sources.tables import table_path
 from tests.builders import NAN, NEW_YEAR, day, files_under, full_bar, quote_frame, response, save, tuples
 from tests.odd_tables import BAD_PAYLOADS
@@ -149,3 +150,11 @@ def test_a_time_without_a_date_costs_only_its_own_candle(spark, tmp_path, output
     assert tuples(candle_range_scan(spark, str(tmp_path), None, None), "epoch_seconds") == [(time,) for time in times]
     assert tuples(extract_candles(spark, source, output), "date") == [(day(1),)]
     assert refusals(spark, output, "candle_no", "reason") == [(1, "undated"), (2, "undated")]
+
+
+@pytest.mark.parametrize(("query", "granularity"), [(candles_normalize, 86400), (intraday_to_daily_bars, 60)])
+def test_a_query_that_needs_dates_reports_the_candle_without_one(spark, tmp_path, output, query, granularity):
+    landed = [response(1, [CANDLE, [NEW_YEAR * 10**6, *CANDLE[1:]]], granularity=granularity)]
+    save(tmp_path / "candle_payloads.parquet", landed, CANDLE_PAYLOADS)
+    assert tuples(query(spark, str(tmp_path), output), "date", "volume") == [(day(1), 0.5)]
+    assert spark.read.parquet(output).count() == 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dailybars.analytics import alignment, performance
+from dailybars.analytics import alignment, performance, periods
 from dailybars.analytics import queries as analytics
 from dailybars.catalog import named_queries
 from dailybars.operators import merge
@@ -10,7 +10,7 @@ from dailybars.quality import queries as quality
 from dailybars.runtime.scratch import materialize
 from dailybars.sources import queries as sources
 from dailybars.sources.datasets import publish_by_series
-from dailybars.sources.tables import read_macro, read_prices
+from dailybars.sources.tables import read_feed, read_macro, read_prices
 from dailybars.sources.warehouse import MACRO, PRICES, trial_copy
 from tests.comparison import assert_matches
 
@@ -104,9 +104,11 @@ def test_a_wide_scan_reads_only_the_wanted_tickers_and_dates(large, odd_dir, pla
     assert "GreaterThanOrEqual(quote_time" in scan and "IBIT" in scan and "FBTC" not in scan
 
 
-@pytest.mark.parametrize(
-    "query", [sources.candle_payload_scan, quality.candle_response_audit, analytics.intraday_to_daily_bars]
-)
+def daily_bars_of_candles(spark, data_dir):
+    return periods.intraday_to_daily(read_feed(spark, data_dir, "candle_payloads"))
+
+
+@pytest.mark.parametrize("query", [sources.candle_payload_scan, quality.candle_response_audit, daily_bars_of_candles])
 def test_a_payload_is_parsed_once(large, odd_dir, plan_of, query):
     assert plan_of(query(large, odd_dir), "formatted").count("from_json(") == 1
 
