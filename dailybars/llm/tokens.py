@@ -1,6 +1,7 @@
 """Encoding texts with a public tokenizer, remembering the words that a worker has already met."""
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -16,6 +17,7 @@ ID_TYPE = np.dtype("<u4")
 # About 100 MB of a worker's memory.
 _MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 600_000, 40
 _SEGMENTS_PER_CALL = 500
+_MARKER = " ~"
 _PROBE = "It's 12.5,  said Zoë.\n\n\tDon't re-run e.g. «this», 中文 ! end. \n"
 
 
@@ -62,7 +64,9 @@ class Encoder:
 
     @cached_property
     def _cuts_at_words(self) -> bool:
-        return np.array_equal(*(self._encode(pa.array([_PROBE]), cut)[0] for cut in (True, False)))
+        agree = np.array_equal(*(self._encode(pa.array([_PROBE]), cut)[0] for cut in (True, False)))
+        self._remembered.clear()
+        return agree
 
     def _encode(self, texts: pa.Array, cut: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = to_bytes(texts)
@@ -70,18 +74,19 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = to_binary(data, cuts).dictionary_encode()
-        distinct = self._segment_ids(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._segment_ids(segments.dictionary.to_numpy(zero_copy_only=False).tolist(), cut)
         ids, bounds = to_bytes(pa.array(distinct, pa.large_binary()).take(segments.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _segment_ids(self, segments: list[bytes]) -> list[bytes]:
+    def _segment_ids(self, segments: list[bytes], cut: bool) -> list[bytes]:
         known = self._remembered
-        results = list(map(known.get, segments))
-        for places in batched([place for place, ids in enumerate(results) if ids is None], _SEGMENTS_PER_CALL):
-            texts = [segments[place].decode(errors="replace") for place in places]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed = to_binary(np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists))))
-            for place, ids in zip(places, packed.to_numpy(zero_copy_only=False)):
+        results, words, others = list(map(known.get, segments)), {}, {}
+        for place in [place for place, ids in enumerate(results) if ids is None]:
+            text = segments[place].decode(errors="replace")
+            (words if cut and text[0] == " " and text[1:].isalnum() else others)[place] = text
+        for new, encode in ((words, self._encode_words), (others, self._encode_each)):
+            calls = (to_binary(*encode(texts)) for texts in batched(new.values(), _SEGMENTS_PER_CALL))
+            for place, ids in zip(new, chain.from_iterable(call.to_numpy(zero_copy_only=False) for call in calls)):
                 results[place] = ids
                 if len(segments[place]) <= _MAX_REMEMBERED_BYTES:
                     known[segments[place]] = ids
@@ -91,6 +96,18 @@ class Encoder:
                 known.popitem()
         return results
 
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists)))
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Setting up a text costs as much as encoding a word, so words go as one text with a marker after each."""
+        ids, _ = self._encode_each([_MARKER.join(words) + _MARKER])
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For every offset, whether a space or newline follows a visible character, or `.` or `,` a letter."""
