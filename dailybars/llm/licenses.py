@@ -1,8 +1,13 @@
 """Recognising licences by the Dice coefficient over word bigrams, in Spark SQL functions alone.
 
-Every line, every paragraph and the whole of a text is compared with the templates. Sets of sizes `a`
-and `b` have a coefficient of at most `2 * min(a, b) / (a + b)`, so only templates of a similar size
-are intersected. The templates are constants of the plan, and the scan has no shuffle or join.
+Every sentence, line and paragraph and the whole of a text is compared with the templates. So is every
+stretch of sentences that are mostly worded like some template, which finds a licence of several
+paragraphs in the middle of a file.
+
+Two bounds spare most of that work without losing a match. A text is cut into passages only if it holds
+enough bigrams of one template. And sets of sizes `a` and `b` have a coefficient of at most
+`2 * min(a, b) / (a + b)`, so a passage is intersected only with templates of a similar size. The
+templates are constants of the plan, and the scan has no shuffle or join.
 """
 
 import json
@@ -19,6 +24,9 @@ MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 # A copyright statement names its own holder and years, which no template can know.
 _COPYRIGHT = r"(?:copyright|©)(?:\(c\)|©| ){0,8}\d{4}[^\n]{0,80}?(?=all rights reserved|\. |\n|$)"
+# A line of nothing but comment markers parts two paragraphs, as a blank one does.
+_SENTENCE_END, _PARAGRAPH_END = r"\n|[.!?] ", r"\n[^\p{L}\p{N}\n]*\n"
+_STRETCH_END = "\0"
 
 
 def scan_licenses(
@@ -54,14 +62,33 @@ def scan_licenses(
         """Even a template made of just the passage's known bigrams has to reach the threshold."""
         return F.try_divide(2 * F.size(passage["known"]), passage["size"] + F.size(passage["known"])) >= threshold
 
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.split(text, r"\n\s*\n"), F.array(text)))
-    sets = docs.select("doc_id", _normalised(whole_text()).alias("text")).select(
-        "doc_id", _bigram_sets(F.concat(F.split(text, "\n"), passages)).alias("sets")
-    )
-    sized = F.expr(f"transform(sets, s -> named_struct('size', size(s), 'known', filter(s, b -> b IN ({known}))))")
-    matches = F.filter(F.transform(F.filter(sized, worth_comparing), closest), lambda m: -m["negated"] >= threshold)
-    return sets.select("doc_id", matches.alias("matches")).select(
+    def holds_a_template(whole: Column) -> Column:
+        """Even a passage made of just the bigrams that the text shares with a template has to reach the threshold."""
+
+        def is_held(template: Column) -> Column:
+            def suffices(shared: Column) -> Column:
+                return F.size(shared) >= F.floor(F.size(template["bigrams"]) * threshold / (2 - threshold))
+
+            return suffices(whole["known"]) & suffices(F.array_intersect(whole["known"], template["bigrams"]))
+
+        return (F.size(whole["known"]) > 0) & F.exists(constants, is_held)
+
+    def with_sets(rows: DataFrame, name: str, passages: Column) -> DataFrame:
+        """Add each passage's `size` in bigrams, and those of them that are `known` from any template."""
+        sized = f"transform({name}, s -> named_struct('size', size(s), 'known', filter(s, b -> b IN ({known}))))"
+        return rows.withColumn(name, _bigram_sets(passages)).withColumn(name, F.expr(sized))
+
+    text, sentences = F.col("text"), F.col("sentences")
+    rows = with_sets(docs.select("doc_id", _normalised(whole_text()).alias("text")), "whole", F.array(text))
+    rows = rows.select("doc_id", F.when(F.exists("whole", holds_a_template), text).otherwise("").alias("text"))
+    rows = with_sets(rows.withColumn("sentences", F.split(text, _SENTENCE_END)), "shorter", sentences)
+    stretches = _stretches(sentences, F.col("shorter"))
+    longer = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_END), stretches, F.array(text))
+    rows = with_sets(rows, "longer", F.array_distinct(longer))
+
+    passages = F.filter(F.concat("shorter", "longer"), worth_comparing)
+    matches = F.filter(F.transform(passages, closest), lambda match: -match["negated"] >= threshold)
+    return rows.select("doc_id", matches.alias("matches")).select(
         "doc_id",
         F.array_min("matches")["license"].alias("license"),
         (-F.array_min("matches")["negated"]).alias("dice"),
@@ -73,6 +100,15 @@ def _normalised(text: Column) -> Column:
     return F.replace(F.regexp_replace(F.lower(text), _COPYRIGHT, ""), F.lit("licenc"), F.lit("licens"))
 
 
+def _stretches(sentences: Column, sets: Column) -> Column:
+    """The longest runs of sentences in each of which at least half of the bigrams, if it has any, are known."""
+
+    def if_familiar(sentence: Column, bigrams: Column) -> Column:
+        return F.when(2 * F.size(bigrams["known"]) >= bigrams["size"], sentence).otherwise(_STRETCH_END)
+
+    return F.split(F.array_join(F.zip_with(sentences, sets, if_familiar), " "), _STRETCH_END)
+
+
 def _bigram_sets(passages: Column) -> Column:
     """For an array of normalised passages, the distinct hashed word bigrams of each."""
 

@@ -1,6 +1,7 @@
 """Licence scans."""
 
 import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -43,6 +44,28 @@ def test_licences_are_found_as_lines_paragraphs_and_whole_files(spark):
     assert [licenses for _, licenses in found] == [["MIT"], ["MIT"], ["ISC", "LicenseRef-All-Rights-Reserved"], [], []]
 
 
+def as_comment(wording, marker):
+    """A licence as source files carry it: wrapped, with every clause a paragraph and a marker on every line."""
+    paragraphs = (textwrap.fill(paragraph, 60) for paragraph in re.split(r"\n\n|\n(?=\d\. )", wording))
+    return textwrap.indent("\n\n".join(paragraphs), marker, lambda line: True)
+
+
+@pytest.mark.parametrize("marker", ["", " * ", "# "])
+def test_a_licence_of_several_paragraphs_is_found_in_the_middle_of_a_file(spark, marker):
+    longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    texts = (f"{prose(1, 500)}\n{as_comment(wording, marker)}\n{prose(2, 500)}" for wording in longest.values())
+    found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "licenses", "dice")
+    assert found == [(at, [name], 1.0) for at, name in enumerate(longest)]
+
+
+def test_a_notice_is_found_among_other_sentences_of_its_line(spark):
+    texts = [
+        f"{prose(1, 30)}. Released under the MIT License. {prose(2, 30)}.",
+        "It is a pity. Nobody here knows whether the old tool was ever released under the MIT License or not.",
+    ]
+    assert tuples(scan_licenses(documents(spark, texts)), "doc_id", "licenses") == [(0, ["MIT"]), (1, [])]
+
+
 @pytest.mark.parametrize("templates", [[], [("Short", "word")]])
 def test_without_usable_templates_nothing_matches(spark, templates):
     assert tuples(scan_licenses(documents(spark, ["word", "two words"]), templates), "license") == [(None,)] * 2
