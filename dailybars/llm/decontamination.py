@@ -1,8 +1,11 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The items' words form a suffix automaton. Each task streams its documents through it and tracks the
-longest match that ends at every word, so the corpus is not shuffled. A benchmark that is too large
-for one automaton is cut into shards; each costs one more scan, and their hits are joined once.
+longest match that ends at every word, so the corpus is not shuffled.
+
+A benchmark that is too large for one automaton is cut into shards. One more scan then picks out the
+passages that might match any further shard, and only the distinct ones among them stream through those
+shards' automata. The corpus is thus read twice, however many shards there are.
 """
 
 import math
@@ -15,14 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from dailybars.llm.arrays import byte_ranges, positions_in
+from dailybars.llm.arrays import byte_ranges, positions_in, record_batches, small_batches
 from dailybars.llm.documents import broadcast, row_key, stage, total_bytes
 from dailybars.llm.suffix_automaton import ROOT, SuffixAutomaton
-from dailybars.llm.words import AT_PUNCTUATION, split_words, word_edges
+from dailybars.llm.window_filter import build_filter
+from dailybars.llm.words import AT_PUNCTUATION, marked_runs, split_words, word_edges
 from dailybars.operators.merge import stack
 from dailybars.operators.skew import lookup
+from dailybars.runtime.scratch import release
 
 # It counts as a word, so the two sides of a removed passage cannot join into a new match.
 ELISION = "…"
@@ -37,6 +42,7 @@ _FINDINGS = pa.struct(
         "clean_text": pa.binary(),
     }
 )
+_SUSPECTS = pa.schema({"row_key": pa.binary(), "offset": pa.int64(), "passage": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -44,11 +50,13 @@ class Limits:
     """A match is a leak once it has `words` words or covers the share `coverage` of an item.
 
     `shard_bytes` of item text go into one automaton, which takes about seventy times that in each worker.
+    `filter_bytes` bounds the filter that stands in for all further shards. Neither size changes the result.
     """
 
     words: int = 10
     coverage: float = 1.0
     shard_bytes: int = 2 << 20
+    filter_bytes: int = 64 << 20
 
     def __post_init__(self):
         if self.words < 1 or not 0 < self.coverage <= 1:
@@ -64,9 +72,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 
     Words are lower-cased in A-Z and split at ASCII characters other than letters and digits. `spans` are
     the merged leaks as half-open ranges of words, `n_hit` counts the words in them, and `clean_text` has an
-    ellipsis in their place. `longest_match` is the longest leak that one item explains, or 0. `item_ids`
-    are distinct strings in order. `benchmark` has `item_id` and `text`; an item without words matches
-    nothing, and one without an id is matched but not listed.
+    ellipsis in their place. `longest_match` is the longest leak that one item explains, or 0; a leak below
+    `limits.words` counts as its item's window. `item_ids` are distinct strings in order. `benchmark` has
+    `item_id` and `text`; an item without words matches nothing, and one without an id is matched but not listed.
     """
     found = _scan(docs.select("doc_id", "text"), benchmark, limits)
     counts = (f"found.{name}" for name in _FINDINGS.names if name != "clean_text")
@@ -95,25 +103,62 @@ def _scan(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
     """Each document as a struct `row`, beside what all shards `found` in it."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     n_shards = max(math.ceil(total_bytes(items) / limits.shard_bytes), 1)
-    last, *others = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_shards)) == shard) for shard in range(n_shards))
-    nothing = F.lit(None).cast(from_arrow_type(_FINDINGS))
-    rows, earlier = docs.select(F.struct("*").alias("row"), row_key()), nothing
+    items = items.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(n_shards)))
+    rows, earlier = docs.select(F.struct("*").alias("row"), row_key()), _no_findings()
+    if n_shards > 1:
+        further = _search_shards(rows.select("row_key", "row.text"), items, range(1, n_shards), limits)
+        rows, earlier = lookup(rows, further, ["row_key"], "left"), F.col("found")
+    return rows.select("row", _matched(F.col("row.text"), items.where("shard = 0"), limits, earlier).alias("found"))
+
+
+def _search_shards(texts: DataFrame, items: DataFrame, shards: range, limits: Limits) -> DataFrame:
+    """The `row_key` of each text in which some shards find a leak, and what they have `found` together."""
+    items = stage(items.where(F.col("shard").between(shards[0], shards[-1])).orderBy("shard"))
+    suspects = stage(_suspect_passages(texts, items, limits))
+    passages = stage(suspects.select("passage").distinct())
+
+    def leaks_of(shard: int) -> DataFrame:
+        found = _matched(F.col("passage"), items.where(F.col("shard") == shard), limits, _no_findings())
+        return stage(passages.withColumn("found", found).where("found.n_hit > 0"))
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")))
+
+    leaks = list(map(leaks_of, shards))
+    placed = lookup(suspects, _merged(stack(leaks), "passage"), ["passage"]).dropDuplicates(["row_key", "offset"])
+    placed = placed.withColumn("found", F.col("found").withField("spans", F.transform("found.spans", shifted)))
+    findings = stage(_merged(placed, "row_key"))
+    release(items, suspects, passages, *leaks)
+    return findings
+
 
-    def hits_of(shard: DataFrame) -> DataFrame:
-        hits = rows.select("row_key", _matched(shard, limits, nothing).alias("found")).where("found.n_hit > 0")
-        slim = hits.select("row_key", "found.longest_match", "found.item_ids", "found.spans")
-        return stage(slim.dropDuplicates(["row_key"]))
+def _suspect_passages(texts: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
+    """Each normalised `passage` that might leak an item, with its `row_key` and the `offset` of its first word."""
+    screen = broadcast(texts.sparkSession, build_filter(items, limits.window, limits.filter_bytes))
 
-    if others:
-        lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
-        merged = F.struct(F.max("longest_match").alias("longest_match"), *lists).alias("earlier")
-        rows = lookup(rows, stack(map(hits_of, others)).groupBy("row_key").agg(merged), ["row_key"], "left")
-        earlier = F.col("earlier")
-    return rows.select("row", _matched(last, limits, earlier).alias("found"))
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in small_batches(batches):
+            words, keys = split_words(batch["text"], AT_PUNCTUATION), batch["row_key"].to_pylist()
+            spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+            for text, start, end in screen.value.suspect_runs(words):
+                yield keys[text], start - int(words.bounds[text]), b" ".join(spellings[words.codes[start:end]])
 
+    return texts.mapInArrow(lambda batches: record_batches(suspects(batches), _SUSPECTS), from_arrow_schema(_SUSPECTS))
 
-def _matched(shard: DataFrame, limits: Limits, earlier: Column) -> Column:
-    """What one shard's automaton finds in `row.text`, merged with the `earlier` findings."""
+
+def _merged(leaks: DataFrame, key: str) -> DataFrame:
+    """What was `found` for each passage or text, in one row. Its own length and the benchmark bound that row."""
+    item_ids, spans = (F.array_distinct(F.flatten(F.collect_set(f"found.{name}"))) for name in ("item_ids", "spans"))
+    parts = F.max("found.longest_match").alias("longest_match"), item_ids.alias("item_ids"), spans.alias("spans")
+    return leaks.groupBy(key).agg(F.struct(*parts).alias("found"))
+
+
+def _no_findings() -> Column:
+    return F.lit(None).cast(from_arrow_type(_FINDINGS))
+
+
+def _matched(text: Column, shard: DataFrame, limits: Limits, earlier: Column) -> Column:
+    """What one shard's automaton finds in a text, merged with the `earlier` findings."""
     index = broadcast(shard.sparkSession, _ItemIndex(shard.toArrow(), limits))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
@@ -122,7 +167,7 @@ def _matched(shard: DataFrame, limits: Limits, earlier: Column) -> Column:
         return pa.array(findings, _FINDINGS)
 
     # This keeps Spark from running the search again for a filter on its result.
-    return match.asNondeterministic()("row.text", earlier)
+    return match.asNondeterministic()(text, earlier)
 
 
 class _ItemIndex:
@@ -132,7 +177,7 @@ class _ItemIndex:
         words = split_words(items["text"].combine_chunks(), AT_PUNCTUATION)
         sequences = [part.tolist() for part in np.split(words.codes, words.bounds[1:-1])]
         self.vocabulary, self.automaton = words.vocabulary, SuffixAutomaton(sequences)
-        self.shortest = limits.words
+        self.shortest = self.longest = limits.words
         # A state holds one stretch of each length, so a state and a size identify a window.
         self.marks: dict[int, dict[int, set[str]]] = defaultdict(dict)
         for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
@@ -152,7 +197,8 @@ class _ItemIndex:
         words = split_words(texts, AT_PUNCTUATION)
         tokens = positions_in(words.vocabulary, self.vocabulary)[words.codes]
         findings = [known or {"longest_match": 0, "item_ids": [], "spans": []} for known in earlier.to_pylist()]
-        for text, start, end in self._known_runs(tokens, words.bounds):
+        # Any word that no item has sends the automaton back to its root.
+        for text, start, end in marked_runs(tokens >= 0, words.bounds, self.shortest):
             self._follow(tokens[start:end].tolist(), start - int(words.bounds[text]), findings[text])
 
         for text, n_words, found in zip(texts, np.diff(words.bounds).tolist(), findings):
@@ -168,13 +214,6 @@ class _ItemIndex:
                 "clean_text": _cut(text.as_buffer().to_pybytes(), spans) if spans else None,
             }
 
-    def _known_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The runs of item words that could hold a leak. Any other word sends the automaton back to its root."""
-        flags = np.where(tokens < 0, ord(" "), ord("w")).astype(np.uint8)
-        starts, ends = word_edges(flags.tobytes(), bounds)
-        starts, ends = (edges[ends - starts >= self.shortest] for edges in (starts, ends))
-        return zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), starts.tolist(), ends.tolist())
-
     def _follow(self, run: list[int], offset: int, found: dict) -> None:
         """Add the leaks of a run that starts `offset` words into its text."""
         windows, spans = set(), []
@@ -184,7 +223,9 @@ class _ItemIndex:
                     if size <= matched:
                         windows.add((state, size))
                         _extend(spans, end - size, end)
-                        found["longest_match"] = max(found["longest_match"], matched)
+                        # A shorter match may belong to another item, for which it is no leak.
+                        leaked = matched if matched >= self.longest else size
+                        found["longest_match"] = max(found["longest_match"], leaked)
                 state = self.next_marked[state]
         found["spans"].extend(spans)
         found["item_ids"].extend(set().union(*(self.marks[state][size] for state, size in windows)))

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words without a Python loop over them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,13 @@ def word_edges(folded: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(edge & after), np.flatnonzero(edge & before)
 
 
+def marked_runs(marked: np.ndarray, bounds: np.ndarray, shortest: int = 1) -> Iterator[tuple[int, int, int]]:
+    """The text number, start and end of every run of at least `shortest` marked words within one text."""
+    starts, ends = word_edges(np.where(marked, ord("w"), ord(" ")).astype(np.uint8).tobytes(), bounds)
+    starts, ends = (edges[ends - starts >= shortest] for edges in (starts, ends))
+    return zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), starts.tolist(), ends.tolist())
+
+
 def split_words(texts: pa.Array, folding: bytes) -> Words:
     """Lower-case A-Z and split `AT_WHITE_SPACE` or `AT_PUNCTUATION`. A null text has no words."""
     data, text_bounds = to_bytes(texts)

@@ -2,13 +2,17 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dailybars.llm.decontamination import Limits, find_contamination, remove_contamination
+from dailybars.llm.documents import read_table
 from dailybars.llm.suffix_automaton import SuffixAutomaton
+from dailybars.llm.window_filter import build_filter
+from dailybars.llm.words import AT_PUNCTUATION, split_words
 from tests.builders import tuples
 from tests.llm.corpus import documents, prose
 
@@ -28,7 +32,16 @@ def test_the_automaton_tracks_the_longest_match_within_any_one_sequence(items, t
     assert [matched for _, matched in SuffixAutomaton(items).stream(tokens)] == longest
 
 
-@pytest.mark.parametrize("limits", [Limits(5), Limits(6, coverage=0.5), Limits(5, shard_bytes=120)])
+@pytest.mark.parametrize(
+    "limits",
+    [
+        Limits(5),
+        Limits(6, coverage=0.5),
+        Limits(5, shard_bytes=120),
+        Limits(6, coverage=0.5, shard_bytes=120),
+        Limits(5, shard_bytes=120, filter_bytes=8),
+    ],
+)
 def test_hits_equal_brute_force_on_a_tiny_vocabulary(spark, limits):
     items = [prose(size, size, vocabulary=4) for size in (3, 4, 5, 7, 9, 12, 25, 40)]
     texts = [prose(100 + seed, seed, vocabulary=5) for seed in range(60)]
@@ -45,6 +58,42 @@ def test_hits_equal_brute_force_on_a_tiny_vocabulary(spark, limits):
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(item_ids))
 
 
+def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
+    items = [prose(seed, 30) for seed in range(20)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, (f"{prose(100 + at, 40)} {item}" for at, item in enumerate(items)))
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), Limits(shard_bytes=700))
+    assert tuples(found, "doc_id", "item_ids", "longest_match") == [(at, [str(at)], 30) for at in range(20)]
+    assert n_read.value == 2 * len(items)
+
+
+@pytest.mark.parametrize("folder", ["odd_corpus", "blank_corpus", "empty_corpus"])
+def test_sharding_changes_no_column_on_odd_tables(spark, request, odd_corpus, folder):
+    docs = read_table(spark, request.getfixturevalue(folder), "documents")
+    items = read_table(spark, odd_corpus, "benchmark")
+    whole, sharded = (find_contamination(docs, items, limits).collect() for limits in (Limits(), Limits(shard_bytes=50)))
+    assert sorted(map(repr, whole)) == sorted(map(repr, sharded))
+
+
+def test_the_filter_marks_every_window_and_next_to_nothing_else(spark):
+    items = [prose(seed, 40) for seed in range(500)]
+    screen = build_filter(documents(spark, items), Limits().window, max_bytes=1 << 20)
+    runs = list(screen.suspect_runs(split_words(pa.array([*items, prose(1000, 200_000)]), AT_PUNCTUATION)))
+    assert runs[:500] == [(at, 40 * at, 40 * at + 40) for at in range(500)]
+    assert len(runs[500:]) < 20
+
+
+def test_a_short_item_within_a_near_miss_of_a_long_one_is_the_longest_leak(spark):
+    found = find_contamination(documents(spark, ["a b c d e"]), benchmark(spark, ["a b c d e f g h i j k", "d e"]))
+    assert tuples(found, "n_hit", "longest_match") == [(2, 2)]
+
+
 def test_a_match_cannot_run_from_one_document_or_item_into_the_next(spark):
     found = find_contamination(documents(spark, ["a b", "c d", "c d e f"]), benchmark(spark, ["a b c d", "e f g h"]))
     assert tuples(found, "n_hit") == [(0,)] * 3
