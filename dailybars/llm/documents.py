@@ -10,6 +10,7 @@ from dailybars.llm.arrays import SLICE_BYTES
 from dailybars.runtime.scratch import materialize, release
 from dailybars.runtime.session import setting
 from dailybars.runtime.shipping import ship_library
+from dailybars.runtime.swap import replacing
 from dailybars.sources.tables import table_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,6 +53,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
+def publish_corpus(rows: DataFrame, path: str) -> None:
+    """Like `stage`, but for a result that stays. It takes the place of `path` only when it is complete."""
+    with setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"), replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft, compression="zstd")
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Give the Python workers this package and, unless the session has chosen a size, batches that suit texts."""
     ship_library(spark)
