@@ -32,16 +32,20 @@ class Encoder:
     It carries the tokenizer's definition, so executors need not have the file. Most tokenizers never merge
     across the end of a word; texts are then cut there and each distinct segment is encoded once. A
     tokenizer that fails a trial of this is given whole texts.
+
+    With `special_tokens_as_text`, a text that spells a special token gets ordinary ids for it, and so cannot
+    feign the end of a document.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int):
+    def __init__(self, tokenizer_path: str, end_id: int, special_tokens_as_text: bool = False):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._remembered: dict[bytes, bytes] = {}
-        self.end_id = end_id
+        self.end_id, self.special_tokens_as_text = end_id, special_tokens_as_text
 
     def __getstate__(self) -> dict:
         """Workers build their own tokenizer and memory."""
-        return {"_definition": self._definition, "_remembered": {}, "end_id": self.end_id}
+        settings = {name: getattr(self, name) for name in ("_definition", "end_id", "special_tokens_as_text")}
+        return {**settings, "_remembered": {}}
 
     @cached_property
     def narrowest_type(self) -> np.dtype:
@@ -60,6 +64,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self.special_tokens_as_text
         return tokenizer
 
     @cached_property
