@@ -3,19 +3,28 @@
 Toxic documents go, then exact copies, then all but one of each group of near copies. Benchmark passages
 are cut from what remains, and the rest is tokenised and packed. Every stage but the last returns the
 columns of `documents`, and is written to the shared folder before the next one reads it.
+
+As a script, `corpus_pipeline.py --data DATA --output RUN` keeps every stage's result in RUN instead, continues
+a run that was stopped, and lists in `RUN/fates` which stage dropped each document.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.llm.decontamination import remove_contamination
-from dailybars.llm.documents import read_table, stage
+from dailybars.llm.documents import publish_corpus, read_table, stage
 from dailybars.llm.exact_dedup import drop_exact_duplicates
 from dailybars.llm.jaccard_join import drop_near_duplicates
 from dailybars.llm.packing import pack_documents
+from dailybars.llm.stages import StagedRun
 from dailybars.llm.tokens import Encoder, tokenizer_file
 from dailybars.llm.toxicity import drop_toxic, train_toxicity
+from dailybars.runtime import folders
 from dailybars.runtime.scratch import release
+from dailybars.runtime.session import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +69,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, stage(apply(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline in a folder that stays, and show how many documents each stage dropped."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training windows.")
+    parser.add_argument("--data", required=True, metavar="PATH", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    spark, fates = build_session("dailybars corpus pipeline"), folders.join(options.output, "fates")
+    staged = StagedRun(spark, STAGES, options.data, options.output)
+    staged.finish()
+    publish_corpus(staged.fates(), fates)
+    spark.read.parquet(fates).groupBy("dropped_by").count().orderBy("dropped_by").show()
+
+
+if __name__ == "__main__":
+    main()
