@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import SLICE_BYTES
+from dailybars.llm.repeats import thin_repeats
 from dailybars.runtime.scratch import materialize, release
 from dailybars.runtime.session import setting
 from dailybars.runtime.shipping import ship_library
@@ -74,7 +75,8 @@ def broadcast(spark: SparkSession, model: object) -> Broadcast:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `row_key` is in `kept`; one row of those that share a key."""
-    keyed = docs.select(F.struct("*").alias("row"), row_key()).join(kept.select("row_key"), "row_key", "left_semi")
+    keyed = thin_repeats(docs).select(F.struct("*").alias("row"), row_key())
+    keyed = keyed.join(kept.select("row_key").distinct(), "row_key", "left_semi")
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     return keyed.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.llm.documents import keep_documents, lower_ascii, row_key, stage, whole_text
+from dailybars.llm.repeats import fold_repeats, unfold_repeats
 from dailybars.runtime.session import shuffle_partitions
 
 Normaliser = Callable[[Column], Column]
@@ -35,7 +36,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", normalise: Normali
     """
     if keep not in _ID_ORDERS:
         raise ValueError(f"keep must be one of {sorted(_ID_ORDERS)}")
-    best_first = _ID_ORDERS[keep]("doc_id")
+    docs, best_first = fold_repeats(docs), _ID_ORDERS[keep]("doc_id")
     runs = stage(_equal_runs(_slices(_keyed(docs, normalise), _splitters(docs, normalise)), best_first))
 
     # A slice has at most two runs that may continue in a neighbour, which bounds this window and the broadcast.
@@ -47,11 +48,11 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", normalise: Normali
         F.sum("run_size").over(Window.partitionBy("edge_content")).alias("group_size"),
         (F.row_number().over(group) == 1).alias("leads"),
     )
-    return runs.join(F.broadcast(seams), ["slice", "run"], "left").select(
+    return unfold_repeats(runs.drop("edge_content")).join(F.broadcast(seams), ["slice", "run"], "left").select(
         "doc_id",
         F.coalesce("group_id", "run_id").alias("keep_id"),
         F.coalesce("group_size", "run_size").alias("group_size"),
-        (F.col("opens") & F.coalesce("leads", F.lit(True))).alias("kept"),
+        (F.col("opens") & (F.col("copy_no") == 0) & F.coalesce("leads", F.lit(True))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "row_key",
     )
@@ -64,7 +65,7 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest", normalise: No
 
 def _keyed(docs: DataFrame, normalise: Normaliser) -> DataFrame:
     """Rows with their normalised `content` and the `position` that splitters are compared with."""
-    rows = docs.select("doc_id", row_key(), normalise(whole_text()).cast("binary").alias("content"))
+    rows = docs.select("doc_id", "n_rows", row_key(), normalise(whole_text()).cast("binary").alias("content"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("content", 256)))
     head = F.rpad(F.col("content"), _HEAD_BYTES, F.lit(b"\0"))
     spread = F.substring("row_key", 1, _SPREAD_BYTES)
@@ -103,10 +104,10 @@ def _equal_runs(sliced: DataFrame, best_first: Column) -> DataFrame:
     by_content = Window.partitionBy("slice").orderBy("content", best_first, "row_key")
     compared = sliced.withColumn("opens", ~F.col("content").eqNullSafe(F.lag("content").over(by_content)))
     numbered = compared.select(
-        *("doc_id", "row_key", "digest", "slice", "opens"),
+        *("doc_id", "n_rows", "row_key", "digest", "slice", "opens"),
         F.count_if("opens").over(by_content.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
         F.when(F.col("opens") & F.col("on_edge"), F.col("content")).alias("edge_content"),
     )
     run = Window.partitionBy("slice", "run")
     opener = F.max(F.when(F.col("opens"), F.col("doc_id")))
-    return numbered.withColumns({"run_id": opener.over(run), "run_size": F.count("*").over(run)})
+    return numbered.withColumns({"run_id": opener.over(run), "run_size": F.sum("n_rows").over(run)})

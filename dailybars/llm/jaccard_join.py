@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, to_bytes
 from dailybars.llm.documents import keep_documents, stage
+from dailybars.llm.repeats import unfold_repeats
 from dailybars.llm.shingles import shingle_profiles
 from dailybars.llm.signatures import signatures
 from dailybars.operators.components import connected_components
@@ -46,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     roots = _roots(circles, nodes, exact)
     groups = nodes.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("group"))
 
-    rows = profiles.select("doc_id", F.col("size").alias("n_shingles"), "row_key", "set_key")
+    rows = profiles.select("doc_id", "n_rows", F.col("size").alias("n_shingles"), "row_key", "set_key")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     members = lookup(rows.where("set_key IS NOT NULL"), groups, ["set_key"])
     linked = lookup(members, members.groupBy("group").agg(F.min(rank).alias("first")), ["group"]).drop("group")
@@ -56,10 +57,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.row_key") == F.col("row_key")).alias("kept"),
         "row_key",
+        "n_rows",
     )
     result = stage(result)
     release(profiles, nodes, circles, roots)
-    return result
+    return unfold_repeats(result).drop("copy_no")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -86,10 +88,10 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 
     tiles = _with_tokens(_open_tiles(circles.withColumn("settled", F.lit(False))), nodes)
     links = tiles.applyInArrow(all_links, "left_set bigint, right_set bigint, overlap bigint, jaccard double")
-    rows = profiles.select("doc_id", "set_key")
+    rows = profiles.select("doc_id", "n_rows", "set_key")
     members = lookup(rows.where("set_key IS NOT NULL"), nodes.selectExpr("set_key", "node AS set_id"), ["set_key"])
     members = members.unionByName(rows.where("set_key IS NULL"), allowMissingColumns=True)
-    return links.distinct(), members.drop("set_key")
+    return links.distinct(), unfold_repeats(members).drop("set_key", "copy_no")
 
 
 def _exact(shingle_words: int, threshold: float) -> Fraction:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, sorted_distinct, to_binary, to_bytes
 from dailybars.llm.documents import prepare_workers, row_key, total_bytes
+from dailybars.llm.repeats import fold_repeats
 from dailybars.llm.words import AT_WHITE_SPACE, MIXER, split_words
 
 CHUNK_BYTES = 8 << 20
 
-_PROFILES = "doc_id bigint, row_key binary, size bigint, set_key binary, tokens binary, octaves binary"
+_PROFILES = "doc_id bigint, n_rows bigint, row_key binary, size bigint, set_key binary, tokens binary, octaves binary"
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -40,7 +41,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
 
 
 def shingle_profiles(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    """Every row's `doc_id`, `row_key` and set `size`, and what a join at the threshold needs of it.
+    """Every folded row's `doc_id`, `n_rows`, `row_key` and set `size`, and what a join at the threshold needs of it.
 
     A set that shares less than the threshold of its shingles with the rest of the corpus has no partner,
     and gets nothing more. The others get a `set_key` that equal sets have in common. The first of those
@@ -50,6 +51,7 @@ def shingle_profiles(docs: DataFrame, n_words: int, threshold: Fraction) -> Data
     Counts go by a shortened hash, which about one shingle in three thousand shares with another. That only
     makes the two look more common than they are, and so cannot lose a link.
     """
+    docs = fold_repeats(docs)
     n_chunks = max(math.ceil(total_bytes(docs) / CHUNK_BYTES), 4 * docs.sparkSession.sparkContext.defaultParallelism)
     dropped_bits = np.uint64(32 - (n_chunks - 1).bit_length())
 
@@ -83,13 +85,13 @@ def shingle_profiles(docs: DataFrame, n_words: int, threshold: Fraction) -> Data
                 seen.add(set_key)
                 rarest_first = np.argsort(own, kind="stable")[-n_shared:]
                 profiles.append((set_key, shingles[rarest_first].tobytes(), own[rarest_first].tobytes()))
-        columns = [chunk["doc_id"], chunk["row_key"], pa.array(map(len, sets))]
+        columns = [chunk["doc_id"], chunk["n_rows"], chunk["row_key"], pa.array(map(len, sets))]
         columns += [pa.array(values, pa.binary()) for values in zip(*profiles)]
-        return pa.table(columns, ["doc_id", "row_key", "size", "set_key", "tokens", "octaves"])
+        return pa.table(columns, ["doc_id", "n_rows", "row_key", "size", "set_key", "tokens", "octaves"])
 
     prepare_workers(docs.sparkSession)
     # Both passes read the same columns, so that Spark shuffles the texts once.
-    rows = docs.select(F.col("doc_id").cast("bigint"), row_key(), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), "n_rows", row_key(), "text")
     chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("row_key"), F.lit(n_chunks))).repartition("chunk")
     requests = chunks.groupBy("chunk").applyInArrow(
         count_chunk, "bucket bigint, sender bigint, keys binary, counts binary"
