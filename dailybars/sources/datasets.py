@@ -43,10 +43,22 @@ def publish_by_series(fact: DataFrame, series: str, table: str, path: str, bucke
     """Replace a catalog table with a copy of a fact that is bucketed by series, and return it.
 
     An analysis per series shuffles the fact once. Given this copy instead, any number of them shuffle nothing.
+    A write that fails keeps the previous copy. A managed table is refused, since replacing it would delete its files.
     """
-    writer = fact.repartition(buckets, series).write.bucketBy(buckets, series).sortBy(series, "date")
-    writer.saveAsTable(table, format="parquet", mode="overwrite", path=str(path))
-    return fact.sparkSession.table(table)
+    spark, draft_table = fact.sparkSession, f"draft_{uuid.uuid4().hex}"
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise InputError(f"{table} is not an external table; choose another name")
+    with replacing(spark, path) as draft:
+        # Spark writes buckets only for a catalog table. Dropping an external one leaves its files.
+        writer = fact.repartition(buckets, series).write.bucketBy(buckets, series).sortBy(series, "date")
+        writer.saveAsTable(draft_table, format="parquet", path=draft)
+        spark.sql(f"DROP TABLE {draft_table}")
+
+    layout = f"CLUSTERED BY (`{series}`) SORTED BY (`{series}`, date) INTO {buckets:d} BUCKETS"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    statement = f"CREATE TABLE {table} ({fact.schema.toNullable().toDDL()}) USING parquet {layout} LOCATION {{path}}"
+    spark.sql(statement, path=folders.qualified(spark, path))
+    return spark.table(table)
 
 
 def sort_series(rows: DataFrame, series: str, tie_breakers: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dailybars.operators.merge import stack
 from dailybars.runtime import folders
 from dailybars.schemas import FEED_TABLES
+from dailybars.sources.datasets import publish
 from dailybars.sources.keyed_table import KeyedTable, TableSpec
 
 
@@ -69,4 +70,4 @@ class StreamJob(ABC):
 
     def quarantine(self, rows: DataFrame, increment: int) -> None:
         """Set an increment's unusable rows aside, in place of any that a failed attempt left."""
-        rows.write.mode("overwrite").parquet(folders.join(self.quarantine_path, f"increment={increment}"))
+        publish(rows, folders.join(self.quarantine_path, f"increment={increment}"))
