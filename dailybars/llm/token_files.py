@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dailybars.llm.arrays import bounds_of, record_batches, small_batches
+from dailybars.llm.arrays import bounds_of, owners, record_batches, small_batches
 from dailybars.llm.documents import broadcast, prepare_workers, stage
 from dailybars.llm.seekable import SeekableReader, SeekableWriter
 from dailybars.llm.tokens import ID_TYPE, Encoder
@@ -27,6 +27,7 @@ from dailybars.runtime.scratch import release
 from dailybars.runtime.session import shuffle_partitions
 
 _MANIFEST = "manifest"
+_LEAST_ID = np.iinfo(np.int64).min
 _FILES = pa.schema({"name": pa.string(), **dict.fromkeys(("first_id", "last_id", "n_docs", "n_tokens"), pa.int64())})
 _DOCUMENTS = pa.schema({**dict.fromkeys(("doc_id", "start", "n_tokens"), pa.int64()), "ids": pa.binary()})
 
@@ -72,20 +73,47 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     `start` counts the ids of all documents before one, and `ids` holds little-endian 32-bit integers. Only the
     frames that hold a requested document are read, and one that fails its checksum fails the job.
     """
+    if doc_ids is not None:
+        return fetch_documents(spark.createDataFrame(pa.table({"doc_id": pa.array(doc_ids, pa.int64())})), folder)
     folder, files = folders.qualified(spark, folder), read_manifest(spark, folder)
-    wanted = None if doc_ids is None else frozenset(doc_ids)
-    if wanted is not None:
-        ids = F.lit(sorted(wanted)).cast("array<bigint>")
-        files = files.where(F.exists(ids, lambda one: one.between(F.coalesce("first_id", one), F.col("last_id"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from record_batches(_read_file(folders.join(folder, file["name"]), file["start"], wanted), _DOCUMENTS)
+            yield from record_batches(_read_file(folders.join(folder, file["name"]), file["start"]), _DOCUMENTS)
 
     prepare_workers(spark)
     return files.repartition(shuffle_partitions(spark)).mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 
+def fetch_documents(requests: DataFrame, folder: str) -> DataFrame:
+    """Like `read_token_files`, for the `doc_id`s in a table of any size. Null, absent and repeated ones add nothing.
+
+    Each request goes to the files whose range holds it, by a binary search of the manifest. That has one row
+    per file, like Spark's own listing of a table, and is all that is broadcast.
+    """
+    spark = requests.sparkSession
+    files = read_manifest(spark, folder).where("last_id IS NOT NULL").toArrow().sort_by("start")
+    folder, manifest = folders.qualified(spark, folder), broadcast(spark, files)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts, lasts = (manifest.value[edge].fill_null(_LEAST_ID).to_numpy() for edge in ("first_id", "last_id"))
+        for batch in batches:
+            doc_ids = batch["doc_id"].to_numpy()
+            starts = lasts.searchsorted(doc_ids)
+            bounds = bounds_of(firsts.searchsorted(doc_ids, "right") - starts)
+            rows = owners(bounds)
+            yield pa.record_batch({"file": starts[rows] + np.arange(len(rows)) - bounds[rows], "doc_id": doc_ids[rows]})
+
+    def read(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file,) = manifest.value.slice(key[0].as_py(), 1).to_pylist()
+        wanted = chain.from_iterable(batch["doc_id"].to_pylist() for batch in batches)
+        yield from record_batches(_read_file(folders.join(folder, file["name"]), file["start"], wanted), _DOCUMENTS)
+
+    doc_ids = requests.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+    routed = doc_ids.mapInArrow(route, "file bigint, doc_id bigint")
+    return routed.groupBy("file").applyInArrow(read, from_arrow_schema(_DOCUMENTS))
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in small_batches(batches):
         ids, bounds = encoder.encode(batch["text"])
@@ -108,12 +136,13 @@ def _write_file(uri: str, documents: Iterable[tuple], frame_bytes: int, file_tok
     return doc_ids[0], doc_ids[-1], len(doc_ids), total
 
 
-def _read_file(uri: str, file_start: int, wanted: frozenset[int] | None) -> Iterator[tuple]:
+def _read_file(uri: str, file_start: int, wanted: Iterable[int] | None = None) -> Iterator[tuple]:
     with open_file(uri) as file:
         reader = SeekableReader(file)
         note = json.loads(reader.note())
         stored_type = np.dtype(note["type"])
+        present = None if wanted is None else set(note["doc_ids"]).intersection(wanted)
         for doc_id, (start, stop) in zip(note["doc_ids"], pairwise(bounds_of(note["lengths"]).tolist())):
-            if wanted is None or doc_id in wanted:
+            if present is None or doc_id in present:
                 ids = np.frombuffer(reader.read(start * stored_type.itemsize, stop * stored_type.itemsize), stored_type)
                 yield doc_id, file_start + start, len(ids), ids.astype(ID_TYPE).tobytes()

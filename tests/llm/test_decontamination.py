@@ -77,8 +77,8 @@ def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
 def test_sharding_changes_no_column_on_odd_tables(spark, request, odd_corpus, folder):
     docs = read_table(spark, request.getfixturevalue(folder), "documents")
     items = read_table(spark, odd_corpus, "benchmark")
-    whole, sharded = (find_contamination(docs, items, limits).collect() for limits in (Limits(), Limits(shard_bytes=50)))
-    assert sorted(map(repr, whole)) == sorted(map(repr, sharded))
+    whole, sharded = (find_contamination(docs, items, limits) for limits in (Limits(), Limits(shard_bytes=50)))
+    assert sorted(map(repr, whole.collect())) == sorted(map(repr, sharded.collect()))
 
 
 def test_the_filter_marks_every_window_and_next_to_nothing_else(spark):
