@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import NumericType
 
 from dailybars.llm.arrays import byte_ranges, positions_in, record_batches, small_batches
 from dailybars.llm.documents import broadcast, row_key, stage, total_bytes
@@ -84,14 +85,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_share: float = 0.5
 ) -> DataFrame:
-    """The documents with all their columns, leaks cut from `text`, and any `n_chars` brought up to date.
+    """The documents with all their columns, leaks cut from `text`, and a numeric `n_chars` brought up to date.
 
     A document with more than `max_share` of its words in leaks is dropped. A clean one is left exactly as it is.
+    Every column keeps its type, so an `n_chars` that is too narrow for the new length becomes null.
     """
     found = _scan(docs, benchmark, limits).where(F.col("found.n_hit") <= max_share * F.col("found.n_words"))
     cleaned = F.col("row").withField("text", _clean_text())
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withField("n_chars", F.coalesce(F.length(F.expr("string(found.clean_text)")), "row.n_chars"))
+    if "n_chars" in docs.columns and isinstance(kind := docs.schema["n_chars"].dataType, NumericType):
+        recounted = F.when(F.col("found.n_hit") > 0, F.length(_clean_text()).try_cast(kind))
+        cleaned = cleaned.withField("n_chars", recounted.otherwise(F.col("row.n_chars")))
     return found.select(cleaned.alias("row")).select("row.*")
 
 

@@ -109,3 +109,13 @@ def test_leaks_are_cut_out_and_clean_rows_stay_as_they_are(spark):
         (2, "the secret", -1, "mine"),
         (3, None, -1, "mine"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("stored", "after"),
+    [("'many'", "many"), ("array(7)", [7]), ("smallint(7)", 201), ("double(7)", 201.0), ("tinyint(7)", None)],
+)
+def test_a_length_column_keeps_its_type_and_is_only_recounted_if_it_is_a_number(spark, stored, after):
+    docs = documents(spark, ["the secret answer" + " more" * 40]).withColumn("n_chars", F.expr(stored))
+    cleaned = remove_contamination(docs, benchmark(spark, ["The secret answer"]))
+    assert cleaned.dtypes == docs.dtypes and cleaned.first().n_chars == after
