@@ -77,7 +77,8 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     pairing: float = 5.0,
-    sparsity: float = 1.0,
+    sparsity: float = 0.3,
+    ridge: float = 0.5,
     identity_terms: Mapping[str, Sequence[str]] = IDENTITY_TERMS,
     max_features: int = 4096,
     max_training_bytes: int = 64 << 20,
@@ -85,12 +86,14 @@ def train_toxicity(
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`, counting copies once.
 
     An id with both labels is toxic. `pairing` weighs the counterfactual penalty of a mention against
-    the loss of a document, and `sparsity` is the L1 penalty. Each label gives at most half of
-    `max_training_bytes`, so in a large corpus the scores refer to a balanced mix. Without toxic examples,
-    nothing is flagged.
+    the loss of a document. `sparsity` is the L1 penalty, which alone would learn only the fewest insults that
+    explain the labels. `ridge`, the L2 penalty, shares the evidence among those that occur together.
+
+    Each label gives at most half of `max_training_bytes`, so in a large corpus the scores refer to a balanced
+    mix. Without toxic examples, nothing is flagged.
     """
-    if pairing < 0 or sparsity <= 0:
-        raise ValueError("pairing must not be negative, and sparsity must be positive")
+    if min(pairing, ridge) < 0 or sparsity <= 0:
+        raise ValueError("pairing and ridge must not be negative, and sparsity must be positive")
     prepare_workers(docs.sparkSession)
     valid = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     per_document = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -107,7 +110,7 @@ def train_toxicity(
 
     examples = sample.mapInArrow(encode, "toxic boolean, columns array<int>").toArrow()
     penalty = _pairing_penalty(sample, features, identity_terms).withColumn("value", F.col("value") * pairing)
-    weights = _fit(examples, penalty.toArrow(), len(features), sparsity)
+    weights = _fit(examples, penalty.toArrow(), len(features), sparsity, ridge)
     release(drawn)
     used = weights[:-1] > 0
     return ToxicityModel(features[used], weights[:-1][used], float(weights[-1]))
@@ -214,7 +217,7 @@ def _pairing_penalty(sample: DataFrame, features: np.ndarray, terms: Mapping[str
     return partial.groupBy("row", "column").agg(F.sum("value").alias("value"))
 
 
-def _fit(examples: pa.Table, penalty: pa.Table, n_features: int, sparsity: float) -> np.ndarray:
+def _fit(examples: pa.Table, penalty: pa.Table, n_features: int, sparsity: float, ridge: float) -> np.ndarray:
     """The weights, and last the baseline, that minimise the penalised loss. The problem is convex.
 
     Each step multiplies a weight by a power of the ratio of the forces that raise and lower it, which keeps it
@@ -234,9 +237,9 @@ def _fit(examples: pa.Table, penalty: pa.Table, n_features: int, sparsity: float
         """The loss, and the step in the logarithm of each weight."""
         evidence = np.bincount(texts, weights[columns], len(toxic)).clip(_LEAST_WEIGHT, 100)
         paired, pull = coupling * weights[right], 1 / np.expm1(evidence)
-        loss = weights @ constant_pull + weights[left] @ paired + np.log1p(pull[toxic]).sum()
+        loss = weights @ (constant_pull + ridge * weights) + weights[left] @ paired + np.log1p(pull[toxic]).sum()
         up = np.bincount(columns, pull[texts], size) - 2 * np.bincount(left, paired.clip(max=0), size) + _LEAST_WEIGHT
-        down = constant_pull + 2 * np.bincount(left, paired.clip(min=0), size)
+        down = constant_pull + 2 * ridge * weights + 2 * np.bincount(left, paired.clip(min=0), size)
         curvature = np.bincount(columns, (evidence * pull * (1 + pull))[texts], size)
         return loss, np.log(up / down) * up / (up + curvature)
 
