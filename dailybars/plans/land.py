@@ -70,6 +70,9 @@ def land_downloads(
     Each file is read under its own header, keeping all or some tickers; an extract then reads the frames at
     `<landing>/table_name=<table name>`. A download without rows lands as one frame without time or cells.
     The files that have no value columns, or lack a field that is `required`, are listed at `header_report`.
+
+    Only new downloads are parsed, and the report keeps its lines for the others. Of a download that was saved
+    in several subfolders, the newest file lands.
     """
     check_tickers(tickers)
     protect_inputs(spark, landing, folder)
@@ -77,14 +80,20 @@ def land_downloads(
     files = _files(spark, folder, "*.parquet").select(
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("table_name"),
         _file_id().alias("download_id"),
-        utc_time(F.unix_seconds("modificationTime")).alias("fetched_at"),
-        "content",
+        F.struct("modificationTime", "path", "content").alias("file"),
     )
-    frames = materialize(files.mapInArrow(partial(_parse_downloads, tickers), _PARSED))
-    publish(_header_problems(frames.where(F.col("row_no") == 0), required), header_report(landing))
-
     known = materialize(_landed(spark, landing, LANDED_FRAMES).select(*_DOWNLOAD).distinct())
-    new = frames.join(known, _DOWNLOAD, "left_anti").select(*LANDED_FRAMES.names)
+    waiting = files.join(known, _DOWNLOAD, "left_anti").groupBy(*_DOWNLOAD).agg(F.max("file").alias("file"))
+    fetched_at = utc_time(F.unix_seconds("file.modificationTime")).alias("fetched_at")
+    downloads = waiting.select(*_DOWNLOAD, fetched_at, "file.content")
+    frames = materialize(downloads.mapInArrow(partial(_parse_downloads, tickers), _PARSED))
+
+    problems, report = _header_problems(frames.where(F.col("row_no") == 0), required), header_report(landing)
+    if folders.exists(spark, report):
+        problems = problems.unionByName(spark.read.schema(problems.schema).parquet(report).join(known, _DOWNLOAD))
+    publish(problems, report)
+
+    new = frames.select(*LANDED_FRAMES.names)
     # A download lies in one file, so it lands whole or not at all, and many small ones share a file.
     new.repartition(*_DOWNLOAD).write.mode("append").partitionBy("table_name").parquet(str(landing))
     release(frames, known)

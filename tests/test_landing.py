@@ -1,5 +1,6 @@
 """Landing the files that a fetcher saved."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -64,6 +65,25 @@ def test_each_download_lands_once_under_its_own_header(spark, tmp_path, paths):
     ]
 
 
+def test_a_download_that_was_saved_twice_lands_once_from_its_newest_file(spark, tmp_path, paths):
+    for attempt, close in (("early", 1.0), ("again", 2.0)):
+        save_download(tmp_path / "saved" / attempt / "macro_frames", 1, {"Close__A": [close]})
+    os.utime(tmp_path / "saved" / "early" / "macro_frames" / "1.parquet", (1, 1))
+    assert tuples(land_downloads(spark, *paths).selectExpr("inline(cells)")) == [("Close", "A", 2.0)]
+
+
+def test_a_rerun_parses_only_new_downloads_and_keeps_the_report_of_the_others(spark, tmp_path, paths):
+    macro = tmp_path / "saved" / "macro_frames"
+    save_download(macro, 1, {"Open__A": [1.0]})
+    land_downloads(spark, *paths)
+    # Deliberate corruption, made up for the test: parsing this file again would fail.
+    (macro / "1.parquet").write_bytes(b"not parquet")
+    save_download(macro, 2, {"Note": ["no values"]})
+    assert tuples(land_downloads(spark, *paths), "download_id") == [(1,), (2,)]
+    report = spark.read.parquet(header_report(paths[1]))
+    assert tuples(report, "download_id", "problem") == [(1, "lacks_fields"), (2, "no_value_columns")]
+
+
 def test_downloads_can_be_limited_to_some_tickers(spark, tmp_path, paths):
     save_download(tmp_path / "saved" / "macro_frames", 1, {"Close__A": [1.0], "Close__B": [2.0]})
     assert tuples(land_downloads(spark, *paths, ["B"]).selectExpr("inline(cells)")) == [("Close", "B", 2.0)]
