@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dailybars.llm.arrays import bounds_of, owners, record_batches, small_batches
 from dailybars.llm.documents import broadcast, prepare_workers, stage
+from dailybars.llm.repeats import fold_repeats, unfold_repeats
 from dailybars.llm.seekable import SeekableReader, SeekableWriter
 from dailybars.llm.tokens import ID_TYPE, Encoder
 from dailybars.runtime import folders
@@ -38,7 +39,8 @@ def write_token_files(
     """Encode the documents into a new folder, in ascending order of `doc_id`, and return the manifest.
 
     A file ends with the document that brings it to `file_tokens`. Null ids come first, and rows that share
-    an id are all written, ordered by a hash of their text. A null or empty text is its end id alone.
+    an id are all written, ordered by a hash of their text. A row that repeats very often is spread over tasks.
+    A null or empty text is its end id alone.
     """
     if frame_bytes < 1:
         raise ValueError("frame_bytes must be positive")
@@ -52,8 +54,9 @@ def write_token_files(
             summary = _write_file(folders.join(folder, name), chain([first], documents), frame_bytes, file_tokens)
             yield from record_batches([(name, *summary)], _FILES)
 
-    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), "text")
-    ordered = keyed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    rows, order = unfold_repeats(fold_repeats(docs)), ("doc_id", "tie", "copy_no")
+    keyed = rows.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), "copy_no", "text")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     files = stage(ordered.mapInArrow(write, from_arrow_schema(_FILES)))
     # This window has one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("name")) - F.col("n_tokens")
