@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dailybars.errors import InputError
 from dailybars.llm.arrays import record_batches
 from dailybars.llm.documents import prepare_workers, stage
-from dailybars.llm.warc_records import BLANK_LINE, read_block, read_header
+from dailybars.llm.warc_records import BLANK_LINE, payload_of, read_block, read_header
 from dailybars.runtime import folders
 from dailybars.runtime.files import claim_folder, open_file, publish_file
 
@@ -67,7 +67,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_records(index: DataFrame, folder: str) -> DataFrame:
     """The `archive`, `offset`, header `fields` and `payload` of some rows of the index, inflating no other record.
 
-    Field names are in lower case. The payload of an HTTP message is its body, and otherwise the whole block.
+    Field names are in lower case. The payload of an HTTP message is its body, with any chunks joined, and
+    otherwise the whole block.
     """
     folder = folders.qualified(index.sparkSession, folder)
 
@@ -78,9 +79,7 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
                 for entry in own:
                     member = io.BytesIO(zlib.decompress(file.read_at(entry["length"], entry["offset"]), _GZIP_FRAMING))
                     _, fields = read_header(member)
-                    block = b"".join(read_block(member, fields))
-                    is_http = fields.get("content-type", "").startswith("application/http")
-                    yield archive, entry["offset"], fields, block.partition(BLANK_LINE)[2] if is_http else block
+                    yield archive, entry["offset"], fields, payload_of(fields, b"".join(read_block(member, fields)))
 
     prepare_workers(index.sparkSession)
     members = index.select("archive", "offset", "length").sortWithinPartitions("archive", "offset")

@@ -1,5 +1,6 @@
 """The syntax of WARC 1.1 records (ISO 28500): a version line, named fields, a block and two line ends."""
 
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -8,6 +9,11 @@ from dailybars.errors import InputError
 BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = _CHUNK_BYTES = 1 << 20
 
+# HTTP framing (RFC 9112). Some servers end their lines without a carriage return.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
+
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields without a value are left out, and the block's length is added."""
@@ -51,3 +57,28 @@ def read_block(stream: BinaryIO, fields: Mapping[str, str]) -> Iterator[bytes]:
             raise InputError("A record is shorter than its Content-Length")
         remaining -= len(chunk)
         yield chunk
+
+
+def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
+    """The body of an HTTP message, with its chunks joined and any compression left on; else the whole block.
+
+    A capture that was cut short gives what arrived. Some crawlers join the chunks themselves and keep the
+    header that announces them, so a body that is not in chunks after all is taken as it is.
+    """
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return block
+    if not (blank := _HTTP_HEADER_END.search(block)):
+        return b""
+    body = block[blank.end() :]
+    return _join_chunks(body) if _CHUNKED.search(block, 0, blank.start()) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    chunks, place = [], 0
+    while line := _CHUNK_SIZE.match(body, place):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        place = line.end() + size
+        chunks.append(body[line.end() : place])
+    was_cut = chunks and b"\n" not in body[place:].lstrip()
+    return b"".join(chunks) if was_cut else body
