@@ -12,13 +12,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, sorted_distinct, to_binary, to_bytes
 from dailybars.llm.documents import prepare_workers, row_key, total_bytes
 from dailybars.llm.repeats import fold_repeats
 from dailybars.llm.words import AT_WHITE_SPACE, MIXER, split_words
+from dailybars.runtime.session import shuffle_partitions
 
 CHUNK_BYTES = 8 << 20
 
@@ -62,7 +63,7 @@ def shingle_profiles(docs: DataFrame, n_words: int, threshold: Fraction) -> Data
         bounds = np.append(firsts, len(keys))
         return pa.table(
             {
-                "bucket": buckets.astype(np.int64),
+                "bucket": buckets.astype(np.int32),
                 "sender": pa.repeat(chunk["chunk"][0], len(buckets)),
                 "keys": to_binary(keys.astype(np.uint32), bounds),
                 "counts": to_binary(counts.astype(np.uint32), bounds),
@@ -92,12 +93,16 @@ def shingle_profiles(docs: DataFrame, n_words: int, threshold: Fraction) -> Data
     prepare_workers(docs.sparkSession)
     # Both passes read the same columns, so that Spark shuffles the texts once.
     rows = docs.select(F.col("doc_id").cast("bigint"), "n_rows", row_key(), "text")
-    chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("row_key"), F.lit(n_chunks))).repartition("chunk")
-    requests = chunks.groupBy("chunk").applyInArrow(
-        count_chunk, "bucket bigint, sender bigint, keys binary, counts binary"
-    )
-    replies = requests.groupBy("bucket").applyInArrow(_answer_bucket, "bucket bigint, sender bigint, octaves binary")
-    return chunks.groupBy("chunk").cogroup(replies.groupBy("sender")).applyInArrow(profile_chunk, _PROFILES)
+    chunks = _dealt(rows.withColumn("chunk", F.pmod(F.xxhash64("row_key"), n_chunks).cast("int")), "chunk", n_chunks)
+    requests = chunks.applyInArrow(count_chunk, "bucket int, sender int, keys binary, counts binary")
+    buckets = _dealt(requests, "bucket", n_chunks)
+    replies = buckets.applyInArrow(_answer_bucket, "bucket int, sender int, octaves binary")
+    return chunks.cogroup(_dealt(replies, "sender", n_chunks)).applyInArrow(profile_chunk, _PROFILES)
+
+
+def _dealt(rows: DataFrame, number: str, max_tasks: int) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. Hashing so few, large groups would pile several on one task."""
+    return rows.repartitionById(min(max_tasks, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
 
 
 def _answer_bucket(requests: pa.Table) -> pa.Table:
