@@ -7,7 +7,7 @@ padding cannot hide it.
 Abuse often names the group it attacks, so a plain classifier learns to flag the name. Here every
 labelled sentence that names a group is paired with copies that name another group or none, and the
 squared change in evidence is added to the loss. Spark extracts the features and sums those changes;
-the sparse fit on the selected features is small.
+the driver fits every feature that leans toxic, and the L1 penalty decides which keep a weight.
 """
 
 import re
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.llm.arrays import byte_ranges, owners, positions_in, small_batches, sorted_distinct, to_bytes
-from dailybars.llm.documents import broadcast, prepare_workers, training_sample
+from dailybars.llm.documents import broadcast, prepare_workers, stage, training_sample
+from dailybars.llm.jaccard_join import near_duplicate_groups
 from dailybars.llm.words import AT_PUNCTUATION, MIXER, split_words
 from dailybars.runtime.scratch import release
 
@@ -47,11 +48,12 @@ IDENTITY_TERMS = {
 _STEM_BYTES = (4, 5, 6)
 _MIN_TOXIC_TEXTS = 2
 _TOLERANCE, _LEAST_WEIGHT, _NEGLIGIBLE_WEIGHT = 1e-7, 1e-12, 1e-3
+_FIRST_WEIGHT, _FIRST_ENTRANTS = 0.01, 256
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The evidence that each hashed feature adds to the `baseline`, which every text has."""
+    """The evidence that each hashed feature adds to the `baseline`, which every text has. Features are sorted."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -80,11 +82,11 @@ def train_toxicity(
     sparsity: float = 0.3,
     ridge: float = 0.5,
     identity_terms: Mapping[str, Sequence[str]] = IDENTITY_TERMS,
-    max_features: int = 4096,
     max_training_bytes: int = 64 << 20,
 ) -> ToxicityModel:
-    """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`, counting copies once.
+    """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
+    A group of exact or near copies, as `near_duplicate_groups` finds them, counts once for each label in it.
     An id with both labels is toxic. `pairing` weighs the counterfactual penalty of a mention against
     the loss of a document. `sparsity` is the L1 penalty, which alone would learn only the fewest insults that
     explain the labels. `ridge`, the L2 penalty, shares the evidence among those that occur together.
@@ -95,22 +97,21 @@ def train_toxicity(
     if min(pairing, ridge) < 0 or sparsity <= 0:
         raise ValueError("pairing and ridge must not be negative, and sparsity must be positive")
     prepare_workers(docs.sparkSession)
-    valid = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    per_document = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = training_sample(docs, max_training_bytes, per_document)
+    drawn = _independent_sample(docs, labels, max_training_bytes)
     sample = drawn.select((F.col("label") == 1).alias("toxic"), F.lower("text").alias("text"))
-    features = _select_features(sample, max_features)
+    n_toxic, n_clean = sample.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    features, in_clean = _telling_features(sample, (n_toxic + 0.5) / (n_toxic + n_clean + 1))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts, columns = _present(batch["text"], features)
             bounds = np.searchsorted(texts, np.arange(len(batch) + 1))
             lists = pa.ListArray.from_arrays(bounds, pa.array(columns, pa.int32()))
-            yield pa.record_batch({"toxic": batch["toxic"], "columns": lists})
+            yield pa.record_batch({"columns": lists})
 
-    examples = sample.mapInArrow(encode, "toxic boolean, columns array<int>").toArrow()
+    examples = sample.where("toxic").mapInArrow(encode, "columns array<int>").toArrow()["columns"]
     penalty = _pairing_penalty(sample, features, identity_terms).withColumn("value", F.col("value") * pairing)
-    weights = _fit(examples, penalty.toArrow(), len(features), sparsity, ridge)
+    weights = _fit(examples, penalty.toArrow(), np.append(in_clean, n_clean) + sparsity, ridge)
     release(drawn)
     used = weights[:-1] > 0
     return ToxicityModel(features[used], weights[:-1][used], float(weights[-1]))
@@ -127,6 +128,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(docs.sparkSession, F.col("text")) < THRESHOLD)
 
 
+def _independent_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataFrame:
+    """A `training_sample` with one text per label from each group of near copies.
+
+    The groups are found among all labelled texts before any is drawn, so that a large one cannot use up the bytes.
+    """
+    valid = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
+    per_document = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
+    texts = docs.select("doc_id", "text").join(per_document, "doc_id").select("label", "text").distinct()
+    # Unrelated texts may share an id, so each gets one of its own.
+    texts = stage(texts.withColumn("doc_id", F.xxhash64("label", "text")))
+    groups = near_duplicate_groups(texts).join(texts.select("doc_id", "label"), "doc_id")
+    chosen = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    drawn = training_sample(texts, max_bytes, chosen.select("doc_id", "label"))
+    release(texts)
+    return drawn
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text number and hash of every word, word pair and stem, one kind of feature at a time."""
     words = split_words(texts, AT_PUNCTUATION)
@@ -148,13 +166,21 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     """The distinct pairs of a text's number and a place in `features` that occur, in order."""
     cells = []
     for rows, hashes in _features(texts):
-        columns = positions_in(hashes, features)
+        columns = _places(hashes, features)
         cells.append(rows[columns >= 0] << 32 | columns[columns >= 0])
     return np.divmod(sorted_distinct(np.concatenate(cells)), 1 << 32)
 
 
-def _select_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that are most over-represented in toxic texts, by the G-test, best first."""
+def _places(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where each hash stands among the sorted features, or -1. A few hashes do not repay indexing all features."""
+    if len(hashes) >= len(features):
+        return positions_in(hashes, features)
+    places = np.searchsorted(features, hashes)
+    return np.where(features.take(places, mode="clip") == hashes, places, -1)
+
+
+def _telling_features(sample: DataFrame, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """All features that recur in toxic texts and beat their `rate`, sorted, and how many clean texts hold each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -166,16 +192,12 @@ def _select_features(sample: DataFrame, max_features: int) -> np.ndarray:
                 n_toxic = np.bincount(codes[toxic[rows]], minlength=len(n_texts))
                 yield pa.record_batch({"feature": encoded.dictionary, "n_texts": n_texts, "n_toxic": n_toxic})
 
-    rate = sample.select((F.count_if("toxic") + 0.5) / (F.count("*") + 1)).first()[0]
     partial = sample.mapInArrow(count, "feature bigint, n_texts bigint, n_toxic bigint")
     counts = partial.groupBy("feature").agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
     n_texts, n_toxic = F.col("n_texts"), F.col("n_toxic")
-    surprise = sum(
-        F.zeroifnull(seen * F.log(seen / (n_texts * share)))
-        for seen, share in ((n_toxic, rate), (n_texts - n_toxic, 1 - rate))
-    )
     telling = counts.where((n_toxic >= _MIN_TOXIC_TEXTS) & (n_toxic > n_texts * rate))
-    return telling.orderBy(surprise.desc(), "feature").limit(max_features).toArrow()["feature"].to_numpy()
+    found = telling.select("feature", (n_texts - n_toxic).alias("n_clean")).toArrow().sort_by("feature")
+    return found["feature"].to_numpy(), found["n_clean"].to_numpy()
 
 
 def _pairing_penalty(sample: DataFrame, features: np.ndarray, terms: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -217,40 +239,74 @@ def _pairing_penalty(sample: DataFrame, features: np.ndarray, terms: Mapping[str
     return partial.groupBy("row", "column").agg(F.sum("value").alias("value"))
 
 
-def _fit(examples: pa.Table, penalty: pa.Table, n_features: int, sparsity: float, ridge: float) -> np.ndarray:
+def _fit(examples: pa.ChunkedArray, penalty: pa.Table, constant_pull: np.ndarray, ridge: float) -> np.ndarray:
     """The weights, and last the baseline, that minimise the penalised loss. The problem is convex.
 
-    Each step multiplies a weight by a power of the ratio of the forces that raise and lower it, which keeps it
-    positive, and is shortened until the loss falls. A clean text only pulls on its features with a constant
-    force, so the steps visit toxic texts alone.
+    `examples` lists the features of each toxic text. Clean texts and the L1 penalty only lower a weight, with a
+    `constant_pull`. Most weights end at zero, so features enter the descent as they are needed, the most promising
+    first, until none is left outside whose weight would lower the loss.
     """
-    toxic = examples["toxic"].to_numpy()
-    lists = examples["columns"].combine_chunks()
-    texts = np.concatenate([lists.value_parent_indices(), np.arange(len(toxic))])
-    columns = np.concatenate([lists.flatten(), np.full(len(toxic), n_features)])
-    size = n_features + 1
-    constant_pull = np.bincount(columns[~toxic[texts]], minlength=size) + sparsity
-    texts, columns = texts[toxic[texts]], columns[toxic[texts]]
+    size, n_texts = len(constant_pull), len(examples)
     left, right, coupling = (penalty[name].to_numpy() for name in ("row", "column", "value"))
 
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The loss, and the step in the logarithm of each weight."""
-        evidence = np.bincount(texts, weights[columns], len(toxic)).clip(_LEAST_WEIGHT, 100)
+    def cells() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The text and column of every occurrence, a chunk at a time."""
+        first = 0
+        for lists in examples.chunks:
+            yield first + lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+            first += len(lists)
+        yield np.arange(n_texts), np.full(n_texts, size - 1)
+
+    weights, active, entrants = np.zeros(size), np.zeros(size, bool), np.array([size - 1])
+    while len(entrants):
+        active[entrants] = True
+        place, inside = np.cumsum(active) - 1, active[left] & active[right]
+        held = [(texts[active[columns]], place[columns[active[columns]]]) for texts, columns in cells()]
+        weights[active], pull = _descend(
+            # A weight that has all but vanished could not grow back in time.
+            weights[active].clip(min=_FIRST_WEIGHT),
+            tuple(map(np.concatenate, zip(*held))),
+            (place[left[inside]], place[right[inside]], coupling[inside]),
+            constant_pull[active],
+            ridge,
+        )
+        gain = -constant_pull - 2.0 * np.bincount(left, coupling * weights[right], size)
+        for texts, columns in cells():
+            np.add.at(gain, columns, pull[texts])
+        wanted = np.flatnonzero(~active & (gain > 0))
+        promise = gain[wanted] / np.sqrt(constant_pull[wanted])
+        entrants = wanted[np.argsort(-promise, kind="stable")[: max(active.sum(), _FIRST_ENTRANTS)]]
+    weights[:-1][weights[:-1] < _NEGLIGIBLE_WEIGHT] = 0
+    return weights
+
+
+def _descend(
+    weights: np.ndarray, cells: tuple, penalty: tuple, constant_pull: np.ndarray, ridge: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best values of some weights, and the force with which each toxic text then still pulls on its features.
+
+    Each step multiplies a weight by a power of the ratio of the forces that raise and lower it, which keeps it
+    positive, and is shortened until the loss falls.
+    """
+    (texts, columns), (left, right, coupling), size = cells, penalty, len(weights)
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss, the step in the logarithm of each weight, and the pull of each text."""
+        evidence = np.bincount(texts, weights[columns]).clip(_LEAST_WEIGHT, 100)
         paired, pull = coupling * weights[right], 1 / np.expm1(evidence)
-        loss = weights @ (constant_pull + ridge * weights) + weights[left] @ paired + np.log1p(pull[toxic]).sum()
+        loss = (weights * (constant_pull + ridge * weights)).sum() + weights[left] @ paired + np.log1p(pull).sum()
         up = np.bincount(columns, pull[texts], size) - 2 * np.bincount(left, paired.clip(max=0), size) + _LEAST_WEIGHT
         down = constant_pull + 2 * ridge * weights + 2 * np.bincount(left, paired.clip(min=0), size)
         curvature = np.bincount(columns, (evidence * pull * (1 + pull))[texts], size)
-        return loss, np.log(up / down) * up / (up + curvature)
+        return loss, np.log(up / down) * up / (up + curvature), pull
 
-    weights, stride = np.full(size, 0.01), 1.0
-    loss, step = evaluate(weights)
+    stride = 1.0
+    loss, step, pull = evaluate(weights)
     while stride > _TOLERANCE:
         trial = (weights * np.exp(stride * step)).clip(min=_LEAST_WEIGHT)
-        trial_loss, trial_step = evaluate(trial)
+        trial_loss, trial_step, trial_pull = evaluate(trial)
         if trial_loss < loss - _TOLERANCE * max(loss, 1):
-            weights, loss, step, stride = trial, trial_loss, trial_step, min(2 * stride, 1.0)
+            weights, loss, step, pull, stride = trial, trial_loss, trial_step, trial_pull, min(2 * stride, 1.0)
         else:
             stride /= 2
-    weights[:-1][weights[:-1] < _NEGLIGIBLE_WEIGHT] = 0
-    return weights
+    return weights, pull
