@@ -3,7 +3,7 @@
 A word is predicted as a class, a subclass and a leaf, each by a softmax over sixteen choices. A
 frequent word has a leaf of its own; rarer words share one in proportion to their exact counts. Every
 softmax starts from those counts too, and n-gram and skip features of the words before shift it. All
-features hash into one table, so the weights have a fixed size while the counts grow with the corpus.
+features hash into one table, which is sized from the training tokens. As context, every word stands for itself.
 
 Training is one pass in a few synchronous steps. In each, tasks compute the gradient of their share of
 the documents, Spark sums it, and the updated weights are broadcast for the next step.
@@ -32,9 +32,9 @@ from dailybars.runtime.scratch import release
 FAN_OUT, DEPTH = 16, 3
 N_LEAVES = FAN_OUT**DEPTH
 
-# Each feature lists how far back it looks and how many levels of that word's class it sees: the
-# bigram, the subclass bigram, the class trigram, and skips over one and two words.
-FEATURES = (((1, 3),), ((1, 2),), ((1, 1), (2, 1)), ((2, 2),), ((3, 2),))
+# Each feature lists how far back it looks and whether it sees the word there or only its subclass: the
+# bigram, the subclass bigram, the trigram, and skips over one and two words.
+FEATURES = (((1, "word"),), ((1, "subclass"),), ((1, "word"), (2, "word")), ((2, "word"),), ((3, "word"),))
 
 # The counts of this many words are broadcast. Those of all others are joined.
 BROADCAST_WORDS = 1 << 18
@@ -45,6 +45,7 @@ _ALL_CHOICES = np.ones((FAN_OUT, FAN_OUT), np.float32)
 _GRADIENT_BLOCKS, _TASKS_PER_TEAM = 64, 1024
 # A weight that has met fewer events than this moves only part of the way.
 _DAMPING = 4.0
+_MIN_TABLE_BITS, _SLOTS_PER_ROOT_TOKEN = 16, 32
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class Softmaxes:
     def _predict(self, tokens: Words) -> Iterator[tuple]:
         """For each batch of tokens and level: their weight slots, true choices, and prior and predicted shares."""
         leaves = self.classes.leaves(tokens.vocabulary)[tokens.codes]
-        contexts = _contexts(leaves, tokens.bounds)
+        contexts = _contexts(tokens, leaves)
         dropped_bits = np.uint64(65 - len(self.weights).bit_length())
         for start in range(0, len(leaves), _TOKENS_PER_BATCH):
             part = slice(start, start + _TOKENS_PER_BATCH)
@@ -100,14 +101,16 @@ class MaxEntModel:
     softmaxes: Softmaxes
 
 
-def train_maxent(docs: DataFrame, steps: int = 6, table_bits: int = 16) -> MaxEntModel:
+def train_maxent(docs: DataFrame, steps: int = 6, table_bits: int | None = None) -> MaxEntModel:
     """Learn from every token of every row; a repeated row counts again. The table has `2**table_bits` slots.
 
+    By default the table grows as a vocabulary does, with the square root of the number of tokens.
     Each document belongs to one step, by a hash of id and text, so the model does not depend on partitioning.
     """
-    if table_bits < 2:
+    if table_bits is not None and table_bits < 2:
         raise ValueError("table_bits must be at least 2")
     vocabulary = count_tokens(docs)
+    table_bits = table_bits or _table_bits(vocabulary.n_tokens)
     classes = WordClasses(sorted(vocabulary.most_frequent(N_LEAVES // 2 - 1)["word"].to_pylist()))
     masses = classes.masses(vocabulary, N_LEAVES)
     priors = []
@@ -154,17 +157,20 @@ def score_maxent(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _contexts(leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row per feature, with a hash of what precedes every token. A leaf of its own stands before a text."""
-    earlier = [leaves]
-    for _ in range(max(distance for feature in FEATURES for distance, _ in feature)):
-        earlier.append(np.roll(earlier[-1], 1))
-        earlier[-1][bounds[:-1]] = N_LEAVES
-    contexts = np.zeros((len(FEATURES), len(leaves)), np.uint64)
-    for number, feature in enumerate(FEATURES):
-        for distance, levels in feature:
-            hashes = np.random.PCG64([number, distance]).random_raw(N_LEAVES + 1)
-            contexts[number] ^= hashes[np.arange(N_LEAVES + 1) // FAN_OUT ** (DEPTH - levels)].take(earlier[distance])
+def _table_bits(n_tokens: int) -> int:
+    return max(round(math.log2(_SLOTS_PER_ROOT_TOKEN * math.sqrt(n_tokens + 1))), _MIN_TABLE_BITS)
+
+
+def _contexts(tokens: Words, leaves: np.ndarray) -> np.ndarray:
+    """A row per feature, with a hash of what precedes every token. Zero stands before a text."""
+    subclasses = np.random.PCG64(0).random_raw(N_LEAVES // FAN_OUT)
+    views = {"word": tokens.hashes(), "subclass": subclasses.take(leaves // FAN_OUT)}
+    places = np.arange(len(leaves)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
+    contexts = np.repeat(np.random.PCG64(1).random_raw((len(FEATURES), 1)), len(leaves), axis=1)
+    for context, feature in zip(contexts, FEATURES):
+        for distance, view in feature:
+            context ^= np.roll(views[view], distance) * (places >= distance)
+            context *= MIXER
     return contexts
 
 

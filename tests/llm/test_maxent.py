@@ -35,6 +35,30 @@ def test_a_skip_feature_learns_what_no_bigram_can(spark, model):
     assert scores[0] > scores[1] + 0.2 and scores[2] > scores[3] + 0.2
 
 
+def scores_of(spark, model, texts):
+    return [score for _, score in tuples(score_maxent(documents(spark, texts), model), "doc_id", "score")]
+
+
+def test_rare_words_of_one_leaf_are_told_apart_in_bigrams_skips_and_trigrams(spark):
+    patterns = ["rare1{} {}", "rare2{} x {}", "rare3{} x x {}", "rare4{} rare5 {}"]
+    pairs = [("a", "aclose", "zclose"), ("b", "zclose", "aclose")]
+    cases = [[pattern.format(mark, end) for end in ends] for pattern in patterns for mark, *ends in pairs]
+    # With these, neither of the two words alone says anything about the third.
+    cases += [[f"rare4{mark} rare6 {end}" for end in reversed(ends)] for mark, *ends in pairs]
+    seen, swapped = zip(*cases)
+    commoner = " ".join(f"filler{number}" for number in range(2100))
+    model = train_maxent(documents(spark, [*seen * 40, *[commoner] * 100]), steps=3)
+    assert not any(word.startswith(b"rare") for word in model.softmaxes.classes.anchors)
+    likely, unlikely = np.reshape(scores_of(spark, model, [*seen, *swapped]), (2, -1))
+    assert min(likely - unlikely) > 0.2
+
+
+def test_the_table_grows_with_the_training_text(spark, training, monkeypatch):
+    monkeypatch.setattr("dailybars.llm.maxent._MIN_TABLE_BITS", 2)
+    small, large = (train_maxent(docs, steps=0) for docs in (documents(spark, [rhymes(0)]), training))
+    assert len(large.softmaxes.weights) >= 8 * len(small.softmaxes.weights)
+
+
 def test_observed_less_expected_counts_are_the_gradient_of_the_log_likelihood(model):
     softmaxes, tokens = model.softmaxes, split_tokens(pa.array(["begin unseen aclose openz", ""]))
     observed, expected = np.zeros((2, *softmaxes.weights.shape))
