@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,18 @@ def changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str], rank: str
     outranked = F.coalesce(F.col("rival")[rank] > F.col(rank), F.lit(False)) if rank else F.lit(False)
     compared = batch.join(rivals, list(keys), "left")
     return compared.where(~values.eqNullSafe(F.col("rival")) & ~outranked).select(*batch.columns)
+
+
+def survivors(rows: DataFrame, keys: Sequence[str], is_new: str, rank: str | None = None) -> DataFrame:
+    """What an upsert leaves of stored rows and a batch that are stacked, the latter marked by `is_new`.
+
+    A new row replaces the stored one unless that has a greater `rank`. As in a join, a null key matches nothing.
+    This takes one shuffle, or none if the rows are already partitioned by some of the keys.
+    """
+    same_key, new = Window.partitionBy(*keys), F.col(is_new)
+    replaced = F.max(new).over(same_key)
+    if rank:
+        stored_rank, new_rank = (F.max(F.when(side, F.col(rank))).over(same_key) for side in (~new, new))
+        replaced &= ~F.coalesce(stored_rank > new_rank, F.lit(False))
+    stays = reduce(lambda so_far, key: so_far | F.isnull(key), keys, new == replaced)
+    return rows.withColumn(is_new, stays).where(new).drop(is_new)

@@ -13,6 +13,8 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,13 @@ RANK = "_rank"
 MAX_SURPLUS_FILES = 64
 MIN_FILE_BYTES = 8 * 2**20
 
+# The keys of a batch up to this size are a few megabytes, which Spark broadcasts by default.
+SMALL_BATCH_ROWS = 100_000
+# A larger batch is merged in tasks that sort about this many stored and new rows each.
+MERGE_TASK_ROWS = 500_000
+_PROBES_PER_PARTITION = 128
+
+_IS_NEW, _TASK = "_is_new", "_task"
 _COMPLETE = "_SUCCESS"
 _SCHEMA_PARTITION = -1
 
@@ -105,12 +114,17 @@ class KeyedTable:
         Only the partitions in which something changes are rewritten.
         """
         self.begin_write()
-        partitions, batch, keys = self.partitions_of(rows), self._conform(rows, precedence), self.spec.keys
+        batch, keys = self._conform(rows, precedence), self.spec.keys
+        sizes = self._sizes(batch)
+        partitions = sorted(sizes)
         if set(self._entries()).intersection(map(self._folder_of, partitions)):
             rank = None if overrule else RANK
-            with persisted(merge.changes(self._stored(partitions), batch, keys, rank)) as changed:
-                if touched := self.partitions_of(changed):
-                    self._replace(merge.upsert(self._stored(touched), self._spread(changed), keys))
+            if sum(sizes.values()) <= SMALL_BATCH_ROWS:
+                with persisted(merge.changes(self._stored(partitions), batch, keys, rank)) as changed:
+                    if touched := self.partitions_of(changed):
+                        self._replace(merge.upsert(self._stored(touched), self._spread(changed), keys))
+            elif touched := self._changing_partitions(batch, sizes, rank):
+                self._replace(self._merged(batch, {partition: sizes[partition] for partition in touched}, rank))
             self._compact(touched)
         elif partitions:
             self._replace(self._spread(batch))
@@ -144,6 +158,48 @@ class KeyedTable:
         for pending in self._unpublished():
             self._publish(pending)
 
+    def _sizes(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self.spec.partition_column).count().collect())
+
+    def _per_partition(self, rows: DataFrame, partitions: Collection[int], **columns: np.ndarray) -> DataFrame:
+        """The rows of some partitions, with further columns that have one value for each partition."""
+        values = self.spark.createDataFrame(pa.table({self.spec.partition_column: list(partitions), **columns}))
+        return rows.join(F.broadcast(values), self.spec.partition_column)
+
+    def _changing_partitions(self, batch: DataFrame, sizes: dict[int, int], rank: str | None) -> list[int]:
+        """Exactly the partitions in which a large batch changes something.
+
+        One changed row settles that, so a few rows of each partition are tried first, which shuffles no stored
+        ones. Where none of them changes anything, all rows are compared.
+        """
+
+        def changing(rows: DataFrame, partitions: list[int]) -> list[int]:
+            rows = rows.where(F.col(self.spec.partition_column).isin(partitions))
+            return self.partitions_of(merge.changes(self._stored(partitions), rows, self.spec.keys, rank))
+
+        strides = np.array(list(sizes.values())) // _PROBES_PER_PARTITION + 1
+        is_probe = F.xxhash64(*self.spec.keys) % F.col("_stride") == 0
+        with persisted(self._per_partition(batch, sizes, _stride=strides).where(is_probe).drop("_stride")) as probes:
+            # Once the cache is filled, Spark knows that it is small enough to broadcast.
+            touched = changing(probes, list(self._sizes(probes)))
+        unsettled = sorted(sizes.keys() - touched)
+        return touched + changing(batch, unsettled) if unsettled else touched
+
+    def _merged(self, batch: DataFrame, sizes: dict[int, int], rank: str | None) -> DataFrame:
+        """The partitions in `sizes` with a large batch merged in. One shuffle both pairs the rows and lays out files.
+
+        A partition has tasks in proportion to its rows. A series' dates stay together, which compresses better.
+        """
+        stored, keys = self._stored(sizes), self.spec.keys
+        held = self._sizes(stored)
+        n_tasks = np.array([size + held.get(partition, 0) for partition, size in sizes.items()]) // MERGE_TASK_ROWS + 1
+        rows = stored.withColumn(_IS_NEW, F.lit(False)).unionByName(batch.withColumn(_IS_NEW, F.lit(True)))
+        series = F.xxhash64(*([key for key in keys if key != "date"] or keys))
+        task = (F.col("_first_task") + F.pmod(series, "_n_tasks")).cast("int").alias(_TASK)
+        placed = self._per_partition(rows, sizes, _first_task=np.cumsum(n_tasks) - n_tasks, _n_tasks=n_tasks)
+        dealt = placed.select(*rows.columns, task).repartitionById(int(n_tasks.sum()), _TASK)
+        return merge.survivors(dealt, [*self._file_order, _TASK], _IS_NEW, rank).drop(_TASK)
+
     def _replace(self, rows: DataFrame) -> None:
         pending = folders.join(self._pending_root, uuid.uuid4().hex)
         self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(pending)

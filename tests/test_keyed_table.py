@@ -1,5 +1,6 @@
 """Upserts on partitioned Parquet, and what survives a crash."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,48 @@ def test_an_unranked_upsert_keeps_the_ranks_of_other_rows(spark, table):
     assert contents(table) == {**STORED, (FEBRUARY, "A"): 20.0, (FEBRUARY, "B"): 8.0}
 
 
+@pytest.fixture
+def large_batches(monkeypatch):
+    """Every batch counts as large, and about one of its rows in each partition is tried first."""
+    monkeypatch.setattr("dailybars.sources.keyed_table.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr("dailybars.sources.keyed_table.MERGE_TASK_ROWS", 50)
+    monkeypatch.setattr("dailybars.sources.keyed_table._PROBES_PER_PARTITION", 1)
+
+
+def test_a_large_batch_is_merged_with_one_scan_and_one_shuffle_of_the_stored_rows(spark, table, monkeypatch):
+    plans, replace = [], table._replace
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(rows)
+
+    monkeypatch.setattr(table, "_replace", record)
+    names = spark.range(120_000).select(F.hex("id").alias("metric"))
+    table.upsert(names.withColumns({"date": F.lit(day(FEBRUARY)), "value": F.lit(9.0), "source": F.lit("feed")}))
+    assert tuples(table.read().groupBy("value").count()) == [(1.0, 1), (9.0, 120_000)]
+    (plan,) = plans
+    assert [len(re.findall(rf"\b{step}\b", plan)) for step in ("FileScan", "Exchange", "Sort")] == [1, 1, 1]
+
+
+def test_large_batches_follow_the_same_ranks(spark, table, large_batches):
+    steps = [(-5, False, 10.0, 10.0), (7, False, 20.0, 20.0), (6, False, 30.0, 20.0), (7, False, None, None)]
+    for number, (rank, overrule, value, expected) in enumerate([*steps, (1, True, 4.0, 4.0), (None, False, 5.0, 5.0)]):
+        rows = batch(spark, {(JANUARY, "A"): value, (JANUARY, str(number)): 0.0}).withColumn("batch_id", F.lit(rank))
+        table.upsert(rows, [] if rank is None else ["batch_id"], overrule)
+        added = {(JANUARY, str(earlier)): 0.0 for earlier in range(number + 1)}
+        assert contents(table) == {**STORED, **added, (JANUARY, "A"): expected}
+
+
+def test_a_single_change_in_a_large_batch_is_found_and_other_partitions_stay(spark, table, large_batches):
+    values = {**STORED, **{(number, str(name)): 0.0 for number in (JANUARY, FEBRUARY, 70) for name in range(100)}}
+    table.upsert(batch(spark, values))
+    january = files_under(f"{table.path}/month=202401")
+    values[FEBRUARY, "57"] = None
+    assert table.upsert(batch(spark, values)) == [202401, 202402, 202403]
+    assert contents(table) == values
+    assert len(january) == 3 and files_under(f"{table.path}/month=202401") == january
+
+
 def test_insert_new_keeps_known_rows_and_their_files(spark, table):
     before = files_under(table.path)
     for _ in range(2):
