@@ -37,6 +37,40 @@ class Family(NamedTuple):
     spread: float
 
 
+class Screen:
+    """A shard of metrics, centred once for all the blocks of symbols that are compared with it."""
+
+    def __init__(self, metrics: np.ndarray, families: list[Family]):
+        self.families = families
+        self.is_direct = np.ones(len(metrics), bool)
+        for family in families:
+            self.is_direct[family.followers] = False
+        self.direct = _correlator(metrics[self.is_direct])
+        self.followers = [_correlator(metrics[family.followers]) for family in families]
+        self.leaders = _units(metrics[[family.leader for family in families]])
+
+    def correlations(self, symbols: np.ndarray, count: int, min_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `contending_correlations` of these symbols."""
+        direct = self.direct(symbols, min_pairs)
+        if not self.families:
+            return direct
+        results = np.full((2, len(symbols), len(self.is_direct)), np.nan)
+        results[:, :, self.is_direct] = direct
+        n_pairs, correlations = results
+        strengths = np.pad(np.nan_to_num(np.abs(direct[1])), [(0, 0), (0, count)])
+        floors = np.partition(strengths, -count, axis=1)[:, -count] - 10.0 ** (3 - RANKING_DECIMALS)
+
+        present = (~np.isnan(symbols)).astype(float)
+        with np.errstate(all="ignore"):
+            for (leader, followers, spread), unit, correlate in zip(self.families, self.leaders, self.followers):
+                # On a symbol's own dates the leader shrinks to this length, while a follower's deviation cannot grow.
+                length = np.sqrt(present @ unit**2 - (present @ unit) ** 2 / n_pairs[:, leader])
+                least_angle = np.arccos(np.abs(correlations[:, leader])) - np.arcsin(spread / length)
+                rows = np.flatnonzero((n_pairs[:, leader] >= min_pairs) & ~(np.cos(least_angle.clip(min=0)) < floors))
+                results[:, rows[:, None], followers] = correlate(symbols[rows], min_pairs)
+        return n_pairs, correlations
+
+
 def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_pairs: int = 60) -> DataFrame:
     """The metrics whose daily changes correlate most, in either direction, with each symbol's returns.
 
@@ -56,11 +90,11 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
 
     def prepare(right: pa.Table) -> Callable[[pa.Table], pa.Table]:
         matrix = dense(right, calendar, absent=np.nan)
-        return partial(score, right, matrix, find_families(matrix))
+        return partial(score, right, Screen(matrix, find_families(matrix)))
 
-    def score(right: pa.Table, matrix: np.ndarray, families: list[Family], left: pa.Table) -> pa.Table:
+    def score(right: pa.Table, screen: Screen, left: pa.Table) -> pa.Table:
         moves = dense(left, calendar, absent=np.nan)
-        n_pairs, correlations = contending_correlations(moves, matrix, families, count, min_pairs)
+        n_pairs, correlations = screen.correlations(moves, count, min_pairs)
         strengths = np.nan_to_num(np.abs(correlations).round(RANKING_DECIMALS), nan=-np.inf)
         best = tiles.strongest(strengths, count)
         return pa.table(
@@ -97,24 +131,7 @@ def contending_correlations(
     symbols: np.ndarray, metrics: np.ndarray, families: list[Family], count: int, min_pairs: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Like `pairwise_correlations`, but NaN for pairs that provably are not among a symbol's `count` best."""
-    results = np.full((2, len(symbols), len(metrics)), np.nan)
-    direct = np.ones(len(metrics), bool)
-    for family in families:
-        direct[family.followers] = False
-    results[:, :, direct] = pairwise_correlations(symbols, metrics[direct], min_pairs)
-    n_pairs, correlations = results
-    strengths = np.pad(np.nan_to_num(np.abs(correlations[:, direct])), [(0, 0), (0, count)])
-    floors = np.partition(strengths, -count, axis=1)[:, -count] - 10.0 ** (3 - RANKING_DECIMALS)
-
-    present = (~np.isnan(symbols)).astype(float)
-    with np.errstate(all="ignore"):
-        for (leader, followers, spread), unit in zip(families, _units(metrics[[one.leader for one in families]])):
-            # On a symbol's own dates the leader shrinks to this length, while a follower's deviation cannot grow.
-            length = np.sqrt(present @ unit**2 - (present @ unit) ** 2 / n_pairs[:, leader])
-            least_angle = np.arccos(np.abs(correlations[:, leader])) - np.arcsin(spread / length)
-            rows = np.flatnonzero((n_pairs[:, leader] >= min_pairs) & ~(np.cos(least_angle.clip(min=0)) < floors))
-            results[:, rows[:, None], followers] = pairwise_correlations(symbols[rows], metrics[followers], min_pairs)
-    return n_pairs, correlations
+    return Screen(metrics, families).correlations(symbols, count, min_pairs)
 
 
 def pairwise_correlations(left: np.ndarray, right: np.ndarray, min_pairs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,21 +139,33 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray, min_pairs: int) -
 
     The correlation is NaN where those are too few or either side is constant on them.
     """
-    (x, in_x), (y, in_y) = _centred(left), _centred(right)
+    return _correlator(right)(left, min_pairs)
+
+
+def _correlator(right: np.ndarray) -> Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]:
+    """`pairwise_correlations` with these rows, as a function of `left` and `min_pairs`."""
+    y, in_y = _centred(right)
     with np.errstate(all="ignore"):
-        n_pairs = in_x @ in_y.T
-        sum_x, sum_y = x @ in_y.T, in_x @ y.T
-        raw_x, raw_y = x**2 @ in_y.T, in_x @ (y**2).T
-        spread_x, spread_y = raw_x - sum_x**2 / n_pairs, raw_y - sum_y**2 / n_pairs
-        correlations = (x @ y.T - sum_x * sum_y / n_pairs) / np.sqrt(spread_x * spread_y)
-
-        eligible = (n_pairs >= min_pairs) & (raw_x != 0) & (raw_y != 0)
-        trusted = (spread_x > WELL_CONDITIONED * raw_x) & (spread_y > WELL_CONDITIONED * raw_y)
-        correlations[~eligible] = np.nan
-        doubtful = np.argwhere(eligible & ~trusted).T
-        for rows, columns in np.array_split(doubtful, doubtful.size * left.shape[1] // MATRIX_CELLS + 1, axis=1):
-            correlations[rows, columns] = _two_pass_correlations(left[rows], right[columns])
-    return n_pairs, correlations
+        squares_y = y**2
+
+    def correlate(left: np.ndarray, min_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+        x, in_x = _centred(left)
+        with np.errstate(all="ignore"):
+            n_pairs = in_x @ in_y.T
+            sum_x, sum_y = x @ in_y.T, in_x @ y.T
+            raw_x, raw_y = x**2 @ in_y.T, in_x @ squares_y.T
+            spread_x, spread_y = raw_x - sum_x**2 / n_pairs, raw_y - sum_y**2 / n_pairs
+            correlations = (x @ y.T - sum_x * sum_y / n_pairs) / np.sqrt(spread_x * spread_y)
+
+            eligible = (n_pairs >= min_pairs) & (raw_x != 0) & (raw_y != 0)
+            trusted = (spread_x > WELL_CONDITIONED * raw_x) & (spread_y > WELL_CONDITIONED * raw_y)
+            correlations[~eligible] = np.nan
+            doubtful = np.argwhere(eligible & ~trusted).T
+            for rows, columns in np.array_split(doubtful, doubtful.size * left.shape[1] // MATRIX_CELLS + 1, axis=1):
+                correlations[rows, columns] = _two_pass_correlations(left[rows], right[columns])
+        return n_pairs, correlations
+
+    return correlate
 
 
 def _centred(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 Both sides are hashed into shards, and each task multiplies one shard by another, a block at a time.
 Only a series' few best partners leave a tile, so no row is ever made per pair, and a large cell just has
-more tiles.
+more tiles. A tile's work is bounded too, so a larger search has more tasks, not longer ones.
 """
 
 import math
@@ -18,7 +18,10 @@ from dailybars.models.histories import MATRIX_CELLS
 
 MAX_SHARD_ROWS = 16_384
 MIN_SHARD_ROWS = 32
-MAX_TASKS_PER_CORE = 16
+# The most pairs times days in one tile.
+MAX_TILE_PRODUCTS = 2**35
+# Beyond this many tasks, small tiles share one.
+TASKS_PER_CORE = 16
 # The most pairs that are scored at once.
 BLOCK_PAIRS = 2_000_000
 
@@ -51,10 +54,16 @@ def best_partners(seekers: Side, candidates: Side, scorer: Scorer, schema: str,
     partner's name.
     """
     cores = seekers.rows.sparkSession.sparkContext.defaultParallelism
-    size = _shard_rows(seekers.cell_sizes.astype(float) @ candidates.cell_sizes / cores, n_days)
+    pairs = seekers.cell_sizes.astype(float) * candidates.cell_sizes
+    size = _shard_rows(pairs.sum() / cores, n_days)
     shards = {"row": -(-seekers.cell_sizes // size), "column": -(-candidates.cell_sizes // size)}
+    n_tiles = shards["row"] * shards["column"]
     # A tile is small but costly, so tasks are counted out by tiles rather than sized by bytes.
-    tasks = int(np.clip(shards["row"] @ shards["column"], 1, MAX_TASKS_PER_CORE * cores))
+    full_tiles = round(pairs.sum() / (pairs / n_tiles.clip(min=1)).max(initial=1))
+    tasks = int(np.clip(n_tiles.sum(), 1, max(TASKS_PER_CORE * cores, full_tiles)))
+    # Tiles are numbered and dealt in turn, since a hash would give some tasks several and others none.
+    first, width = (F.lit(by_cell)[F.col("cell")] for by_cell in (np.cumsum(n_tiles) - n_tiles, shards["column"]))
+    tile = first + F.col("row") * width + F.col("column")
 
     def tiled(side: Side, own: str, other: str) -> GroupedData:
         n_own, n_other = (F.lit(shards[axis])[F.col("cell")] for axis in (own, other))
@@ -62,8 +71,8 @@ def best_partners(seekers: Side, candidates: Side, scorer: Scorer, schema: str,
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
         # Fresh aliases keep the two sides apart when both come from one table.
         history = (F.col(name).alias(name) for name in ("name", "days", "values"))
-        tile = F.concat_ws("/", "cell", "row", "column").alias("tile")
-        return copies.select(tile, *history).repartition(tasks, "tile").groupBy("tile")
+        numbered = copies.select(tile.alias("tile"), (tile % tasks).cast("int").alias("task"), *history)
+        return numbered.repartitionById(tasks, "task").groupBy("task", "tile")
 
     def in_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
         score, step = scorer(right.sort_by("name")), BLOCK_PAIRS // max(right.num_rows, 1)
@@ -91,6 +100,7 @@ def strongest(strengths: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _shard_rows(pairs_per_core: float, n_days: int) -> int:
-    """A shard size that gives every core a tile and keeps its histories within the cell budget."""
+    """A shard size that gives every core a tile and keeps a tile's histories and work within their budgets."""
     wanted = max(math.ceil(math.sqrt(pairs_per_core)), MIN_SHARD_ROWS)
-    return max(1, min(wanted, MAX_SHARD_ROWS, MATRIX_CELLS // max(n_days, 1)))
+    n_days = max(n_days, 1)
+    return max(1, min(wanted, MAX_SHARD_ROWS, MATRIX_CELLS // n_days, math.isqrt(MAX_TILE_PRODUCTS // n_days)))

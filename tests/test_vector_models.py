@@ -4,9 +4,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from dailybars.models import cells, queries, sql, tiles
+from dailybars.models import cells, proxies, queries, sql, tiles
 from dailybars.models.clusters import behaviour_clusters
 from dailybars.models.factors import principal_components
 from dailybars.models.peers import correlated_peers
@@ -111,6 +113,33 @@ def test_tiny_and_empty_shards_change_no_result(spark, odd_dir, monkeypatch):
     assert recall_of(queries.approx_correlated_peers(spark, odd_dir).toPandas(), unit_vectors(odd_dir)) == 1
 
 
+def test_a_larger_search_has_more_tasks_and_each_scores_one_bounded_tile(spark, monkeypatch):
+    def scorer(right):
+        def score(left):
+            tile = {"partner": right["name"][0].as_py(), "strength": 1.0, "pairs": len(left) * len(right)}
+            return pa.Table.from_pylist([{"name": str(TaskContext.get().partitionId()), **tile}])
+
+        return score
+
+    monkeypatch.setattr(tiles, "MAX_TILE_PRODUCTS", 10 * 100**2)
+    monkeypatch.setattr(tiles, "TASKS_PER_CORE", 1)
+    rows = spark.range(600).selectExpr("string(id) AS name", "array(1) AS days", "array(1d) AS values")
+    side, schema = tiles.in_one_cell(rows, 600), "name string, partner string, strength double, pairs bigint"
+    found = tiles.best_partners(side, side, scorer, schema, count=100, n_days=10).collect()
+    assert len({tile.name for tile in found}) == len(found) >= 36
+    assert sum(tile.pairs for tile in found) == 600**2 and max(tile.pairs for tile in found) < 1.5 * 100**2
+
+
+def test_a_shard_of_metrics_is_centred_once_for_all_blocks_of_symbols(monkeypatch):
+    sizes, centred = [], proxies._centred
+    monkeypatch.setattr(proxies, "_centred", lambda matrix: sizes.append(len(matrix)) or centred(matrix))
+    random = np.random.default_rng(7)
+    screen = proxies.Screen(random.normal(size=(50, 70)), [])
+    for block in random.normal(size=(3, 4, 70)):
+        screen.correlations(block, count=3, min_pairs=60)
+    assert sizes.count(50) == 1
+
+
 def test_clusters_are_split_when_there_is_no_room_for_more_centres(spark, sample_dir, monkeypatch):
     larger = str(Path(sample_dir).with_name("sf0.1"))
     vectors = return_vectors(read_prices(spark, larger))
