@@ -1,5 +1,6 @@
 """Moving between Arrow columns and NumPy arrays inside tasks, a bounded number of bytes at a time."""
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 
 # The working arrays of a task are some twenty times the size of the text they describe.
 SLICE_BYTES = 2 << 20
+_CACHE_LINE_BYTES = 64
 
 
 def byte_ranges(values: pa.Array) -> list[slice]:
@@ -72,3 +74,21 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def positions_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.ndarray:
     """Where each value stands among the known ones, or -1."""
     return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
+
+
+def aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that a row of 64 bytes costs one fetch from memory and not two."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    room = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE_BYTES
+    return room[start : start + size].view(dtype).reshape(shape)
+
+
+def add_rows(table: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+    """Add `rows[i]` to `table[slot]` for every slot in `slots[:, i]`. Both are float32, of an even width."""
+    # NumPy scatters one number at a time, so two travel together as a complex one.
+    pairs, columns = table.view(np.complex64).ravel(), rows.view(np.complex64).T.copy()
+    for starts in slots * len(columns):
+        # The first column fetches the table's rows from memory, and the others find them in the cache.
+        for offset, column in enumerate(columns):
+            np.add.at(pairs[offset:], starts, column)

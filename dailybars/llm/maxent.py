@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.arrays import small_batches, to_binary, to_bytes
+from dailybars.llm.arrays import add_rows, aligned_zeros, small_batches, to_binary, to_bytes
 from dailybars.llm.documents import broadcast, stage
 from dailybars.llm.vocabulary import SMOOTHING, Vocabulary, WordClasses, count_tokens, split_tokens
 from dailybars.llm.words import MIXER, Words
@@ -38,7 +38,8 @@ FEATURES = (((1, "word"),), ((1, "subclass"),), ((1, "word"), (2, "word")), ((2,
 
 # The counts of this many words are broadcast. Those of all others are joined.
 BROADCAST_WORDS = 1 << 18
-_TOKENS_PER_TASK = 4_000_000
+# A task sends a whole table of counts, so it reads this many tokens for every so many slots of the table.
+_TOKENS_PER_TASK, _SLOTS_PER_TASK = 4_000_000, 1 << 18
 # A batch's matrices fit the processor's cache.
 _TOKENS_PER_BATCH = 4096
 _ALL_CHOICES = np.ones((FAN_OUT, FAN_OUT), np.float32)
@@ -56,6 +57,12 @@ class Softmaxes:
     priors: list[np.ndarray]
     weights: np.ndarray
 
+    def __setstate__(self, state: dict) -> None:
+        """A worker reads the weights at random, so it keeps each slot within one cache line."""
+        weights = aligned_zeros(state["weights"].shape, state["weights"].dtype)
+        weights[:] = state["weights"]
+        self.__dict__.update(state, weights=weights)
+
     def log_lifts(self, tokens: Words) -> np.ndarray:
         """For each text, the log10 of how much likelier context makes it than the counts alone."""
         lifts = np.zeros(len(tokens.codes))
@@ -66,18 +73,19 @@ class Softmaxes:
 
     def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event happens, and how often the model expects it. The gap is the gradient."""
-        # NumPy scatters one number at a time, so two choices travel together as a complex one.
-        paired = np.zeros((FAN_OUT // 2, len(expected)), np.complex64)
+        shares, events = aligned_zeros(expected.shape, np.float32), []
         for _, slots, choices, _, predicted in self._predict(tokens):
-            np.add.at(observed.ravel(), (slots * FAN_OUT + choices).ravel(), 1.0)
-            for sums, shares in zip(paired, predicted.view(np.complex64).T.copy()):
-                for slot in slots:
-                    np.add.at(sums, slot, shares)
-        expected += paired.T.copy().view(np.float32)
+            add_rows(shares, slots, predicted)
+            events.append((slots * FAN_OUT + choices).astype(np.min_scalar_type(observed.size)))
+        expected += shares
+        # In order, the events pass through the table once.
+        events = np.concatenate(events, axis=None)
+        events.sort()
+        np.add.at(observed.ravel(), events, observed.dtype.type(1))
 
     def _predict(self, tokens: Words) -> Iterator[tuple]:
         """For each batch of tokens and level: their weight slots, true choices, and prior and predicted shares."""
-        leaves = self.classes.leaves(tokens.vocabulary)[tokens.codes]
+        leaves = self.classes.leaves(tokens.vocabulary).astype(np.int16).take(tokens.codes)
         contexts = _contexts(tokens, leaves)
         dropped_bits = np.uint64(65 - len(self.weights).bit_length())
         for start in range(0, len(leaves), _TOKENS_PER_BATCH):
@@ -85,11 +93,15 @@ class Softmaxes:
             for level, priors in enumerate(self.priors):
                 paths = leaves[part] // FAN_OUT ** (DEPTH - 1 - level)
                 nodes = paths // FAN_OUT
-                names = (nodes * DEPTH + level).view(np.uint64)
-                slots = ((contexts[:, part] + names) * MIXER >> dropped_bits).view(np.int64)
-                prior = priors.take(nodes, axis=0)
-                odds = prior * np.exp(reduce(iadd, (self.weights.take(slot, axis=0) for slot in slots)))
-                yield part, slots, paths - nodes * FAN_OUT, prior, odds / (odds @ _ALL_CHOICES)
+                slots = contexts[:, part] + (nodes * DEPTH + level).astype(np.uint64)
+                slots *= MIXER
+                slots >>= dropped_bits
+                slots, prior = slots.view(np.int64), priors.take(nodes, axis=0)
+                odds = reduce(iadd, (self.weights.take(slot, axis=0) for slot in slots))
+                np.exp(odds, out=odds)
+                odds *= prior
+                odds /= odds @ _ALL_CHOICES
+                yield part, slots, paths - nodes * FAN_OUT, prior, odds
 
 
 @dataclass(frozen=True)
@@ -121,8 +133,8 @@ def train_maxent(docs: DataFrame, steps: int = 6, table_bits: int | None = None)
     softmaxes = Softmaxes(classes, priors, np.zeros((1 << table_bits, FAN_OUT), np.float32))
     for step in range(steps):
         share = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps)) == step).select("text")
-        n_tasks = vocabulary.n_tokens // (steps * _TOKENS_PER_TASK) + 1
-        observed, expected = _event_counts(share.coalesce(n_tasks), softmaxes)
+        n_tasks = _gradient_tasks(vocabulary.n_tokens // steps, table_bits)
+        observed, expected = _event_counts(share, softmaxes, n_tasks)
         # A diagonal Newton step, divided among the features since they all move the same prediction.
         change = (observed - expected) / ((observed + expected) / 2 + _DAMPING) / len(FEATURES)
         softmaxes = replace(softmaxes, weights=softmaxes.weights + change)
@@ -161,6 +173,11 @@ def _table_bits(n_tokens: int) -> int:
     return max(round(math.log2(_SLOTS_PER_ROOT_TOKEN * math.sqrt(n_tokens + 1))), _MIN_TABLE_BITS)
 
 
+def _gradient_tasks(n_tokens: int, table_bits: int) -> int:
+    """So many that the tables which they send grow with the tokens, however large one table is."""
+    return n_tokens * _SLOTS_PER_TASK // (_TOKENS_PER_TASK << table_bits) + 1
+
+
 def _contexts(tokens: Words, leaves: np.ndarray) -> np.ndarray:
     """A row per feature, with a hash of what precedes every token. Zero stands before a text."""
     subclasses = np.random.PCG64(0).random_raw(N_LEAVES // FAN_OUT)
@@ -169,12 +186,13 @@ def _contexts(tokens: Words, leaves: np.ndarray) -> np.ndarray:
     contexts = np.repeat(np.random.PCG64(1).random_raw((len(FEATURES), 1)), len(leaves), axis=1)
     for context, feature in zip(contexts, FEATURES):
         for distance, view in feature:
-            context ^= np.roll(views[view], distance) * (places >= distance)
+            later = context[distance:]
+            np.bitwise_xor(later, views[view][:-distance], out=later, where=places[distance:] >= distance)
             context *= MIXER
     return contexts
 
 
-def _event_counts(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
+def _event_counts(docs: DataFrame, softmaxes: Softmaxes, n_tasks: int) -> np.ndarray:
     """The observed and the expected counts of all weights.
 
     The tasks' tables are summed on the cluster block by block, first within teams of tasks and then across teams.
@@ -182,12 +200,13 @@ def _event_counts(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
     shared, shape = broadcast(docs.sparkSession, softmaxes), (2, *softmaxes.weights.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        observed, expected = (np.zeros(shape[1:], dtype) for dtype in (np.uint32, np.float64))
         for batch in small_batches(batches):
-            shared.value.add_counts(split_tokens(batch["text"]), *counts)
+            shared.value.add_counts(split_tokens(batch["text"]), observed, expected)
+        counts = np.stack([observed, expected], dtype=np.float32)
         bounds = np.arange(_GRADIENT_BLOCKS + 1) * (counts.size // _GRADIENT_BLOCKS)
         team = np.full(_GRADIENT_BLOCKS, TaskContext.get().partitionId() // _TASKS_PER_TEAM)
-        packed = to_binary(counts.astype(np.float32).ravel(), bounds)
+        packed = to_binary(counts.ravel(), bounds)
         yield pa.record_batch({"start": bounds[:-1], "team": team, "counts": packed})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +216,8 @@ def _event_counts(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
         yield batch[:1].drop_columns("counts").append_column("counts", pa.array([total.astype(np.float32).tobytes()]))
 
     schema = "start bigint, team bigint, counts binary"
-    teams = docs.mapInArrow(count, schema).groupBy("start", "team").applyInArrow(add_up, schema)
-    blocks = stage(teams.groupBy("start").applyInArrow(add_up, schema))
+    teams = docs.coalesce(n_tasks).mapInArrow(count, schema).groupBy("start", "team").applyInArrow(add_up, schema)
+    blocks = stage(teams.groupBy("start").applyInArrow(add_up, schema) if n_tasks > _TASKS_PER_TEAM else teams)
     packed, _ = to_bytes(blocks.toArrow().sort_by("start")["counts"].combine_chunks())
     release(blocks)
     shared.destroy()

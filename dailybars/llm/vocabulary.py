@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.arrays import positions_in, small_batches
+from dailybars.llm.arrays import positions_in, small_batches, to_bytes
 from dailybars.llm.documents import prepare_workers, stage
 from dailybars.llm.words import AT_WHITE_SPACE, Words, split_words
 
@@ -19,6 +19,7 @@ END = b""
 # What every count is raised by, including the zero of an unknown word.
 SMOOTHING = 0.5
 _MAX_FREQUENT_WORD_BYTES = 64
+_PREFIX_MASKS = np.array([2**64 - 256 ** (8 - length) for length in range(9)], np.uint64)
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -69,9 +70,15 @@ class WordClasses:
     anchors: list[bytes]
 
     def leaves(self, words: pa.Array) -> np.ndarray:
-        passed = map(partial(bisect_left, self.anchors), words.to_numpy(zero_copy_only=False))
-        is_anchor = positions_in(words, pa.array(self.anchors, words.type)) >= 0
-        return 2 * np.fromiter(passed, np.int64, len(words)) + is_anchor
+        """Each word's leaf. Its first eight bytes settle that, unless an anchor begins with the same ones."""
+        anchors = pa.array(self.anchors, words.type)
+        known, prefixes = _prefixes(anchors), _prefixes(words)
+        passed = np.searchsorted(known, prefixes)
+        tied = np.flatnonzero(np.append(known, np.uint64(0))[passed] == prefixes)
+        leaves, close = 2 * passed, words.take(tied)
+        exactly = map(partial(bisect_left, self.anchors), close.to_numpy(zero_copy_only=False))
+        leaves[tied] = 2 * np.fromiter(exactly, np.int64, len(tied)) + (positions_in(close, anchors) >= 0)
+        return leaves
 
     def masses(self, vocabulary: Vocabulary, n_leaves: int) -> np.ndarray:
         """The smoothed count of each leaf. A shared leaf also stands for one unknown word."""
@@ -88,3 +95,10 @@ class WordClasses:
         masses[: 2 * len(self.anchors) + 1 : 2] = SMOOTHING
         masses[known["leaf"].to_numpy()] += known["mass"].to_numpy()
         return masses
+
+
+def _prefixes(words: pa.Array) -> np.ndarray:
+    """Each word's first eight bytes, padded with zeros, as a number that sorts as they do."""
+    data, bounds = to_bytes(words)
+    windows = np.ndarray(len(data) + 1, ">u8", data.tobytes() + bytes(8), strides=1)
+    return windows[bounds[:-1]] & _PREFIX_MASKS.take(np.diff(bounds), mode="clip")

@@ -1,14 +1,17 @@
 """The maximum-entropy language model."""
 
+import pickle
 import random
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dailybars.llm import queries
+from dailybars.llm import maxent, queries
+from dailybars.llm.arrays import add_rows
 from dailybars.llm.maxent import score_maxent, train_maxent
-from dailybars.llm.vocabulary import split_tokens
+from dailybars.llm.vocabulary import WordClasses, split_tokens
 from tests.builders import tuples
 from tests.llm.corpus import documents
 
@@ -59,6 +62,39 @@ def test_the_table_grows_with_the_training_text(spark, training, monkeypatch):
     assert len(large.softmaxes.weights) >= 8 * len(small.softmaxes.weights)
 
 
+def test_the_tables_that_tasks_send_grow_no_faster_than_the_text():
+    def slots_per_token(n_tokens):
+        bits = maxent._table_bits(n_tokens)
+        return (maxent._gradient_tasks(n_tokens, bits) << bits) / n_tokens
+
+    assert max(slots_per_token(10**power) for power in range(9, 13)) <= 1.05 * slots_per_token(10**8)
+
+
+@pytest.mark.parametrize(("n_slots", "n_rows"), [(4, 1), (4, 300), (5000, 3000)])
+def test_rows_are_added_to_every_slot_however_often_it_repeats(n_slots, n_rows):
+    draw = np.random.default_rng(0)
+    slots, rows = -draw.zipf(1.3, (5, n_rows)) % n_slots, draw.integers(9, size=(n_rows, 16)).astype(np.float32)
+    found, expected = np.ones((2, n_slots, 16), np.float32)
+    add_rows(found, slots, rows)
+    for slot in slots:
+        np.add.at(expected, slot, rows)
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_a_worker_keeps_each_slot_of_weights_within_a_cache_line(model):
+    weights = pickle.loads(pickle.dumps(model.softmaxes)).weights
+    assert weights.ctypes.data % 64 == 0 and np.array_equal(weights, model.softmaxes.weights)
+
+
+@pytest.mark.parametrize("n_anchors", [0, 1, 200])
+def test_words_that_begin_alike_get_their_alphabetical_leaves(n_anchors):
+    draw = random.Random(0)
+    words = sorted({bytes(draw.choices(b"\x00\xff", k=draw.randrange(12))) for _ in range(3000)})
+    anchors = sorted(draw.sample(words, n_anchors))
+    expected = [2 * bisect_left(anchors, word) + (word in anchors) for word in words]
+    assert WordClasses(anchors).leaves(pa.array(words)).tolist() == expected
+
+
 def test_observed_less_expected_counts_are_the_gradient_of_the_log_likelihood(model):
     softmaxes, tokens = model.softmaxes, split_tokens(pa.array(["begin unseen aclose openz", ""]))
     observed, expected = np.zeros((2, *softmaxes.weights.shape))
