@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.operators import staging
@@ -23,6 +23,8 @@ LOADED = "loaded"
 REFUSED = "refused"
 
 BATCH = ["feed", "batch_id"]
+# A list of up to this many batches is a few megabytes.
+MAX_BROADCAST_BATCHES = 100_000
 
 # The ledger has one row per batch, so one partition serves.
 LEDGER = TableSpec(
@@ -78,16 +80,20 @@ class Backlog:
         self.warehouse.create()
         self.ledger.create()
         raws = [read_raw(self.spark, feed.path, staging.BATCH_ORDER + staging.RAW_PRICE_COLUMNS) for feed in self.feeds]
-        waiting = materialize(self._batches(raws).join(self.ledger.read(), [*BATCH, "n_rows"], "left_anti"))
-        self._record_refused(waiting.where(F.col("status") == REFUSED))
+        listed = self.ledger.read().select(*BATCH, "n_rows", F.lit(True).alias("is_listed"))
+        batches = materialize(self._batches(raws).join(listed, [*BATCH, "n_rows"], "left"))
+        is_waiting = F.isnull("is_listed")
+        self._record_refused(batches.where(is_waiting & (F.col("status") == REFUSED)))
 
-        sound = waiting.where(F.col("status") == LOADED)
+        is_due = is_waiting & (F.col("status") == LOADED)
+        sound = batches.where(is_due)
         for wave, (first, last) in enumerate(_wave_ranges(sound, waves), start=1):
             in_wave = F.col("batch_id").between(first, last)
-            rows = lookup(self._rows(raws).where(in_wave), sound.where(in_wave), BATCH, "left_semi")
-            with persisted(newest(rows, staging.PRICE_KEY, PRECEDENCE)) as bars:
-                self.warehouse.assets.upsert(staging.distinct_assets(bars, F.col("asset_type"), PRECEDENCE), PRECEDENCE)
-                yield Step(wave, self.warehouse.assets.spec.name)
+            rows = _rows_of_batches(self._rows(raws).where(in_wave), batches.where(in_wave), is_due)
+            with persisted(staging.distinct_assets(rows, F.col("asset_type"), PRECEDENCE)) as assets:
+                self.warehouse.assets.upsert(assets, PRECEDENCE)
+            yield Step(wave, self.warehouse.assets.spec.name)
+            with persisted(newest(rows.drop("feed", "asset_type"), staging.PRICE_KEY, PRECEDENCE)) as bars:
                 self.warehouse.prices.upsert(bars, PRECEDENCE)
             yield Step(wave, self.warehouse.prices.spec.name)
             self.ledger.upsert(sound.where(in_wave))
@@ -117,6 +123,20 @@ class Backlog:
             log.warning("Refused %d batches; see %s", count, self.ledger.path)
 
 
+def _rows_of_batches(rows: DataFrame, batches: DataFrame, is_wanted: Column) -> DataFrame:
+    """The rows of the wanted batches, where `batches` lists the batch of every row.
+
+    Nearly all batches of a wave are wanted, or else only a few late ones. So the rows meet the shorter list, of
+    the wanted batches or of the others, and are shuffled only if both lists are long.
+    """
+    n_wanted, n_others = batches.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    in_list, how = (is_wanted, "left_semi") if n_wanted <= n_others else (~is_wanted, "left_anti")
+    shorter = batches.where(in_list).select(*BATCH)
+    if min(n_wanted, n_others) <= MAX_BROADCAST_BATCHES:
+        shorter = F.broadcast(shorter)
+    return lookup(rows, shorter, BATCH, how)
+
+
 def _wave_ranges(batches: DataFrame, waves: int) -> list[tuple[int, int]]:
     """Consecutive inclusive ranges of batch ids that hold about equally many batches."""
     shares = [wave / waves for wave in range(1, waves + 1)]

@@ -172,18 +172,17 @@ class KeyedTable:
         One changed row settles that, so a few rows of each partition are tried first, which shuffles no stored
         ones. Where none of them changes anything, all rows are compared.
         """
-
-        def changing(rows: DataFrame, partitions: list[int]) -> list[int]:
-            rows = rows.where(F.col(self.spec.partition_column).isin(partitions))
-            return self.partitions_of(merge.changes(self._stored(partitions), rows, self.spec.keys, rank))
-
+        keys = list(self.spec.keys)
         strides = np.array(list(sizes.values())) // _PROBES_PER_PARTITION + 1
-        is_probe = F.xxhash64(*self.spec.keys) % F.col("_stride") == 0
+        is_probe = F.xxhash64(*keys) % F.col("_stride") == 0
         with persisted(self._per_partition(batch, sizes, _stride=strides).where(is_probe).drop("_stride")) as probes:
-            # Once the cache is filled, Spark knows that it is small enough to broadcast.
-            touched = changing(probes, list(self._sizes(probes)))
-        unsettled = sorted(sizes.keys() - touched)
-        return touched + changing(batch, unsettled) if unsettled else touched
+            # The probes grow with the partitions only, which Spark's estimate of their size does not show.
+            rivals = self._stored(sizes).join(F.broadcast(probes.select(*keys)), keys, "left_semi")
+            touched = self.partitions_of(merge.changes(rivals, probes, keys, rank))
+        if unsettled := sorted(sizes.keys() - touched):
+            rest = batch.where(F.col(self.spec.partition_column).isin(unsettled))
+            touched += self.partitions_of(merge.changes(self._stored(unsettled), rest, keys, rank))
+        return touched
 
     def _merged(self, batch: DataFrame, sizes: dict[int, int], rank: str | None) -> DataFrame:
         """The partitions in `sizes` with a large batch merged in. One shuffle both pairs the rows and lays out files.

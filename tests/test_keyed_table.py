@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dailybars.errors import InputError
 from dailybars.runtime import folders
+from dailybars.runtime.session import setting
 from dailybars.sources.keyed_table import KeyedTable
 from dailybars.sources.warehouse import MACRO
 from tests.builders import day, files_under, save, to_frame, tuples
@@ -109,6 +110,23 @@ def test_a_large_batch_is_merged_with_one_scan_and_one_shuffle_of_the_stored_row
     assert [len(re.findall(rf"\b{step}\b", plan)) for step in ("FileScan", "Exchange", "Sort")] == [1, 1, 1]
 
 
+def test_stored_rows_are_narrowed_to_the_tried_keys_before_any_shuffle(spark, table, monkeypatch):
+    plans, partitions_of = [], table.partitions_of
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return partitions_of(rows)
+
+    monkeypatch.setattr("dailybars.sources.keyed_table.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(table, "partitions_of", record)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.upsert(batch(spark, {(FEBRUARY, "A"): 9.0}))
+    assert contents(table) == {**STORED, (FEBRUARY, "A"): 9.0}
+    (plan,) = plans
+    above_the_scan, _ = plan.split("FileScan")
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.split("Exchange hashpartitioning")[-1])
+
+
 def test_large_batches_follow_the_same_ranks(spark, table, large_batches):
     steps = [(-5, False, 10.0, 10.0), (7, False, 20.0, 20.0), (6, False, 30.0, 20.0), (7, False, None, None)]
     for number, (rank, overrule, value, expected) in enumerate([*steps, (1, True, 4.0, 4.0), (None, False, 5.0, 5.0)]):
