stream_price_upsert: stop repeating work in each increment's upserts

Symptom: A large increment scanned the stored prices three times, and derived its assets from its bars three times.
Evidence: On 0.08 GB, trial comparisons with stored prices read 4.6 M of 27.0 M rows, in all columns and 32 stages, only to learn which months change.
Fix: The pass that counts a partition's stored rows also takes their latest batch id. A batch with a later id is sure to change that partition, so rows are compared only elsewhere; a repeated large batch pays for that one narrow pass more. An increment's assets are computed once.
Effect: at 1 GB of input CPU 1505 -> 1155 s, shuffle 4.32 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 5.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5494 -> 4841 s, shuffle 27.34 -> 26.08 GB, spill 3.28 -> 3.09 GB, read 59.42 -> 36.62 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 1263 -> 895 s, shuffle 3.92 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.01 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,6 +12,7 @@ import operator
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,18 @@ class TableSpec:
     partition_value: Callable[..., Column]
 
 
+class _Size(NamedTuple):
+    """How many rows lie in a partition, and the greatest first number of their ranks, such as a batch id."""
+
+    n_rows: int = 0
+    latest: int | None = None
+
+    def is_ahead_of(self, stored: "_Size") -> bool:
+        """Whether one of these rows is sure to be new, or to outrank the stored row of its key."""
+        outranks = self.latest is not None and (stored.latest is None or self.latest > stored.latest)
+        return outranks or not stored.n_rows
+
+
 class KeyedTable:
     """The table `<folder>/<name>.parquet`. Its writes evaluate their rows more than once, so persist costly ones."""
 
@@ -115,16 +128,16 @@ class KeyedTable:
         """
         self.begin_write()
         batch, keys = self._conform(rows, precedence), self.spec.keys
-        sizes = self._sizes(batch)
-        partitions = sorted(sizes)
+        arriving = self._sizes(batch)
+        partitions = sorted(arriving)
         if set(self._entries()).intersection(map(self._folder_of, partitions)):
             rank = None if overrule else RANK
-            if sum(sizes.values()) <= SMALL_BATCH_ROWS:
+            if sum(size.n_rows for size in arriving.values()) <= SMALL_BATCH_ROWS:
                 with persisted(merge.changes(self._stored(partitions), batch, keys, rank)) as changed:
                     if touched := self.partitions_of(changed):
                         self._replace(merge.upsert(self._stored(touched), self._spread(changed), keys))
-            elif touched := self._changing_partitions(batch, sizes, rank):
-                self._replace(self._merged(batch, {partition: sizes[partition] for partition in touched}, rank))
+            else:
+                touched = self._upsert_large(batch, arriving, rank)
             self._compact(touched)
         elif partitions:
             self._replace(self._spread(batch))
@@ -158,8 +171,23 @@ class KeyedTable:
         for pending in self._unpublished():
             self._publish(pending)
 
-    def _sizes(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self.spec.partition_column).count().collect())
+    def _sizes(self, rows: DataFrame) -> dict[int, _Size]:
+        sizes = rows.groupBy(self.spec.partition_column).agg(F.count("*"), F.max(F.get(RANK, 0)))
+        return {partition: _Size(n_rows, latest) for partition, n_rows, latest in sizes.collect()}
+
+    def _upsert_large(self, batch: DataFrame, arriving: dict[int, _Size], rank: str | None) -> list[int]:
+        """Rewrite the partitions that a large batch changes, and return them.
+
+        Counting the stored rows also shows where the batch is ahead of them. Rows are compared only elsewhere.
+        """
+        held = dict.fromkeys(arriving, _Size()) | self._sizes(self._stored(arriving))
+        in_doubt = {part: new.n_rows for part, new in arriving.items() if not new.is_ahead_of(held[part])}
+        touched = sorted(arriving.keys() - in_doubt.keys())
+        if in_doubt:
+            touched += self._changing_partitions(batch, in_doubt, rank)
+        if sizes := {part: arriving[part].n_rows + held[part].n_rows for part in touched}:
+            self._replace(self._merged(batch, sizes, rank))
+        return touched
 
     def _per_partition(self, rows: DataFrame, partitions: Collection[int], **columns: np.ndarray) -> DataFrame:
         """The rows of some partitions, with further columns that have one value for each partition."""
@@ -167,7 +195,7 @@ class KeyedTable:
         return rows.join(F.broadcast(values), self.spec.partition_column)
 
     def _changing_partitions(self, batch: DataFrame, sizes: dict[int, int], rank: str | None) -> list[int]:
-        """Exactly the partitions in which a large batch changes something.
+        """Exactly those of the partitions in `sizes` in which a large batch changes something.
 
         One changed row settles that, so a few rows of each partition are tried first, which shuffles no stored
         ones. Where none of them changes anything, all rows are compared.
@@ -187,11 +215,11 @@ class KeyedTable:
     def _merged(self, batch: DataFrame, sizes: dict[int, int], rank: str | None) -> DataFrame:
         """The partitions in `sizes` with a large batch merged in. One shuffle both pairs the rows and lays out files.
 
-        A partition has tasks in proportion to its rows. A series' dates stay together, which compresses better.
+        A partition has tasks in proportion to its size, which counts stored and new rows. A series' dates stay
+        together, which compresses better.
         """
         stored, keys = self._stored(sizes), self.spec.keys
-        held = self._sizes(stored)
-        n_tasks = np.array([size + held.get(partition, 0) for partition, size in sizes.items()]) // MERGE_TASK_ROWS + 1
+        n_tasks = np.array(list(sizes.values())) // MERGE_TASK_ROWS + 1
         rows = stored.withColumn(_IS_NEW, F.lit(False)).unionByName(batch.withColumn(_IS_NEW, F.lit(True)))
         series = F.xxhash64(*([key for key in keys if key != "date"] or keys))
         task = (F.col("_first_task") + F.pmod(series, "_n_tasks")).cast("int").alias(_TASK)

@@ -47,7 +47,8 @@ class PriceUpsert(StreamJob):
     def absorb(self, rows: DataFrame, increment: int) -> None:
         def load() -> None:
             with persisted(staging.latest_prices(rows).withColumn("feed_no", F.lit(0))) as bars:
-                self.assets.upsert(staging.distinct_assets(bars, F.lit(self.asset_type), PRECEDENCE), PRECEDENCE)
+                with persisted(staging.distinct_assets(bars, F.lit(self.asset_type), PRECEDENCE)) as assets:
+                    self.assets.upsert(assets, PRECEDENCE)
                 self.output.upsert(bars, PRECEDENCE)
 
         concurrently(self.spark, load, lambda: self.quarantine(rows.where(~staging.has_valid_key(rows)), increment))

@@ -127,6 +127,43 @@ def test_stored_rows_are_narrowed_to_the_tried_keys_before_any_shuffle(spark, ta
     assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.split("Exchange hashpartitioning")[-1])
 
 
+def ranked(rows, rank):
+    return rows.withColumn("batch_id", F.lit(rank).cast("bigint"))
+
+
+def test_stored_rows_are_compared_only_where_a_large_batch_is_not_ahead(spark, table, large_batches, monkeypatch):
+    table.upsert(ranked(batch(spark, {(FEBRUARY, "A"): 7.0}), 7), ["batch_id"])
+    scans, stored = [], table._stored
+    monkeypatch.setattr(table, "_stored", lambda partitions: scans.append(sorted(partitions)) or stored(partitions))
+    rows, both = batch(spark, {(JANUARY, "A"): 9.0, (FEBRUARY, "A"): 9.0}), [202401, 202402]
+
+    table.upsert(ranked(rows, 6), ["batch_id"])
+    counted, *compared, merged = scans
+    assert (counted, merged) == (both, [202401]) and {*map(tuple, compared)} == {(202402,)}
+
+    scans.clear()
+    table.upsert(ranked(rows, 8), ["batch_id"])
+    assert scans == [both, both]
+
+
+@pytest.mark.parametrize("rank", [7, 0, None])
+def test_a_repeated_or_outranked_large_batch_rewrites_nothing(spark, table, large_batches, rank):
+    rows = batch(spark, {(JANUARY, "A"): 9.0, (FEBRUARY, "A"): None})
+    table.upsert(ranked(rows, 7), ["batch_id"])
+    before = files_under(table.path)
+    table.upsert(ranked(rows, rank), ["batch_id"])
+    assert table.upsert(ranked(rows.limit(0), 8), ["batch_id"]) == []
+    assert files_under(table.path) == before
+
+
+def test_a_large_batch_that_is_ahead_keeps_null_keys_and_other_keys_copies(spark, tmp_path, large_batches):
+    table, stored = KeyedTable(spark, str(tmp_path), MACRO), batch(spark, {**STORED, (FEBRUARY, None): 4.0})
+    table.create(stored.union(stored))
+    table.upsert(ranked(batch(spark, {(FEBRUARY, "A"): None, (FEBRUARY, None): 5.0, (70, ""): 6.0}), 0), ["batch_id"])
+    found = tuples(table.read().groupBy("metric", "value").count())
+    assert found == [(None, 4.0, 2), (None, 5.0, 1), ("", 6.0, 1), ("A", None, 1), ("A", 1.0, 2), ("B", 3.0, 2)]
+
+
 def test_large_batches_follow_the_same_ranks(spark, table, large_batches):
     steps = [(-5, False, 10.0, 10.0), (7, False, 20.0, 20.0), (6, False, 30.0, 20.0), (7, False, None, None)]
     for number, (rank, overrule, value, expected) in enumerate([*steps, (1, True, 4.0, 4.0), (None, False, 5.0, 5.0)]):

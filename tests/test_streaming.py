@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dailybars import schemas
+from dailybars.sources.keyed_table import KeyedTable
 from dailybars.sources.warehouse import Warehouse
 from dailybars.streaming.candles import CandleIngest, HourlyBars
 from dailybars.streaming.health import FeedHealth, OutageSessions
@@ -70,6 +71,13 @@ def test_price_upsert(spark, tmp_path):
     assert tuples(spark.read.parquet(rig.new_job().quarantine_path), "date", "symbol") == [("2024", "B")]
 
 
+def test_an_increments_assets_and_bars_are_each_computed_once(spark, tmp_path, monkeypatch):
+    writes = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, _: writes.append((table.spec.name, rows.is_cached)))
+    Rig(spark, tmp_path, PriceUpsert, str(tmp_path / "warehouse")).deliver([raw_row(1, 0, 1, "A", 1.0)])
+    assert writes == [("dim_asset", True), ("fact_prices_daily", True)]
+
+
 def test_revision_alerts(spark, tmp_path):
     save(tmp_path / "fact_prices_daily.parquet", [{"date": day(1), "symbol": "A", "close": 200.0}], schemas.FACT_PRICES)
     rig, restated = Rig(spark, tmp_path, RevisionAlerts, str(tmp_path)), raw_row(1, 0, 1, "A", 202.0)
