load_resume_after_stop: read each wave's raw rows once

Symptom: Every wave of a backlog scanned and staged both raw feeds twice, once for its assets and once for its bars.
Evidence: On 0.09 GB the second scans read 4.2 M of 36.3 M rows. Trial comparisons with stored prices, which the previous commit removed, read 4.6 M more.
Fix: A wave chooses its bars first and takes its assets from them, as single loads and the stream do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2410 -> 1404 s, shuffle 4.40 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 5.64 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7437 -> 5405 s, shuffle 26.91 -> 30.22 GB, spill 0.51 -> 0.00 GB, read 40.54 -> 34.90 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1614 -> 1472 s, shuffle 4.00 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 5.32 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -87,13 +87,15 @@ class Backlog:
 
         is_due = is_waiting & (F.col("status") == LOADED)
         sound = batches.where(is_due)
+        asset_type = F.lit([feed.asset_type for feed in self.feeds])[F.col("feed_no")]
         for wave, (first, last) in enumerate(_wave_ranges(sound, waves), start=1):
             in_wave = F.col("batch_id").between(first, last)
             rows = _rows_of_batches(self._rows(raws).where(in_wave), batches.where(in_wave), is_due)
-            with persisted(staging.distinct_assets(rows, F.col("asset_type"), PRECEDENCE)) as assets:
-                self.warehouse.assets.upsert(assets, PRECEDENCE)
-            yield Step(wave, self.warehouse.assets.spec.name)
-            with persisted(newest(rows.drop("feed", "asset_type"), staging.PRICE_KEY, PRECEDENCE)) as bars:
+            with persisted(newest(rows.drop("feed"), staging.PRICE_KEY, PRECEDENCE)) as bars:
+                # A symbol's highest row also wins its own date, so the bars give the assets without a second scan.
+                with persisted(staging.distinct_assets(bars, asset_type, PRECEDENCE)) as assets:
+                    self.warehouse.assets.upsert(assets, PRECEDENCE)
+                yield Step(wave, self.warehouse.assets.spec.name)
                 self.warehouse.prices.upsert(bars, PRECEDENCE)
             yield Step(wave, self.warehouse.prices.spec.name)
             self.ledger.upsert(sound.where(in_wave))
@@ -111,9 +113,7 @@ class Backlog:
 
     def _rows(self, raws: Sequence[DataFrame]) -> DataFrame:
         return stack(
-            staging.stage_prices(raw).withColumns(
-                {"feed": F.lit(feed.name), "feed_no": F.lit(feed_no), "asset_type": F.lit(feed.asset_type)}
-            )
+            staging.stage_prices(raw).withColumns({"feed": F.lit(feed.name), "feed_no": F.lit(feed_no)})
             for feed_no, (feed, raw) in enumerate(zip(self.feeds, raws))
         )
 
