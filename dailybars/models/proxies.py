best_macro_proxies: compute only contending correlations in full

Symptom: CPU grew much faster than the data, since nearly every pair of symbol and metric was correlated in double precision and ranked.
Evidence: From 0.04 GB to ten copies of it, in a local session, Python CPU grew from 6 to 829 s and JVM CPU from 17 to 99 s.
Fix: Pairs are first estimated in single precision with a bounded error. The full computation, its two-pass fallback and the ranking run only where a pair may be among a symbol's best or cannot be estimated safely.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 552 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 20228 -> 9931 s, shuffle 31.96 -> 31.96 GB, spill 26.32 -> 25.96 GB, read 1.80 -> 1.80 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 2298 -> 1627 MB; with hot keys, at 1 GB of input CPU 731 -> 630 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -3,9 +3,12 @@
 Metrics that have the same dates and move almost alike, such as the tenors of one yield curve, form a family.
 An asset is first compared with one leader of each. The rest of a family is skipped if the angle between
 them proves that none can reach the asset's third-best correlation so far.
+
+Unrelated metrics allow no such proof. Their correlations are first estimated in single precision, with a known
+greatest error, and only those that may be among an asset's best are computed in full.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +28,12 @@ WELL_CONDITIONED = 1e-3
 # A family is worth its bookkeeping from this many followers, each correlating this much with its leader.
 MIN_FOLLOWERS, KINSHIP = 4, 0.9
 _FAMILY_BITS = 10
+# An estimate counts only if both variances exceed this share of their raw sums of squares, and are far from underflow.
+_ESTIMABLE_SHARE, _LEAST_SPREAD = 1 / 8, 1e-15
+# Moves beyond this size, or its inverse, may overflow or underflow even in double precision.
+_GREATEST_SCALE = 1e50
+# So many symbols share one matrix product with all their contenders.
+_PATCH_ROWS = 32
 
 _SCHEMA = "name string, partner string, n_pairs bigint, correlation double, strength double"
 
@@ -41,24 +50,27 @@ class Screen:
     """A shard of metrics, centred once for all the blocks of symbols that are compared with it."""
 
     def __init__(self, metrics: np.ndarray, families: list[Family]):
+        self.metrics = metrics
         self.families = families
-        self.is_direct = np.ones(len(metrics), bool)
+        is_direct = np.ones(len(metrics), bool)
         for family in families:
-            self.is_direct[family.followers] = False
-        self.direct = _correlator(metrics[self.is_direct])
+            is_direct[family.followers] = False
+        self.direct = np.flatnonzero(is_direct)
+        self.sift = _sieve(metrics[self.direct])
+        self.is_leader = np.isin(self.direct, [family.leader for family in families])
         self.followers = [_correlator(metrics[family.followers]) for family in families]
         self.leaders = _units(metrics[[family.leader for family in families]])
 
     def correlations(self, symbols: np.ndarray, count: int, min_pairs: int) -> tuple[np.ndarray, np.ndarray]:
         """The `contending_correlations` of these symbols."""
-        direct = self.direct(symbols, min_pairs)
-        if not self.families:
-            return direct
-        results = np.full((2, len(symbols), len(self.is_direct)), np.nan)
-        results[:, :, self.is_direct] = direct
+        results = np.full((2, len(symbols), len(self.metrics)), np.nan)
         n_pairs, correlations = results
-        strengths = np.pad(np.nan_to_num(np.abs(direct[1])), [(0, 0), (0, count)])
-        floors = np.partition(strengths, -count, axis=1)[:, -count] - 10.0 ** (3 - RANKING_DECIMALS)
+        floors = np.zeros(len(symbols))
+        for rows, wanted in _patches(self.sift(symbols, count, min_pairs) | self.is_leader):
+            columns = self.direct[wanted]
+            patch = pairwise_correlations(symbols[rows], self.metrics[columns], min_pairs)
+            results[:, rows[:, None], columns] = patch
+            floors[rows] = _least_of_best(np.nan_to_num(np.abs(patch[1])), count) - 10.0 ** (3 - RANKING_DECIMALS)
 
         present = (~np.isnan(symbols)).astype(float)
         with np.errstate(all="ignore"):
@@ -95,12 +107,14 @@ def best_macro_proxies(prices: DataFrame, macro: DataFrame, count: int = 3, min_
     def score(right: pa.Table, screen: Screen, left: pa.Table) -> pa.Table:
         moves = dense(left, calendar, absent=np.nan)
         n_pairs, correlations = screen.correlations(moves, count, min_pairs)
+        contenders = np.flatnonzero(~np.isnan(correlations).all(axis=0))
+        n_pairs, correlations = n_pairs[:, contenders], correlations[:, contenders]
         strengths = np.nan_to_num(np.abs(correlations).round(RANKING_DECIMALS), nan=-np.inf)
         best = tiles.strongest(strengths, count)
         return pa.table(
             {
                 "name": left["name"].take(best[0]),
-                "partner": right["name"].take(best[1]),
+                "partner": right["name"].take(contenders[best[1]]),
                 "n_pairs": n_pairs[best].astype(np.int64),
                 "correlation": correlations[best],
                 "strength": strengths[best],
@@ -162,12 +176,59 @@ def _correlator(right: np.ndarray) -> Callable[[np.ndarray, int], tuple[np.ndarr
             correlations[~eligible] = np.nan
             doubtful = np.argwhere(eligible & ~trusted).T
             for rows, columns in np.array_split(doubtful, doubtful.size * left.shape[1] // MATRIX_CELLS + 1, axis=1):
-                correlations[rows, columns] = _two_pass_correlations(left[rows], right[columns])
+                if rows.size:
+                    correlations[rows, columns] = _two_pass_correlations(left[rows], right[columns])
         return n_pairs, correlations
 
     return correlate
 
 
+def _sieve(right: np.ndarray) -> Callable[[np.ndarray, int, int], np.ndarray]:
+    """A function of `left`, `count` and `min_pairs` that marks the pairs that may be among a left row's best."""
+    y, in_y = _single_precision(right)
+    squares_y = y**2
+    # A sum of n terms is off by at most n roundings, and taking out the means magnifies that by a bounded factor.
+    error = 4 * (right.shape[1] + 8) * np.finfo(np.float32).eps / _ESTIMABLE_SHARE
+
+    def sift(left: np.ndarray, count: int, min_pairs: int) -> np.ndarray:
+        x, in_x = _single_precision(left)
+        with np.errstate(all="ignore"):
+            n_pairs, sum_x, raw_x = np.split(np.vstack([in_x, x, x**2]) @ in_y.T, 3)
+            sum_y, products = np.split(np.vstack([in_x, x]) @ y.T, 2)
+            raw_y = in_x @ squares_y.T
+            spread_x, spread_y = raw_x - sum_x**2 / n_pairs, raw_y - sum_y**2 / n_pairs
+            strengths = np.abs(products - sum_x * sum_y / n_pairs) / np.sqrt(spread_x * spread_y)
+
+        eligible = n_pairs >= min_pairs
+        trusted = eligible & (spread_x > _ESTIMABLE_SHARE * raw_x + _LEAST_SPREAD)
+        trusted &= spread_y > _ESTIMABLE_SHARE * raw_y + _LEAST_SPREAD
+        floors = _least_of_best(np.where(trusted, strengths, 0), count) - 2 * error
+        return eligible & ~(trusted & (strengths < floors[:, None]))
+
+    return sift
+
+
+def _single_precision(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_centred`, but scaled to at most 1. A stuck row is absent throughout, and one of extreme size is NaN."""
+    centred, present = _centred(matrix)
+    scales = np.abs(centred).max(axis=1, keepdims=True)
+    centred /= np.where((1 / _GREATEST_SCALE < scales) & (scales < _GREATEST_SCALE), scales, np.nan)
+    return centred.astype(np.float32), present.astype(np.float32) * (scales != 0)
+
+
+def _least_of_best(strengths: np.ndarray, count: int) -> np.ndarray:
+    """The least of each row's `count` greatest entries, or 0 if it has fewer."""
+    return np.partition(np.pad(strengths, [(0, 0), (0, count)]), -count, axis=1)[:, -count]
+
+
+def _patches(wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few rows at a time, with the columns that any of them wants. Rows that want many come together."""
+    order = np.argsort(np.count_nonzero(wanted, axis=1), kind="stable")
+    for start in range(0, len(order), _PATCH_ROWS):
+        rows = order[start : start + _PATCH_ROWS]
+        yield rows, np.flatnonzero(wanted[rows].any(axis=0))
+
+
 def _centred(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows less their median, 0 where absent, and where they are present. A stuck series becomes exactly 0."""
     present = ~np.isnan(matrix)

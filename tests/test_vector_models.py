@@ -187,3 +187,50 @@ def test_skipping_families_of_metrics_loses_none_of_the_best():
     best = [tiles.strongest(np.nan_to_num(np.abs(found), nan=-np.inf), 3) for found in (pruned, every)]
     np.testing.assert_array_equal(*best)
     assert np.isfinite(pruned).sum() < 0.35 * np.isfinite(every).sum()
+
+
+def assert_same_best(symbols, metrics):
+    """Check that screening keeps each symbol's three best metrics; return the share of pairs computed in full."""
+    screened = contending_correlations(symbols, metrics, find_families(metrics), count=3, min_pairs=60)
+    every = pairwise_correlations(symbols, metrics, min_pairs=60)
+    found, best = (tiles.strongest(np.nan_to_num(np.abs(r).round(9), nan=-np.inf), 3) for _, r in (screened, every))
+    np.testing.assert_array_equal(found, best)
+    for ours, exact in zip(screened, every):
+        np.testing.assert_allclose(ours[best], exact[best], rtol=0, atol=1e-12)
+    return np.isfinite(screened[1]).mean()
+
+
+def test_the_share_of_pairs_computed_in_full_falls_as_unrelated_metrics_grow():
+    random = np.random.default_rng(8)
+    series = np.where(random.random((4100, 120)) < 0.2, np.nan, random.standard_t(3, (4100, 120)))
+    symbols, metrics = series[:100], series[100:]
+    few, many = (assert_same_best(symbols, metrics[:count]) for count in (1000, 4000))
+    assert many < 0.03 and many < few / 3
+
+
+def test_metrics_that_single_precision_cannot_tell_apart_keep_their_order():
+    random = np.random.default_rng(9)
+    curve = random.normal(size=300)
+    symbols, metrics = curve + random.normal(size=(1, 300)), curve + random.normal(0, 1e-6, (200, 300))
+    # Each metric lacks a date of its own, so they form no family. The symbol has none of those dates.
+    symbols[:, :200] = np.nan
+    np.fill_diagonal(metrics, np.nan)
+    assert_same_best(symbols, np.vstack([metrics, -metrics]))
+
+
+@pytest.mark.parametrize("n_metrics", [1, 2, 5, 40])
+def test_stuck_short_empty_repeated_and_extreme_series_keep_their_best(n_metrics):
+    symbols, metrics = np.random.default_rng(10).normal(size=(2, 40, 200))
+    for series in (symbols, metrics):
+        series[0] = 0.5
+        series[1, :90] += 1e8
+        series[2] = np.nan
+        series[3, 59:] = np.nan
+        series[4, 60:] = np.nan
+        series[5, :150] = 0
+        series[6:9, 199] = [1e10, 1e30, np.inf]
+        series[9:13] *= [[1e-200], [1e-40], [1e40], [1e200]]
+        series[13] = series[14]
+    with np.errstate(invalid="ignore"):
+        for symbol in symbols:
+            assert_same_best(symbol[None], metrics[:n_metrics])
